@@ -21,7 +21,7 @@ def business_day(instant: Column | str) -> Column:
     return F.to_date(business_time(instant))
 
 
-def business_hour(instant: str) -> Column:
+def business_hour(instant: Column | str) -> Column:
     """The shop's wall-clock time cut to the hour; ``date_trunc`` would pass through the session's zone."""
     return F.concat(F.substring(business_time(instant).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 

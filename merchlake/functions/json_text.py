@@ -17,7 +17,8 @@ NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 def is_json(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON value; false for null."""
-    return _is_single(text, "string")
+    # An object can be checked by skipping over it, which is much faster than reading it as a string.
+    return F.when(F.startswith(text, F.lit("{")), _is_single(text, "struct<>")).otherwise(_is_single(text, "string"))
 
 
 def parse_object(text: Column | str, schema: str) -> Column:

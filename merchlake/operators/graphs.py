@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero
 from merchlake.operators.frames import stack
-from merchlake.operators.skew import find_hot_keys
+from merchlake.operators.skew import HotKeys, find_hot_keys
 from merchlake.sources.scratch import materialize, working_folder
 
 
@@ -51,28 +51,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
         links = materialize(ordered.distinct(), folder)
         while not _only_stars(links):
-            links = materialize(_small_star(materialize(_large_star(links), folder)), folder)
+            hubs = find_hot_keys(links.selectExpr("explode(array(high, low)) AS node"), "node")
+            links = materialize(_small_star(_large_star(links, hubs), hubs), folder)
         return materialize(links.selectExpr("high AS node", "low AS component"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = find_hot_keys(links, "low", ["high"]).join(links, least, "left")
+    moved = hubs.renamed("low", ["high"]).join(links, least, "left")
     return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = find_hot_keys(links, "high", ["low"]).join(links, least)
+    moved = hubs.renamed("high", ["low"]).join(links, least)
     return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS inner")).where("`inner`").isEmpty()
+    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
 def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,32 +84,34 @@ def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     reach a cycle, which get no rows. Nodes are finished bottom-up, one level per pass, and paths are summed
     as they merge. So paths are never listed and nothing above a cycle is ever multiplied out through it.
     """
-    rows = edges.selectExpr("parent", "child", "weight", "1L AS paths", "1 AS depth")
-    hot = find_hot_keys(edges, "child", ["parent"])
+    direct = edges.selectExpr("parent", "child", "weight", "1L AS paths", "1 AS depth")
     parents = edges.selectExpr("parent AS child", "true AS waiting").distinct()
-    state = materialize(_merge_paths(hot.join(rows, parents, "left")))
-    finished = []
-    while True:
-        unfinished = state.where("waiting").select("parent").distinct()
-        by_parent = find_hot_keys(state, "parent", ["child"])
-        ready = materialize(by_parent.join(state, unfinished, "anti").drop("waiting"))
-        finished.append(ready)
-        if ready.isEmpty():
-            return stack(finished), unfinished
-        below = ready.select(F.col("parent").alias("child"), F.struct("*").alias("below"))
-        opened = (
-            by_parent.join(state, unfinished, "semi")
-            .join(below, "child", "left")
-            .selectExpr(
-                "parent",
-                "coalesce(below.child, child) AS child",
-                "weight * coalesce(below.weight, 1) AS weight",
-                "paths * coalesce(below.paths, 1) AS paths",
-                "depth + coalesce(below.depth, 0) AS depth",
-                "waiting AND below IS NULL AS waiting",
-            )
-        )
-        state = materialize(_merge_paths(opened))
+    rows = find_hot_keys(edges, "child", ["parent"]).join(direct, parents, "left")
+    finished, waiting_before = [], None
+
+    with working_folder(edges.sparkSession) as folder:
+        while True:
+            state = materialize(_merge_paths(rows), folder)
+            unfinished = state.where("waiting").select("parent").distinct()
+            by_parent = find_hot_keys(state, "parent", ["child"])
+            finished.append(by_parent.join(state, unfinished, "anti").drop("waiting"))
+            waiting = state.where("waiting").count()
+            if waiting in (0, waiting_before):
+                return materialize(stack(finished)), materialize(unfinished)
+            rows, waiting_before = _substitute(by_parent.join(state, unfinished, "semi"), finished[-1]), waiting
+
+
+def _substitute(rows: DataFrame, finished: DataFrame) -> DataFrame:
+    """Replace every child that is finished by its own leaves."""
+    below = finished.select(F.col("parent").alias("child"), F.struct("*").alias("below"))
+    return rows.join(below, "child", "left").selectExpr(
+        "parent",
+        "coalesce(below.child, child) AS child",
+        "weight * coalesce(below.weight, 1) AS weight",
+        "paths * coalesce(below.paths, 1) AS paths",
+        "depth + coalesce(below.depth, 0) AS depth",
+        "waiting AND below IS NULL AS waiting",
+    )
 
 
 def _merge_paths(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ takes longer than running them on a small table.
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, TimestampNTZType, TimestampType
 
 from merchlake.operators.frames import stack
@@ -23,6 +22,14 @@ def read_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> Ta
     return {name: read_table(spark, source, name) for name in names}
 
 
+def only_columns(tables: Tables, wanted: Callable[[StructField], bool]) -> Tables:
+    """The tables cut to the wanted columns."""
+    return {
+        name: table.select(*(identifier(column.name) for column in table.schema if wanted(column)))
+        for name, table in tables.items()
+    }
+
+
 def is_single_valued(column: StructField) -> bool:
     """Whether the column holds one value per row, rather than a list or a map."""
     return not isinstance(column.dataType, ArrayType | MapType)
@@ -54,16 +61,28 @@ def as_text(column: StructField, value: str | None = None) -> str:
     return f"substring_index({text}, '.', 1)" if is_timestamp(column) else text
 
 
-def cells(
-    tables: Tables, wanted: Callable[[str, StructField], bool], value_of: Callable[[StructField], str] = as_text
-) -> DataFrame:
-    """The wanted columns of all tables in long form: ``table_name``, ``column_name`` and ``value``, nulls too."""
+def per_column(tables: Tables, aggregates_of: Callable[[str, StructField], Mapping[str, object]]) -> DataFrame:
+    """One row per table and column with its named SQL aggregates, from a single pass that shuffles no rows."""
+
+    def of_column(table: str, column: StructField) -> str:
+        named = {"column_name": literal(column.name), **aggregates_of(table, column)}
+        return "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in named.items()) + ")"
 
     def of_table(name: str, table: DataFrame) -> DataFrame:
-        pairs = [f"{literal(column.name)}, {value_of(column)}" for column in table.schema if wanted(name, column)]
-        if not pairs:
-            return table.limit(0).selectExpr("'' AS table_name", "'' AS column_name", "NULL AS value")
-        unpivoted = F.expr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)")
-        return table.select(F.lit(name).alias("table_name"), unpivoted)
+        totals = table.selectExpr(f"array({', '.join(of_column(name, column) for column in table.schema)}) AS columns")
+        return totals.selectExpr(f"{literal(name)} AS table_name", "inline(columns)")
 
     return stack(of_table(name, table) for name, table in tables.items())
+
+
+def cells(tables: Tables, wanted: Callable[[str, StructField], bool]) -> DataFrame:
+    """The non-null values of the wanted columns in long form: ``table_name``, ``column_name`` and ``value`` as text."""
+
+    def of_table(name: str, table: DataFrame) -> DataFrame:
+        pairs = [f"{literal(column.name)}, {as_text(column)}" for column in table.schema if wanted(name, column)]
+        if not pairs:
+            return table.limit(0).selectExpr("'' AS table_name", "'' AS column_name", "'' AS value")
+        unpivoted = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)"
+        return table.selectExpr(f"{literal(name)} AS table_name", unpivoted)
+
+    return stack(of_table(name, table) for name, table in tables.items()).where("value IS NOT NULL")

@@ -89,4 +89,5 @@ def _look_ups(
         yield f"SELECT {load_day}, count(*) AS row_cnt\nFROM {table}\nGROUP BY 1\nORDER BY 1 DESC\nLIMIT 7"
     for column, json_keys in keys.items():
         fields = f"json_tuple({identifier(column)}, {', '.join(map(literal, json_keys))})"
-        yield f"SELECT {identifier(names[0])},\n  {fields}\n  AS ({', '.join(map(identifier, json_keys))})\n{newest}\nLIMIT 100"
+        headings = ", ".join(map(identifier, json_keys))
+        yield f"SELECT {identifier(names[0])},\n  {fields}\n  AS ({headings})\n{newest}\nLIMIT 100"

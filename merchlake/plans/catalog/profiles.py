@@ -24,7 +24,7 @@ NULLABLE_PCT, HIGH_NULL_PCT = 5, 30
 # A document names a column's most used JSON keys; `json_key_discovery` has them all.
 DOCUMENTED_JSON_KEYS = 8
 
-PROFILE = (*COLUMN, "position", "row_cnt", "null_cnt", "null_pct", "null_level", "distinct_cnt", "max_length", "key_role")
+PROFILE = [*COLUMN, *"position row_cnt null_cnt null_pct null_level distinct_cnt max_length key_role".split()]
 
 
 def table_profiles(
@@ -46,13 +46,14 @@ def table_profiles(
 def _document(output: Output, name: str, table: DataFrame) -> DataFrame:
     """Store a table's profile and its document. What is collected for that is a few rows per column."""
     tables = {name: table}
-    profile = output.write(f"profiles/{name}", _profile(column_facts(tables), exact_distinct_counts(tables)))
+    profile = output.write(f"profiles/{name}", _profile(column_facts(tables), exact_distinct_counts(table)))
     columns = sorted(profile.collect(), key=lambda column: column.position)
 
     few_valued = {(name, column.column_name) for column in columns if 0 < (column.distinct_cnt or 0) <= MAX_CODES}
     codes = code_lists(tables, few_valued).collect()
-    keys = top_per_key(json_keys(tables), "column_name", [F.desc("row_cnt"), "json_key"], DOCUMENTED_JSON_KEYS).collect()
-    files.write_text(output.spark, output.path(f"documents/{name}-schema.md"), schema_document(name, columns, codes, keys))
+    keys = top_per_key(json_keys(tables), "column_name", [F.desc("row_cnt"), "json_key"], DOCUMENTED_JSON_KEYS)
+    document = schema_document(name, columns, codes, keys.collect())
+    files.write_text(output.spark, output.path(f"documents/{name}-schema.md"), document)
     return profile
 
 
@@ -61,7 +62,8 @@ def _profile(facts: DataFrame, distinct_counts: DataFrame) -> DataFrame:
     null_level = F.when(null_pct > HIGH_NULL_PCT, "high").when(null_pct > NULLABLE_PCT, "nullable").otherwise("")
     key_role = F.when(name.isin("id", "_id"), "PK").when(name.endswith("_id"), "FK").otherwise("")
     return (
-        facts.join(distinct_counts, COLUMN, "left")
+        facts.join(distinct_counts, "position", "left")
+        .withColumn("distinct_cnt", F.when(F.col("single_valued"), or_zero("distinct_cnt")))
         .withColumn("null_cnt", F.expr("row_cnt - value_cnt"))
         .withColumn("null_pct", or_zero(F.expr("try_divide(100 * null_cnt, row_cnt)")))
         .withColumns({"null_level": null_level, "key_role": key_role})

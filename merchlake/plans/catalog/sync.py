@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.json_text import STRICT, is_json
 from merchlake.functions.text import or_empty
-from merchlake.operators.frames import stack
 from merchlake.operators.picks import last_per_key
 from merchlake.plans.catalog.columns import COLUMN
 from merchlake.plans.catalog.documents import documented_columns
@@ -46,8 +45,9 @@ def _entries(files: DataFrame) -> DataFrame:
     """Each table's newest catalog entry, if it is valid JSON: ``entry_file_id``, ``domain`` and ``columns``."""
 
     def described(cells: Column, index: Column) -> Column:
+        name, short_type, annotation = (F.get(cells, place) for place in range(3))
         unknown = F.lit(None)
-        return F.struct(index + 1, *(F.get(cells, cell) for cell in range(3)), unknown, unknown, unknown).cast(CATALOG_COLUMN)
+        return F.struct(index + 1, name, short_type, annotation, unknown, unknown, unknown).cast(CATALOG_COLUMN)
 
     return (
         newest_files(files.withColumnRenamed("subject", "table_name"), "catalog_entry", ["table_name"])
@@ -74,7 +74,8 @@ def catalog_diff(spark: SparkSession, source: Source) -> DataFrame:
     """
     files = read_table(spark, source, "landed_files")
     entries, documented = _entries(files), documented_columns(files)
-    old = _by_name(entries.select("table_name", F.inline("columns")), "short_type AS old_type", "annotation", "true AS was_there")
+    catalogued = entries.select("table_name", F.inline("columns"))
+    old = _by_name(catalogued, "short_type AS old_type", "annotation", "true AS was_there")
     change = """CASE
         WHEN entry_file_id IS NULL THEN 'new_table'
         WHEN was_there IS NULL THEN 'added'
@@ -119,7 +120,6 @@ def _synced_tables(catalog: DataFrame, documented: DataFrame) -> DataFrame:
     """The next catalog row of every documented table. A list of columns is no longer than its one document."""
     annotations = _by_name(catalog.select("table_name", F.inline("columns")), "annotation")
     column = F.struct("position", "column_name", "short_type", "annotation", "description", "nullable", "enum_values")
-    by_prefix = (F.when(F.lower("table_name").rlike(f"^({starts})"), domain) for domain, starts in DOMAIN_PREFIXES.items())
     is_new = F.col("sync_cnt").isNull()
     return (
         documented.join(annotations, COLUMN, "left")
@@ -130,9 +130,15 @@ def _synced_tables(catalog: DataFrame, documented: DataFrame) -> DataFrame:
         .select(
             "table_name",
             "entry_file_id",
-            F.when(is_new, F.coalesce(*by_prefix, F.lit(DEFAULT_DOMAIN))).otherwise(F.col("domain")).alias("domain"),
+            F.when(is_new, _domain_by_name()).otherwise(F.col("domain")).alias("domain"),
             "columns",
             F.expr("zeroifnull(sync_cnt) + 1 AS sync_cnt"),
             is_new.alias("is_new"),
         )
     )
+
+
+def _domain_by_name() -> Column:
+    name = F.lower("table_name")
+    matches = (F.when(name.rlike(f"^({prefixes})"), domain) for domain, prefixes in DOMAIN_PREFIXES.items())
+    return F.coalesce(*matches, F.lit(DEFAULT_DOMAIN))

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from merchlake.functions.numbers import PLAIN_DECIMAL
-from merchlake.operators.frames import stack
 from merchlake.plans.catalog.columns import (
     COLUMN,
     Tables,
@@ -17,6 +16,7 @@ from merchlake.plans.catalog.columns import (
     is_string,
     is_timestamp,
     literal,
+    per_column,
     read_tables,
 )
 from merchlake.sources.schemas import REPLICAS
@@ -30,12 +30,7 @@ JSON_NAME = (
     r"|i18n|profile|ogimage|condition|discount"
 )
 
-# Tests that every value of a column has to pass, as patterns over its text.
-VALUE_TESTS = {
-    "all_numeric": PLAIN_DECIMAL,
-    "all_whole": r"^[+-]?\d+(\.0+)?\z",
-    "all_boolean": r"(?i)^(TRUE|FALSE|1|0|YES|NO)\z",
-}
+BOOLEAN_WORDS = "'TRUE', 'FALSE', '1', '0', 'YES', 'NO'"
 
 JSON_TYPE = "VARCHAR (JSON)"
 SAMPLE_LENGTH = 60
@@ -44,44 +39,48 @@ SAMPLE_LENGTH = 60
 def column_facts(tables: Tables) -> DataFrame:
     """Per column: ``position``, ``row_cnt``, ``value_cnt``, ``max_length``, ``inferred_type`` and ``sample_value``."""
 
-    def of_table(name: str, table: DataFrame) -> DataFrame:
-        key = identifier(table.columns[0])
-        facts = ", ".join(_facts(column, position, key) for position, column in enumerate(table.schema, 1))
-        totals = table.selectExpr("count(*) AS row_cnt", f"array({facts}) AS facts")
-        return totals.selectExpr(f"{literal(name)} AS table_name", "row_cnt", "inline(facts)")
+    def facts(table: str, column: StructField) -> dict[str, object]:
+        names, value = tables[table].columns, identifier(column.name)
+        first_value = f"min_by({value}, nvl2({value}, {identifier(names[0])}, NULL))"
+        return {
+            "position": names.index(column.name) + 1,
+            "single_valued": is_single_valued(column),
+            "row_cnt": "count(*)",
+            "value_cnt": f"count({value})",
+            "max_length": f"max(length({value}))" if is_string(column) else "int(NULL)",
+            "sample": as_text(column, first_value) if is_single_valued(column) else "'[...]'",
+            **dict(zip(("all_numeric", "all_whole", "all_boolean"), _value_tests(column))),
+        }
 
     sample = F.col("sample")
     shortened = F.concat(F.substring(sample, 1, SAMPLE_LENGTH - 3), F.lit("..."))
     shown = F.when(sample.isNull(), "NULL").when(F.length(sample) > SAMPLE_LENGTH, shortened).otherwise(sample)
     return (
-        stack(of_table(name, table) for name, table in tables.items())
+        per_column(tables, facts)
         .withColumns({"inferred_type": _inferred_type(), "sample_value": shown})
-        .drop("sample", *VALUE_TESTS)
+        .drop("sample", "all_numeric", "all_whole", "all_boolean")
     )
 
 
-def _facts(column: StructField, position: int, key: str) -> str:
-    value = identifier(column.name)
-    sample = as_text(column, f"min_by({value}, nvl2({value}, {key}, NULL))")
-    facts = {
-        "column_name": literal(column.name),
-        "position": position,
-        "single_valued": is_single_valued(column),
-        "value_cnt": f"count({value})",
-        "max_length": f"max(length({value}))" if is_string(column) else "int(NULL)",
-        "sample": sample,
-        **_value_tests(column),
-    }
-    return "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in facts.items()) + ")"
+def _value_tests(column: StructField) -> tuple[str, str, str]:
+    """SQL for whether all values, read as text, are numbers, are whole if so, and are yes-or-no words.
 
-
-def _value_tests(column: StructField) -> dict[str, str]:
-    """SQL for `VALUE_TESTS`. Where the stored type settles one, no value is turned into text for it."""
+    Where the stored type settles a test, no value is looked at. A text meets a pattern only if its first
+    character could start a number.
+    """
+    value, text = identifier(column.name), as_text(column)
+    if isinstance(column.dataType, IntegralType):
+        return "true", "true", "false"
     if isinstance(column.dataType, NumericType):
-        return {"all_numeric": "true", "all_whole": f"every({identifier(column.name)} % 1 = 0)", "all_boolean": "false"}
+        return "true", f"every({value} = round({value}))", "false"
     if is_timestamp(column) or not is_single_valued(column):
-        return dict.fromkeys(VALUE_TESTS, "false")
-    return {name: f"every({as_text(column)} RLIKE {literal(pattern)})" for name, pattern in VALUE_TESTS.items()}
+        return "false", "false", "false"
+    may_be_number = f"{text} >= '+' AND {text} < ':'"
+    return (
+        f"every({may_be_number} AND {text} RLIKE {literal(PLAIN_DECIMAL)})",
+        f"NOT any({may_be_number} AND contains({text}, '.') AND {text} RLIKE '[.]0*[1-9]')",
+        f"every(octet_length({text}) <= 5 AND upper({text}) IN ({BOOLEAN_WORDS}))",
+    )
 
 
 def _inferred_type() -> Column:

@@ -18,6 +18,8 @@ from merchlake.plans.catalog.columns import (
     is_single_valued,
     is_string,
     is_timestamp,
+    only_columns,
+    per_column,
     read_tables,
 )
 from merchlake.sources.schemas import REPLICAS
@@ -31,32 +33,39 @@ CODE_NAME = r"status|type|state|kind|method|reason|grade|level|role|gender|count
 NEVER_CODE_NAME = r"_at|_date|createdat|updatedat|deletedat"
 
 
-def exact_distinct_counts(tables: Tables) -> DataFrame:
-    """``distinct_cnt`` of every single-valued column. Values are spread over tasks by their own hash."""
-    values = cells(tables, lambda _, column: is_single_valued(column), lambda column: f"string({identifier(column.name)})")
-    return values.groupBy(*COLUMN).agg(F.countDistinct("value").alias("distinct_cnt"))
+def exact_distinct_counts(table: DataFrame) -> DataFrame:
+    """``distinct_cnt`` by ``position`` for the single-valued columns that have values.
 
-
-def _estimate_distinct(hashes: DataFrame) -> DataFrame:
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("value").cast("bigint"), SKETCH_PRECISION))
-    return hashes.groupBy(*COLUMN).agg(
-        F.count("value").alias("value_cnt"), F.least(estimate, F.count("value")).alias("approx_distinct")
-    )
+    All columns share one shuffle, spread over tasks by value. Each value goes into a slot of its own type,
+    so none has to be turned into text.
+    """
+    columns = {position: column for position, column in enumerate(table.schema, 1) if is_single_valued(column)}
+    slots = list(dict.fromkeys(column.dataType for column in columns.values()))
+    arguments = [str(len(columns))]
+    for position, column in columns.items():
+        value = identifier(column.name)
+        arguments.append(f"nvl2({value}, {position}, NULL)")
+        arguments.extend(value if slot == column.dataType else "NULL" for slot in slots)
+    values = table.selectExpr(f"stack({', '.join(arguments)})").withColumnRenamed("col0", "position")
+    return values.where("position IS NOT NULL").distinct().groupBy("position").agg(F.count("*").alias("distinct_cnt"))
 
 
-def _hashed(value: str) -> str:
-    return f"nvl2({value}, xxhash64({value}), NULL)"
+def _estimated_distinct(value: str) -> str:
+    sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_PRECISION})"
+    return f"least(hll_sketch_estimate({sketch}), count({value}))"
 
 
 def approx_column_cardinality(spark: SparkSession, source: Source, *, tables: Sequence[str] = REPLICAS) -> DataFrame:
     """Each column's number of values, and an estimate of how many are different, good to about 1%.
 
-    One pass, in which only a HyperLogLog sketch per column and task is shuffled.
+    One pass, in which only a HyperLogLog sketch per column and task is shuffled. List columns are left out.
     """
-    frames = read_tables(spark, source, tables)
-    return _estimate_distinct(
-        cells(frames, lambda _, column: is_single_valued(column), lambda column: _hashed(identifier(column.name)))
-    )
+
+    def counts(_: str, column: StructField) -> dict[str, str]:
+        value = identifier(column.name)
+        return {"value_cnt": f"count({value})", "approx_distinct": _estimated_distinct(value)}
+
+    return per_column(only_columns(read_tables(spark, source, tables), is_single_valued), counts)
 
 
 def _may_hold_codes(column: StructField) -> bool:
@@ -78,8 +87,7 @@ def code_lists(tables: Tables, few_valued: Collection[tuple[str, str]]) -> DataF
     )
     return (
         cells(tables, lambda table, field: (table, field.name) in few_valued and _may_hold_codes(field))
-        .where("value IS NOT NULL")
-        .groupBy(*COLUMN, F.col("value").cast("string").alias("value"))
+        .groupBy(*COLUMN, "value")
         .agg(F.count("*").alias("row_cnt"))
         .withColumn("is_code_list", is_code_list)
         .where("is_code_list")
@@ -94,18 +102,19 @@ def column_enum_detection(spark: SparkSession, source: Source, *, tables: Sequen
     It is practically exact at such small counts, and its margin is wide; the rest is counted exactly.
     """
 
-    def hashed_as_compared(column: StructField) -> str:
-        return _hashed(as_text(column) if is_timestamp(column) else identifier(column.name))
+    def estimate(_: str, column: StructField) -> dict[str, str]:
+        as_compared = as_text(column) if is_timestamp(column) else identifier(column.name)
+        return {"approx_distinct": _estimated_distinct(as_compared)}
 
     frames = read_tables(spark, source, tables)
-    estimates = _estimate_distinct(cells(frames, lambda _, column: _may_hold_codes(column), hashed_as_compared))
+    estimates = per_column(only_columns(frames, _may_hold_codes), estimate)
     few_valued = estimates.where(F.col("approx_distinct") <= 2 * MAX_CODES).select(*COLUMN).collect()
     return code_lists(frames, {tuple(row) for row in few_valued})
 
 
 def json_keys(tables: Tables) -> DataFrame:
     """The rows of `json_key_discovery` for the given tables."""
-    text = F.col("value").cast("string")
+    text = F.col("value")
     return (
         cells(tables, lambda _, column: is_string(column))
         .where(text.contains("{") & text.rlike(r"^\s*[{\[]"))

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.json_text import parse_object, text_as_written
 from merchlake.operators.frames import stack
 from merchlake.operators.picks import first_per_key
 from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import COMPACT_DAY, Period
+from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.plans.fulfilment.warehouse import outgoing_items, received_items
 from merchlake.plans.stock.adjustments import current_adjustments
 from merchlake.sources.tables import Source, read_table
@@ -93,14 +93,8 @@ class Extract:
 
     def delivery_item(self) -> DataFrame:
         """New delivery items of new outgoing orders, with the item and option names from their JSON."""
-        names = {"item_name": "name", "option_name": "optionName"}
         orders = self._new_outgoing().selectExpr("header_id AS outgoing_id")
-        return (
-            _matching(self._new(self._table("delivery_item_ro")), orders)
-            .withColumn("info", parse_object("item_info", "name variant, optionName variant"))
-            .withColumns({name: text_as_written(F.col("info")[key], "item_info", f"$.{key}") for name, key in names.items()})
-            .drop("info")
-        )
+        return with_item_names(_matching(self._new(self._table("delivery_item_ro")), orders)).drop("item")
 
     def order_bundle(self) -> DataFrame:
         """The bundles of `order_line`."""

@@ -33,7 +33,8 @@ FIGURES = (
 
 def dashboard_rows(spark: SparkSession, source: Source) -> DataFrame:
     """One row per live SKU. Every table is reduced to SKUs first, so the joins are one to one."""
-    completed = stock_log(spark, source).where(F.col("type").isin([MOVEMENT_TYPES[name] for name in COMPLETED_MOVEMENTS]))
+    completed_types = [MOVEMENT_TYPES[name] for name in COMPLETED_MOVEMENTS]
+    completed = stock_log(spark, source).where(F.col("type").isin(completed_types))
     movements = distinct_events(completed, "sku_id", "type", "delta").groupBy("sku_id").agg(*movement_sums())
     orders = (
         read_table(spark, source, "order_line_ro")

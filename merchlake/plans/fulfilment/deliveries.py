@@ -31,30 +31,34 @@ def delivered_quantities(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def with_item_names(items: DataFrame) -> DataFrame:
+    """Add the parsed ``item`` JSON to delivery items, and the ``item_name`` and ``option_name`` in it."""
+    item = parse_object("item_info", "name variant, optionName variant, saleType variant, salePrice variant")
+    names = {"item_name": _item_text("name"), "option_name": _item_text("optionName")}
+    return items.withColumn("item", item).withColumns(names)
+
+
+def _item_text(key: str) -> Column:
+    return text_as_written(F.col("item")[key], "item_info", f"$.{key}")
+
+
 def delivery_json_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Item names, prices and order totals from the JSON columns of each delivery item.
 
     Only plain values count: an object where a name should be gives null, and so does every field of a
     document that is cut off. The row stays.
     """
-
-    def item_text(key: str) -> Column:
-        return text_as_written(F.col("item")[key], "item_info", f"$.{key}")
-
     payment, discount = F.col("snapshot.totalPaymentAmount"), F.col("snapshot.totalDiscountAmount")
     currency = text_as_written(field(payment, "$.currency"), "order_snapshot", "$.totalPaymentAmount.currency")
-    documents = {
-        "item": parse_object("item_info", "name variant, optionName variant, saleType variant, salePrice variant"),
-        "snapshot": parse_object("order_snapshot", "totalPaymentAmount variant, totalDiscountAmount variant"),
-    }
+    snapshot = parse_object("order_snapshot", "totalPaymentAmount variant, totalDiscountAmount variant")
     return (
-        read_table(spark, source, "delivery_item_ro")
-        .withColumns(documents)
+        with_item_names(read_table(spark, source, "delivery_item_ro"))
+        .withColumn("snapshot", snapshot)
         .select(
             "id",
-            item_text("name").alias("item_name"),
-            item_text("optionName").alias("option_name"),
-            item_text("saleType").alias("sale_type"),
+            "item_name",
+            "option_name",
+            _item_text("saleType").alias("sale_type"),
             number(field(F.col("item.salePrice"), "$.amount")).alias("sale_price"),
             number(field(payment, "$.amount")).alias("total_payment"),
             currency.alias("payment_currency"),

@@ -10,7 +10,7 @@ from merchlake.operators.frames import stack
 from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import Period
 from merchlake.plans.orders.book import sold_lines
-from merchlake.plans.stock.events import distinct_events, shipments, stock_log
+from merchlake.plans.stock.events import distinct_events, outflow_per_sku, shipments, stock_log
 from merchlake.plans.stock.skus import bill_of_materials, live_skus, mapped_skus
 from merchlake.sources.tables import Source
 
@@ -99,9 +99,9 @@ def _kit_facts(spark: SparkSession, source: Source, period: Period) -> DataFrame
 
 
 def _component_facts(spark: SparkSession, source: Source, period: Period) -> DataFrame:
-    shipped = shipments(stock_log(spark, source)).where(period.has_instant("updated_at"))
+    in_period = stock_log(spark, source).where(period.has_instant("updated_at"))
     return (
         mapped_skus(spark, source, "barcode", "sku_nm", "sku_code")
-        .join(distinct_events(shipped, "sku_id", "delta").groupBy("sku_id").agg(F.sum(F.abs("delta"))), "sku_id", "full")
+        .join(outflow_per_sku(in_period), "sku_id", "full")
         .toDF("component_id", "own_barcode", "component_sku_nm", "component_sku_code", "actual_outgoing")
     )

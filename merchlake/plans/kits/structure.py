@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.numbers import at_least_zero, quotient
+from merchlake.functions.numbers import at_least_zero, or_zero, quotient, total
+from merchlake.operators.frames import stack
 from merchlake.operators.graphs import connected_components, expand_to_leaves
 from merchlake.operators.skew import find_hot_keys
+from merchlake.plans.fulfilment.warehouse import outgoing_items
 from merchlake.plans.stock.events import stocks
 from merchlake.plans.stock.skus import bill_of_materials, kit_roles
 from merchlake.sources.output import Output
@@ -18,12 +20,43 @@ def bom_multilevel_explosion(spark: SparkSession, source: Source, *, out: str |
     ``path_cnt`` says in how many ways the component enters the kit, and ``max_depth`` how deep the deepest
     is. Kits that contain themselves, or a kit that does, cannot be opened and go to a quarantine.
     """
-    edges = bill_of_materials(spark, source).selectExpr("kit_id parent", "component_id child", "unit_qty weight")
-    opened, cyclic = expand_to_leaves(edges)
+    opened, cyclic = _open_kits(spark, source)
     output = Output(spark, out)
-    output.report("bom_explosion", cyclic_kits=output.write_counted("cyclic_kits_quarantine", cyclic.toDF("kit_id")))
-    return opened.selectExpr(
-        "parent AS kit_id", "child AS component_id", "weight AS total_qty", "paths AS path_cnt", "depth AS max_depth"
+    output.report("bom_explosion", cyclic_kits=output.write("cyclic_kits_quarantine", cyclic).count())
+    return opened
+
+
+def _open_kits(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    edges = bill_of_materials(spark, source).drop("bom_id").toDF("parent", "child", "weight")
+    opened, cyclic = expand_to_leaves(edges)
+    return opened.toDF("kit_id", "component_id", "total_qty", "path_cnt", "max_depth"), cyclic.toDF("kit_id")
+
+
+def component_shortfall(spark: SparkSession, source: Source) -> DataFrame:
+    """What each warehouse lacks to ship all its waiting and held orders: the list for purchasing.
+
+    The dashboard judges every SKU alone, so it misses a component that several kits wait for. Here kits are
+    opened down to base components and their needs added to the components' own. A kit that cannot be opened
+    stands for itself. Needs are set against physical stock, as the waiting orders hold the reservations.
+    """
+    backlog = (
+        outgoing_items(spark, source)
+        .where("status IN ('WAIT', 'HOLD')")
+        .groupBy(F.col("sku_id").alias("kit_id"), "warehouse_id")
+        .agg(F.sum(at_least_zero(F.col("quantity") - or_zero("outgoing_quantity"))).alias("open_qty"))
+    )
+    opened, _ = _open_kits(spark, source)
+    needs = backlog.join(opened, "kit_id").selectExpr(
+        "component_id AS sku_id", "warehouse_id", "open_qty * total_qty AS via_kit_qty"
+    )
+    unopened = backlog.join(opened.select("kit_id").distinct(), "kit_id", "anti")
+    on_hand = stocks(spark, source).selectExpr("sku_id", "warehouse_id", "physical_quantity AS physical_qty")
+    return (
+        stack([unopened.toDF("sku_id", "warehouse_id", "direct_qty"), needs, on_hand])
+        .groupBy("sku_id", "warehouse_id")
+        .agg(*(total(name).alias(name) for name in ("direct_qty", "via_kit_qty", "physical_qty")))
+        .withColumn("short_qty", F.col("direct_qty") + F.col("via_kit_qty") - at_least_zero("physical_qty"))
+        .where("short_qty > 0")
     )
 
 
@@ -35,9 +68,13 @@ def kit_families(spark: SparkSession, source: Source) -> DataFrame:
     links = bill_of_materials(spark, source).selectExpr("kit_id AS a", "component_id AS b")
     labels = connected_components(links).toDF("sku_id", "family_id")
     members = (
-        kit_roles(spark, source).join(labels, "sku_id", "left").withColumn("family_id", F.coalesce("family_id", "sku_id"))
+        kit_roles(spark, source)
+        .join(labels, "sku_id", "left")
+        .withColumn("family_id", F.coalesce("family_id", "sku_id"))
+    )
+    families = members.groupBy("family_id").agg(
+        F.count("*").alias("family_size"), F.count_if("is_kit").alias("kit_cnt")
     )
-    families = members.groupBy("family_id").agg(F.count("*").alias("family_size"), F.count_if("is_kit").alias("kit_cnt"))
     large_families = find_hot_keys(labels, "family_id", ["sku_id"])
     return large_families.join(members, families).select("sku_id", "family_id", "family_size", "kit_cnt")
 

@@ -20,6 +20,7 @@ from merchlake.sources.tables import Source, read_table
 
 DATE_BASES = ("started_at", "completed_at", "created_at")
 WORK_ORDER = ("week_start", "biz_partner_id")
+SHIPPED_BY = ("warehouse_id", "product_id")
 IS_ASSEMBLED = "composition_type = 'BOM'"
 
 # Each upload form is a sheet plus the fixed codes that the warehouse's system expects.
@@ -30,22 +31,20 @@ FORMS = {
 }
 
 
-def _delivered(
-    spark: SparkSession, source: Source, period: Period, date_basis: str, **only: int | None
-) -> DataFrame:
-    """Delivered quantities per work order, warehouse, product and SKU."""
+def _delivered(spark: SparkSession, source: Source, period: Period, date_basis: str, **only: int | None) -> DataFrame:
+    """The delivery items that count, with the ``week_start`` of their work order."""
     if date_basis not in DATE_BASES:
         raise ValueError(f"date_basis must be one of {', '.join(DATE_BASES)}, not {date_basis!r}")
     items = read_table(spark, source, "delivery_item_ro").where(period.has_instant(date_basis))
     for column, value in only.items():
         if value is not None:
             items = items.where(F.col(column) == value)
-    return (
-        items.where(f"biz_partner_id IS NOT NULL AND {date_basis} IS NOT NULL")
-        .withColumn("week_start", week_start(business_day(date_basis)))
-        .groupBy("sku_id", *WORK_ORDER, "warehouse_id", "product_id")
-        .agg(*sums("quantity"))
-    )
+    dated = items.where(f"biz_partner_id IS NOT NULL AND {date_basis} IS NOT NULL")
+    return dated.withColumn("week_start", week_start(business_day(date_basis)))
+
+
+def _per_sku(delivered: DataFrame, *finer: str) -> DataFrame:
+    return delivered.groupBy("sku_id", *WORK_ORDER, *finer).agg(*sums("quantity"))
 
 
 def _skus(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,9 +54,9 @@ def _skus(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _shipped_sheet(spark: SparkSession, source: Source, delivered: DataFrame) -> DataFrame:
-    skus = _skus(spark, source).join(kit_roles(spark, source), "sku_id", "left").where(f"{IS_ASSEMBLED} OR is_component")
-    busy_skus = find_hot_keys(read_table(spark, source, "delivery_item_ro"), "sku_id", ["biz_partner_id", "product_id"])
-    return busy_skus.join(delivered, skus).select(
+    skus = _skus(spark, source).join(kit_roles(spark, source), "sku_id", "left")
+    busy_skus = find_hot_keys(delivered, "sku_id", [*WORK_ORDER, *SHIPPED_BY])
+    return busy_skus.join(_per_sku(delivered, *SHIPPED_BY), skus.where(f"{IS_ASSEMBLED} OR is_component")).select(
         *WORK_ORDER,
         *"warehouse_id manufacturer_id product_id sku_name sku_code barcode sku_id composition_type quantity".split(),
     )
@@ -68,9 +67,10 @@ def _components_sheet(spark: SparkSession, source: Source, delivered: DataFrame)
     # What one delivered unit needs: an assembled kit its components, and a component itself.
     of_kits = bom.selectExpr("kit_id AS sku_id", "component_id", "unit_qty")
     of_components = bom.selectExpr("component_id AS sku_id", "component_id", "1L AS unit_qty").distinct()
-    needs = stack([of_kits.join(skus.where(IS_ASSEMBLED), "sku_id", "semi"), of_components.join(skus, "sku_id", "semi")])
+    needs = stack([of_kits.join(skus.where(IS_ASSEMBLED), "sku_id", "semi"), of_components])
+    large_kits = find_hot_keys(of_kits, "sku_id", ["component_id"])
     return (
-        delivered.join(needs, "sku_id")
+        large_kits.join(needs, _per_sku(delivered))
         .groupBy("component_id", *WORK_ORDER)
         .agg(F.expr("sum(quantity * unit_qty) AS quantity"))
         .withColumnRenamed("component_id", "sku_id")
@@ -80,12 +80,8 @@ def _components_sheet(spark: SparkSession, source: Source, delivered: DataFrame)
 
 
 def _kits_sheet(spark: SparkSession, source: Source, delivered: DataFrame) -> DataFrame:
-    return (
-        delivered.groupBy("sku_id", *WORK_ORDER)
-        .agg(*sums("quantity"))
-        .join(_skus(spark, source).where(IS_ASSEMBLED), "sku_id")
-        .select(*WORK_ORDER, "sku_name", "sku_code", "barcode", "sku_id", "quantity")
-    )
+    assembled = _per_sku(delivered).join(_skus(spark, source).where(IS_ASSEMBLED), "sku_id")
+    return assembled.select(*WORK_ORDER, "sku_name", "sku_code", "barcode", "sku_id", "quantity")
 
 
 SHEETS = {"shipped": _shipped_sheet, "components": _components_sheet, "kits": _kits_sheet}
@@ -152,7 +148,7 @@ def work_order_forms(
     selection = _delivered(spark, source, period, date_basis, biz_partner_id=partner_id, warehouse_id=warehouse_id)
 
     with working_folder(spark) as folder:
-        delivered = materialize(selection, folder)
+        delivered = materialize(_per_sku(selection, *SHIPPED_BY), folder)
 
         def store(name: str, rows: DataFrame) -> DataFrame:
             return output.write(name, rows.orderBy(*WORK_ORDER, F.asc_nulls_last("sku_name"), "sku_id"))

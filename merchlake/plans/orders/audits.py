@@ -87,3 +87,36 @@ def order_amount_reconciliation(spark: SparkSession, source: Source) -> DataFram
         .withColumn("gap", F.expr("order_amount - (line_amount + fee_amount - discount_amount)"))
         .where("gap <> 0")
     )
+
+
+def double_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders for which more than one payment went through; the mart counts their lines once per payment.
+
+    ``surplus`` is what the buyer still paid, after cancellations, beyond the order's amount: the refund
+    that is due. It is null if a payment is not in the order's currency or an amount is unknown.
+    """
+    payments = (
+        read_table(spark, source, "payment_ro")
+        .where(IS_PAID)
+        .withColumn("kept", F.col("amount") - or_zero("canceled_amount"))
+        .select("id", "ref_id", "completed_at", "requested_currency", "kept")
+        .distinct()
+        .groupBy(F.col("ref_id").alias("order_id"))
+        .agg(
+            F.count("*").alias("payment_cnt"),
+            F.min("completed_at").alias("first_paid_at"),
+            F.max("completed_at").alias("last_paid_at"),
+            F.sum("kept").alias("kept"),
+            F.expr("every(kept IS NOT NULL AND requested_currency IS NOT NULL) AS all_known"),
+            F.expr("if(min(requested_currency) = max(requested_currency), min(requested_currency), NULL) AS paid_in"),
+        )
+        .where("payment_cnt > 1")
+    )
+    orders = read_table(spark, source, "orders_ro").withColumnRenamed("id", "order_id")
+    comparable = "all_known AND paid_in = payment_currency AND payment_amount IS NOT NULL"
+    return with_doubles(
+        payments.join(orders, "order_id", "left").selectExpr(
+            *("order_id", "user_id", "payment_cnt", "first_paid_at", "last_paid_at", "payment_currency"),
+            f"if({comparable}, greatest(kept - payment_amount, 0), NULL) AS surplus",
+        )
+    )

@@ -32,11 +32,14 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, source: Source, period: Period = ALL_DAYS) -> None:
         self.spark, self.source, self.period = spark, source, period
+        self._loaded: dict[str, DataFrame] = {}
 
     def loaded(self, table: str) -> DataFrame:
         """A table cut to the load days that can hold rows for the period."""
-        rows = read_table(self.spark, self.source, table)
-        return rows.where(self.period.widened(1).has_day_text("log_date", COMPACT_DAY))
+        if table not in self._loaded:
+            load_days = self.period.widened(1).has_day_text("log_date", COMPACT_DAY)
+            self._loaded[table] = read_table(self.spark, self.source, table).where(load_days)
+        return self._loaded[table]
 
     def dated(self, table: str, instant: str) -> DataFrame:
         """A table's rows that count in the period, with the business day of ``instant`` as ``dt``."""

@@ -4,11 +4,11 @@ A mart row is a paid order line, repeated for each of its coupons and refund cur
 delivery fees stand on every row of their order or bundle; the ranks let a reader count them once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from merchlake.functions.numbers import or_zero, rounded_ratio
+from merchlake.functions.numbers import or_zero
 from merchlake.operators.skew import HotKeys, find_hot_keys
 from merchlake.operators.windows import Measure, group_max, over_groups, running_sum
 from merchlake.plans.orders.book import OrderBook
@@ -77,10 +77,10 @@ def _unranked_rows(book: OrderBook) -> DataFrame:
         "total_claim_delivery_fee AS claim_fee",
     )
     paid = match_payments(book, order_lines(book).join(claims, ["order_line_id", "dt"], "left"))
-    derived: dict[str, Column] = {
+    derived = {
         "cancel_yn": F.col("claim_dt").isNotNull().cast("int"),
         "cancel_quantity": or_zero("cancel_quantity"),
-        "unit_price": rounded_ratio(F.col("line_krw_amount"), F.col("quantity")),
+        "unit_price": F.round(F.try_divide("line_krw_amount", "quantity")),
         "no_partner": F.isnull("partner_id"),
         "no_product": F.isnull("product_name"),
         "no_artist": F.isnull("artist_name"),
@@ -98,6 +98,7 @@ def _prepare_for_ranking(book: OrderBook, rows: DataFrame) -> tuple[DataFrame, H
         book.orders_with_many_lines,
         book.orders_with_many_payments,
         find_hot_keys(book.loaded("order_line_ro"), "order_bundle_id"),
+        find_hot_keys(book.loaded("claim_line_ro"), "order_line_id"),
     )
     if not any(suspect.values for suspect in suspects):
         return rows, HotKeys("order_id", tuple(RANK_ORDER)), HotKeys("order_bundle_id", tuple(RANK_ORDER))

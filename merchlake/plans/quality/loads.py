@@ -55,7 +55,11 @@ def load_day_row_counts(spark: SparkSession, source: Source, *, load_days: Perio
     return (
         stack(arrivals(table, replication) for table, replication in DAILY_TABLES.items())
         .groupBy("table_name", "load_day")
-        .agg(F.count("*").alias("row_cnt"), F.countDistinct("id").alias("id_cnt"), F.count_if("is_late").alias("late_cnt"))
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.countDistinct("id").alias("id_cnt"),
+            F.count_if("is_late").alias("late_cnt"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import plain_integer
 from merchlake.operators.picks import last_per_key
+from merchlake.plans.stock.events import distinct_events, stock_log
 from merchlake.sources.landed import csv_lines, quarantine_bad_lines
 from merchlake.sources.output import Output, key_bucket
 from merchlake.sources.scratch import materialize, working_folder
@@ -52,3 +53,31 @@ def adjustment_csv_load(spark: SparkSession, source: Source, *, out: str | None
         states = good.withColumn("bucket", key_bucket("id"))
         output.upsert("adjustments", states, ["id"], STATE_ORDER, "bucket")
     return output.read("adjustments", states.schema).select(*COLUMNS)
+
+
+def adjustment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The adjustments on which the warehouses' files and the stock log disagree.
+
+    ``not_reported``: booked, but in no file. ``not_completed``: booked, though its latest state is not
+    completed. ``not_booked``: completed, but not in the log. ``differs``: booked with another quantity.
+    """
+    log = stock_log(spark, source).where("ref_type = 'ADJUSTMENT' AND ref_id IS NOT NULL")
+    booked = distinct_events(log, "ref_id", "sku_id", "delta").groupBy("ref_id").agg(F.min("sku_id"), F.sum("delta"))
+    finding = """CASE
+        WHEN updated_at IS NULL THEN 'not_reported'
+        WHEN status IS DISTINCT FROM 'COMPLETED' THEN nvl2(booked_qty, 'not_completed', NULL)
+        WHEN booked_qty IS NULL THEN 'not_booked'
+        WHEN booked_qty IS DISTINCT FROM adjusting_quantity THEN 'differs'
+    END"""
+    return (
+        current_adjustments(spark, source)
+        .join(booked.toDF("id", "booked_sku_id", "booked_qty"), "id", "full")
+        .selectExpr(
+            "id AS adjustment_id",
+            "coalesce(sku_id, booked_sku_id) AS sku_id",
+            f"{finding} AS finding",
+            "adjusting_quantity AS reported_qty",
+            "booked_qty",
+        )
+        .where("finding IS NOT NULL")
+    )

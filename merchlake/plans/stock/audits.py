@@ -105,7 +105,7 @@ def shipped_vs_ledger(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("sku_id")
         .agg(total("shipped_qty").alias("shipped_qty"), total("booked_qty").alias("booked_qty"))
     )
-    unbooked = flows.select(F.col("sku_id").alias("kit_id"), at_least_zero(F.expr("shipped_qty - booked_qty")).alias("kits"))
+    unbooked = flows.select("sku_id", at_least_zero(F.expr("shipped_qty - booked_qty"))).toDF("kit_id", "kits")
     via_kits = (
         find_hot_keys(bom, "kit_id", ["bom_id"])
         .join(bom, unbooked)

@@ -49,10 +49,8 @@ def _loose_ends(log: DataFrame) -> DataFrame:
     The set differences come from grouping by balance, so no task ever holds a busy stock's whole day.
     A balance that is left before it is first reached was not reached in that instant, and likewise at the end.
     """
-    visits = log.selectExpr(
-        *STOCK_DAY,
-        "stack(2, before_quantity, updated_at, NULL, after_quantity, NULL, updated_at) AS (balance, left_at, reached_at)",
-    )
+    leaving, reaching = "before_quantity, updated_at, NULL", "after_quantity, NULL, updated_at"
+    visits = log.selectExpr(*STOCK_DAY, f"stack(2, {leaving}, {reaching}) AS (balance, left_at, reached_at)")
     per_balance = visits.groupBy(*STOCK_DAY, "balance").agg(
         F.min("left_at").alias("first_left"),
         F.max("left_at").alias("last_left"),

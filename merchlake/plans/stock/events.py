@@ -43,6 +43,12 @@ def shipments(log: DataFrame) -> DataFrame:
     return log.where(F.col("type") == SHIPMENT)
 
 
+def outflow_per_sku(log: DataFrame) -> DataFrame:
+    """Each SKU's ``outflow``: the units it shipped, whatever sign they were booked with."""
+    shipped = distinct_events(shipments(log), "sku_id", "delta")
+    return shipped.groupBy("sku_id").agg(F.sum(F.abs("delta")).alias("outflow"))
+
+
 def movement_sums() -> list[Column]:
     """The `MOVEMENTS` columns, as aggregates over events."""
     by_type = [F.expr(f"sum(if(type = '{code}', delta, 0)) AS {name}") for name, code in MOVEMENT_TYPES.items()]

@@ -7,9 +7,8 @@ only then is its owner known.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.json_text import parse_object, text_as_written
 from merchlake.functions.numbers import rounded_ratio
-from merchlake.functions.text import or_empty
+from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.sources.scratch import materialize
 from merchlake.sources.tables import Source, read_table
 
@@ -114,11 +113,9 @@ def _delivery_names(spark: SparkSession, source: Source) -> DataFrame:
     items = read_table(spark, source, "delivery_item_ro")
     named = live_skus(spark, source).where("sku_nm IS NOT NULL")
     unnamed = materialize(items.select("sku_id").distinct().join(named, "sku_id", "anti"))
-    name, option = (text_as_written(F.col("info")[key], "item_info", f"$.{key}") for key in ("name", "optionName"))
     return (
-        items.join(unnamed, "sku_id", "semi")
-        .withColumn("info", parse_object("item_info", "name variant, optionName variant"))
-        .withColumn("label", F.concat(name, or_empty(F.concat(F.lit(" ["), option, F.lit("]")))))
+        with_item_names(items.join(unnamed, "sku_id", "semi"))
+        .withColumn("label", F.expr("item_name || coalesce(' [' || option_name || ']', '')"))
         .groupBy("sku_id")
         .agg(F.expr("min_by(label, if(label IS NULL, NULL, id)) AS delivery_name"))
         .where("delivery_name IS NOT NULL")

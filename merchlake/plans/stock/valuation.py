@@ -11,7 +11,7 @@ from merchlake.plans.stock.events import (
     INCOMING,
     distinct_events,
     last_log_day,
-    shipments,
+    outflow_per_sku,
     stock_log,
     stock_per_sku,
     stocks,
@@ -33,13 +33,12 @@ def stock_cover_and_value(spark: SparkSession, source: Source) -> DataFrame:
     price has no value and no class.
     """
     log = stock_log(spark, source)
-    recent = shipments(log).where(business_day("updated_at") > F.date_sub(last_log_day(log), OUTFLOW_DAYS))
-    outflows = distinct_events(recent, "sku_id", "delta").groupBy("sku_id").agg(F.sum(F.abs("delta")).alias("outflow"))
+    recent = log.where(business_day("updated_at") > F.date_sub(last_log_day(log), OUTFLOW_DAYS))
     price = F.when(F.col("price_amount").rlike(r"^\d"), plain_decimal(F.col("price_amount")))
     valued = (
         stock_per_sku(spark, source)
         .join(live_skus(spark, source), "sku_id")
-        .join(outflows, "sku_id", "left")
+        .join(outflow_per_sku(recent), "sku_id", "left")
         .select(
             "sku_id",
             "physical_qty",

@@ -31,7 +31,7 @@ CONVERTING_POORLY = {
     FLAT: "관심은 유지되지만 구매 전환은 약합니다.",
     FALLING: "검색과 구매 전환이 모두 약합니다.",
 }
-UNKNOWN_LINK = "검색 자료가 없어 외부 반응과의 관계는 알 수 없습니다."
+UNKNOWN_LINK = "검색 증감을 알 수 없어 외부 반응과의 관계는 판단하지 않습니다."
 
 # The outlook, by how the index moved from the first four days of the week to its last three.
 EARLY_DAYS = 4
@@ -66,13 +66,15 @@ def _link_to_sales() -> Column:
     )
     direction = F.when(_is_comparable(), F.col("trend.direction"))
     converts_well = F.col("conversion_pct") >= F.col("week_conversion_pct")
-    reading = F.when(converts_well, label_of(direction, CONVERTING_WELL)).otherwise(label_of(direction, CONVERTING_POORLY))
+    if_well, if_poorly = label_of(direction, CONVERTING_WELL), label_of(direction, CONVERTING_POORLY)
+    reading = F.when(converts_well, if_well).otherwise(if_poorly)
     return F.concat_ws(" ", figures, F.coalesce(reading, F.lit(UNKNOWN_LINK)))
 
 
 def _outlook() -> Column:
     def mean_index(late: bool) -> Column:
-        points = F.filter("trend.daily", lambda point: (F.datediff(point["period"], "week_start") >= EARLY_DAYS) == late)
+        first_late_day = F.date_add("week_start", EARLY_DAYS)
+        points = F.filter("trend.daily", lambda point: (point["period"] >= first_late_day) == late)
         summed = F.aggregate(points, F.lit(0.0), lambda so_far, point: so_far + point["ratio"])
         return F.try_divide(summed, F.array_size(points))
 

@@ -24,7 +24,8 @@ from merchlake.sources.tables import Source, read_table
 # What a report says where there are no articles or posts.
 NO_NEWS, NOTHING = "관련 뉴스 없음", "없음"
 
-TREND_FIGURES = ("this_avg", "prev_avg", "change_pct", "direction")
+TREND_CHANGE = ("change_pct", "direction")
+TREND_FIGURES = ("this_avg", "prev_avg", *TREND_CHANGE)
 
 
 def conversion_pct() -> Column:
@@ -102,7 +103,7 @@ def weekly_report_from_mart(
     return output.write("weekly_mart_report", records).select(
         *best.columns,
         "keyword",
-        *(F.col(f"{topic}_trend.{figure}").alias(f"{topic}_{figure}") for topic in topics for figure in TREND_FIGURES[2:]),
+        *(F.expr(f"{topic}_trend.{name} AS {topic}_{name}") for topic in topics for name in TREND_CHANGE),
         *(_listing(f"{topic}_articles", "pub_date", "description", NOTHING).alias(f"{topic}_news") for topic in topics),
         *(_listing(f"{topic}_posts", "post_date", "board", NOTHING).alias(f"{topic}_posts") for topic in topics),
     )

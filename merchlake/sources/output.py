@@ -59,15 +59,15 @@ class Output:
         writer.mode("overwrite").parquet(self.path(name))
         return self.read(name, rows.schema)
 
-    def write_counted(self, name: str, rows: DataFrame) -> int:
-        """Store the rows as the whole content of a table, and return how many they are."""
-        return self.write(name, rows).count()
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        rows.write.mode("append").parquet(self.path(name))
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet, so that a rerun adds nothing."""
         if files.exists(self.spark, self.path(name)):
             rows = rows.join(self.read(name, rows.schema), list(key), "anti").select(*rows.columns)
-        rows.write.mode("append").parquet(self.path(name))
+        self.append(name, rows)
 
     def partitions(self, name: str, column: str) -> dict[str, str]:
         """The path of each stored partition by its value as text, from the folder names alone."""

@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from merchlake.sources.schemas import SCHEMAS
 
-# Where a job finds its tables: a folder with one ``<table>.parquet`` file or directory per table,
-# ``catalog:<database>`` for tables in Spark's catalog, or DataFrames by table name.
+# Where a job finds its tables:
+#   <folder>            one Parquet file or directory ``<table>.parquet`` per table
+#   catalog:<database>  tables in Spark's catalog
+#   csv:<folder>        one CSV file or directory ``<table>.csv`` per table, with a header
+#   a mapping           DataFrames by table name
 Source = str | Mapping[str, DataFrame]
 
-CATALOG_PREFIX = "catalog:"
+CATALOG_PREFIX, CSV_PREFIX = "catalog:", "csv:"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -19,12 +23,33 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
     if source.startswith(CATALOG_PREFIX):
-        table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-        return table.to(StructType.fromDDL(SCHEMAS[name])) if name in SCHEMAS else table
+        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    if source.startswith(CSV_PREFIX):
+        path = f"{source.removeprefix(CSV_PREFIX)}/{name}.csv"
+        return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(source, name))
 
 
+def conform(table: DataFrame, name: str) -> DataFrame:
+    """Give a table its declared columns and types, by name. Lists held as text are read as JSON.
+
+    A missing column is null, as it would be in Parquet.
+    """
+    if name not in SCHEMAS:
+        return table
+    stored_types = {column.lower(): stored for column, stored in table.dtypes}
+
+    def typed(declared: StructField) -> Column:
+        if declared.name not in stored_types:
+            return F.lit(None).cast(declared.dataType)
+        if isinstance(declared.dataType, ArrayType) and stored_types[declared.name] == "string":
+            return F.from_json(declared.name, declared.dataType)
+        return F.col(declared.name).cast(declared.dataType)
+
+    return table.select(*(typed(declared).alias(declared.name) for declared in StructType.fromDDL(SCHEMAS[name])))
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a lake folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from merchlake.sources import files
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
-from merchlake.sources.tables import CATALOG_PREFIX, read_table, table_path
+from merchlake.sources.tables import CATALOG_PREFIX, conform, read_table, table_path
 
 # A backlog is worked off in at least this many batches, and a batch never takes more than this many files.
 MIN_BATCHES = 3
@@ -22,6 +22,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,7 +35,7 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
     """
     if source.startswith(CATALOG_PREFIX):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        return reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+        return conform(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
 
     folder = table_path(source, name)
     if files.is_file(spark, folder):
@@ -50,8 +52,9 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
 
 def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
     """Run a stream from its checkpoint in ``output`` until it has processed all that has arrived."""
+    writer = writer.option("checkpointLocation", output.path(f"_checkpoints/{name}")).trigger(availableNow=True)
     with _state_settings(output.spark):
-        query = writer.option("checkpointLocation", output.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -40,7 +40,8 @@ def stream_stock_balance_upsert(spark: SparkSession, source: str, *, out: str |
     output, name = Output(spark, out), "stock_balance"
     balances = (
         read_stream(spark, source, "stock_usage_ro", output)
-        .selectExpr("stock_id", "sku_id", "after_quantity AS balance", "id AS last_event_id", "updated_at AS last_event_at")
+        .withColumnsRenamed({"after_quantity": "balance", "id": "last_event_id", "updated_at": "last_event_at"})
+        .select("stock_id", "sku_id", "balance", "last_event_id", "last_event_at")
         .withColumn("bucket", key_bucket("stock_id"))
     )
 
