@@ -7,9 +7,6 @@ from pyspark.sql.types import DecimalType
 PLAIN_INTEGER = r"^[+-]?\d+\z"
 PLAIN_DECIMAL = r"^([+-]?\d+)(\.\d+)?\z"
 
-# Distinct-count sketches use 2^14 registers: a standard error of about 0.8%, in at most 16 KB.
-SKETCH_PRECISION = 14
-
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum over the rows that meet ``where``; 0 rather than null if there is nothing to add."""

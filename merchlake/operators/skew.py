@@ -35,6 +35,7 @@ class HotKeys:
     values: tuple = ()
     parts: int = 1
     cuts: Column | None = None
+    cut_count: int = 0
 
     def is_hot(self) -> Column:
         """Whether the row's key is a hot one."""
@@ -79,14 +80,14 @@ class HotKeys:
         )
 
     def slice_number(self) -> Column:
-        """The row's slice, which never decreases as a hot key's rows go on; 0 for other keys."""
+        """The row's slice, by binary search in ``cuts``. It never decreases along a hot key, and is 0 for others."""
         point = F.struct(self.key, *self.along)
-        strides = F.lit([2**power for power in reversed(range((2 * MAX_SLICES).bit_length()))])
+        strides = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
 
-        def bisect(passed: Column, stride: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.try_element_at(self.cuts, passed + stride) <= point, passed + stride).otherwise(passed)
 
-        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
+        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
 
 
 def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest_slice: int | None = None) -> HotKeys:
@@ -96,8 +97,8 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
     """
     points = rows.select(key, *along)
     row_count = points.count()
-    smallest_slice = smallest_slice or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest_slice, math.ceil(row_count / MAX_SLICES))
+    configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = max(smallest_slice or configured, math.ceil(row_count / MAX_SLICES))
     if row_count < 2 * slice_rows:
         return HotKeys(key, tuple(along))
 
@@ -117,7 +118,7 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
     values, slice_counts, cut_lists = zip(*hot)
     all_cuts = "[" + ",".join(cut_list[1:-1] for cut_list in cut_lists) + "]"
     cuts = F.sort_array(F.from_json(F.lit(all_cuts), ArrayType(points.schema)))
-    return HotKeys(key, tuple(along), values, max(slice_counts), cuts)
+    return HotKeys(key, tuple(along), values, max(slice_counts), cuts, sum(slice_counts))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero
-from merchlake.operators.skew import HotKeys
+from merchlake.operators.skew import HotKeys, find_hot_keys
 
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
 
+WHOLE_TABLE_SLICE_ROWS = 400
+
 
 class Measure(NamedTuple):
     """A window function in the four parts that let it run slice by slice."""
@@ -106,3 +108,10 @@ def over_groups(
         .withColumns(combined)
         .drop("_slice", "_place", "_carried")
     )
+
+
+def over_all_rows(rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Add the measures as columns, over a whole stored table as one ordered group, which is cut into slices."""
+    one_group = rows.withColumn("_everything", F.lit(0))
+    slices = find_hot_keys(one_group, "_everything", order, WHOLE_TABLE_SLICE_ROWS)
+    return over_groups(one_group, slices, measures).drop("_everything")

@@ -6,7 +6,8 @@ takes longer than running them on a small table.
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, TimestampNTZType, TimestampType
 
 from merchlake.operators.frames import stack
@@ -61,15 +62,18 @@ def as_text(column: StructField, value: str | None = None) -> str:
     return f"substring_index({text}, '.', 1)" if is_timestamp(column) else text
 
 
-def per_column(tables: Tables, aggregates_of: Callable[[str, StructField], Mapping[str, object]]) -> DataFrame:
-    """One row per table and column with its named SQL aggregates, from a single pass that shuffles no rows."""
+def per_column(
+    tables: Tables, aggregates_of: Callable[[str, StructField], Mapping[str, object]], *groups: Column
+) -> DataFrame:
+    """One row per table, column and group with the column's named SQL aggregates, from a single pass."""
 
     def of_column(table: str, column: StructField) -> str:
         named = {"column_name": literal(column.name), **aggregates_of(table, column)}
         return "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in named.items()) + ")"
 
     def of_table(name: str, table: DataFrame) -> DataFrame:
-        totals = table.selectExpr(f"array({', '.join(of_column(name, column) for column in table.schema)}) AS columns")
+        described = ", ".join(of_column(name, column) for column in table.schema)
+        totals = table.groupBy(*groups).agg(F.expr(f"array({described}) AS columns"))
         return totals.selectExpr(f"{literal(name)} AS table_name", "inline(columns)")
 
     return stack(of_table(name, table) for name, table in tables.items())

@@ -110,7 +110,7 @@ def catalog_sync(spark: SparkSession, source: Source, *, out: str | None = None)
     with working_folder(spark) as folder:
         synced = materialize(_synced_tables(before, documented_columns(files)), folder)
         counts = synced.selectExpr("count_if(NOT is_new) AS synced_tables", "count_if(is_new) AS new_tables").first()
-        after = store(synced.drop("is_new"))
+        after = store(synced.where("has_changed").drop("is_new", "has_changed"))
     output.report("catalog_sync", **counts.asDict())
     columns = after.select("table_name", "domain", F.inline("columns"))
     return columns.select("table_name", "domain", "position", "column_name", "short_type", "annotation")
@@ -126,7 +126,7 @@ def _synced_tables(catalog: DataFrame, documented: DataFrame) -> DataFrame:
         .withColumn("annotation", or_empty("annotation"))
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-        .join(catalog.drop("columns"), "table_name", "left")
+        .join(catalog.withColumnRenamed("columns", "columns_before"), "table_name", "left")
         .select(
             "table_name",
             "entry_file_id",
@@ -134,6 +134,7 @@ def _synced_tables(catalog: DataFrame, documented: DataFrame) -> DataFrame:
             "columns",
             F.expr("zeroifnull(sync_cnt) + 1 AS sync_cnt"),
             is_new.alias("is_new"),
+            F.expr("columns IS DISTINCT FROM columns_before AS has_changed"),
         )
     )
 

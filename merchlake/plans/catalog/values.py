@@ -1,14 +1,16 @@
 """What columns hold: how many different values, which codes, and which JSON keys."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from merchlake.functions.json_text import top_level_keys
-from merchlake.functions.numbers import PLAIN_DECIMAL, SKETCH_PRECISION
+from merchlake.functions.numbers import PLAIN_DECIMAL
+from merchlake.functions.sketches import SKETCH_PRECISION, merge_lane
+from merchlake.operators.frames import stack
 from merchlake.plans.catalog.columns import (
     COLUMN,
     Tables,
@@ -50,9 +52,22 @@ def exact_distinct_counts(table: DataFrame) -> DataFrame:
     return values.where("position IS NOT NULL").distinct().groupBy("position").agg(F.count("*").alias("distinct_cnt"))
 
 
-def _estimated_distinct(value: str) -> str:
-    sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_PRECISION})"
-    return f"least(hll_sketch_estimate({sketch}), count({value}))"
+def _estimated_counts(tables: Tables, value_of: Callable[[StructField], str]) -> DataFrame:
+    """``value_cnt`` and ``approx_distinct`` of an SQL expression over each column."""
+
+    def sketched(_: str, column: StructField) -> dict[str, str]:
+        value = value_of(column)
+        hashed = f"nvl2({value}, xxhash64({value}), NULL)"
+        return {"seen": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {SKETCH_PRECISION})"}
+
+    # A row of nulls adds to no count, and keeps an empty table's columns in the result.
+    padded = {name: stack([table, table.sparkSession.range(1).drop("id")]) for name, table in tables.items()}
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        per_column(padded, sketched, merge_lane())
+        .groupBy(*COLUMN)
+        .agg(F.sum("seen").alias("value_cnt"), F.least(estimate, F.sum("seen")).alias("approx_distinct"))
+    )
 
 
 def approx_column_cardinality(spark: SparkSession, source: Source, *, tables: Sequence[str] = REPLICAS) -> DataFrame:
@@ -60,12 +75,8 @@ def approx_column_cardinality(spark: SparkSession, source: Source, *, tables: Se
 
     One pass, in which only a HyperLogLog sketch per column and task is shuffled. List columns are left out.
     """
-
-    def counts(_: str, column: StructField) -> dict[str, str]:
-        value = identifier(column.name)
-        return {"value_cnt": f"count({value})", "approx_distinct": _estimated_distinct(value)}
-
-    return per_column(only_columns(read_tables(spark, source, tables), is_single_valued), counts)
+    frames = only_columns(read_tables(spark, source, tables), is_single_valued)
+    return _estimated_counts(frames, lambda column: identifier(column.name))
 
 
 def _may_hold_codes(column: StructField) -> bool:
@@ -102,12 +113,11 @@ def column_enum_detection(spark: SparkSession, source: Source, *, tables: Sequen
     It is practically exact at such small counts, and its margin is wide; the rest is counted exactly.
     """
 
-    def estimate(_: str, column: StructField) -> dict[str, str]:
-        as_compared = as_text(column) if is_timestamp(column) else identifier(column.name)
-        return {"approx_distinct": _estimated_distinct(as_compared)}
+    def as_compared(column: StructField) -> str:
+        return as_text(column) if is_timestamp(column) else identifier(column.name)
 
     frames = read_tables(spark, source, tables)
-    estimates = per_column(only_columns(frames, _may_hold_codes), estimate)
+    estimates = _estimated_counts(only_columns(frames, _may_hold_codes), as_compared)
     few_valued = estimates.where(F.col("approx_distinct") <= 2 * MAX_CODES).select(*COLUMN).collect()
     return code_lists(frames, {tuple(row) for row in few_valued})
 

@@ -1,6 +1,7 @@
 """Which rows belong to a period's extract. A row is *new* if it was created in the period."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +103,11 @@ class Extract:
 
     def order_line(self) -> DataFrame:
         """New lines, loaded around the period, of the bundles that new outgoing orders ship."""
-        return _matching(self._loaded(self._new(self._table("order_line_ro"))), self._shipped_bundles())
+        return self._loaded(self._new(self._shipped_lines))
 
     def orders(self) -> DataFrame:
         """Orders loaded around the period that own any line of those bundles."""
-        owners = self._table("order_line_ro").selectExpr("order_id AS id", "order_bundle_id")
-        wanted = _matching(owners, self._shipped_bundles()).select("id").distinct()
+        wanted = self._shipped_lines.selectExpr("order_id AS id").distinct()
         return self._loaded(self._table("orders_ro")).join(wanted, "id", "semi")
 
     def _table(self, name: str) -> DataFrame:
@@ -125,10 +125,12 @@ class Extract:
     def _new_outgoing(self) -> DataFrame:
         return self._new(outgoing_items(self.spark, self.source))
 
-    def _shipped_bundles(self) -> DataFrame:
+    @cached_property
+    def _shipped_lines(self) -> DataFrame:
         # ref_id is free text; whatever is not a number matches nothing.
         for_bundles = self._new_outgoing().where("ref_type = 'ORDER_BUNDLE'")
-        return for_bundles.selectExpr("try_cast(ref_id AS bigint) AS order_bundle_id")
+        bundles = for_bundles.selectExpr("try_cast(ref_id AS bigint) AS order_bundle_id")
+        return _matching(self._table("order_line_ro"), bundles)
 
 
 class RecentSkuExtract(Extract):

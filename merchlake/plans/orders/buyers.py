@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, week_start
-from merchlake.functions.numbers import SKETCH_PRECISION, quotient, sums, total, with_doubles
+from merchlake.functions.numbers import quotient, sums, total, with_doubles
+from merchlake.functions.sketches import SKETCH_PRECISION
 from merchlake.sources.tables import Source, read_table
 
 

@@ -65,7 +65,7 @@ SUMS = {
 
 
 def daily_figures(mart: DataFrame, *, paid_from_lines: bool = False) -> DataFrame:
-    """The report's columns per day of the given mart rows.
+    """The report's columns per day of the given mart rows, newest day first.
 
     The paid amount is the orders' own, or with ``paid_from_lines`` goods plus fees minus coupons.
     """
@@ -75,7 +75,7 @@ def daily_figures(mart: DataFrame, *, paid_from_lines: bool = False) -> DataFram
         aggregates += [f"count(DISTINCT {column}) {name}", f"count(DISTINCT {column}) FILTER (WHERE kept) net_{name}"]
     days = mart.withColumn("kept", F.col("cancel_yn") == 0).groupBy("completed_dt").agg(*map(F.expr, aggregates))
     derived = _amounts_and_ratios("", paid_from_lines) | _amounts_and_ratios("net_", paid_from_lines)
-    return with_doubles(days.withColumns(derived).select(*HEADINGS))
+    return with_doubles(days.orderBy(F.desc("completed_dt")).withColumns(derived).select(*HEADINGS))
 
 
 def _amounts_and_ratios(prefix: str, paid_from_lines: bool) -> dict[str, Column]:
@@ -98,8 +98,7 @@ def _amounts_and_ratios(prefix: str, paid_from_lines: bool) -> dict[str, Column]
 
 
 def _publish(output: Output, name: str, figures: DataFrame) -> DataFrame:
-    newest_first = figures.orderBy(F.desc("completed_dt"))
-    return output.write(name, newest_first.toDF(*HEADINGS.values())).toDF(*HEADINGS)
+    return output.write(name, figures.toDF(*HEADINGS.values())).toDF(*HEADINGS)
 
 
 def daily_kpi_report(

@@ -37,7 +37,8 @@ MART_SCHEMA = f"""
     coupon_discount_rate {MONEY}, max_discount_amount {MONEY}, min_applicable_price {MONEY}, coupon_name string,
     amt_rk int, delivery_rk int, net_amt_rk int, net_delivery_rk int"""
 
-# The no_* flags put nulls last.
+# Flags that sort before a column, so that its nulls come last.
+NULLS_LAST = {"no_partner": "partner_id", "no_product": "product_name", "no_artist": "artist_name"}
 RANK_ORDER = "order_line_id no_partner partner_id no_product product_name no_artist artist_name payment_id".split()
 
 # What else can differ between the rows of one line. Ordering by it makes a rerun give the same ranks.
@@ -65,6 +66,12 @@ def build_mart(book: OrderBook) -> DataFrame:
     return ranked.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns))
 
 
+def ranked_paid_lines(book: OrderBook) -> DataFrame:
+    """The mart before claims and coupons repeat its lines, with ``amt_rk`` as its only rank; much cheaper to build."""
+    rows, orders, _ = _prepare_for_ranking(book, match_payments(book, order_lines(book).drop("coupons")))
+    return over_groups(rows, orders, {"amt_rk": running_sum(F.lit(1))}, per_day="completed_dt")
+
+
 def _unranked_rows(book: OrderBook) -> DataFrame:
     claims = daily_claims(book).selectExpr(
         "order_line_id",
@@ -81,9 +88,6 @@ def _unranked_rows(book: OrderBook) -> DataFrame:
         "cancel_yn": F.col("claim_dt").isNotNull().cast("int"),
         "cancel_quantity": or_zero("cancel_quantity"),
         "unit_price": F.round(F.try_divide("line_krw_amount", "quantity")),
-        "no_partner": F.isnull("partner_id"),
-        "no_product": F.isnull("product_name"),
-        "no_artist": F.isnull("artist_name"),
     }
     return with_named_coupons(paid, keep_lines_without=True).withColumns(derived)
 
@@ -94,6 +98,7 @@ def _prepare_for_ranking(book: OrderBook, rows: DataFrame) -> tuple[DataFrame, H
     Usually the sources show none, and the joins flow straight into the ranking. Otherwise the joined rows
     are stored and sampled, since only they tell where to cut such a group.
     """
+    rows = rows.withColumns({flag: F.isnull(column) for flag, column in NULLS_LAST.items()})
     suspects = (
         book.orders_with_many_lines,
         book.orders_with_many_payments,

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, week_start
+from merchlake.functions.numbers import sums
+from merchlake.functions.sketches import merge_lane
 from merchlake.plans.stock.events import stock_log
 from merchlake.sources.tables import Source
 
@@ -19,11 +21,14 @@ def heavy_hitter_skus(spark: SparkSession, source: Source, *, min_share: float =
     """
     error = min_share / 4
     # A sketch that tracks m items is off by at most 3.5 / m of all rows.
-    tracked, listed = math.ceil(3.5 / error), math.ceil(2 / min_share)
+    tracked = math.ceil(3.5 / error)
+    busiest = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     return (
         stock_log(spark, source)
-        .groupBy(week_start(business_day("updated_at")).alias("week_start"))
-        .agg(F.expr(f"approx_top_k(sku_id, {listed}, {tracked}) AS busiest"), F.count("*").alias("week_rows"))
-        .select("week_start", F.inline("busiest").alias("sku_id", "approx_rows"), "week_rows")
+        .groupBy(week_start(business_day("updated_at")).alias("week_start"), merge_lane())
+        .agg(F.expr(f"approx_top_k_accumulate(sku_id, {tracked}) AS sketch"), F.count("*").alias("week_rows"))
+        .groupBy("week_start")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums("week_rows"))
+        .selectExpr("week_start", f"inline({busiest}) AS (sku_id, approx_rows)", "week_rows")
         .where(F.col("approx_rows") >= F.col("week_rows") * (min_share - error))
     )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day
 from merchlake.functions.numbers import at_least_zero, or_zero, plain_decimal, total
-from merchlake.operators.skew import find_hot_keys
-from merchlake.operators.windows import group_sum, over_groups, running_sum
+from merchlake.operators.windows import group_sum, over_all_rows, running_sum
 from merchlake.plans.stock.events import (
     INCOMING,
     distinct_events,
@@ -52,15 +51,12 @@ def stock_cover_and_value(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_value_class(skus: DataFrame) -> DataFrame:
-    # All SKUs form one ordered group, so it is cut into slices even while it is small.
-    ranking = skus.withColumns({"everything": F.lit(0), "by_value": -F.col("stock_value")})
-    slices = find_hot_keys(ranking, "everything", ["by_value", "sku_id"], smallest_slice=100)
     value = or_zero("stock_value").cast("decimal(20,0)")
+    measures = {"value_so_far": running_sum(value), "total_value": group_sum(value)}
+    ranked = over_all_rows(skus.withColumn("by_value", -F.col("stock_value")), ["by_value", "sku_id"], measures)
     ahead, whole = (F.col("value_so_far") - value) * 100, F.col("total_value")
     value_class = F.when(ahead < whole * CLASS_A_PERCENT, "A").when(ahead < whole * CLASS_B_PERCENT, "B").otherwise("C")
-    return over_groups(ranking, slices, {"value_so_far": running_sum(value), "total_value": group_sum(value)}).select(
-        *skus.columns, F.when(F.col("stock_value").isNotNull(), value_class).alias("value_class")
-    )
+    return ranked.select(*skus.columns, F.when(F.col("stock_value").isNotNull(), value_class).alias("value_class"))
 
 
 def stock_age_fifo(spark: SparkSession, source: Source) -> DataFrame:

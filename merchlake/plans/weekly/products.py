@@ -9,7 +9,7 @@ from merchlake.functions.text import core_keyword
 from merchlake.operators.picks import top_per_key
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.orders.book import OrderBook
-from merchlake.plans.orders.mart import build_mart
+from merchlake.plans.orders.mart import ranked_paid_lines
 from merchlake.sources.tables import Source, read_table
 
 TOP_PRODUCTS = 5
@@ -38,7 +38,7 @@ def top_products_by_buyers(
 
     ``gmv`` credits a whole order to the product of its first line, so no order counts for two products.
     """
-    return most_bought(build_mart(OrderBook(spark, source, period)), top)
+    return most_bought(ranked_paid_lines(OrderBook(spark, source, period)), top)
 
 
 def product_core_keywords(spark: SparkSession, source: Source) -> DataFrame:

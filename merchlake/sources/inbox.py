@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import iso_day
-from merchlake.operators.skew import find_hot_keys
-from merchlake.operators.windows import over_groups, running_sum
+from merchlake.operators.windows import over_all_rows, running_sum
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
 from merchlake.sources.scratch import materialize, working_folder
@@ -40,12 +39,11 @@ def land_files(spark: SparkSession, source: str, *, out: str) -> DataFrame:
             iso_day(F.regexp_extract("path", INBOX_PATH, 2)).alias("week_start"),
             F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') landed_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-            F.lit(0).alias("everything"),
         )
     )
     with working_folder(spark) as folder:
         new = materialize(arrived.select("*", identity).join(stored.select(identity), "identity", "anti"), folder)
-        numbered = over_groups(new, find_hot_keys(new, "everything", IDENTITY), {"number": running_sum(F.lit(1))})
+        numbered = over_all_rows(new, IDENTITY, {"number": running_sum(F.lit(1))})
         last_id = stored.agg(F.max("file_id")).first()[0] or 0
         output.append(TABLE, numbered.withColumn("file_id", F.col("number") + last_id).select(*stored.columns))
     return output.read(TABLE, stored.schema)

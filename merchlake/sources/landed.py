@@ -27,13 +27,15 @@ def csv_lines(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
     """
     schema = ", ".join(f"{name} string" for name in (*columns, "_malformed"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
+    # No filter is pushed through an explode, so a line is parsed once and not again for each cell that is tested.
+    cells = F.explode(F.array(F.from_csv("line", schema, options)))
     return (
         files.where(F.col("kind") == kind)
         .select("file_id", "week_start", "body")
         .distinct()
         .select("file_id", "week_start", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & F.col("line").rlike(r"\S"))
-        .withColumn("cells", F.from_csv("line", schema, options))
+        .withColumn("cells", cells)
         .withColumn("well_formed", F.col("cells._malformed").isNull())
     )
 

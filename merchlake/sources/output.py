@@ -5,7 +5,7 @@ import logging
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,7 @@ class Output:
         """A stored table, empty if nothing was stored yet. Partition columns keep their place and type."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not files.exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         table = self.spark.read.schema(schema).parquet(self.path(name))
         return table if table.columns == schema.names else table.select(*schema.names)
 
@@ -84,12 +84,14 @@ class Output:
         A stored partition that is ``owned`` by this load is replaced even if it gets no rows, by an empty one.
         """
         stored = self.partitions(name, column) if owned else {}
-        outdated = stored.keys() & owned
-        written = Observation() if outdated else None
-        _partitioned(rows, column, "dynamic", written).mode("overwrite").parquet(self.path(name))
-        if written:
-            for value in outdated.difference(written.get["values"]):
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(stored[value])
+        markers = {stored[value]: f"{stored[value]}/_outdated" for value in stored.keys() & owned}
+        for marker in markers.values():
+            files.write_text(self.spark, marker, "")
+        _partitioned(rows, column, "dynamic").mode("overwrite").parquet(self.path(name))
+        # A partition that got rows was replaced whole, marker included.
+        for partition, marker in markers.items():
+            if files.exists(self.spark, marker):
+                rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], partition_by: str
@@ -135,9 +137,6 @@ class Output:
         return json.loads(files.read_text(self.spark, self.path(f"reports/{name}.json")) or "{}")
 
 
-def _partitioned(rows: DataFrame, column: str, mode: str, seen: Observation | None = None) -> DataFrameWriter:
+def _partitioned(rows: DataFrame, column: str, mode: str) -> DataFrameWriter:
     # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-    rows = rows.hint("rebalance", column)
-    if seen:
-        rows = rows.observe(seen, F.collect_set(F.ifnull(F.col(column).cast("string"), F.lit(""))).alias("values"))
-    return rows.write.partitionBy(column).option("partitionOverwriteMode", mode)
+    return rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", mode)

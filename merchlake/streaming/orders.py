@@ -14,23 +14,39 @@ HOUR = ["hour_start", "payment_currency"]
 HOURLY_SCHEMA = """
     hour_start timestamp_ntz, payment_currency string, order_cnt bigint, buyer_cnt bigint, krw_amount decimal(38,2)"""
 
-# A payment confirms an order if the two were completed at most this far apart.
+# A payment confirms an order if the two were completed at most this far apart; under half an hour.
 MATCH_MINUTES = 10
 
 
-def _first_sightings(payments: DataFrame, orders: DataFrame) -> DataFrame:
+def _paid_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed orders, once for every payment that confirms them.
+
+    The hour of payment is part of the join key, so an order with a flood of payments is spread over many tasks
+    and meets only those near its own time. An order close to the full hour waits in both hours.
+    """
+    tolerance = F.expr(f"INTERVAL {MATCH_MINUTES} MINUTES")
+    earliest, latest = F.col("completed_at") - tolerance, F.col("completed_at") + tolerance
+    paid = (
+        payments.where(IS_PAID)
+        .selectExpr("ref_id AS id", "completed_at AS paid_at")
+        .withColumn("paid_hour", business_hour("paid_at"))
+    )
+    return (
+        orders.where("status = 'COMPLETED'")
+        .withColumn("paid_hour", F.explode(F.array_distinct(F.array(business_hour(earliest), business_hour(latest)))))
+        .join(paid, ["id", "paid_hour"])
+        .where(F.col("paid_at").between(earliest, latest))
+    )
+
+
+def _first_sightings(paid_orders: DataFrame) -> DataFrame:
     """A row when an order first turns out paid, and one when its buyer is new to that hour and currency.
 
     That makes even the distinct buyers something to add up, batch by batch.
     """
-    paid = payments.where(IS_PAID).selectExpr("ref_id AS id", "completed_at AS paid_at")
-    tolerance = f"INTERVAL {MATCH_MINUTES} MINUTES"
     as_order_and_as_buyer = "stack(2, id, base_currency_payment_amount, NULL, NULL, NULL, user_id)"
     return (
-        orders.where("status = 'COMPLETED'")
-        .join(paid, "id")
-        .where(f"paid_at >= completed_at - {tolerance} AND paid_at <= completed_at + {tolerance}")
-        .withColumn("hour_start", business_hour("completed_at"))
+        paid_orders.withColumn("hour_start", business_hour("completed_at"))
         .selectExpr(*HOUR, f"{as_order_and_as_buyer} AS (order_id, krw_amount, user_id)")
         .dropDuplicates([*HOUR, "order_id", "user_id"])
     )
@@ -42,7 +58,8 @@ def stream_paid_orders_hourly(spark: SparkSession, source: str, *, out: str | No
     An order counts once a payment confirms it, whichever of the two arrives first and however often it is paid.
     """
     output = Output(spark, out)
-    sightings = _first_sightings(*(read_stream(spark, source, name, output) for name in ("payment_ro", "orders_ro")))
+    payments, orders = (read_stream(spark, source, name, output) for name in ("payment_ro", "orders_ro"))
+    sightings = _first_sightings(_paid_orders(payments, orders))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Each batch's additions have their own partition, so a batch that runs again replaces itself.

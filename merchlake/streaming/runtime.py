@@ -15,6 +15,7 @@ from merchlake.sources.tables import CATALOG_PREFIX, conform, read_table, table_
 # A backlog is worked off in at least this many batches, and a batch never takes more than this many files.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+MAX_ROWS_PER_COPIED_FILE = 200_000
 
 # Used unless the session chooses otherwise.
 STATE_SETTINGS = {
@@ -31,7 +32,7 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
     """A lake table as a stream with its declared schema.
 
     A table that is a folder is followed in place. Spark cannot follow a single file, so such a table is
-    first copied, once, into `MIN_BATCHES` files under ``output``.
+    first copied, once, into a folder of smaller files under ``output``.
     """
     if source.startswith(CATALOG_PREFIX):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
@@ -39,15 +40,16 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
 
     folder = table_path(source, name)
     if files.is_file(spark, folder):
-        copy, files_per_batch = f"_inbox/{name}", 1
-        if not output.is_complete(copy):
-            table = read_table(spark, source, name)
-            output.write(copy, table.repartitionByRange(MIN_BATCHES, table.columns[0]))
-        folder = output.path(copy)
-    else:
-        files_per_batch = math.ceil(files.count_files(spark, folder) / MIN_BATCHES)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH)).parquet(folder)
+        folder = _split_into_files(read_table(spark, source, name), output, f"_backlog/{name}")
+    files_per_batch = min(max(files.count_files(spark, folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _split_into_files(table: DataFrame, output: Output, name: str) -> str:
+    if not output.is_complete(name):
+        rows_per_file = min(math.ceil(table.count() / MIN_BATCHES), MAX_ROWS_PER_COPIED_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(output.path(name))
+    return output.path(name)
 
 
 def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
