@@ -2,21 +2,24 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is not
 so when one is an aggregate on the join key, and it never splits a window. `find_hot_keys` covers both
-cases. Its sample only decides how rows are spread over tasks; results never depend on it.
+cases. Its sample only decides how rows are spread over tasks; every row is processed, and results never
+depend on it.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# A key is hot if it fills two slices. Slices have this many rows, or more where MAX_SLICES demands it.
-SLICE_ROWS_SETTING = "spark.merchlake.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-MAX_SLICES = 8192
+# A key is hot if it fills two slices. A slice is a sixteenth of a task's fair share of the rows, but there are
+# at most MAX_SLICES, and none is smaller than the setting says.
+SLICES_PER_TASK = 16
+MAX_SLICES = 32_768
+SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.merchlake.sliceRows", 50_000
 SAMPLES_PER_SLICE = 16
 
 BROADCAST_ROWS = 100_000
@@ -24,27 +27,24 @@ BROADCAST_ROWS = 100_000
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The hot ``values`` of the column ``key``, whose rows are told apart by the columns ``along``.
+    """The hot ``values`` of the column ``key``, each with the number of slices it fills.
 
-    ``cuts`` is a constant sorted array of (key, *along) points that divide those rows into slices of
-    similar size, and ``parts`` is the number of slices of the hottest key.
+    The columns ``along`` tell a key's rows apart. ``cuts`` is a constant sorted array of (key, *along) points
+    at which the slices begin.
     """
 
     key: str
-    along: tuple[str, ...]
-    values: tuple = ()
-    parts: int = 1
+    along: Sequence[str]
+    values: Mapping[object, int] = field(default_factory=dict)
     cuts: Column | None = None
-    cut_count: int = 0
 
     def is_hot(self) -> Column:
         """Whether the row's key is a hot one."""
-        named = F.col(self.key).isin([value for value in self.values if value is not None])
-        return named | F.col(self.key).isNull() if None in self.values else named
+        return self._is_among(self.values)
 
     def renamed(self, key: str, along: Sequence[str]) -> "HotKeys":
         """The same hot values, for joining rows that hold them under other column names."""
-        return HotKeys(key, tuple(along), self.values, self.parts)
+        return HotKeys(key, along, self.values)
 
     def join(
         self,
@@ -71,24 +71,34 @@ class HotKeys:
             salts.append("_lookup_salt")
         return rows.join(lookup, [self.key, *also_on, *salts], how).drop(*salts)
 
-    def _spread(self, many: DataFrame, few: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        # The salt is a hash, not a random number, so a retried task sends each row where it went before.
-        parts = F.when(self.is_hot(), self.parts).otherwise(1)
-        return (
-            many.withColumn(salt, F.pmod(F.hash(*self.along), parts)),
-            few.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
-        )
-
     def slice_number(self) -> Column:
         """The row's slice, by binary search in ``cuts``. It never decreases along a hot key, and is 0 for others."""
         point = F.struct(self.key, *self.along)
-        strides = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
+        cut_count = sum(self.values.values())
+        strides = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.try_element_at(self.cuts, passed + stride) <= point, passed + stride).otherwise(passed)
 
         return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
 
+    def _spread(self, many: DataFrame, few: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        # Salt counts are powers of two, so that a row takes a few set look-ups however many keys are hot.
+        by_salt_count = defaultdict(list)
+        for value, slices in self.values.items():
+            by_salt_count[2 ** (slices - 1).bit_length()].append(value)
+        counts = (F.when(self._is_among(values), count) for count, values in by_salt_count.items())
+        salt_count = F.coalesce(*counts, F.lit(1))
+        # The salt is a hash, not a random number, so a retried task sends each row where it went before.
+        return (
+            many.withColumn(salt, F.pmod(F.hash(*self.along), salt_count)),
+            few.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1))),
+        )
+
+    def _is_among(self, values: Collection[object]) -> Column:
+        named = F.col(self.key).isin([value for value in values if value is not None])
+        return named | F.col(self.key).isNull() if None in values else named
+
 
 def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest_slice: int | None = None) -> HotKeys:
     """Look for hot values of ``key`` in a sample whose size is bounded whatever the size of ``rows``.
@@ -97,10 +107,9 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
     """
     points = rows.select(key, *along)
     row_count = points.count()
-    configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest_slice or configured, math.ceil(row_count / MAX_SLICES))
+    slice_rows = _slice_rows(rows.sparkSession, row_count, smallest_slice)
     if row_count < 2 * slice_rows:
-        return HotKeys(key, tuple(along))
+        return HotKeys(key, along)
 
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     hot = (
@@ -114,11 +123,17 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
         .collect()
     )
     if not hot:
-        return HotKeys(key, tuple(along))
+        return HotKeys(key, along)
+    # The cuts go back as one JSON literal, which Spark folds into a constant that every task and retry shares.
     values, slice_counts, cut_lists = zip(*hot)
-    all_cuts = "[" + ",".join(cut_list[1:-1] for cut_list in cut_lists) + "]"
-    cuts = F.sort_array(F.from_json(F.lit(all_cuts), ArrayType(points.schema)))
-    return HotKeys(key, tuple(along), values, max(slice_counts), cuts, sum(slice_counts))
+    all_cuts = F.from_json(F.lit(f"[{','.join(cut_lists)}]"), ArrayType(ArrayType(points.schema)))
+    return HotKeys(key, along, dict(zip(values, slice_counts)), F.sort_array(F.flatten(all_cuts)))
+
+
+def _slice_rows(spark: SparkSession, row_count: int, smallest: int | None) -> int:
+    smallest = smallest or int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(smallest, math.ceil(row_count / min(SLICES_PER_TASK * tasks, MAX_SLICES)))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

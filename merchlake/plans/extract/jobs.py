@@ -17,7 +17,7 @@ from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
 from merchlake.sources.tables import Source
 
-REPORT = "extract"
+FINISHED_SHEETS = "extract_finished_sheets"
 
 # The lake tables that the dashboard reads, and the sheets that stand in for them.
 DASHBOARD_SHEETS = {
@@ -34,18 +34,23 @@ DASHBOARD_SHEETS = {
 def write_sheets(extract: Extract, output: Output, names: Sequence[str]) -> dict[str, DataFrame]:
     """Store some sheets side by side and return those that succeeded; fail only if none does.
 
-    The folder's report says which period each finished sheet holds and why any failed. Sheets are struck
-    from it while they are rewritten, so a table left over from another run is never taken for finished.
+    The folder remembers which period each finished sheet holds. Sheets are struck from that list while they
+    are rewritten, so a table left over from another run is never taken for finished.
     """
-    kept = {name: held for name, held in output.last_report(REPORT).get("finished", {}).items() if name not in names}
-    output.report(REPORT, finished=kept)
+    others = {name: period for name, period in _finished_sheets(output).items() if name not in names}
+    output.remember(FINISHED_SHEETS, others)
     written, failed = attempt_all(output.spark, lambda name: output.write(name, extract.sheet(name)), names)
-    output.report(REPORT, finished=kept | dict.fromkeys(written, str(extract.period)), failed=failed)
+    output.remember(FINISHED_SHEETS, others | dict.fromkeys(written, extract.period))
+    output.report("extract", period=extract.period, finished=list(written), failed=failed)
     if not written:
         raise RuntimeError(f"no sheet could be extracted: {failed}")
     return written
 
 
+def _finished_sheets(output: Output) -> dict[str, str]:
+    return output.recall(FINISHED_SHEETS) or {}
+
+
 def _ids(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("sheet"), "id") for name, rows in sheets.items())
 
@@ -80,7 +85,7 @@ def period_order_chain(spark: SparkSession, source: Source, *, period: Period =
 def dashboard_from_extract(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
     """The SKU dashboard from the finished extract in the folder ``source``, without touching the lake."""
     extract = Output(spark, source)
-    finished = extract.last_report(REPORT).get("finished", {})
+    finished = _finished_sheets(extract)
     periods = {sheet: finished.get(sheet) for sheet in DASHBOARD_SHEETS.values()}
     if None in periods.values() or len(set(periods.values())) > 1:
         raise RuntimeError(f"{source} holds no finished extract of one period: {periods}")

@@ -105,8 +105,8 @@ def _prepare_for_ranking(book: OrderBook, rows: DataFrame) -> tuple[DataFrame, H
         find_hot_keys(book.loaded("order_line_ro"), "order_bundle_id"),
         find_hot_keys(book.loaded("claim_line_ro"), "order_line_id"),
     )
-    if not any(suspect.values for suspect in suspects):
-        return rows, HotKeys("order_id", tuple(RANK_ORDER)), HotKeys("order_bundle_id", tuple(RANK_ORDER))
+    if all(value is None for suspect in suspects for value in suspect.values):
+        return rows, HotKeys("order_id", RANK_ORDER), HotKeys("order_bundle_id", RANK_ORDER)
     rows = materialize(rows)
     return rows, find_hot_keys(rows, "order_id", RANK_ORDER), find_hot_keys(rows, "order_bundle_id", RANK_ORDER)
 

@@ -15,15 +15,10 @@ from merchlake.sources.output import Output
 from merchlake.sources.tables import Source
 
 MART = "order_mart"
+FINISHED_DAYS = "order_mart_finished_days"
 DAYS_PER_LOAD = 92
 
 
-def load_days(source: Source, output: Output, days: Period) -> None:
-    """Build some days from their load days and replace exactly those days of the stored mart, even by no rows."""
-    book = OrderBook(output.spark, source, days)
-    _load(book, output, _paid_days(book))
-
-
 def stored_mart(
     source: Source, output: Output, period: Period = ALL_DAYS, days_per_load: int = DAYS_PER_LOAD
 ) -> DataFrame:
@@ -31,16 +26,21 @@ def stored_mart(
     paid_days = _paid_days(OrderBook(output.spark, source, period))
     for days in _missing_runs(paid_days, _finished_days(output), days_per_load):
         _load(OrderBook(output.spark, source, Period(days[0], days[-1])), output, days)
+    return _read(output, period)
+
+
+def _read(output: Output, period: Period) -> DataFrame:
     return output.read(MART, MART_SCHEMA).where(period.has_day_text("completed_dt"))
 
 
 def _load(book: OrderBook, output: Output, paid_days: list[date]) -> None:
     # Days count as finished only while their rows are committed, so a load that stops is simply repeated.
     others = [day for day in _finished_days(output) if not book.period.includes(day)]
-    output.report(MART, finished_days=sorted(others))
+    output.remember(FINISHED_DAYS, others)
     owned = [day for day in output.partitions(MART, "completed_dt") if book.period.includes(date.fromisoformat(day))]
     output.replace_partitions(MART, build_mart(book), "completed_dt", owned)
-    output.report(MART, finished_days=sorted(others + paid_days))
+    output.remember(FINISHED_DAYS, sorted(others + paid_days))
+    output.report(MART, last_load=book.period, finished_days=len(others + paid_days))
 
 
 def _paid_days(book: OrderBook) -> list[date]:
@@ -48,7 +48,7 @@ def _paid_days(book: OrderBook) -> list[date]:
 
 
 def _finished_days(output: Output) -> set[date]:
-    return set(map(date.fromisoformat, output.last_report(MART).get("finished_days", ())))
+    return set(map(date.fromisoformat, output.recall(FINISHED_DAYS) or ()))
 
 
 def _missing_runs(days: list[date], finished: set[date], longest: int) -> Iterator[list[date]]:
@@ -75,11 +75,20 @@ def order_mart(
 
 
 def reload_mart_days(spark: SparkSession, source: Source, *, days: Period, out: str | None = None) -> DataFrame:
-    """The daily load: replace some days of the stored mart, and return control totals for all stored days."""
+    """The daily load: replace some days of the stored mart, and return their control totals as read back.
+
+    Loading a day again is safe, and takes up source rows that have arrived since.
+    """
     output = Output(spark, out)
-    load_days(source, output, days)
+    book = OrderBook(spark, source, days)
+    _load(book, output, _paid_days(book))
+    return control_totals(output, days)
+
+
+def control_totals(output: Output, period: Period = ALL_DAYS) -> DataFrame:
+    """Rows, orders, lines, cancelled rows and paid amount of each stored day."""
     return with_doubles(
-        output.read(MART, MART_SCHEMA)
+        _read(output, period)
         .groupBy("completed_dt")
         .agg(
             F.count("*").alias("row_cnt"),

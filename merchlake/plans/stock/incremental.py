@@ -22,6 +22,7 @@ from merchlake.sources.tables import Source
 LEDGER = "running_ledger"
 LEDGER_SCHEMA = "event_day date, sku_id bigint, event_cnt bigint, net_delta bigint, running_delta bigint"
 LOADS = "running_ledger_loads"
+UNFINISHED_BATCH = "running_ledger_unfinished_batch"
 
 # History, the week under review, and the load days since. Those are still open, so they are merged again.
 OPEN_LOAD_DAYS = Period(first=REVIEW_WEEK.last + timedelta(days=1))
@@ -38,11 +39,11 @@ def ledger_incremental_merge(
     unfinished is applied first.
     """
     output, log = Output(spark, out), stock_log(spark, source)
-    unfinished = output.last_report(LEDGER).get("unfinished_batch")
+    unfinished = output.recall(UNFINISHED_BATCH)
     for load_days in [Period.parse(unfinished), *batches] if unfinished else batches:
-        output.report(LEDGER, unfinished_batch=load_days)
+        output.remember(UNFINISHED_BATCH, load_days)
         _merge_batch(log, output, load_days)
-        output.report(LEDGER, last_batch=load_days)
+        output.remember(UNFINISHED_BATCH, None)
     return output.read(LEDGER, LEDGER_SCHEMA)
 
 
@@ -67,3 +68,4 @@ def _merge_batch(log: DataFrame, output: Output, load_days: Period) -> None:
         .where(F.col("event_day") >= since)
     )
     output.replace_partitions(LEDGER, changed, "event_day")
+    output.report(LEDGER, last_batch=load_days, rewritten_from=since)

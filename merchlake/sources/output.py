@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Collection, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -95,36 +96,34 @@ class Output:
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], partition_by: str
-    ) -> list:
-        """Merge rows into a table, keeping the newest per key, and return the partition values touched.
+    ) -> None:
+        """Merge rows into a table, keeping the newest per key.
 
         ``partition_by`` is a day or a `key_bucket` that never changes for a key; only touched partitions
         are read and rewritten. The same rows can be applied twice. Merged partitions are staged before
         they replace stored ones, so a stop in between loses nothing: the next upsert finishes the move.
         """
-        pending = self.path(f"_staging/{name}.pending")
 
         def publish(staged: str) -> None:
             self.replace_partitions(name, self.spark.read.schema(rows.schema).parquet(staged), partition_by)
-            files.write_text(self.spark, pending, "")
+            self.remember(f"{name}_staged", None)
 
-        if interrupted := files.read_text(self.spark, pending):
+        if interrupted := self.recall(f"{name}_staged"):
             publish(interrupted)
 
-        rows = last_per_key(rows, key, newest_by).persist()
+        newest = last_per_key(rows, key, newest_by).persist()
         try:
-            touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
+            touched = [row[0] for row in newest.select(partition_by).distinct().collect()]
             if self.partitions(name, partition_by).keys().isdisjoint(map(str, touched)):
-                self.replace_partitions(name, rows, partition_by)
-                return touched
+                self.replace_partitions(name, newest, partition_by)
+                return
             stored = self.read(name, rows.schema).where(F.col(partition_by).isin(touched))
             with working_folder(self.spark, self.path("_staging")) as staging:
-                last_per_key(stored.unionByName(rows), key, newest_by).write.parquet(staging)
-                files.write_text(self.spark, pending, staging)
+                last_per_key(stored.unionByName(newest), key, newest_by).write.parquet(staging)
+                self.remember(f"{name}_staged", staging)
                 publish(staging)
-            return touched
         finally:
-            rows.unpersist()
+            newest.unpersist()
 
     def report(self, name: str, **figures: object) -> None:
         """Log a run's key figures and keep them as ``reports/<name>.json``."""
@@ -132,9 +131,13 @@ class Output:
         log.info("%s in %s: %s", name, self.folder, text)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
 
-    def last_report(self, name: str) -> dict:
-        """The figures last reported under a name; empty if there are none."""
-        return json.loads(files.read_text(self.spark, self.path(f"reports/{name}.json")) or "{}")
+    def remember(self, name: str, progress: object) -> None:
+        """Note how far a job has come, as JSON, for the next run."""
+        files.write_text(self.spark, self.path(f"_progress/{name}.json"), json.dumps(progress, default=str))
+
+    def recall(self, name: str) -> Any:
+        """What was last noted under a name; None if nothing was."""
+        return json.loads(files.read_text(self.spark, self.path(f"_progress/{name}.json")) or "null")
 
 
 def _partitioned(rows: DataFrame, column: str, mode: str) -> DataFrameWriter:

@@ -8,8 +8,9 @@ import pytest
 from merchlake.periods import Period
 from merchlake.plans.orders.audits import double_payments, mart_leakage_audit
 from merchlake.plans.orders.kpi import daily_kpi_excluding_partner, daily_kpi_report
-from merchlake.plans.orders.mart_store import order_mart, reload_mart_days
+from merchlake.plans.orders.mart_store import control_totals, order_mart, reload_mart_days
 from merchlake.plans.orders.paid_lines import paid_order_lines
+from merchlake.sources.output import Output
 from tests.failures import stopping_at
 from tests.lakes import NOON, write_lake, write_rows
 from tests.results import data_files, report, rows, stored
@@ -102,7 +103,7 @@ def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, lake, out):
     with stopping_at("replace_partitions", call=2):
         order_mart(spark, source, out=out, days_per_load=2)
     first_load = data_files(out, "order_mart")
-    assert report(out, "order_mart") == {"finished_days": ["2026-03-23", "2026-03-24"]}
+    assert report(out, "order_mart") == {"last_load": "2026-03-23..2026-03-24", "finished_days": 2}
 
     daily_kpi_report(spark, source, out=out)
 
@@ -121,7 +122,9 @@ def test_a_reload_replaces_exactly_its_days_even_by_no_rows(spark, lake, out, re
 
     totals = reload_mart_days(spark, lake(**one_order_per_day(*remaining)), days=Period.parse("2026-03-24.."), out=out)
 
-    assert rows(totals, "completed_dt", "row_cnt") == [(f"2026-03-{day}", 1) for day in (23, *remaining)]
+    whole_mart = rows(control_totals(Output(spark, out)), "completed_dt", "row_cnt")
+    assert whole_mart == [(f"2026-03-{day}", 1) for day in (23, *remaining)]
+    assert rows(totals, "completed_dt", "row_cnt") == whole_mart[1:]
     assert data_files(out, "order_mart/completed_dt=2026-03-23") == untouched
 
 

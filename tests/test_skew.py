@@ -67,7 +67,7 @@ def test_both_sides_of_an_inner_join_can_be_salted(strained, facts, hot):
     lookup = strained.range(900).selectExpr("if(id < 300, id, 3) AS key", "id AS detail")
     hot_in_lookup = find_hot_keys(lookup, "key", ["detail"], smallest_slice=SLICE)
 
-    assert hot_in_lookup.values == (3,)
+    assert list(hot_in_lookup.values) == [3]
     salted = hot.join(facts, lookup, hot_in_lookup=hot_in_lookup)
     assert_same_rows(salted.collect(), facts.join(lookup, "key").collect())
     with pytest.raises(ValueError, match="repeat rows"):

@@ -118,5 +118,5 @@ def test_one_week_of_the_mart_report_loads_only_that_weeks_days(spark, tiny_lake
     found = weekly_report_from_mart(spark, tiny_lake, out=out, week=date(2026, 3, 25), top=2).collect()
 
     assert_same_rows(found, [row for row in all_weeks if row[0] == MONDAY and row[1] <= 2])
-    assert report(out, "order_mart")["finished_days"] == [str(MONDAY + timedelta(offset)) for offset in range(7)]
+    assert report(out, "order_mart") == {"last_load": "2026-03-23..2026-03-29", "finished_days": 7}
     assert len(stored(out, "weekly_mart_report")) == 2
