@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from merchlake.plans.catalog import documents, profiles, sync, types, values
+from merchlake.plans.catalog import documents, lookups, profiles, relations, sync, types, values
 from merchlake.plans.extract import jobs as extracts
 from merchlake.plans.fulfilment import dashboard, deliveries, trace, warehouse
 from merchlake.plans.kits import sales as kit_sales
@@ -106,6 +106,7 @@ AREAS: dict[str, list[Job]] = {
         work_orders.work_order_forms,
         kit_sales.bom_lookup,
         kit_sales.kit_sales_backout,
+        kit_sales.component_demand,
         structure.kit_buildable_quantity,
         structure.bom_multilevel_explosion,
         structure.component_shortfall,
@@ -148,6 +149,10 @@ AREAS: dict[str, list[Job]] = {
         values.column_enum_detection,
         values.json_key_discovery,
         values.approx_column_cardinality,
+        relations.foreign_key_discovery,
+        lookups.latest_rows,
+        lookups.daily_code_counts,
+        lookups.json_field_values,
         documents.schema_doc_columns,
         sync.catalog_diff,
         sync.catalog_sync,

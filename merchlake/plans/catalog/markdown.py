@@ -7,12 +7,11 @@ from pyspark.sql import Row
 
 from merchlake.plans.catalog.columns import identifier, literal
 from merchlake.plans.catalog.types import JSON_TYPE
+from merchlake.sources.schemas import LOAD_DAY_LAYOUTS
 
 CODES_HEADING = "**Enum values:**"
 NULL_NOTES = {"nullable": "(nullable)", "high": "⚠️ NULL"}
 
-LOAD_DAY_COLUMNS = ("log_date", "dt")
-
 # What columns mean, by their whole name or its last word.
 MEANINGS = {
     "created_at": "When the row was created",
@@ -79,7 +78,7 @@ def _look_ups(
     """Spark SQL to start from: some rows, counts by code and by load day, and the fields of a JSON column."""
     table = identifier(name)
     names = [column.column_name for column in columns]
-    load_day = next((column for column in LOAD_DAY_COLUMNS if column in names), None)
+    load_day = next((column for column in LOAD_DAY_LAYOUTS if column in names), None)
     newest = f"FROM {table}" + (f"\nWHERE {load_day} = (SELECT max({load_day}) FROM {table})" if load_day else "")
 
     yield f"SELECT *\n{newest}\nLIMIT 100"

@@ -16,9 +16,21 @@ from merchlake.plans.stock.adjustments import current_adjustments
 from merchlake.sources.tables import Source, read_table
 
 SHEETS = (
-    *("stock_usage", "stock", "adjustment", "sku", "sku_group", "bundled_sku"),
-    *("incoming", "incoming_item", "outgoing", "outgoing_item", "delivery", "delivery_item"),
-    *("order_bundle", "order_line", "orders"),
+    "stock_usage",
+    "stock",
+    "adjustment",
+    "sku",
+    "sku_group",
+    "bundled_sku",
+    "incoming",
+    "incoming_item",
+    "outgoing",
+    "outgoing_item",
+    "delivery",
+    "delivery_item",
+    "order_bundle",
+    "order_line",
+    "orders",
 )
 
 # The columns of a header, which the lake repeats on each of its items.

@@ -24,10 +24,19 @@ WORK_LISTS = {
 
 COMPLETED_MOVEMENTS = ("incoming_qty", "out_complete_qty", "adjustment_qty")
 FIGURES = (
-    *("physical_qty", "available_qty", "reserved_qty"),
-    *("requested_qty", "shipped_qty", "open_qty", "fulfilment_pct", "open_reasons"),
+    "physical_qty",
+    "available_qty",
+    "reserved_qty",
+    "requested_qty",
+    "shipped_qty",
+    "open_qty",
+    "fulfilment_pct",
+    "open_reasons",
     *COMPLETED_MOVEMENTS,
-    *("order_qty", "order_amount", "delivered_qty", "bom_req_qty"),
+    "order_qty",
+    "order_amount",
+    "delivered_qty",
+    "bom_req_qty",
 )
 
 

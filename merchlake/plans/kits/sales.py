@@ -10,7 +10,7 @@ from merchlake.operators.frames import stack
 from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import Period
 from merchlake.plans.orders.book import sold_lines
-from merchlake.plans.stock.events import distinct_events, outflow_per_sku, shipments, stock_log
+from merchlake.plans.stock.events import daily_movements, distinct_events, outflow_per_sku, shipments, stock_log
 from merchlake.plans.stock.skus import bill_of_materials, live_skus, mapped_skus
 from merchlake.sources.tables import Source
 
@@ -53,6 +53,26 @@ def kit_sales_backout(spark: SparkSession, source: Source) -> DataFrame:
     return implied_kit_sales(outflows, bill_of_materials(spark, source))
 
 
+def component_demand(spark: SparkSession, source: Source, *, period: Period = REVIEW_WEEK) -> DataFrame:
+    """For every kit component, how many kits hold it and how many units of it were shipped in a period.
+
+    ``shipped_qty`` counts every shipment, whatever its sign. In ``net_shipped_qty`` a shipment that was booked
+    back cancels out, so a difference between the two points to corrections.
+    """
+    shipped = (
+        daily_movements(shipments(stock_log(spark, source)).where(period.has_instant("updated_at")))
+        .groupBy("sku_id")
+        .agg(F.sum("shipped_units").alias("shipped_qty"), F.abs(F.sum("out_complete_qty")).alias("net_shipped_qty"))
+    )
+    return (
+        bill_of_materials(spark, source)
+        .groupBy(F.col("component_id").alias("sku_id"))
+        .agg(F.countDistinct("kit_id").alias("kit_cnt"))
+        .join(shipped, "sku_id", "left")
+        .fillna(0)
+    )
+
+
 def bom_lookup(
     spark: SparkSession, source: Source, *, period: Period = REVIEW_WEEK, barcode: str | None = None
 ) -> DataFrame:

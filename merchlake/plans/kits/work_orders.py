@@ -58,7 +58,15 @@ def _shipped_sheet(spark: SparkSession, source: Source, delivered: DataFrame) ->
     busy_skus = find_hot_keys(delivered, "sku_id", [*WORK_ORDER, *SHIPPED_BY])
     return busy_skus.join(_per_sku(delivered, *SHIPPED_BY), skus.where(f"{IS_ASSEMBLED} OR is_component")).select(
         *WORK_ORDER,
-        *"warehouse_id manufacturer_id product_id sku_name sku_code barcode sku_id composition_type quantity".split(),
+        "warehouse_id",
+        "manufacturer_id",
+        "product_id",
+        "sku_name",
+        "sku_code",
+        "barcode",
+        "sku_id",
+        "composition_type",
+        "quantity",
     )
 
 
@@ -164,6 +172,16 @@ def work_order_forms(
     return stack(forms.values()).select(
         "form",
         *WORK_ORDER,
-        *"warehouse_id manufacturer_id product_id sku_id sku_name sku_code barcode composition_type".split(),
-        *"quantity direction reason type".split(),
+        "warehouse_id",
+        "manufacturer_id",
+        "product_id",
+        "sku_id",
+        "sku_name",
+        "sku_code",
+        "barcode",
+        "composition_type",
+        "quantity",
+        "direction",
+        "reason",
+        "type",
     )

@@ -52,7 +52,10 @@ def _purchases(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
         large_orders.join(lines, orders.join(first_attempts, "order_id", "left"), "left")
         .join(claims, "order_line_id", "left")
         .select(
-            *("order_line_id", "created_at", "claimed_at", *CATEGORIES),
+            "order_line_id",
+            "created_at",
+            "claimed_at",
+            *CATEGORIES,
             (F.col("quantity") > 1).alias("several_units"),
             F.floor(F.log1p(at_least_zero("base_currency_amount"))).cast("string").alias("amount_band"),
             unseen.alias("unseen_window"),

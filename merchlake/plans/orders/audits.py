@@ -116,7 +116,12 @@ def double_payments(spark: SparkSession, source: Source) -> DataFrame:
     comparable = "all_known AND paid_in = payment_currency AND payment_amount IS NOT NULL"
     return with_doubles(
         payments.join(orders, "order_id", "left").selectExpr(
-            *("order_id", "user_id", "payment_cnt", "first_paid_at", "last_paid_at", "payment_currency"),
+            "order_id",
+            "user_id",
+            "payment_cnt",
+            "first_paid_at",
+            "last_paid_at",
+            "payment_currency",
             f"if({comparable}, greatest(kept - payment_amount, 0), NULL) AS surplus",
         )
     )

@@ -43,8 +43,20 @@ RANK_ORDER = "order_line_id no_partner partner_id no_product product_name no_art
 
 # What else can differ between the rows of one line. Ordering by it makes a rerun give the same ranks.
 TIE_BREAKERS = [
-    *"partner_nm artist_id mall_id mall_name product_id product_type project_id bm_type bm_type_nm".split(),
-    *"join_country_nm receiver_country_nm claim_dt refund_amount cancel_quantity".split(),
+    "partner_nm",
+    "artist_id",
+    "mall_id",
+    "mall_name",
+    "product_id",
+    "product_type",
+    "project_id",
+    "bm_type",
+    "bm_type_nm",
+    "join_country_nm",
+    "receiver_country_nm",
+    "claim_dt",
+    "refund_amount",
+    "cancel_quantity",
     *COUPON_COLUMNS,
 ]
 

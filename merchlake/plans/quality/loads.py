@@ -10,8 +10,9 @@ from merchlake.functions.days import business_day, iso_day, load_day, utc_day
 from merchlake.functions.text import or_empty
 from merchlake.operators.frames import stack
 from merchlake.operators.steps import run_all
-from merchlake.periods import ALL_DAYS, COMPACT_DAY, ISO_DAY, Period
+from merchlake.periods import ALL_DAYS, Period
 from merchlake.sources.output import Output
+from merchlake.sources.schemas import LOAD_DAY_LAYOUTS
 from merchlake.sources.tables import Source, read_table
 
 PREVIEW_ROWS = 100
@@ -21,14 +22,13 @@ class Replication(NamedTuple):
     """How a table records its load day, when its rows are due, and which column tells their state."""
 
     column: str
-    layout: str
     loaded_on: Callable[[], Column]
     due_on: Callable[[], Column]
     state: str
 
 
-SHOP = Replication("log_date", COMPACT_DAY, load_day, lambda: utc_day("created_at"), "status")
-STOCK_LOG = Replication("dt", ISO_DAY, lambda: iso_day(F.col("dt")), lambda: business_day("updated_at"), "type")
+SHOP = Replication("log_date", load_day, lambda: utc_day("created_at"), "status")
+STOCK_LOG = Replication("dt", lambda: iso_day(F.col("dt")), lambda: business_day("updated_at"), "type")
 
 DAILY_TABLES = {
     "payment_ro": SHOP,
@@ -46,7 +46,7 @@ def load_day_row_counts(spark: SparkSession, source: Source, *, load_days: Perio
     def arrivals(table: str, replication: Replication) -> DataFrame:
         return (
             read_table(spark, source, table)
-            .where(load_days.has_day_text(replication.column, replication.layout))
+            .where(load_days.has_day_text(replication.column, LOAD_DAY_LAYOUTS[replication.column]))
             .withColumn("load_day", replication.loaded_on())
             .withColumn("is_late", F.col("load_day") > replication.due_on())
             .select(F.lit(table).alias("table_name"), "load_day", "id", "is_late")

@@ -101,7 +101,14 @@ def ledger_movement_detail(
         moves.join(stocks(spark, source).select("stock_id", "warehouse_id"), "stock_id", "left")
         .join(_priced_skus(spark, source), "sku_id", "left")
         .select(
-            *("event_day", "sku_id", "stock_id", "event_type", "barcode", "sku_nm", "biz_partner_id", "partner_nm"),
+            "event_day",
+            "sku_id",
+            "stock_id",
+            "event_type",
+            "barcode",
+            "sku_nm",
+            "biz_partner_id",
+            "partner_nm",
             label_of("event_type", MOVE_TYPES).alias("move_type"),
             F.coalesce(label_of("event_type", TRADE_DETAILS), adjusted).alias("detail1"),
             F.when(F.col("event_type") == ADJUSTMENT, adjusted).otherwise(AVAILABLE_STOCK).alias("detail2"),

@@ -62,7 +62,10 @@ def _is_comparable() -> Column:
 def _link_to_sales() -> Column:
     figures = F.format_string(
         "방문 %,d명 중 %,d명이 구매해 전환율은 %.1f%%(주간 평균 %.1f%%)입니다.",
-        *("visitor_cnt", "buyer_cnt", "conversion_pct", "week_conversion_pct"),
+        "visitor_cnt",
+        "buyer_cnt",
+        "conversion_pct",
+        "week_conversion_pct",
     )
     direction = F.when(_is_comparable(), F.col("trend.direction"))
     converts_well = F.col("conversion_pct") >= F.col("week_conversion_pct")

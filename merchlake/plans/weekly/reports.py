@@ -45,7 +45,11 @@ def export_records(files: DataFrame, scored: DataFrame, top: int) -> DataFrame:
     if best.isEmpty():
         raise ValueError("no product could be read from the product exports")
     products = best.select(
-        *("week_start", "position", *NAMES, *NUMBERS, "score"),
+        "week_start",
+        "position",
+        *NAMES,
+        *NUMBERS,
+        "score",
         conversion_pct().alias("conversion_pct"),
         F.expr("(gmv - pmod(gmv, 10000)) DIV 10000 AS gmv_10k"),
         F.concat_ws(" ", "artist_name", "product_name").alias("news_keyword"),
@@ -75,7 +79,13 @@ def weekly_report_from_export(
     scored = scored_products(files, output, visitor_weight, buyer_weight)
     records = output.write("weekly_export_report", export_records(files, scored, top))
     return records.select(
-        *("week_start", "position", *NAMES, *NUMBERS, "score", "conversion_pct", "gmv_10k"),
+        "week_start",
+        "position",
+        *NAMES,
+        *NUMBERS,
+        "score",
+        "conversion_pct",
+        "gmv_10k",
         *(f"trend.{figure}" for figure in TREND_FIGURES),
         or_zero(F.array_size("articles")).alias("news_cnt"),
         _listing("articles", "pub_date", "description", NO_NEWS).alias("news_text"),

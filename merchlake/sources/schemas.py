@@ -1,7 +1,12 @@
 """Declared schemas of the lake tables. The first column of each is its key."""
 
+from merchlake.periods import COMPACT_DAY, ISO_DAY
+
 MONEY = "decimal(18,2)"
 
+# The columns in which tables record their load day, and how each writes it.
+LOAD_DAY_LAYOUTS = {"log_date": COMPACT_DAY, "dt": ISO_DAY}
+
 SCHEMAS = {
     # One row per stock event. Rows with the same id are exact copies.
     "stock_usage_ro": """

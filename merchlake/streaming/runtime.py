@@ -65,10 +65,14 @@ def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
+    settings = dict(STATE_SETTINGS)
+    # Every shuffle partition has its own state store for good. Where the cores are fixed, one per core is right.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     # A stream copies the session's settings when it starts, so the caller's session can be left as it was.
-    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

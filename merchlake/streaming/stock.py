@@ -67,9 +67,15 @@ def stream_stockout_alerts(spark: SparkSession, source: str, *, out: str | None
         .where("deleted_at IS NULL")
         .join(stocks(spark, source).select("stock_id", "warehouse_id"), "stock_id", "left")
         .selectExpr(
-            *("event_id", "event_at", "stock_id", "sku_id", "after_quantity"),
+            "event_id",
+            "event_at",
+            "stock_id",
+            "sku_id",
+            "after_quantity",
             "if(after_quantity < 0, 'oversold', 'empty') AS severity",
-            *("sku_code", "biz_partner_id", "warehouse_id"),
+            "sku_code",
+            "biz_partner_id",
+            "warehouse_id",
         )
     )
     catch_up(alerts.writeStream.format("parquet").option("path", output.path(name)), output, name)

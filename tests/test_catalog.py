@@ -43,9 +43,16 @@ def test_types_are_inferred_from_names_first_and_numbers_before_booleans(spark,
 
 def test_the_limits_of_a_code_list(spark):
     table = spark.range(1000).selectExpr(
-        *("id", "id % 8 AS eight", "id % 9 AS nine", "id % 15 AS status", "id % 16 AS type", "1 AS constant"),
-        *("id % 2 * 100 AS narrow", "id % 2 * 101 AS wide"),
-        *("repeat('x', 79 + id % 2) AS short", "repeat('x', 80 + id % 2) AS long"),
+        "id",
+        "id % 8 AS eight",
+        "id % 9 AS nine",
+        "id % 15 AS status",
+        "id % 16 AS type",
+        "1 AS constant",
+        "id % 2 * 100 AS narrow",
+        "id % 2 * 101 AS wide",
+        "repeat('x', 79 + id % 2) AS short",
+        "repeat('x', 80 + id % 2) AS long",
     )
     found = column_enum_detection(spark, {"numbers": table}, tables=["numbers"])
     assert set(rows(found, "column_name")) == {("eight",), ("status",), ("narrow",), ("short",)}

@@ -149,8 +149,14 @@ def test_each_payment_is_either_in_the_mart_or_explained(spark, lake):
     )
 
     assert [reason for _, reason in rows(mart_leakage_audit(spark, source), "payment_id", "reason")] == [
-        *("NO_COMPLETION_TIME", "PAYMENT_LOAD_DAY", "NO_ORDER", "ORDER_NOT_COMPLETED"),
-        *("ORDER_OTHER_DAY", "ORDER_LOAD_DAY", "NO_LINE_THAT_DAY", "PRODUCT_EXCLUDED"),
+        "NO_COMPLETION_TIME",
+        "PAYMENT_LOAD_DAY",
+        "NO_ORDER",
+        "ORDER_NOT_COMPLETED",
+        "ORDER_OTHER_DAY",
+        "ORDER_LOAD_DAY",
+        "NO_LINE_THAT_DAY",
+        "PRODUCT_EXCLUDED",
     ]
     assert rows(paid_order_lines(spark, source), "order_id") == [(9,)]
 
