@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero, sums
 from merchlake.functions.text import label_of
-from merchlake.plans.weekly.exports import BUYER_WEIGHT, NAMES, VISITOR_WEIGHT, scored_products
+from merchlake.plans.weekly.exports import NAMES, scored_products
 from merchlake.plans.weekly.products import TOP_PRODUCTS
 from merchlake.plans.weekly.reports import conversion_pct, export_records, files_of_week
 from merchlake.plans.weekly.responses import in_reported_week
@@ -99,18 +99,18 @@ def weekly_trend_commentary(
     """
     output = Output(spark, out)
     files = files_of_week(spark, source, week)
-    scored = scored_products(files, output, VISITOR_WEIGHT, BUYER_WEIGHT)
-    averages = (
-        scored.groupBy("week_start")
-        .agg(*sums("visitor_cnt", "buyer_cnt"))
-        .select("week_start", conversion_pct().cast("double").alias("week_conversion_pct"))
-    )
     remarks = {"outside_reaction": _outside_reaction(), "link_to_sales": _link_to_sales(), "outlook": _outlook()}
     layout = "1. **외부 반응** %s\n2. **판매와의 관계** %s\n3. **다음 주 전망** %s"
-    return output.write(
-        "weekly_commentary",
-        export_records(files, scored, top)
-        .join(averages, "week_start")
-        .withColumns(remarks)
-        .select("week_start", "position", *NAMES, *remarks, F.format_string(layout, *remarks).alias("commentary")),
-    )
+    with scored_products(files, output) as scored:
+        return output.write(
+            "weekly_commentary",
+            export_records(files, scored, top)
+            .join(_weekly_conversion(scored), "week_start")
+            .withColumns(remarks)
+            .select("week_start", "position", *NAMES, *remarks, F.format_string(layout, *remarks).alias("commentary")),
+        )
+
+
+def _weekly_conversion(products: DataFrame) -> DataFrame:
+    weeks = products.groupBy("week_start").agg(*sums("visitor_cnt", "buyer_cnt"))
+    return weeks.select("week_start", conversion_pct().cast("double").alias("week_conversion_pct"))

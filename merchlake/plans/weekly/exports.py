@@ -1,5 +1,7 @@
 """The weekly product figures that the shop's web analytics exports as CSV."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from merchlake.functions.numbers import or_zero, plain_integer, whole_part, with
 from merchlake.functions.text import or_empty, strip
 from merchlake.sources.landed import csv_lines, quarantine_bad_lines
 from merchlake.sources.output import Output
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
 NAMES = ("product_name", "artist_name")
@@ -19,15 +21,15 @@ NUMBERS = {"visitor_cnt": plain_integer, "buyer_cnt": plain_integer, "order_cnt"
 VISITOR_WEIGHT, BUYER_WEIGHT = 0.4, 0.6
 
 
-def scored_products(files: DataFrame, output: Output, visitor_weight: float, buyer_weight: float) -> DataFrame:
-    """The good lines of the product exports with an exact ``score``; bad lines go to a quarantine in ``output``."""
+def _typed_lines(files: DataFrame) -> DataFrame:
+    """Every line with its typed cells and, if it is bad, its ``problem``."""
     cells = F.col("cells")
     parsed = {name: parse(cells[name]) for name, parse in NUMBERS.items()}
     problem = F.when(~F.col("well_formed"), "wrong number of cells")
     for name, value in parsed.items():
         problem = problem.when(cells[name].isNotNull() & value.isNull(), f"{name} is unreadable")
 
-    lines = csv_lines(files, "product_csv", [*NAMES, *NUMBERS]).select(
+    return csv_lines(files, "product_csv", [*NAMES, *NUMBERS]).select(
         "file_id",
         "line_no",
         "week_start",
@@ -36,9 +38,18 @@ def scored_products(files: DataFrame, output: Output, visitor_weight: float, buy
         "line",
         problem.alias("problem"),
     )
+
+
+@contextmanager
+def scored_products(
+    files: DataFrame, output: Output, visitor_weight: float = VISITOR_WEIGHT, buyer_weight: float = BUYER_WEIGHT
+) -> Iterator[DataFrame]:
+    """The exports' good lines with an exact ``score``, parsed once for the block. Bad ones go to a quarantine."""
     # Decimal weights keep equal scores equal, so that ties are broken by rule rather than by rounding noise.
     score = F.col("visitor_cnt") * Decimal(str(visitor_weight)) + F.col("buyer_cnt") * Decimal(str(buyer_weight))
-    return quarantine_bad_lines(output, "product_export", materialize(lines)).withColumn("score", score)
+    with working_folder(output.spark) as folder:
+        lines = materialize(_typed_lines(files), folder)
+        yield quarantine_bad_lines(output, "product_export", lines).withColumn("score", score)
 
 
 def product_export_load(
@@ -49,9 +60,10 @@ def product_export_load(
     visitor_weight: float = VISITOR_WEIGHT,
     buyer_weight: float = BUYER_WEIGHT,
 ) -> DataFrame:
-    """The lines of the weekly product exports as typed rows, scored by their visitors and buyers.
+    """Store the lines of the weekly product exports as typed rows, scored by their visitors and buyers.
 
     Empty numbers are 0. Lines with junk numbers or the wrong number of cells go to a quarantine.
     """
-    files = read_table(spark, source, "landed_files")
-    return with_doubles(scored_products(files, Output(spark, out), visitor_weight, buyer_weight))
+    output = Output(spark, out)
+    with scored_products(read_table(spark, source, "landed_files"), output, visitor_weight, buyer_weight) as scored:
+        return output.write("product_export", with_doubles(scored))

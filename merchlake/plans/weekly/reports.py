@@ -76,8 +76,8 @@ def weekly_report_from_export(
     """
     output = Output(spark, out)
     files = files_of_week(spark, source, week)
-    scored = scored_products(files, output, visitor_weight, buyer_weight)
-    records = output.write("weekly_export_report", export_records(files, scored, top))
+    with scored_products(files, output, visitor_weight, buyer_weight) as scored:
+        records = output.write("weekly_export_report", export_records(files, scored, top))
     return records.select(
         "week_start",
         "position",

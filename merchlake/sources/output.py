@@ -104,26 +104,28 @@ class Output:
         they replace stored ones, so a stop in between loses nothing: the next upsert finishes the move.
         """
 
+        def read_back(path: str) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(path)
+
         def publish(staged: str) -> None:
-            self.replace_partitions(name, self.spark.read.schema(rows.schema).parquet(staged), partition_by)
+            self.replace_partitions(name, read_back(staged), partition_by)
             self.remember(f"{name}_staged", None)
 
         if interrupted := self.recall(f"{name}_staged"):
             publish(interrupted)
 
-        newest = last_per_key(rows, key, newest_by).persist()
-        try:
-            touched = [row[0] for row in newest.select(partition_by).distinct().collect()]
-            if self.partitions(name, partition_by).keys().isdisjoint(map(str, touched)):
-                self.replace_partitions(name, newest, partition_by)
-                return
-            stored = self.read(name, rows.schema).where(F.col(partition_by).isin(touched))
-            with working_folder(self.spark, self.path("_staging")) as staging:
-                last_per_key(stored.unionByName(newest), key, newest_by).write.parquet(staging)
-                self.remember(f"{name}_staged", staging)
-                publish(staging)
-        finally:
-            newest.unpersist()
+        with working_folder(self.spark, self.path("_staging")) as folder:
+            # Storing the rows computes them once, and frees a stream's batch from its session's fixed plans.
+            staged = f"{folder}/new"
+            last_per_key(rows, key, newest_by).write.parquet(staged)
+            new = read_back(staged)
+            touched = [row[0] for row in new.select(partition_by).distinct().collect()]
+            if self.partitions(name, partition_by).keys() & map(str, touched):
+                stored = self.read(name, rows.schema).where(F.col(partition_by).isin(touched))
+                staged = f"{folder}/merged"
+                last_per_key(stored.unionByName(new), key, newest_by).write.parquet(staged)
+            self.remember(f"{name}_staged", staged)
+            publish(staged)
 
     def report(self, name: str, **figures: object) -> None:
         """Log a run's key figures and keep them as ``reports/<name>.json``."""

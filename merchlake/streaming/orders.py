@@ -67,9 +67,8 @@ def stream_paid_orders_hourly(spark: SparkSession, source: str, *, out: str | No
             F.count("order_id").alias("order_cnt"),
             F.count("user_id").alias("buyer_cnt"),
             total("krw_amount").alias("krw_amount"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        output.replace_partitions(f"{HOURLY}_batches", added, "batch_id")
+        output.write(f"{HOURLY}_batches/batch_id={batch_id}", added)
         batches = output.read(f"{HOURLY}_batches", added.schema)
         output.write(HOURLY, batches.groupBy(*HOUR).agg(*sums("order_cnt", "buyer_cnt", "krw_amount")))
 
