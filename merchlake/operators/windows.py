@@ -73,14 +73,14 @@ def over_groups(
     hot: HotKeys,
     measures: Mapping[str, Measure],
     *,
-    per_day: str | None = None,
+    within: Sequence[str] = (),
     then_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add the measures as columns, over each ``hot.key``'s rows ordered by ``hot.along`` and ``then_by``.
 
-    ``per_day`` names a day column that divides the groups further.
+    The columns ``within`` divide the groups further. For a hot key they may take only few values, as days do.
     """
-    group = [hot.key, per_day] if per_day else [hot.key]
+    group = [hot.key, *within]
 
     def windowed(part: DataFrame, *keys: str) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*hot.along, *then_by)

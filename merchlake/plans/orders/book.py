@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, loaded_in_time
 from merchlake.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
+from merchlake.operators.steps import run_all
 from merchlake.periods import ALL_DAYS, COMPACT_DAY, Period
 from merchlake.plans.orders.master_data import artist_partner_names, project_business_models
 from merchlake.sources.tables import Source, read_table
@@ -13,6 +15,17 @@ from merchlake.sources.tables import Source, read_table
 # A payment attempt that went through, even if it was cancelled later. A null status fails the test.
 IS_PAID = "status <> 'REQUESTED'"
 
+PROBES = (
+    "artist_names",
+    "project_models",
+    "orders_with_many_lines",
+    "orders_with_many_payments",
+    "orders_with_many_claims",
+    "bundles_with_many_lines",
+    "lines_with_many_claims",
+    "bundles_stay_in_orders",
+)
+
 
 def sold_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines that count as sales outside the mart, with their id as ``order_line_id``."""
@@ -89,3 +102,28 @@ class OrderBook:
     def orders_with_many_payments(self) -> HotKeys:
         """Orders whose payments are too many for one task."""
         return find_hot_keys(self.loaded("payment_ro"), "ref_id").renamed("order_id", ["payment_id"])
+
+    @cached_property
+    def orders_with_many_claims(self) -> HotKeys:
+        """Orders whose claimed lines are too many for one task."""
+        return find_hot_keys(self.loaded("claim_line_ro"), "order_id", ["order_line_id"])
+
+    @cached_property
+    def bundles_with_many_lines(self) -> HotKeys:
+        """Bundles whose lines are too many for one task."""
+        return find_hot_keys(self.loaded("order_line_ro"), "order_bundle_id")
+
+    @cached_property
+    def lines_with_many_claims(self) -> HotKeys:
+        """Order lines whose claims are too many for one task."""
+        return find_hot_keys(self.loaded("claim_line_ro").where("order_line_id IS NOT NULL"), "order_line_id")
+
+    @cached_property
+    def bundles_stay_in_orders(self) -> bool:
+        """Whether every bundle has lines of one order only, as it should."""
+        owners = self.loaded("order_line_ro").groupBy("order_bundle_id")
+        return owners.agg(F.expr("min(order_id) < max(order_id) AS is_shared")).where("is_shared").count() == 0
+
+    def probe_all(self) -> None:
+        """Work out the properties that each take a small Spark job side by side, for a job that needs them all."""
+        run_all(self.spark, lambda name: getattr(self, name), PROBES)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, load_day, week_start
 from merchlake.functions.numbers import total, with_doubles
-from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.orders.book import OrderBook, sold_lines
 from merchlake.sources.tables import Source, read_table
@@ -32,16 +31,15 @@ def daily_claims(book: OrderBook) -> DataFrame:
         )
     )
     # A claim counts for the three days around its load day; listing them turns a range join into an equi-join.
-    loaded = book.loaded("claim_line_ro")
     per_order = (
-        loaded.select("order_id", "claim_id", "refund_amount", load_day().alias("load_day"))
+        book.loaded("claim_line_ro")
+        .select("order_id", "claim_id", "refund_amount", load_day().alias("load_day"))
         .selectExpr("order_id", "claim_id", "refund_amount", "explode(array(load_day - 1, load_day, load_day + 1)) dt")
         .distinct()
         .groupBy("order_id", "dt")
         .agg(F.sum("refund_amount").alias("final_refund_amount"))
     )
-    hot = find_hot_keys(loaded, "order_id", ["order_line_id"])
-    return hot.join(per_line, per_order, also_on=["dt"]).selectExpr(
+    return book.orders_with_many_claims.join(per_line, per_order, also_on=["dt"]).selectExpr(
         "dt",
         "order_id",
         "order_line_id",

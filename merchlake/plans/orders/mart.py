@@ -37,6 +37,8 @@ MART_SCHEMA = f"""
     coupon_discount_rate {MONEY}, max_discount_amount {MONEY}, min_applicable_price {MONEY}, coupon_name string,
     amt_rk int, delivery_rk int, net_amt_rk int, net_delivery_rk int"""
 
+DAY = ["completed_dt"]
+
 # Flags that sort before a column, so that its nulls come last.
 NULLS_LAST = {"no_partner": "partner_id", "no_product": "product_name", "no_artist": "artist_name"}
 RANK_ORDER = "order_line_id no_partner partner_id no_product product_name no_artist artist_name payment_id".split()
@@ -68,20 +70,25 @@ def build_mart(book: OrderBook) -> DataFrame:
     ``total_claim_delivery_fee`` are the order's, converted to won. ``amt_rk`` numbers the rows of an order and
     ``delivery_rk`` those of a bundle; their ``net_`` twins number cancelled and other rows apart.
     """
+    book.probe_all()
     rows, orders, bundles = _prepare_for_ranking(book, _unranked_rows(book))
     order_claims = {
         "refund_krw_amount": group_max(in_won("final_refund_amount", "refund_currency")),
         "total_claim_delivery_fee": group_max(in_won("claim_fee", "refund_currency")),
     }
-    ranked = _with_ranks(_with_ranks(rows, orders, "amt_rk", **order_claims), bundles, "delivery_rk")
+    ranked = _with_ranks(rows, orders, DAY, "amt_rk", **order_claims)
+    # The rows now lie together by order. Ranking bundles inside their orders saves shuffling them all again.
+    in_place = book.bundles_stay_in_orders and not bundles.values
+    ranked = _with_ranks(ranked, bundles, [*DAY, "order_id"] if in_place else DAY, "delivery_rk")
     columns = StructType.fromDDL(MART_SCHEMA)
     return ranked.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns))
 
 
 def ranked_paid_lines(book: OrderBook) -> DataFrame:
     """The mart before claims and coupons repeat its lines, with ``amt_rk`` as its only rank; much cheaper to build."""
+    book.probe_all()
     rows, orders, _ = _prepare_for_ranking(book, match_payments(book, order_lines(book).drop("coupons")))
-    return over_groups(rows, orders, {"amt_rk": running_sum(F.lit(1))}, per_day="completed_dt")
+    return over_groups(rows, orders, {"amt_rk": running_sum(F.lit(1))}, within=DAY)
 
 
 def _unranked_rows(book: OrderBook) -> DataFrame:
@@ -114,20 +121,20 @@ def _prepare_for_ranking(book: OrderBook, rows: DataFrame) -> tuple[DataFrame, H
     suspects = (
         book.orders_with_many_lines,
         book.orders_with_many_payments,
-        find_hot_keys(book.loaded("order_line_ro"), "order_bundle_id"),
-        find_hot_keys(book.loaded("claim_line_ro"), "order_line_id"),
+        book.bundles_with_many_lines,
+        book.lines_with_many_claims,
     )
-    if all(value is None for suspect in suspects for value in suspect.values):
+    if not any(suspect.values for suspect in suspects):
         return rows, HotKeys("order_id", RANK_ORDER), HotKeys("order_bundle_id", RANK_ORDER)
     rows = materialize(rows)
     return rows, find_hot_keys(rows, "order_id", RANK_ORDER), find_hot_keys(rows, "order_bundle_id", RANK_ORDER)
 
 
-def _with_ranks(rows: DataFrame, groups: HotKeys, rank: str, **others: Measure) -> DataFrame:
+def _with_ranks(rows: DataFrame, groups: HotKeys, within: list[str], rank: str, **others: Measure) -> DataFrame:
     # Both ranks come from one sort: a row's net rank is the running count of its own kind.
     counts = {rank: running_sum(F.lit(1)), "cancelled_so_far": running_sum(F.col("cancel_yn"))}
     return (
-        over_groups(rows, groups, counts | others, per_day="completed_dt", then_by=[F.struct(*TIE_BREAKERS)])
+        over_groups(rows, groups, counts | others, within=within, then_by=[F.struct(*TIE_BREAKERS)])
         .withColumn(f"net_{rank}", F.expr(f"if(cancel_yn = 1, cancelled_so_far, {rank} - cancelled_so_far)"))
         .drop("cancelled_so_far")
     )

@@ -5,15 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from merchlake.functions.numbers import with_doubles
 from merchlake.periods import Period
 from merchlake.plans.orders.audits import double_payments, mart_leakage_audit
+from merchlake.plans.orders.book import OrderBook
 from merchlake.plans.orders.kpi import daily_kpi_excluding_partner, daily_kpi_report
+from merchlake.plans.orders.mart import build_mart
 from merchlake.plans.orders.mart_store import control_totals, order_mart, reload_mart_days
 from merchlake.plans.orders.paid_lines import paid_order_lines
 from merchlake.sources.output import Output
+from merchlake.specs import spec_sql
 from tests.failures import stopping_at
 from tests.lakes import NOON, write_lake, write_rows
-from tests.results import data_files, report, rows, stored
+from tests.results import assert_same_rows, data_files, plan, report, rows, run_sql, stored
 
 PRODUCT = dict(product_type="GENERAL", artist_name="Moon", mall_name="Shop", biz_partner_id=1)
 
@@ -98,6 +102,32 @@ def test_a_bundle_whose_first_line_is_excluded_adds_no_fee(spark, worked_example
     assert found == [(20000, 0, 0, None, None)]
 
 
+def test_an_order_with_floods_of_payments_and_lines_is_ranked_across_slices(strained, lake):
+    source = lake(
+        payment_ro=[payment(1, id=number, user_id=number % 3 or None) for number in range(40)],
+        orders_ro=[order(1)],
+        order_line_ro=[line(number, 1, order_bundle_id=number % 2) for number in range(40)],
+        claim_line_ro=[dict(order_line_id=7, type="PURCHASED", refund_amount=5, refund_currency="KRW")],
+    )
+    book = OrderBook(strained, source)
+
+    assert book.orders_with_many_lines.values.keys() == book.orders_with_many_payments.values.keys() == {1}
+    assert_same_rows(with_doubles(build_mart(book)).collect(), run_sql(source, spec_sql("order_mart"))[1])
+
+
+@pytest.mark.parametrize(("second_bundle", "ranks"), [(2, [1, 1]), (1, [1, 2])])
+def test_rows_are_shuffled_by_bundle_only_if_one_spans_orders(spark, lake, second_bundle, ranks):
+    source = lake(
+        payment_ro=[payment(1), payment(2)],
+        orders_ro=[order(1), order(2)],
+        order_line_ro=[line(1, 1), line(2, 2, order_bundle_id=second_bundle)],
+    )
+    mart = build_mart(OrderBook(spark, source))
+
+    assert ("hashpartitioning(order_bundle_id" in plan(mart)) == (second_bundle == 1)
+    assert [rank for _, rank in rows(mart, "order_id", "delivery_rk")] == ranks
+
+
 def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, lake, out):
     source = lake(**one_order_per_day(23, 24, 25))
     with stopping_at("replace_partitions", call=2):
