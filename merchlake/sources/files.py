@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files anywhere under a folder."""
     file_system, location = locate(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from merchlake.sources import files
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
-from merchlake.sources.tables import CATALOG_PREFIX, conform, read_table, table_path
+from merchlake.sources.tables import CATALOG_PREFIX, CSV_PREFIX, conform, read_table, table_path
 
 # A backlog is worked off in at least this many batches, and a batch never takes more than this many files.
 MIN_BATCHES = 3
@@ -31,18 +31,22 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, source: str, name: str, output: Output) -> DataFrame:
     """A lake table as a stream with its declared schema.
 
-    A table that is a folder is followed in place. Spark cannot follow a single file, so such a table is
-    first copied, once, into a folder of smaller files under ``output``.
+    A table that is a folder is followed in place. Spark cannot follow a single file, so each version of such a
+    table is first copied, once, into smaller files under ``output``. The jobs ignore the rows that come again.
     """
+    if not isinstance(source, str) or source.startswith(CSV_PREFIX):
+        raise ValueError("a stream needs a lake folder or a catalog database as its source")
     if source.startswith(CATALOG_PREFIX):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         return conform(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
 
-    folder = table_path(source, name)
-    if files.is_file(spark, folder):
-        folder = _split_into_files(read_table(spark, source, name), output, f"_backlog/{name}")
-    files_per_batch = min(max(files.count_files(spark, folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    followed = backlog = table_path(source, name)
+    if files.is_file(spark, followed):
+        version = f"_backlog/{name}/{files.modified_at(spark, followed)}"
+        backlog = _split_into_files(read_table(spark, source, name), output, version)
+        followed = output.path(f"_backlog/{name}/*")
+    files_per_batch = min(max(files.count_files(spark, backlog) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(followed)
 
 
 def _split_into_files(table: DataFrame, output: Output, name: str) -> str:

@@ -3,9 +3,11 @@
 import json
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from merchlake.sources.tables import read_table
 from merchlake.streaming.orders import stream_paid_orders_hourly
 from merchlake.streaming.runtime import STATE_SETTINGS
 from merchlake.streaming.search import stream_search_index_upsert
@@ -54,6 +56,24 @@ def test_a_late_event_does_not_overwrite_a_newer_balance(spark, source, arrive,
     assert rows(balances, "stock_id", "balance", "last_event_id") == [(1, 0, 5), (2, 4, 7)]
 
 
+def test_a_single_file_is_read_in_several_batches_and_again_when_it_is_replaced(spark, lake, out):
+    events = [event(number, NOON, number, number + 1) for number in range(7)]
+    source = lake(stock_usage_ro=events[:6])
+    assert rows(stream_stock_balance_upsert(spark, source, out=out), "balance") == [(6,)]
+    assert len(list(Path(out, "_checkpoints/stock_balance/commits").glob("[0-9]"))) == 3
+
+    write_rows(Path(source, "stock_usage_ro.parquet"), "stock_usage_ro", events)
+
+    assert rows(stream_stock_balance_upsert(spark, source, out=out), "balance") == [(7,)]
+
+
+def test_a_catalog_table_partitioned_by_load_day_can_be_followed(spark, lake, out):
+    spark.sql("CREATE DATABASE followed")
+    log = read_table(spark, lake(stock_usage_ro=[EMPTIED, WEEKS_LATE]), "stock_usage_ro")
+    log.write.partitionBy("dt").saveAsTable("followed.stock_usage_ro")
+    assert rows(stream_stock_balance_upsert(spark, "catalog:followed", out=out), "last_event_id") == [(5,)]
+
+
 def test_a_repeated_event_does_not_alert_again(spark, source, arrive, out):
     arrive("sku_ro", dict(id=2, deleted_at=NOON))
     arrive("stock_ro", dict(warehouse_id=7))
