@@ -13,6 +13,7 @@ from merchlake.periods import COMPACT_DAY, Period
 from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.plans.fulfilment.warehouse import outgoing_items, received_items
 from merchlake.plans.stock.adjustments import current_adjustments
+from merchlake.plans.stock.events import stock_log
 from merchlake.sources.tables import Source, read_table
 
 SHEETS = (
@@ -58,7 +59,7 @@ class Extract:
 
     def stock_usage(self) -> DataFrame:
         """New stock events."""
-        return self._new(self._table("stock_usage_ro")).dropDuplicates(["id"])
+        return self._new_events().dropDuplicates(["id"])
 
     def stock(self) -> DataFrame:
         """New stocks."""
@@ -131,8 +132,11 @@ class Extract:
     def _loaded(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.period.widened(1).has_day_text("log_date", COMPACT_DAY))
 
+    def _new_events(self) -> DataFrame:
+        return stock_log(self.spark, self.source, self.period, by="created_at")
+
     def _moved_skus(self) -> DataFrame:
-        return self._new(self._table("stock_usage_ro")).select("sku_id")
+        return self._new_events().select("sku_id")
 
     def _new_outgoing(self) -> DataFrame:
         return self._new(outgoing_items(self.spark, self.source))

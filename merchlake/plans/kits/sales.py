@@ -60,7 +60,7 @@ def component_demand(spark: SparkSession, source: Source, *, period: Period = RE
     back cancels out, so a difference between the two points to corrections.
     """
     shipped = (
-        daily_movements(shipments(stock_log(spark, source)).where(period.has_instant("updated_at")))
+        daily_movements(shipments(stock_log(spark, source, period)))
         .groupBy("sku_id")
         .agg(F.sum("shipped_units").alias("shipped_qty"), F.abs(F.sum("out_complete_qty")).alias("net_shipped_qty"))
     )
@@ -119,9 +119,8 @@ def _kit_facts(spark: SparkSession, source: Source, period: Period) -> DataFrame
 
 
 def _component_facts(spark: SparkSession, source: Source, period: Period) -> DataFrame:
-    in_period = stock_log(spark, source).where(period.has_instant("updated_at"))
     return (
         mapped_skus(spark, source, "barcode", "sku_nm", "sku_code")
-        .join(outflow_per_sku(in_period), "sku_id", "full")
+        .join(outflow_per_sku(stock_log(spark, source, period)), "sku_id", "full")
         .toDF("component_id", "own_barcode", "component_sku_nm", "component_sku_code", "actual_outgoing")
     )

@@ -41,10 +41,10 @@ def sku_demand_forecast(
     a week before; the mean squared errors of the model and of that naive guess are reported.
     """
     output = Output(spark, out)
-    until_last_day = Period(last=first_day + timedelta(days=WEEK - 1)).has_instant("updated_at")
+    until_last_day = Period(last=first_day + timedelta(days=WEEK - 1))
     # Days are numbered from 0 on first_day, so the history has negative numbers.
     shipped = (
-        daily_movements(shipments(stock_log(spark, source)).where(until_last_day))
+        daily_movements(shipments(stock_log(spark, source, until_last_day)))
         .select("sku_id", F.datediff("event_day", F.lit(first_day)).alias("day"), F.col("shipped_units").alias("units"))
         .where("units > 0")
     )

@@ -1,7 +1,7 @@
 """Ledgers whose balances are calculated back from the current stock snapshot.
 
 The stock at the end of a day is today's stock minus everything that moved since. This needs no event's
-own balance, so it holds for SKUs in several warehouses, and events before the period are never needed.
+own balance, so it holds for SKUs in several warehouses, and no balance depends on events before it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,7 +68,7 @@ def ledger_backcalc_partner(
     spark: SparkSession, source: Source, *, period: Period = ALL_DAYS, partner_id: int | None = None
 ) -> DataFrame:
     """The daily stock ledger per partner. Its balances include the partner's SKUs that did not move."""
-    log = only_skus(stock_log(spark, source), source, partner_id).where(Period(period.first).has_instant("updated_at"))
+    log = only_skus(stock_log(spark, source, Period(period.first)), source, partner_id)
     owners = mapped_skus(spark, source, "biz_partner_id")
     on_hand = stock_per_sku(spark, source).join(owners, "sku_id").groupBy("biz_partner_id").agg(*sums("physical_qty"))
     days = (
@@ -89,7 +89,7 @@ def ledger_period_statement(spark: SparkSession, source: Source, *, period: Peri
     """Opening stock, movements and closing stock of one period for every SKU in stock, idle ones too."""
     inside = period.has_day("event_day")
     moved = (
-        daily_movements(stock_log(spark, source).where(Period(period.first).has_instant("updated_at")))
+        daily_movements(stock_log(spark, source, Period(period.first)))
         .groupBy("sku_id")
         .agg(*(total(name, inside).alias(name) for name in MOVEMENTS), total("net_delta", ~inside).alias("moved_since"))
     )

@@ -83,8 +83,8 @@ def ledger_movement_detail(
     ``before_quantity`` is the day's greatest and ``after_quantity`` its least, which are the true bounds
     for shipments. ``transfer_no`` is left empty for the warehouse to fill in.
     """
-    log = only_skus(stock_log(spark, source), source, partner_id, sku_id)
-    completed = log.where(period.has_instant("updated_at") & F.col("type").isin(*MOVE_TYPES))
+    log = only_skus(stock_log(spark, source, period), source, partner_id, sku_id)
+    completed = log.where(F.col("type").isin(*MOVE_TYPES))
     day = business_day("updated_at").alias("event_day")
     moves = (
         distinct_events(completed, "stock_id", "sku_id", day, "type", "delta", "before_quantity", "after_quantity")

@@ -15,6 +15,7 @@ from merchlake.plans.stock.backcalc import (
     ledger_period_statement,
 )
 from merchlake.plans.stock.chain import stock_chain_balances
+from merchlake.plans.stock.events import SKIP_EARLIER_LOADS_SETTING, stock_log
 from merchlake.plans.stock.incremental import ledger_incremental_merge
 from merchlake.plans.stock.journals import ledger_first_last, ledger_movement_detail
 from merchlake.plans.stock.shortages import oversold_order_lines, stockout_episodes
@@ -22,7 +23,7 @@ from merchlake.plans.stock.valuation import stock_age_fifo, stock_cover_and_valu
 from merchlake.plans.stock.verified import ledger_chain_report, ledger_daily_summary, ledger_reconciliation
 from tests.failures import stopping_at
 from tests.lakes import event
-from tests.results import assert_same_rows, data_files, report, rows, stored
+from tests.results import assert_same_rows, data_files, plan, report, rows, stored
 
 WEEK = Period.parse("2026-03-16..2026-03-22")
 
@@ -76,6 +77,16 @@ def test_load_days_select_events_by_arrival_not_by_their_own_day(spark, lake):
     assert rows(ledger, "event_day", "closing_stock") == [(date(2026, 3, 2), 8)]
 
 
+def test_earlier_load_days_are_skipped_only_on_request(spark, lake):
+    source = lake(stock_usage_ro=[event(day, at(16), 2, 1, dt=f"2026-03-{day}") for day in (14, 15, 28)])
+    trusting = spark.newSession()
+    trusting.conf.set(SKIP_EARLIER_LOADS_SETTING, "true")
+
+    assert rows(stock_log(spark, source, WEEK), "id") == [(14,), (15,), (28,)]
+    assert rows(stock_log(trusting, source, WEEK), "id") == [(15,), (28,)]
+    assert "GreaterThanOrEqual(dt,2026-03-15)" in plan(stock_log(trusting, source, WEEK))
+
+
 def test_the_verified_ledger_stores_its_summary_and_reports_its_checks(spark, tiny_lake, out):
     ledger = ledger_chain_report(spark, tiny_lake, out=out).collect()
     mismatches = ledger_reconciliation(spark, tiny_lake, out=out).count()
