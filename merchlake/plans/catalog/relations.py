@@ -25,12 +25,16 @@ def foreign_key_discovery(
         return column.name == frames[table].columns[0]
 
     pointers = cells(frames, lambda table, column: column.name.endswith("_id") and not is_key(table, column)).distinct()
-    holders = cells(frames, is_key).groupBy("value").agg(F.sort_array(F.collect_set("table_name")).alias("targets"))
+    # One flag per table rather than a set of names keeps this a plain hash aggregation.
+    flags = {f"in_{index}": table for index, table in enumerate(frames)}
+    is_held = (F.bool_or(F.col("table_name") == table).alias(flag) for flag, table in flags.items())
+    holders = cells(frames, is_key).groupBy("value").agg(*is_held)
     # From here on there are only a few rows per column: one for each set of tables that its values occur in.
-    by_targets = pointers.join(holders, "value", "left").groupBy(*COLUMN, "targets").count()
+    by_targets = pointers.join(holders, "value", "left").groupBy(*COLUMN, *flags).count()
+    targets = F.array_compact(F.array(*(F.when(F.col(flag), table) for flag, table in flags.items())))
     return (
         by_targets.withColumn("distinct_cnt", F.sum("count").over(Window.partitionBy(*COLUMN)))
-        .withColumn("target_table", F.explode("targets"))
+        .withColumn("target_table", F.explode(targets))
         .groupBy(*COLUMN, "target_table", "distinct_cnt")
         .agg(F.sum("count").alias("found_cnt"))
         .withColumn("found_share", F.col("found_cnt") / F.col("distinct_cnt"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from merchlake.functions import sketches
 from merchlake.plans.catalog.values import approx_column_cardinality
 from merchlake.plans.fulfilment.deliveries import delivery_lead_time_quantiles
 from merchlake.plans.orders.buyers import approx_rolling_buyers
@@ -16,6 +17,12 @@ from tests.lakes import NOON
 from tests.results import rows, run_sql
 
 
+@pytest.fixture(autouse=True)
+def many_lanes(monkeypatch):
+    """Have even a small table's sketches merged in two levels."""
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", 1)
+
+
 def close_to(exact):
     return pytest.approx(exact, rel=0.04, abs=1)
 
@@ -30,6 +37,15 @@ def test_column_cardinalities(spark, small_lake):
     assert all(distinct <= values for _, _, values, distinct in estimated)
 
 
+def test_cardinalities_of_many_tasks_are_merged_and_an_empty_table_keeps_its_columns(spark):
+    table = spark.range(200_000).selectExpr("id", "string(id % 50000) AS name", "int(NULL) AS nothing")
+
+    estimated = approx_column_cardinality(spark, {"full": table, "none": table.limit(0)}, tables=["full", "none"])
+
+    counts = [row[2:] for row in rows(estimated)]
+    assert counts == [(200_000, close_to(200_000)), (200_000, close_to(50_000))] + [(0, 0)] * 4
+
+
 def test_rolling_buyers(spark, lake):
     chance, start = random.Random(4), datetime(2026, 3, 1)
     days = chance.choices([start + timedelta(day) for day in range(40) if day % 5], k=15_000)
