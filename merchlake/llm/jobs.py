@@ -34,7 +34,8 @@ def piece_round_trip(spark: SparkSession, source: Source, *, tokenizer_dir: str
         "doc_id", F.xxhash64(text_or_empty("text")).alias("original"), codec.encode("text").alias("ids")
     )
     round_trips = F.xxhash64(codec.decode("ids")) == F.col("original")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trips.alias("round_trips"))
+    n_pieces = F.size("ids").cast("long")
+    return encoded.select("doc_id", "ids", n_pieces.alias("n_pieces"), round_trips.alias("round_trips"))
 
 
 def simhash_duplicates(spark: SparkSession, source: Source) -> DataFrame:

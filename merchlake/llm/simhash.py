@@ -100,7 +100,8 @@ def hamming_links(
     )
 
     within_reach = F.explode(F.sequence("rack", F.col("rack") + radius))
-    visits = tiles.select(F.struct("rack", "tile").alias("home"), F.col("right").alias("left"), within_reach.alias("rack"))
+    home = F.struct("rack", "tile").alias("home")
+    visits = tiles.select(home, F.col("right").alias("left"), within_reach.alias("rack"))
     tile_pairs = (
         look_up(visits, racks, "rack", ["home"])
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -151,7 +151,9 @@ def _training_sample(documents: DataFrame, confirmed: DataFrame, max_positives:
     )
 
 
-def _telling_features(sample: DataFrame, splitter: WordSplitter, prior: float, size_ratio: float, limit: int) -> pd.Index:
+def _telling_features(
+    sample: DataFrame, splitter: WordSplitter, prior: float, size_ratio: float, limit: int
+) -> pd.Index:
     """The features that confirmed texts hold more often than unlabelled ones by the clearest margin."""
 
     def all_features(texts: pa.Array) -> pa.Array:

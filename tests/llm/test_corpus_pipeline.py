@@ -22,7 +22,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_lake, ou
     assert 0.98 * len(harmless) < len(identified) and all(given[one] == row for one, row in identified.items())
     assert stripped.keys() == identified.keys() <= harmless.keys() and stripped != identified
     assert all(row["n_chars"] == len(row["text"]) for row in stripped.values())
-    assert len({row["text"] for row in unique.values()}) == len(unique) < len({row["text"] for row in stripped.values()})
+    before, after = ({row["text"] for row in stage.values()} for stage in (stripped, unique))
+    assert len(after) == len(unique) < len(before)
 
     rebuilt = defaultdict(list)
     for sequence in sequences:
@@ -38,7 +39,8 @@ def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, tiny_lake, o
     documents += [(None, long, "de", None, None)] * 2 + [(2000, "только чужое письмо", None, "src1", 1)]
     given = with_clashing_columns(table(spark, documents, DOCUMENTS))
 
-    sequences = corpus_pipeline.run(spark, {"documents": given, "labels": table(spark, [(None, 1), (1, None)], LABELS)}, out)
+    labels = table(spark, [(None, 1), (1, None)], LABELS)
+    sequences = corpus_pipeline.run(spark, {"documents": given, "labels": labels}, out)
 
     assert len(stored(out, "toxicity")) == len(documents)
     unique = stored(out, "simhash_near_dedup")

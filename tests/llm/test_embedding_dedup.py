@@ -16,7 +16,9 @@ def test_the_corpus_matches_sql(spark, small_lake):
     assert_matches_sql(embedding_duplicates(spark, small_lake), small_lake, "embedding_duplicates")
 
 
-@pytest.mark.parametrize(("width", "min_cosine", "cell_rows"), [(3, 0.995, 20), (6, 0.9, 50), (64, 0.9, 64), (6, 0.9, 4096)])
+@pytest.mark.parametrize(
+    ("width", "min_cosine", "cell_rows"), [(3, 0.995, 20), (6, 0.9, 50), (64, 0.9, 64), (6, 0.9, 4096)]
+)
 def test_every_link_is_found_once_across_cells(scattered, width, min_cosine, cell_rows):
     chance = np.random.default_rng(width)
     spread = chance.normal(size=(500, width))

@@ -40,7 +40,8 @@ def test_every_page_of_the_corpus_gives_exactly_its_article(spark, small_lake):
 def test_comparing_pages_finds_the_article_in_markup_that_tells_nothing(request, session):
     pages, expected = [], []
     for n in range(120):
-        paragraphs = [f"Story {n}", *(sentence(25, 10 * n + k) for k in range(1 + n % 4)), *["A stock phrase."] * (n % 2)]
+        paragraphs = [f"Story {n}", *(sentence(25, 10 * n + k) for k in range(1 + n % 4))]
+        paragraphs += ["A stock phrase."] * (n % 2)
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         html = (
             f"<div><p>{sentence(400, -1)}</p></div>"
@@ -68,7 +69,8 @@ def test_template_is_per_site_and_copies_do_not_make_it(spark):
 def test_a_page_unlike_its_site_keeps_its_prose(spark):
     pages = [(n, "http://a.example/", f"<div id=story><p>Story {n}</p></div><p>Imprint</p>") for n in range(9)]
     pages.append((9, "http://a.example/", "<ul><li><a href=/>Home</a></ul><table><tr><td>Odd one</table><p>Imprint"))
-    assert rows(extract_main_text(table(spark, pages, PAGES)), "page_id", "text")[-2:] == [(8, "Story 8"), (9, "Odd one")]
+    found = rows(extract_main_text(table(spark, pages, PAGES)), "page_id", "text")
+    assert found[-2:] == [(8, "Story 8"), (9, "Odd one")]
 
 
 def test_a_single_page_is_cleaned_by_its_markup(spark):

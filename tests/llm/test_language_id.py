@@ -52,7 +52,8 @@ def test_spans_lie_on_a_best_path(penalty):
 
     path = np.repeat(labels, np.diff(starts, append=len(scores)))
     for start, stop in pairwise(offsets):
-        total = scores[np.arange(start, stop), path[start:stop]].sum() - penalty * np.count_nonzero(np.diff(path[start:stop]))
+        switches = np.count_nonzero(np.diff(path[start:stop]))
+        total = scores[np.arange(start, stop), path[start:stop]].sum() - penalty * switches
         assert total == plain_viterbi(scores[start:stop], penalty)
 
 

@@ -22,7 +22,7 @@ def test_the_corpus_matches_sql_without_python(spark, small_lake):
 
 def test_a_line_is_judged_by_its_share_of_each_site(spark):
     pages = [(n, "https://A.example/p", f"own {n}" + "\n Menu\r" * (n < 6) + "\nHalf" * (n < 5)) for n in range(10)]
-    pages += [(n, "//b.example:80", f"own {n}" + "\nMenu" * (n < 16) + "\nEcho" * 30 * (n == 10)) for n in range(10, 30)]
+    pages += [(n, "//b.example:80", f"{n}" + "\nMenu" * (n < 16) + "\nEcho" * 30 * (n == 10)) for n in range(10, 30)]
 
     cleaned = drop_boilerplate_lines(table(spark, pages, PAGES), host_of("source"), max_ratio=0.5, count_as="lost")
 
@@ -34,7 +34,8 @@ def test_a_line_is_judged_by_its_share_of_each_site(spark):
 
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_odd_rows(request, session):
-    pages = [(1, "a", "Menu"), (2, "a", "Menu\n\n \nbody\nMenu\n"), (None, "a", "top\nMenu"), (4, "a", None), (5, "a", "")]
+    pages = [(1, "a", "Menu"), (2, "a", "Menu\n\n \nbody\nMenu\n"), (None, "a", "top\nMenu")]
+    pages += [(4, "a", None), (5, "a", "")]
     pages += [(6, None, "Menu")] * 3 + [(7, "tiny", "twice")] * 2 + [(8, "hot", "Menu\n")] * 300
     given = with_clashing_columns(table(request.getfixturevalue(session), pages, PAGES))
 

@@ -20,7 +20,7 @@ def greedy_pieces(documents, max_length):
 
 @pytest.mark.parametrize(
     ("tokens", "lengths"),
-    [(2400, [1024, 1024, 256, 64, 32]), (2048, [1024, 1024]), (1023, [512, 256, 128, 64, 32, 16, 8, 4, 2, 1]), (1, [1])],
+    [(2400, [1024, 1024, 256, 64, 32]), (2048, [1024, 1024]), (1023, [512 >> n for n in range(10)]), (1, [1])],
 )
 def test_lengths_are_the_binary_digits_of_the_document(spark, tokenizer, tokens, lengths):
     pieces = cut_pieces(table(spark, [(1, " the" * (tokens - 1))]), tokenizer)

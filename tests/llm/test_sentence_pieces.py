@@ -89,7 +89,8 @@ def unigram_model(path, byte_fallback, extra=()):
         rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
     )
     trainer = field(2, b"\x98\x02" + bytes([byte_fallback]))
-    Path(path).write_bytes(b"".join(field(1, entry) for entry in entries) + normaliser.serialized_model_proto() + trainer)
+    vocabulary = b"".join(field(1, entry) for entry in entries)
+    Path(path).write_bytes(vocabulary + normaliser.serialized_model_proto() + trainer)
     return str(path)
 
 

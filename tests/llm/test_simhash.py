@@ -53,7 +53,9 @@ def test_null_ids_repeated_rows_and_a_crowd_of_copies(scattered):
     assert found.where("component_id = 50").select("fingerprint").distinct().count() > 3
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "shard_rows"), [(3, 4096, 10_000), (3, 8, 10_000), (3, 4, 60), (6, 9, 50)])
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "shard_rows"), [(3, 4096, 10_000), (3, 8, 10_000), (3, 4, 60), (6, 9, 50)]
+)
 def test_tiles_and_shards_lose_no_link(scattered, radius, tile_rows, shard_rows):
     chance, values = random.Random(radius), {0, 7, 2**64 - 1, 2**64 - 8}
     for _ in range(60):

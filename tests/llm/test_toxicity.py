@@ -27,7 +27,8 @@ def test_held_out_accuracy_on_the_corpus(spark, medium_lake):
     assert len(found) == len(read_rows(medium_lake, "documents"))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
-    actual, predicted = np.array([(truth[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in truth]).T
+    judged = [row for row in found if row.held_out and row.doc_id in truth]
+    actual, predicted = np.array([(truth[row.doc_id], row.predicted) for row in judged]).T
     assert predicted[actual == 1].mean() > 0.88
     assert predicted[actual == 0].mean() < 0.01
 
