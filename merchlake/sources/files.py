@@ -1,6 +1,9 @@
 """Small file operations on whatever file system Spark is set up for."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -42,23 +45,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder; 0 if it is missing."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file; '' if it is missing."""
+    """The content of a small text file; '' if it is missing, or if a cut-off write has left its checksum wrong."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
-    stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in ("ChecksumException", "EOFException"):
+            raise
+        return ""
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def write_text(spark: SparkSession, path: str, text: str, followed_by: str | None = None) -> None:
+    """Write a small text as a file. The parts that Spark wrote to the folder ``followed_by`` are streamed after it."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    parts = sorted(name for name in list_names(spark, followed_by) if name.startswith("part-")) if followed_by else []
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+        for part in parts:
+            part_system, part_location = locate(spark, f"{followed_by}/{part}")
+            with closing(part_system.open(part_location)) as lines:
+                lines.transferTo(stream)

@@ -2,7 +2,9 @@
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from operator import itemgetter
 from typing import Any
 from urllib.parse import unquote
 
@@ -97,35 +99,40 @@ class Output:
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], partition_by: str
     ) -> None:
-        """Merge rows into a table, keeping the newest per key.
+        """`merge` rows into a table, keeping the newest per key. The same rows can be applied twice."""
 
-        ``partition_by`` is a day or a `key_bucket` that never changes for a key; only touched partitions
-        are read and rewritten. The same rows can be applied twice. Merged partitions are staged before
-        they replace stored ones, so a stop in between loses nothing: the next upsert finishes the move.
-        """
-
-        def read_back(path: str) -> DataFrame:
-            return self.spark.read.schema(rows.schema).parquet(path)
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return last_per_key(stored.unionByName(new), key, newest_by)
 
-        def publish(staged: str) -> None:
-            self.replace_partitions(name, read_back(staged), partition_by)
-            self.remember(f"{name}_staged", None)
+        self.merge(name, last_per_key(rows, key, newest_by), partition_by, newest)
 
-        if interrupted := self.recall(f"{name}_staged"):
-            publish(interrupted)
+    def merge(
+        self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions that the rows touch by ``combine(stored, rows)``; no other is read or written.
 
+        ``partition_by`` is a day or a `key_bucket` that never changes for a key. Merged partitions are staged before
+        they replace stored ones, so a stop in between loses nothing: the next merge finishes the move.
+        """
+        self.finish_merge(name, rows.schema, partition_by)
         with working_folder(self.spark, self.path("_staging")) as folder:
             # Storing the rows computes them once, and frees a stream's batch from its session's fixed plans.
             staged = f"{folder}/new"
-            last_per_key(rows, key, newest_by).write.parquet(staged)
-            new = read_back(staged)
+            rows.write.parquet(staged)
+            new = self.spark.read.schema(rows.schema).parquet(staged)
             touched = [row[0] for row in new.select(partition_by).distinct().collect()]
             if self.partitions(name, partition_by).keys() & map(str, touched):
                 stored = self.read(name, rows.schema).where(F.col(partition_by).isin(touched))
                 staged = f"{folder}/merged"
-                last_per_key(stored.unionByName(new), key, newest_by).write.parquet(staged)
+                combine(stored, new).to(new.schema).write.parquet(staged)
             self.remember(f"{name}_staged", staged)
-            publish(staged)
+            self.finish_merge(name, rows.schema, partition_by)
+
+    def finish_merge(self, name: str, schema: StructType, partition_by: str) -> None:
+        """Move the partitions that a `merge` has staged into place, if any are waiting."""
+        if staged := self.recall(f"{name}_staged"):
+            self.replace_partitions(name, self.spark.read.schema(schema).parquet(staged), partition_by)
+            self.remember(f"{name}_staged", None)
 
     def report(self, name: str, **figures: object) -> None:
         """Log a run's key figures and keep them as ``reports/<name>.json``."""
@@ -134,12 +141,27 @@ class Output:
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
 
     def remember(self, name: str, progress: object) -> None:
-        """Note how far a job has come, as JSON, for the next run."""
-        files.write_text(self.spark, self.path(f"_progress/{name}.json"), json.dumps(progress, default=str))
+        """Note how far a job has come, as JSON, for the next run.
+
+        Numbered notes take turns in two files, so a stop while one is written leaves the one before intact.
+        """
+        number = self._newest_note(name)["number"] + 1
+        note = json.dumps({"number": number, "progress": progress}, default=str)
+        files.write_text(self.spark, self._note_path(name, number), note)
 
     def recall(self, name: str) -> Any:
-        """What was last noted under a name; None if nothing was."""
-        return json.loads(files.read_text(self.spark, self.path(f"_progress/{name}.json")) or "null")
+        """What was last noted in full under a name; None if nothing was."""
+        return self._newest_note(name)["progress"]
+
+    def _newest_note(self, name: str) -> dict[str, Any]:
+        notes = [{"number": 0, "progress": None}]
+        for number in range(2):
+            with suppress(json.JSONDecodeError):
+                notes.append(json.loads(files.read_text(self.spark, self._note_path(name, number))))
+        return max(notes, key=itemgetter("number"))
+
+    def _note_path(self, name: str, number: int) -> str:
+        return self.path(f"_progress/{name}.{number % 2}.json")
 
 
 def _partitioned(rows: DataFrame, column: str, mode: str) -> DataFrameWriter:

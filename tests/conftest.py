@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         settings={
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.maxMetadataStringLength": "500",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from merchlake.sources.schemas import SCHEMAS
 
 NOON = "2026-03-24 03:00"
+PRODUCT = dict(product_type="GENERAL", artist_name="Moon", mall_name="Shop", biz_partner_id=1)
 
 # The columns that are never null in the lake, besides each table's key, load day and creation time.
 REQUIRED = {
@@ -103,6 +104,23 @@ def kit(kit_id: int, component_id: int, units: int = 1) -> dict:
     return dict(sku_id=kit_id, bundled_sku_id=component_id, quantity=units)
 
 
+def payment(order_id: int, at: str = NOON, **others: object) -> dict:
+    """A payment that went through."""
+    return dict(id=order_id, ref_id=order_id, user_id=1, status="COMPLETED", created_at=at, completed_at=at) | others
+
+
+def order(order_id: int, at: str = NOON, **others: object) -> dict:
+    """A completed order of 100 won."""
+    completed = dict(status="COMPLETED", created_at=at, completed_at=at)
+    return dict(id=order_id, base_currency_payment_amount=100) | completed | others
+
+
+def line(line_id: int, order_id: int, at: str = NOON, **others: object) -> dict:
+    """An order line whose product is reported."""
+    keys = dict(id=line_id, order_id=order_id, order_bundle_id=order_id, order_product_id=line_id, created_at=at)
+    return keys | PRODUCT | others
+
+
 def roughen(clean_lake: str, folder: Path) -> str:
     """A deliberately damaged copy of a lake: hot keys, nulls, swapped and spoilt values, cut-off files and copies."""
     chance = random.Random(7)
