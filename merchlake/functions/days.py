@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The shop works in Asia/Seoul, which has no daylight saving; a fixed shift spares a zone look-up per row.
-BUSINESS_UTC_OFFSET_HOURS = 9
+BUSINESS_ZONE, BUSINESS_UTC_OFFSET_HOURS = "Asia/Seoul", 9
 
 
 def business_time(instant: Column | str) -> Column:
@@ -31,6 +31,13 @@ def utc_day(instant: str) -> Column:
     return F.to_date(instant)
 
 
+def day_in(zone: str, instant: str) -> Column:
+    """The calendar day of a UTC timestamp in any time zone."""
+    if without_look_up := {"UTC": utc_day, BUSINESS_ZONE: business_day}.get(zone):
+        return without_look_up(instant)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), instant))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a day's week."""
     return F.trunc(day, "week")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.days import business_day
+from merchlake.functions.days import BUSINESS_ZONE
 from merchlake.functions.numbers import at_least_zero, total
 from merchlake.operators.frames import stack
 from merchlake.operators.picks import last_per_key
@@ -77,7 +77,7 @@ def ledger_method_comparison(spark: SparkSession, source: Source) -> DataFrame:
     )
     gaps = {"last": F.abs(F.expr("last_balance - expected")), "chain": F.abs(F.expr("closing_stock - expected"))}
     return (
-        sku_days(stock_log(spark, source), business_day)
+        sku_days(stock_log(spark, source), BUSINESS_ZONE)
         .join(snapshot, "sku_id")
         .withColumn("expected", closing_from_snapshot("sku_id"))
         .groupBy("event_day", "multi_stock")

@@ -5,12 +5,10 @@ is uncertain. But each event starts from the balance that another one left. The
 never reached opens the day; the one that is reached but never left closes it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.days import utc_day
+from merchlake.functions.days import day_in
 from merchlake.functions.numbers import sums
 from merchlake.plans.stock.events import (
     BALANCED_MOVEMENTS,
@@ -25,9 +23,9 @@ from merchlake.sources.tables import Source
 STOCK_DAY = ["stock_id", "sku_id", "event_day"]
 
 
-def stock_days(log: DataFrame, day_of: Callable[[str], Column]) -> DataFrame:
+def stock_days(log: DataFrame, zone: str) -> DataFrame:
     """Balances, the rules that found them, movements and the ``last_event`` per stock and day."""
-    log = log.withColumn("event_day", day_of("updated_at"))
+    log = log.withColumn("event_day", day_in(zone, "updated_at"))
     in_order = (
         distinct_events(log, *STOCK_DAY, "updated_at", "type", "delta", "before_quantity", "after_quantity")
         .groupBy(*STOCK_DAY)
@@ -72,22 +70,22 @@ def _choose_balance(end: str, outermost_event: str) -> dict[str, Column]:
     return {f"{end}_stock": F.coalesce(whole_day, in_instant, event["balance"]), f"{end}_rule": rule}
 
 
-def sku_days(log: DataFrame, day_of: Callable[[str], Column] = utc_day) -> DataFrame:
+def sku_days(log: DataFrame, zone: str = "UTC") -> DataFrame:
     """`stock_days` added up over the stocks of a SKU that moved that day."""
     return (
-        stock_days(log, day_of)
+        stock_days(log, zone)
         .groupBy("sku_id", "event_day")
         .agg(*sums(*BALANCED_MOVEMENTS, "shipment_cnt"), F.max("last_event")["balance"].alias("last_balance"))
     )
 
 
-def stock_chain_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Each stock's opening and closing balance per UTC day, and the rule that found each.
+def stock_chain_balances(spark: SparkSession, source: Source, *, zone: str = "UTC") -> DataFrame:
+    """Each stock's opening and closing balance per day in ``zone``, and the rule that found each.
 
     ``chain``: the least balance that is only left, or the greatest that is only reached. If the day ends
     where it began there is none; then ``instant`` tries the same among the events of its first or last
     timestamp, and ``order`` falls back on the first or last event by time and id.
     """
-    return stock_days(stock_log(spark, source), utc_day).select(
+    return stock_days(stock_log(spark, source), zone).select(
         "event_day", "sku_id", "stock_id", "opening_stock", "closing_stock", "opening_rule", "closing_rule", "event_cnt"
     )

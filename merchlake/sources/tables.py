@@ -4,18 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType
 
 from merchlake.sources.schemas import SCHEMAS
 
 # Where a job finds its tables:
 #   <folder>            one Parquet file or directory ``<table>.parquet`` per table
+#   raw:<folder>        the same, with column types that need converting, such as times in epoch milliseconds
 #   catalog:<database>  tables in Spark's catalog
 #   csv:<folder>        one CSV file or directory ``<table>.csv`` per table, with a header
 #   a mapping           DataFrames by table name
 Source = str | Mapping[str, DataFrame]
 
-CATALOG_PREFIX, CSV_PREFIX = "catalog:", "csv:"
+CATALOG_PREFIX, CSV_PREFIX, RAW_PREFIX = "catalog:", "csv:", "raw:"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -27,6 +28,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if source.startswith(CSV_PREFIX):
         path = f"{source.removeprefix(CSV_PREFIX)}/{name}.csv"
         return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), name)
+    if source.startswith(RAW_PREFIX):
+        return conform(spark.read.parquet(table_path(source.removeprefix(RAW_PREFIX), name)), name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(source, name))
 
@@ -34,7 +37,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def conform(table: DataFrame, name: str) -> DataFrame:
     """Give a table its declared columns and types, by name. Lists held as text are read as JSON.
 
-    A missing column is null, as it would be in Parquet.
+    A time held as a whole number counts milliseconds since 1970. A missing column is null, as it would be in Parquet.
     """
     if name not in SCHEMAS:
         return table
@@ -45,6 +48,10 @@ def conform(table: DataFrame, name: str) -> DataFrame:
             return F.lit(None).cast(declared.dataType)
         if isinstance(declared.dataType, ArrayType) and stored_types[declared.name] == "string":
             return F.from_json(declared.name, declared.dataType)
+        if declared.dataType == TimestampNTZType() and stored_types[declared.name] in ("bigint", "string"):
+            milliseconds = F.col(declared.name).try_cast("bigint")
+            since_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + milliseconds * F.expr("INTERVAL '0.001' SECOND")
+            return F.coalesce(since_epoch, F.col(declared.name).cast("string").cast(declared.dataType))
         return F.col(declared.name).cast(declared.dataType)
 
     return table.select(*(typed(declared).alias(declared.name) for declared in StructType.fromDDL(SCHEMAS[name])))

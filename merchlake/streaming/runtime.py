@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from merchlake.sources import files
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
-from merchlake.sources.tables import CATALOG_PREFIX, CSV_PREFIX, conform, read_table, table_path
+from merchlake.sources.tables import CATALOG_PREFIX, CSV_PREFIX, RAW_PREFIX, conform, read_table, table_path
 
 # A backlog is worked off in at least this many batches, and a batch never takes more than this many files.
 MIN_BATCHES = 3
@@ -34,7 +34,7 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
     A table that is a folder is followed in place. Spark cannot follow a single file, so each version of such a
     table is first copied, once, into smaller files under ``output``. The jobs ignore the rows that come again.
     """
-    if not isinstance(source, str) or source.startswith(CSV_PREFIX):
+    if not isinstance(source, str) or source.startswith((CSV_PREFIX, RAW_PREFIX)):
         raise ValueError("a stream needs a lake folder or a catalog database as its source")
     if source.startswith(CATALOG_PREFIX):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)

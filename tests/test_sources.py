@@ -5,13 +5,17 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from merchlake.plans.weekly.exports import product_export_load
+from merchlake.sources import keyed
 from merchlake.sources.inbox import land_files
 from merchlake.sources.output import Output
 from merchlake.sources.scratch import materialize, shared_folder, working_folder
 from merchlake.sources.tables import read_table
+from tests.executions import plans_run
 from tests.failures import stopping_at
 from tests.results import assert_same_rows, data_files, rows
 
@@ -100,3 +104,50 @@ def test_an_upsert_that_stops_while_swapping_a_partition_loses_nothing(spark, ou
     upsert(output, ("b", 1, 1))
 
     assert rows(output.read("table", SCHEMA)) == [("a", 1, 1), ("a", 2, 2), ("b", 1, 1)]
+
+
+@pytest.mark.parametrize("length", [0, 9])
+def test_a_note_that_was_cut_off_gives_way_to_the_one_before(spark, out, length):
+    output = Output(spark, out)
+    for days in (["a"], ["a", "b"], ["a", "b", "c"]):
+        output.remember("days", days)
+    (newest,) = (note for note in Path(out, "_progress").glob("days.*") if "c" in note.read_text())
+    # Cut off on purpose.
+    newest.write_text(newest.read_text()[:length])
+
+    assert output.recall("days") == ["a", "b"]
+    output.remember("days", ["d"])
+    assert output.recall("days") == ["d"]
+
+
+def test_small_batches_wait_beside_a_keyed_table_until_they_are_worth_a_rewrite(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_WAITING_BATCHES", 3)
+    everything = spark.range(20_000).selectExpr("id AS key", "5L AS version")
+    table = keyed.KeyedTable(Output(spark, out), "table", everything.schema, "key", ["version"])
+    table.upsert(everything)
+    untouched = data_files(out, "table")
+
+    def apply(*new_rows):
+        table.upsert(spark.createDataFrame(new_rows, everything.schema))
+
+    with plans_run(spark) as plans:
+        apply((1, 6), (2, 4))
+        apply((1, 7), (-1, 1))
+    assert not [text for _, text in plans if f"{out}/table" in text]
+    assert data_files(out, "table") == untouched
+    assert (table.read().count(), rows(table.read().where("version <> 5"))) == (20_001, [(-1, 1), (1, 7)])
+
+    with stopping_at("replace_partitions", call=1):
+        apply((3, 9))
+    apply((3, 9))
+    assert rows(spark.read.parquet(f"{out}/table").where("version <> 5").drop("bucket")) == [(-1, 1), (1, 7), (3, 9)]
+    apply((1, 6))
+    assert rows(table.read().where("version <> 5")) == [(-1, 1), (1, 7), (3, 9)]
+
+
+def test_times_can_be_stored_as_epoch_milliseconds(strained, tmp_path):
+    pq.write_table(pa.table({"id": [1, 2], "updated_at": [1774230976326, None]}), tmp_path / "stock_usage_ro.parquet")
+    (tmp_path / "stock_usage_ro.csv").write_text("id,updated_at\n1,1774230976326\n2,\n")
+    for prefix in ("raw:", "csv:"):
+        log = read_table(strained, f"{prefix}{tmp_path}", "stock_usage_ro")
+        assert rows(log, "id", "updated_at") == [(1, datetime(2026, 3, 23, 1, 56, 16, 326000)), (2, None)]
