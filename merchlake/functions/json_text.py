@@ -3,7 +3,7 @@
 Spark's JSON functions are forgiving: they accept single quotes, ignore text after the first value and
 return what they read before an error. Here a document counts only if all of it is valid. Fields of
 uncertain type are declared ``variant`` and read with `scalar_text` or `number`, so one odd field
-never spoils its neighbours.
+never spoils its neighbours. A variant rejects an object that repeats a key, so declare the objects above it as structs.
 """
 
 from pyspark.sql import Column
@@ -18,18 +18,32 @@ NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 def is_json(text: Column | str) -> Column:
     """Whether the whole text is one valid JSON value; false for null."""
     # An object can be checked by skipping over it, which is much faster than reading it as a string.
-    return F.when(F.startswith(text, F.lit("{")), _is_single(text, "struct<>")).otherwise(_is_single(text, "string"))
+    return F.when(F.startswith(text, F.lit("{")), _is_one_object(text)).otherwise(_is_one_value(text))
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
     """The JSON object in a text as a struct; null unless the whole text is valid."""
-    return F.when(_is_single(text, "struct<>"), F.from_json(text, schema, STRICT))
+    return F.when(_is_one_object(text), F.from_json(text, schema, STRICT))
 
 
-def _is_single(text: Column | str, json_type: str) -> Column:
-    # Only a complete value, with nothing after it, leaves a list of two when an element is appended.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{json_type}>", STRICT)
-    return F.array_size(listed).eqNullSafe(2)
+def _is_one_object(text: Column | str) -> Column:
+    marker = F.concat(F.lit('{"_mark":'), _mark(text), F.lit("}"))
+    return _second_element(text, marker, "struct<_mark: string>")["_mark"].eqNullSafe(_mark(text))
+
+
+def _is_one_value(text: Column | str) -> Column:
+    return _second_element(text, _mark(text), "string").eqNullSafe(_mark(text))
+
+
+def _second_element(text: Column | str, marker: Column, json_type: str) -> Column:
+    """Put the text in a list with a marker. That comes second only after one complete value and nothing else."""
+    listed = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
+    return F.get(F.from_json(listed, f"array<{json_type}>", STRICT), 1)
+
+
+def _mark(text: Column | str) -> Column:
+    # A text could close the list itself after any fixed marker, but it cannot hold its own hash.
+    return F.xxhash64(text).cast("string")
 
 
 def field(value: Column, path: str) -> Column:

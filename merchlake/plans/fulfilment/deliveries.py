@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import hours_between
-from merchlake.functions.json_text import field, number, parse_object, text_as_written
+from merchlake.functions.json_text import number, parse_object, text_as_written
 from merchlake.operators.graphs import find_roots
 from merchlake.operators.picks import first_per_key
 from merchlake.sources.tables import Source, read_table
 
+PRICE = "struct<amount: variant, currency: variant>"
+
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # A quantile's rank is off by at most one part in this many.
@@ -33,7 +35,7 @@ def delivered_quantities(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_item_names(items: DataFrame) -> DataFrame:
     """Add the parsed ``item`` JSON to delivery items, and the ``item_name`` and ``option_name`` in it."""
-    item = parse_object("item_info", "name variant, optionName variant, saleType variant, salePrice variant")
+    item = parse_object("item_info", f"name variant, optionName variant, saleType variant, salePrice {PRICE}")
     names = {"item_name": _item_text("name"), "option_name": _item_text("optionName")}
     return items.withColumn("item", item).withColumns(names)
 
@@ -49,8 +51,8 @@ def delivery_json_fields(spark: SparkSession, source: Source) -> DataFrame:
     document that is cut off. The row stays.
     """
     payment, discount = F.col("snapshot.totalPaymentAmount"), F.col("snapshot.totalDiscountAmount")
-    currency = text_as_written(field(payment, "$.currency"), "order_snapshot", "$.totalPaymentAmount.currency")
-    snapshot = parse_object("order_snapshot", "totalPaymentAmount variant, totalDiscountAmount variant")
+    currency = text_as_written(payment["currency"], "order_snapshot", "$.totalPaymentAmount.currency")
+    snapshot = parse_object("order_snapshot", f"totalPaymentAmount {PRICE}, totalDiscountAmount {PRICE}")
     return (
         with_item_names(read_table(spark, source, "delivery_item_ro"))
         .withColumn("snapshot", snapshot)
@@ -59,10 +61,10 @@ def delivery_json_fields(spark: SparkSession, source: Source) -> DataFrame:
             "item_name",
             "option_name",
             _item_text("saleType").alias("sale_type"),
-            number(field(F.col("item.salePrice"), "$.amount")).alias("sale_price"),
-            number(field(payment, "$.amount")).alias("total_payment"),
+            number(F.col("item.salePrice.amount")).alias("sale_price"),
+            number(payment["amount"]).alias("total_payment"),
             currency.alias("payment_currency"),
-            number(field(discount, "$.amount")).alias("total_discount"),
+            number(discount["amount"]).alias("total_discount"),
         )
     )
 
