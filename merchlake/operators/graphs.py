@@ -98,20 +98,24 @@ def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
             waiting = state.where("waiting").count()
             if waiting in (0, waiting_before):
                 return materialize(stack(finished)), materialize(unfinished)
-            rows, waiting_before = _substitute(by_parent.join(state, unfinished, "semi"), finished[-1]), waiting
+            settled = by_parent.join(state.where("waiting IS NOT TRUE"), unfinished, "semi")
+            rows = stack([settled, _substitute(state.where("waiting"), finished[-1], by_parent)])
+            waiting_before = waiting
 
 
-def _substitute(rows: DataFrame, finished: DataFrame) -> DataFrame:
-    """Replace every child that is finished by its own leaves."""
+def _substitute(waiting: DataFrame, finished: DataFrame, large_parents: HotKeys) -> DataFrame:
+    """Replace every child that is finished by its own leaves. A child may have many parents, and many leaves."""
+    common_children = find_hot_keys(waiting, "child", ["parent"])
     below = finished.select(F.col("parent").alias("child"), F.struct("*").alias("below"))
-    return rows.join(below, "child", "left").selectExpr(
+    opened = common_children.join(waiting, below, hot_in_lookup=large_parents.renamed("child", ["below"])).selectExpr(
         "parent",
-        "coalesce(below.child, child) AS child",
-        "weight * coalesce(below.weight, 1) AS weight",
-        "paths * coalesce(below.paths, 1) AS paths",
-        "depth + coalesce(below.depth, 0) AS depth",
-        "waiting AND below IS NULL AS waiting",
+        "below.child",
+        "weight * below.weight AS weight",
+        "paths * below.paths AS paths",
+        "depth + below.depth AS depth",
+        "false AS waiting",
     )
+    return stack([opened, common_children.join(waiting, below.select("child").distinct(), "anti")])
 
 
 def _merge_paths(rows: DataFrame) -> DataFrame:

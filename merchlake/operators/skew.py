@@ -114,7 +114,6 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     hot = (
         points.sample(per_slice / slice_rows, seed=0)
-        .limit(2 * MAX_SLICES * per_slice)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(key, *along))).alias("points"))
         .where(F.size("points") >= 2 * per_slice)
@@ -130,6 +129,21 @@ def find_hot_keys(rows: DataFrame, key: str, along: Sequence[str] = (), smallest
     return HotKeys(key, along, dict(zip(values, slice_counts)), F.sort_array(F.flatten(all_cuts)))
 
 
+def find_hot_values(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> dict[str, HotKeys]:
+    """Like `find_hot_keys` for several columns from one count and one sample. The results serve joins, not windows."""
+    row_count = rows.count() if row_count is None else row_count
+    slice_rows = _slice_rows(rows.sparkSession, row_count, None)
+    values = {key: {} for key in keys}
+    if row_count >= 2 * slice_rows:
+        per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+        sample = rows.select(*keys).sample(per_slice / slice_rows, seed=0)
+        grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_key")
+        counts = sample.groupingSets([[key] for key in keys], *keys).agg(grouped_by, F.count("*").alias("_seen"))
+        for row in counts.where(F.col("_seen") >= 2 * per_slice).collect():
+            values[row["_key"]][row[row["_key"]]] = math.ceil(row["_seen"] / per_slice)
+    return {key: HotKeys(key, (), found) for key, found in values.items()}
+
+
 def _slice_rows(spark: SparkSession, row_count: int, smallest: int | None) -> int:
     smallest = smallest or int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import rounded_ratio
+from merchlake.operators.skew import find_hot_keys
 from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.sources.scratch import materialize
 from merchlake.sources.tables import Source, read_table
@@ -114,7 +115,7 @@ def _delivery_names(spark: SparkSession, source: Source) -> DataFrame:
     named = live_skus(spark, source).where("sku_nm IS NOT NULL")
     unnamed = materialize(items.select("sku_id").distinct().join(named, "sku_id", "anti"))
     return (
-        with_item_names(items.join(unnamed, "sku_id", "semi"))
+        with_item_names(find_hot_keys(items, "sku_id", ["id"]).join(items, unnamed, "semi"))
         .withColumn("label", F.expr("item_name || coalesce(' [' || option_name || ']', '')"))
         .groupBy("sku_id")
         .agg(F.expr("min_by(label, if(label IS NULL, NULL, id)) AS delivery_name"))
