@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_hour
-from merchlake.functions.numbers import sums, total, with_doubles
+from merchlake.functions.numbers import total, with_doubles
+from merchlake.operators.frames import stack
 from merchlake.plans.orders.book import IS_PAID
 from merchlake.sources.output import Output
 from merchlake.streaming.runtime import catch_up, read_stream
 
 HOURLY = "paid_orders_hourly"
 HOUR = ["hour_start", "payment_currency"]
+FIGURES = ("order_cnt", "buyer_cnt", "krw_amount")
 HOURLY_SCHEMA = """
     hour_start timestamp_ntz, payment_currency string, order_cnt bigint, buyer_cnt bigint, krw_amount decimal(38,2)"""
 
@@ -52,25 +54,33 @@ def _first_sightings(paid_orders: DataFrame) -> DataFrame:
     )
 
 
+def _add_once(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Add a batch to the stored hours. Each hour names its last batch, so one that runs again adds nothing."""
+    is_stored = F.col("is_stored")
+    is_repeat = (F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))
+    figures = (F.when(is_repeat, total(name, is_stored)).otherwise(total(name)).alias(name) for name in FIGURES)
+    both = stack([stored.withColumn("is_stored", F.lit(True)), added])
+    return both.groupBy(*HOUR, "day").agg(*figures, F.max("batch_id").alias("batch_id"))
+
+
 def stream_paid_orders_hourly(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
     """Keep a table of paid orders, distinct buyers and won per business hour and currency current.
 
     An order counts once a payment confirms it, whichever of the two arrives first and however often it is paid.
+    Each batch reads and rewrites only the days it adds to.
     """
     output = Output(spark, out)
     payments, orders = (read_stream(spark, source, name, output) for name in ("payment_ro", "orders_ro"))
     sightings = _first_sightings(_paid_orders(payments, orders))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Each batch's additions have their own partition, so a batch that runs again replaces itself.
-        added = batch.groupBy(*HOUR).agg(
+        added = batch.groupBy(*HOUR, F.to_date("hour_start").alias("day")).agg(
             F.count("order_id").alias("order_cnt"),
             F.count("user_id").alias("buyer_cnt"),
-            total("krw_amount").alias("krw_amount"),
+            total("krw_amount").cast("decimal(38,2)").alias("krw_amount"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        output.write(f"{HOURLY}_batches/batch_id={batch_id}", added)
-        batches = output.read(f"{HOURLY}_batches", added.schema)
-        output.write(HOURLY, batches.groupBy(*HOUR).agg(*sums("order_cnt", "buyer_cnt", "krw_amount")))
+        output.merge(HOURLY, added, "day", _add_once)
 
     catch_up(sightings.writeStream.foreachBatch(store), output, HOURLY)
     return with_doubles(output.read(HOURLY, HOURLY_SCHEMA))

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day
+from merchlake.operators.skew import find_hot_values
 from merchlake.plans.stock.events import movement_sums, stocks
 from merchlake.plans.stock.skus import all_skus
-from merchlake.sources.output import Output, key_bucket
+from merchlake.sources.keyed import KeyedTable
+from merchlake.sources.output import Output
+from merchlake.sources.scratch import working_folder
 from merchlake.streaming.runtime import catch_up, read_stream
 
+ALERT_SCHEMA = """
+    event_id bigint, event_at timestamp_ntz, stock_id bigint, sku_id bigint, after_quantity bigint, severity string,
+    sku_code string, biz_partner_id bigint, warehouse_id bigint"""
+
 
 def stream_daily_stock_movement(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
     """Keep a table of stock movements per business day and SKU current; an event counts once, however late.
@@ -42,14 +49,10 @@ def stream_stock_balance_upsert(spark: SparkSession, source: str, *, out: str |
         read_stream(spark, source, "stock_usage_ro", output)
         .withColumnsRenamed({"after_quantity": "balance", "id": "last_event_id", "updated_at": "last_event_at"})
         .select("stock_id", "sku_id", "balance", "last_event_id", "last_event_at")
-        .withColumn("bucket", key_bucket("stock_id"))
     )
-
-    def store(batch: DataFrame, _: int) -> None:
-        output.upsert(name, batch, ["stock_id"], ["last_event_at", "last_event_id"], "bucket")
-
-    catch_up(balances.writeStream.foreachBatch(store), output, name)
-    return output.read(name, balances.schema).drop("bucket")
+    table = KeyedTable(output, name, balances.schema, "stock_id", ["last_event_at", "last_event_id"])
+    catch_up(balances.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)), output, name)
+    return table.read()
 
 
 def stream_stockout_alerts(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
@@ -58,25 +61,33 @@ def stream_stockout_alerts(spark: SparkSession, source: str, *, out: str | None
     Deleted SKUs raise none. Unknown ones do, since their master record may simply not have arrived yet.
     """
     output, name = Output(spark, out), "stockout_alerts"
-    alerts = (
+    emptying = (
         read_stream(spark, source, "stock_usage_ro", output)
         .where("before_quantity > 0 AND after_quantity <= 0")
         .selectExpr("id AS event_id", "updated_at AS event_at", "stock_id", "sku_id", "after_quantity")
         .dropDuplicates(["event_id"])
-        .join(all_skus(spark, source).select("sku_id", "sku_code", "biz_partner_id", "deleted_at"), "sku_id", "left")
-        .where("deleted_at IS NULL")
-        .join(stocks(spark, source).select("stock_id", "warehouse_id"), "stock_id", "left")
-        .selectExpr(
-            "event_id",
-            "event_at",
-            "stock_id",
-            "sku_id",
-            "after_quantity",
-            "if(after_quantity < 0, 'oversold', 'empty') AS severity",
-            "sku_code",
-            "biz_partner_id",
-            "warehouse_id",
-        )
     )
-    catch_up(alerts.writeStream.format("parquet").option("path", output.path(name)), output, name)
-    return output.read(name, alerts.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Joins inside a stream are planned once and never split; those of a stored batch fit its size and keys.
+        with working_folder(spark) as folder:
+            events = Output(spark, folder).write("events", batch)
+            # Each batch has its own partition, so a batch that runs again replaces itself.
+            output.write(f"{name}/batch_id={batch_id}", _alerts(events, source))
+
+    catch_up(emptying.writeStream.foreachBatch(store), output, name)
+    return output.read(name, ALERT_SCHEMA)
+
+
+def _alerts(events: DataFrame, source: str) -> DataFrame:
+    """Add master data to a batch. Only the records of its own keys are shuffled, and its hot keys are salted."""
+    spark = events.sparkSession
+    lookups = {
+        "sku_id": all_skus(spark, source).select("sku_id", "sku_code", "biz_partner_id", "deleted_at"),
+        "stock_id": stocks(spark, source).select("stock_id", "warehouse_id"),
+    }
+    alerts = events.withColumn("severity", F.expr("if(after_quantity < 0, 'oversold', 'empty')"))
+    for key, hot in find_hot_values(events, list(lookups)).items():
+        needed = lookups[key].join(events.select(key).distinct(), key, "semi")
+        alerts = hot.renamed(key, ["event_id"]).join(alerts, needed, "left")
+    return alerts.where("deleted_at IS NULL").drop("deleted_at")

@@ -13,8 +13,8 @@ from merchlake.streaming.runtime import STATE_SETTINGS
 from merchlake.streaming.search import stream_search_index_upsert
 from merchlake.streaming.stock import stream_daily_stock_movement, stream_stock_balance_upsert, stream_stockout_alerts
 from tests.failures import stopping_at
-from tests.lakes import NOON, event, write_rows
-from tests.results import rows, stored
+from tests.lakes import NOON, event, order, payment, write_rows
+from tests.results import data_files, rows, stored
 
 EMPTIED = event(5, NOON, 2, 0)
 WEEKS_LATE = event(1, "2026-02-24 03:00", 1, -1)
@@ -87,24 +87,42 @@ def test_a_repeated_event_does_not_alert_again(spark, source, arrive, out):
 
 
 def test_orders_and_payments_match_whichever_comes_first_across_a_stop(spark, source, arrive, out):
-    def order(number, user):
-        return dict(id=number, user_id=user, status="COMPLETED", completed_at=NOON, base_currency_payment_amount=100)
-
-    def payment(number, order_id, time="03:00"):
-        return dict(id=number, ref_id=order_id, status="COMPLETED", completed_at=f"2026-03-24 {time}")
-
-    arrive("orders_ro", order(1, 7), order(2, 7), order(4, 8))
-    arrive("payment_ro", payment(1, 1), payment(3, 3, "02:50"))
-    with stopping_at("write", call=1):
+    arrive("orders_ro", order(1, user_id=7), order(2, user_id=7), order(4, user_id=8))
+    arrive("payment_ro", payment(1), payment(3, "2026-03-24 02:50"))
+    with stopping_at("replace_partitions", call=1):
         stream_paid_orders_hourly(spark, source, out=out)
-    arrive("orders_ro", order(3, None))
-    arrive("payment_ro", payment(1, 1), payment(11, 1), payment(2, 2, "03:10"), payment(4, 4, "03:10:00.001"))
+    arrive("orders_ro", order(3))
+    just_in_time, just_too_late = payment(2, "2026-03-24 03:10"), payment(4, "2026-03-24 03:10:00.001")
+    arrive("payment_ro", payment(1), payment(1, id=11), just_in_time, just_too_late)
 
     hourly = stream_paid_orders_hourly(spark, source, out=out)
 
     assert rows(hourly) == [(datetime(2026, 3, 24, 12), None, 3, 1, 300)]
 
 
+def test_a_batch_of_paid_orders_touches_only_its_own_days(spark, source, arrive, out):
+    def paid(number, day):
+        arrive("orders_ro", order(number, f"2026-03-{day} 03:00", user_id=7))
+        arrive("payment_ro", payment(number, f"2026-03-{day} 03:00"))
+
+    paid(1, 20)
+    paid(2, 24)
+    stream_paid_orders_hourly(spark, source, out=out)
+    (newer_day,) = data_files(out, "paid_orders_hourly/day=2026-03-24")
+    content = newer_day.read_bytes()
+    # Corrupted on purpose: reading it would fail the stream.
+    newer_day.write_text("not parquet")
+    paid(3, 20)
+
+    stream_paid_orders_hourly(spark, source, out=out)
+
+    newer_day.write_bytes(content)
+    assert rows(stream_paid_orders_hourly(spark, source, out=out)) == [
+        (datetime(2026, 3, 20, 12), None, 2, 1, 200),
+        (datetime(2026, 3, 24, 12), None, 1, 1, 100),
+    ]
+
+
 def test_newer_files_win_and_broken_ones_are_quarantined_once(spark, source, arrive, out):
     def trend(file_id, *points):
         data = [{"period": f"2026-03-{day}", "ratio": ratio} for day, ratio in points]
