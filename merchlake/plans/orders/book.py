@@ -1,12 +1,15 @@
 """The order tables as the mart sees them: which rows count, and on which day."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.days import business_day, loaded_in_time
-from merchlake.operators.skew import HotKeys, broadcast_if_small, find_hot_keys
+from merchlake.functions.days import business_day, load_day, loaded_in_time
+from merchlake.operators.frames import stack
+from merchlake.operators.skew import HotKeys, broadcast_if_small, find_hot_values
 from merchlake.operators.steps import run_all
 from merchlake.periods import ALL_DAYS, COMPACT_DAY, Period
 from merchlake.plans.orders.master_data import artist_partner_names, project_business_models
@@ -15,16 +18,11 @@ from merchlake.sources.tables import Source, read_table
 # A payment attempt that went through, even if it was cancelled later. A null status fails the test.
 IS_PAID = "status <> 'REQUESTED'"
 
-PROBES = (
-    "artist_names",
-    "project_models",
-    "orders_with_many_lines",
-    "orders_with_many_payments",
-    "orders_with_many_claims",
-    "bundles_with_many_lines",
-    "lines_with_many_claims",
-    "bundles_stay_in_orders",
-)
+SALES_TABLES = ("payment_ro", "orders_ro", "order_line_ro")
+
+# The properties that each take a small Spark job: those for matching payments, and those for the whole mart.
+MATCHING_PROBES = ("artist_names", "project_models", "hot_in_lines", "orders_with_many_payments")
+MART_PROBES = (*MATCHING_PROBES, "hot_in_claims", "bundles_stay_in_orders")
 
 
 def sold_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,6 +34,25 @@ def sold_lines(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def last_closed_day(spark: SparkSession, source: Source, since: date) -> date:
+    """The last day for which no more rows can arrive in time, if that is ``since`` or later; else an earlier day.
+
+    Rows count for a day until the load after it is complete, which shows when a still later load has begun. The
+    tables are replicated independently, so all must be that far. Claims may be rare: they hold nothing back if
+    none at all was loaded around or after ``since``.
+    """
+    recent = Period(since).widened(1).has_day_text("log_date", COMPACT_DAY)
+    loads = stack(
+        read_table(spark, source, table).where(recent).select(F.lit(table).alias("table"), "log_date")
+        for table in (*SALES_TABLES, "claim_line_ro")
+    )
+    newest = dict.fromkeys(SALES_TABLES, since)
+    # One row per table and load day.
+    for table, day in loads.distinct().select("table", load_day()).collect():
+        newest[table] = max(newest.get(table, since), day or since)
+    return min(newest.values()) - timedelta(days=2)
+
+
 class OrderBook:
     """The inputs of the order mart for a period, each prepared once and shared by the mart's steps.
 
@@ -94,29 +111,29 @@ class OrderBook:
         return read_table(self.spark, self.source, "master_ro").where("kind = 'country'").select("code", "name")
 
     @cached_property
-    def orders_with_many_lines(self) -> HotKeys:
-        """Orders whose lines are too many for one task."""
-        return find_hot_keys(self.loaded("order_line_ro"), "order_id").renamed("order_id", ["order_line_id"])
+    def hot_in_lines(self) -> dict[str, HotKeys]:
+        """Orders and bundles whose lines are too many for one task."""
+        return find_hot_values(self.loaded("order_line_ro"), ["order_id", "order_bundle_id"])
 
     @cached_property
-    def orders_with_many_payments(self) -> HotKeys:
-        """Orders whose payments are too many for one task."""
-        return find_hot_keys(self.loaded("payment_ro"), "ref_id").renamed("order_id", ["payment_id"])
+    def hot_in_claims(self) -> dict[str, HotKeys]:
+        """Orders and order lines whose claims are too many for one task."""
+        return find_hot_values(self.loaded("claim_line_ro"), ["order_id", "order_line_id"])
 
     @cached_property
-    def orders_with_many_claims(self) -> HotKeys:
-        """Orders whose claimed lines are too many for one task."""
-        return find_hot_keys(self.loaded("claim_line_ro"), "order_id", ["order_line_id"])
+    def orders_with_many_payments(self) -> HotKeys:
+        """Orders whose payments are too many for one task."""
+        return find_hot_values(self.loaded("payment_ro"), ["ref_id"])["ref_id"].renamed("order_id", ["payment_id"])
 
-    @cached_property
-    def bundles_with_many_lines(self) -> HotKeys:
-        """Bundles whose lines are too many for one task."""
-        return find_hot_keys(self.loaded("order_line_ro"), "order_bundle_id")
+    @property
+    def orders_with_many_lines(self) -> HotKeys:
+        """The orders of `hot_in_lines`, ready for a join."""
+        return self.hot_in_lines["order_id"].renamed("order_id", ["order_line_id"])
 
-    @cached_property
-    def lines_with_many_claims(self) -> HotKeys:
-        """Order lines whose claims are too many for one task."""
-        return find_hot_keys(self.loaded("claim_line_ro").where("order_line_id IS NOT NULL"), "order_line_id")
+    @property
+    def orders_with_many_claims(self) -> HotKeys:
+        """The orders of `hot_in_claims`, ready for a join."""
+        return self.hot_in_claims["order_id"].renamed("order_id", ["order_line_id"])
 
     @cached_property
     def bundles_stay_in_orders(self) -> bool:
@@ -124,6 +141,6 @@ class OrderBook:
         owners = self.loaded("order_line_ro").groupBy("order_bundle_id")
         return owners.agg(F.expr("min(order_id) < max(order_id) AS is_shared")).where("is_shared").count() == 0
 
-    def probe_all(self) -> None:
-        """Work out the properties that each take a small Spark job side by side, for a job that needs them all."""
-        run_all(self.spark, lambda name: getattr(self, name), PROBES)
+    def probe(self, properties: Iterable[str]) -> None:
+        """Work out some properties side by side, for a job that needs them all."""
+        run_all(self.spark, lambda name: getattr(self, name), properties)

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.numbers import with_doubles
 from merchlake.sources.schemas import MONEY
 from merchlake.sources.tables import Source, read_table
 
 # The currency pair under which each currency's rate is quoted. Yen are quoted per hundred.
 QUOTED_PAIRS = {"JPY": "100JPY/KRW", "USD": "USD/KRW"}
 
-# The widest type whose product with an amount of money is still exact.
-RATE = "decimal(19,12)"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+
+# Rates with this few digits fit the widest type whose product with an amount of money is still exact.
+SHORT_NUMBER, SHORT_RATE = r"^\d{1,7}(\.\d{1,10})?\z", "decimal(19,12)"
+CONVERTED = "decimal(38,14)"
 
 
 def exchange_rate() -> Column:
@@ -24,28 +26,35 @@ def exchange_rate() -> Column:
 
 
 def won_per_unit(currency: str) -> Column:
-    """The row's ``exchange_rate`` as won for one unit of ``currency``; null if it is no number."""
-    rate = F.col("exchange_rate").try_cast(RATE)
-    return F.when(F.col(currency) == "JPY", rate / 100).otherwise(rate).cast(RATE)
+    """The row's ``exchange_rate`` as won for one unit of ``currency``, a double; null if it is no number."""
+    rate = F.when(F.col("exchange_rate").rlike(DECIMAL_NUMBER), F.col("exchange_rate"))
+    # Dividing by an exponent in the text rounds only once.
+    return F.when(F.col(currency) == "JPY", F.concat(rate, F.lit("e-2"))).otherwise(rate).cast("double")
 
 
 def in_won(amount: str, currency: str) -> Column:
-    """An amount converted at the row's ``exchange_rate``, unless it is in won already."""
-    factor = F.when(F.col(currency) == "KRW", F.lit(1).cast(RATE)).otherwise(won_per_unit(currency))
-    return F.col(amount).cast(MONEY) * factor
+    """An amount converted at the row's ``exchange_rate``, unless it is in won already.
+
+    The product is exact for any realistic rate. One with more digits is applied in double precision.
+    """
+    approximate = (F.col(amount) * won_per_unit(currency)).try_cast(CONVERTED)
+    converted = F.coalesce(_exact_product(amount, currency), approximate)
+    return F.when(F.col(currency) == "KRW", F.col(amount).cast(CONVERTED)).otherwise(converted)
+
+
+def _exact_product(amount: str, currency: str) -> Column:
+    """Null where decimals would have to round."""
+    rate = F.when(F.col("exchange_rate").rlike(SHORT_NUMBER), F.col("exchange_rate")).cast(SHORT_RATE)
+    return F.col(amount).try_cast(MONEY) * F.when(F.col(currency) == "JPY", rate / 100).otherwise(rate).cast(SHORT_RATE)
 
 
 def order_fx_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's exchange rate, and its payment converted to won without rounding."""
-    return with_doubles(
+    exact = _exact_product("payment_amount", "payment_currency").cast("double")
+    return (
         read_table(spark, source, "orders_ro")
         .withColumn("exchange_rate", exchange_rate())
         .withColumn("krw_per_unit", won_per_unit("payment_currency"))
-        .selectExpr(
-            "id AS order_id",
-            "payment_currency",
-            "exchange_rate",
-            "krw_per_unit",
-            "payment_amount * krw_per_unit AS converted_amount",
-        )
+        .withColumn("converted_amount", F.coalesce(exact, F.col("payment_amount") * F.col("krw_per_unit")))
+        .selectExpr("id AS order_id", "payment_currency", "exchange_rate", "krw_per_unit", "converted_amount")
     )

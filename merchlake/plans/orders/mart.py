@@ -4,6 +4,8 @@ A mart row is a paid order line, repeated for each of its coupons and refund cur
 delivery fees stand on every row of their order or bundle; the ranks let a reader count them once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,16 +13,14 @@ from pyspark.sql.types import StructType
 from merchlake.functions.numbers import or_zero
 from merchlake.operators.skew import HotKeys, find_hot_keys
 from merchlake.operators.windows import Measure, group_max, over_groups, running_sum
-from merchlake.plans.orders.book import OrderBook
+from merchlake.plans.orders.book import MART_PROBES, MATCHING_PROBES, OrderBook
 from merchlake.plans.orders.claims import daily_claims
 from merchlake.plans.orders.coupons import COUPON_COLUMNS, with_named_coupons
-from merchlake.plans.orders.fx import in_won
+from merchlake.plans.orders.fx import CONVERTED, in_won
 from merchlake.plans.orders.paid_lines import match_payments, order_lines
 from merchlake.sources.schemas import MONEY
 from merchlake.sources.scratch import materialize
 
-CONVERTED = "decimal(38,14)"
-
 # Ids are text because some exceed what spreadsheets and dashboards can hold as numbers.
 MART_SCHEMA = f"""
     completed_dt string, claim_dt string, cancel_yn int, user_id string, member_key string, order_id string,
@@ -63,15 +63,18 @@ TIE_BREAKERS = [
 ]
 
 
-def build_mart(book: OrderBook) -> DataFrame:
-    """The mart rows of a book's period, in `MART_SCHEMA`.
+def build_mart(book: OrderBook, scratch: str | None = None) -> DataFrame:
+    """The mart rows of a book's period, in `MART_SCHEMA`. An intermediate table, if needed, goes to ``scratch``.
 
     Only claims handled on the day of payment mark a line as cancelled. ``refund_krw_amount`` and
     ``total_claim_delivery_fee`` are the order's, converted to won. ``amt_rk`` numbers the rows of an order and
     ``delivery_rk`` those of a bundle; their ``net_`` twins number cancelled and other rows apart.
     """
-    book.probe_all()
-    rows, orders, bundles = _prepare_for_ranking(book, _unranked_rows(book))
+    book.probe(MART_PROBES)
+    claimed_lines = book.hot_in_claims["order_line_id"].values.keys() - {None}
+    has_hot_group = _has_hot_orders(book) or bool(book.hot_in_lines["order_bundle_id"].values or claimed_lines)
+    groups = ["order_id", "order_bundle_id"]
+    rows, (orders, bundles) = _prepare_for_ranking(_unranked_rows(book), groups, has_hot_group, scratch)
     order_claims = {
         "refund_krw_amount": group_max(in_won("final_refund_amount", "refund_currency")),
         "total_claim_delivery_fee": group_max(in_won("claim_fee", "refund_currency")),
@@ -86,8 +89,9 @@ def build_mart(book: OrderBook) -> DataFrame:
 
 def ranked_paid_lines(book: OrderBook) -> DataFrame:
     """The mart before claims and coupons repeat its lines, with ``amt_rk`` as its only rank; much cheaper to build."""
-    book.probe_all()
-    rows, orders, _ = _prepare_for_ranking(book, match_payments(book, order_lines(book).drop("coupons")))
+    book.probe(MATCHING_PROBES)
+    paid = match_payments(book, order_lines(book).drop("coupons"))
+    rows, (orders,) = _prepare_for_ranking(paid, ["order_id"], _has_hot_orders(book))
     return over_groups(rows, orders, {"amt_rk": running_sum(F.lit(1))}, within=DAY)
 
 
@@ -111,23 +115,23 @@ def _unranked_rows(book: OrderBook) -> DataFrame:
     return with_named_coupons(paid, keep_lines_without=True).withColumns(derived)
 
 
-def _prepare_for_ranking(book: OrderBook, rows: DataFrame) -> tuple[DataFrame, HotKeys, HotKeys]:
-    """The rows with their hot orders and bundles.
+def _has_hot_orders(book: OrderBook) -> bool:
+    return bool(book.orders_with_many_lines.values or book.orders_with_many_payments.values)
+
+
+def _prepare_for_ranking(
+    rows: DataFrame, keys: Sequence[str], has_hot_group: bool, scratch: str | None = None
+) -> tuple[DataFrame, list[HotKeys]]:
+    """The rows with the hot groups of each key.
 
     Usually the sources show none, and the joins flow straight into the ranking. Otherwise the joined rows
     are stored and sampled, since only they tell where to cut such a group.
     """
     rows = rows.withColumns({flag: F.isnull(column) for flag, column in NULLS_LAST.items()})
-    suspects = (
-        book.orders_with_many_lines,
-        book.orders_with_many_payments,
-        book.bundles_with_many_lines,
-        book.lines_with_many_claims,
-    )
-    if not any(suspect.values for suspect in suspects):
-        return rows, HotKeys("order_id", RANK_ORDER), HotKeys("order_bundle_id", RANK_ORDER)
-    rows = materialize(rows)
-    return rows, find_hot_keys(rows, "order_id", RANK_ORDER), find_hot_keys(rows, "order_bundle_id", RANK_ORDER)
+    if not has_hot_group:
+        return rows, [HotKeys(key, RANK_ORDER) for key in keys]
+    rows = materialize(rows, scratch)
+    return rows, [find_hot_keys(rows, key, RANK_ORDER) for key in keys]
 
 
 def _with_ranks(rows: DataFrame, groups: HotKeys, within: list[str], rank: str, **others: Measure) -> DataFrame:

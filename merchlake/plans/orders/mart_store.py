@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import total, with_doubles
 from merchlake.periods import ALL_DAYS, Period
-from merchlake.plans.orders.book import OrderBook
+from merchlake.plans.orders.book import OrderBook, last_closed_day
 from merchlake.plans.orders.mart import MART_SCHEMA, build_mart
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import working_folder
 from merchlake.sources.tables import Source
 
 MART = "order_mart"
@@ -22,10 +23,18 @@ DAYS_PER_LOAD = 92
 def stored_mart(
     source: Source, output: Output, period: Period = ALL_DAYS, days_per_load: int = DAYS_PER_LOAD
 ) -> DataFrame:
-    """A period of the stored mart, after loading those of its days with payments that are not finished yet."""
-    paid_days = _paid_days(OrderBook(output.spark, source, period))
-    for days in _missing_runs(paid_days, _finished_days(output), days_per_load):
-        _load(OrderBook(output.spark, source, Period(days[0], days[-1])), output, days)
+    """A period of the stored mart, after loading those of its days with payments that are not finished yet.
+
+    A day is finished once it has been built from all rows that can count for it. Until then it is open, and is
+    built anew on every call.
+    """
+    spark, finished = output.spark, _finished_days(output)
+    days = sorted({*_paid_days(OrderBook(spark, source, period)), *_stored_days(output, period)})
+    if runs := list(_missing_runs(days, finished, days_per_load)):
+        # Asked before the rows are read, so that a load which arrives meanwhile cannot close a day too early.
+        closed = last_closed_day(spark, source, since=runs[0][0])
+        for run in runs:
+            _load(OrderBook(spark, source, Period(run[0], run[-1])), output, [day for day in run if day <= closed])
     return _read(output, period)
 
 
@@ -33,14 +42,19 @@ def _read(output: Output, period: Period) -> DataFrame:
     return output.read(MART, MART_SCHEMA).where(period.has_day_text("completed_dt"))
 
 
-def _load(book: OrderBook, output: Output, paid_days: list[date]) -> None:
+def _load(book: OrderBook, output: Output, closed_days: list[date]) -> None:
     # Days count as finished only while their rows are committed, so a load that stops is simply repeated.
     others = [day for day in _finished_days(output) if not book.period.includes(day)]
     output.remember(FINISHED_DAYS, others)
-    owned = [day for day in output.partitions(MART, "completed_dt") if book.period.includes(date.fromisoformat(day))]
-    output.replace_partitions(MART, build_mart(book), "completed_dt", owned)
-    output.remember(FINISHED_DAYS, sorted(others + paid_days))
-    output.report(MART, last_load=book.period, finished_days=len(others + paid_days))
+    owned = list(map(str, _stored_days(output, book.period)))
+    with working_folder(output.spark) as scratch:
+        output.replace_partitions(MART, build_mart(book, scratch), "completed_dt", owned)
+    output.remember(FINISHED_DAYS, sorted(others + closed_days))
+    output.report(MART, last_load=book.period, finished_days=len(others + closed_days))
+
+
+def _stored_days(output: Output, period: Period) -> list[date]:
+    return list(filter(period.includes, map(date.fromisoformat, output.partitions(MART, "completed_dt"))))
 
 
 def _paid_days(book: OrderBook) -> list[date]:
@@ -69,7 +83,8 @@ def order_mart(
     """Fill the stored order mart for a period and return it: paid lines with products, claims, coupons and ranks.
 
     Days are committed ``days_per_load`` at a time and finished days are skipped, so a backfill that was
-    stopped goes on where it left off. Use `reload_mart_days` to take up late source rows.
+    stopped goes on where it left off. The newest days are rebuilt until no more rows can arrive for them. Use
+    `reload_mart_days` after the source rows of older days were corrected.
     """
     return with_doubles(stored_mart(source, Output(spark, out), period, days_per_load))
 
@@ -77,11 +92,11 @@ def order_mart(
 def reload_mart_days(spark: SparkSession, source: Source, *, days: Period, out: str | None = None) -> DataFrame:
     """The daily load: replace some days of the stored mart, and return their control totals as read back.
 
-    Loading a day again is safe, and takes up source rows that have arrived since.
+    Loading a day again is safe, and takes up source rows that have arrived since. Only the load days around these
+    days are read; they cannot tell whether more will come, so a day that was open stays open.
     """
     output = Output(spark, out)
-    book = OrderBook(spark, source, days)
-    _load(book, output, _paid_days(book))
+    _load(OrderBook(spark, source, days), output, list(filter(days.includes, _finished_days(output))))
     return control_totals(output, days)
 
 

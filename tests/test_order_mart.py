@@ -1,6 +1,7 @@
 """The order mart and its reports on orders small enough to work out by hand, and its loading by day."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,33 +9,20 @@ import pytest
 from merchlake.functions.numbers import with_doubles
 from merchlake.periods import Period
 from merchlake.plans.orders.audits import double_payments, mart_leakage_audit
-from merchlake.plans.orders.book import OrderBook
+from merchlake.plans.orders.book import OrderBook, last_closed_day
+from merchlake.plans.orders.fx import order_fx_rates
 from merchlake.plans.orders.kpi import daily_kpi_excluding_partner, daily_kpi_report
 from merchlake.plans.orders.mart import build_mart
 from merchlake.plans.orders.mart_store import control_totals, order_mart, reload_mart_days
 from merchlake.plans.orders.paid_lines import paid_order_lines
+from merchlake.plans.weekly.products import top_products_by_buyers
 from merchlake.sources.output import Output
 from merchlake.specs import spec_sql
+from tests.executions import plans_run, scans
 from tests.failures import stopping_at
-from tests.lakes import NOON, write_lake, write_rows
+from tests.lakes import NOON, line, order, payment, write_lake, write_rows
 from tests.results import assert_same_rows, data_files, plan, report, rows, run_sql, stored
 
-PRODUCT = dict(product_type="GENERAL", artist_name="Moon", mall_name="Shop", biz_partner_id=1)
-
-
-def payment(order_id, at=NOON, **others):
-    return dict(id=order_id, ref_id=order_id, user_id=1, status="COMPLETED", created_at=at, completed_at=at) | others
-
-
-def order(order_id, at=NOON, **others):
-    completed = dict(status="COMPLETED", created_at=at, completed_at=at)
-    return dict(id=order_id, base_currency_payment_amount=100) | completed | others
-
-
-def line(line_id, order_id, at=NOON, **others):
-    keys = dict(id=line_id, order_id=order_id, order_bundle_id=order_id, order_product_id=line_id, created_at=at)
-    return keys | PRODUCT | others
-
 
 def coupon(policy, won):
     names = {"results": [{"lang": [{"type": "EN", "text": "Sale"}, {"type": "KO", "text": "할인"}]}]}
@@ -129,7 +117,7 @@ def test_rows_are_shuffled_by_bundle_only_if_one_spans_orders(spark, lake, secon
 
 
 def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, lake, out):
-    source = lake(**one_order_per_day(23, 24, 25))
+    source = lake(**one_order_per_day(23, 24, 26))
     with stopping_at("replace_partitions", call=2):
         order_mart(spark, source, out=out, days_per_load=2)
     first_load = data_files(out, "order_mart")
@@ -139,12 +127,57 @@ def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, lake, out):
 
     assert first_load < data_files(out, "order_mart")
     assert [(row["결제일"], row["총상품 구매수량"]) for row in stored(out, "daily_kpi")] == [
-        ("2026-03-25", 1),
+        ("2026-03-26", 1),
         ("2026-03-24", 1),
         ("2026-03-23", 1),
     ]
 
 
+def test_a_day_is_rebuilt_until_no_more_rows_can_arrive_for_it(spark, lake, out):
+    daily_kpi_report(spark, lake(**one_order_per_day(21, 24)), out=out)
+    closed = data_files(out, "order_mart/completed_dt=2026-03-21")
+    grown, next_load = one_order_per_day(21, 24, 25), dict(log_date="20260325")
+    for number in (1, 2):
+        grown["payment_ro"].append(payment(number, **next_load))
+        grown["orders_ro"].append(order(number))
+        grown["order_line_ro"].append(line(number, number))
+
+    figures = daily_kpi_report(spark, lake(**grown), out=out)
+
+    assert [count for _, count in rows(figures, figures.columns[0], "ord_cnt")] == [1, 3, 1]
+    assert_same_rows(figures.collect(), daily_kpi_report(spark, lake(**grown)).collect())
+    assert data_files(out, "order_mart/completed_dt=2026-03-21") == closed
+
+
+def test_the_slowest_table_decides_which_days_are_closed(spark, lake):
+    def closed(**others):
+        return last_closed_day(spark, lake(**one_order_per_day(20, 28) | others), since=date(2026, 3, 20)).day
+
+    assert closed() == 26
+    assert closed(orders_ro=[order(1), order(2, log_date="junk")]) == 22
+    assert closed(claim_line_ro=[dict(log_date="20260325")]) == 23
+
+
+def test_the_top_products_need_no_claims(spark, worked_example):
+    with plans_run(spark) as plans:
+        top_products_by_buyers(spark, worked_example[0]).collect()
+    assert scans(plans).keys() == {"payment_ro", "orders_ro", "order_line_ro", "master_ro"}
+
+
+def test_rates_of_any_width_are_read_and_applied(spark, lake):
+    codes = ["USD", "JPY", "USD", "NaN"]
+    rates = ["USD/KRW=12345678.5", "100JPY/KRW=931.123456789012", "USD/KRW=1.2.3", ""]
+    orders = [order(n, payment_amount=2, payment_currency=codes[n], exchange_rates=rates[n]) for n in range(4)]
+    refund = dict(order_id=0, order_line_id=1, type="PURCHASED", refund_amount=4, refund_currency="USD")
+    source = lake(orders_ro=orders, payment_ro=[payment(0)], order_line_ro=[line(1, 0)], claim_line_ro=[refund])
+
+    found = rows(order_fx_rates(spark, source), "order_id", "krw_per_unit", "converted_amount")
+
+    assert found[:2] == [(0, 12345678.5, 24691357), (1, 9.31123456789012, 18.62246913578024)]
+    assert found[2:] == [(2, None, None), (3, None, None)]
+    assert rows(order_mart(spark, source), "refund_krw_amount") == [(49382714,)]
+
+
 @pytest.mark.parametrize("remaining", [(25,), ()])
 def test_a_reload_replaces_exactly_its_days_even_by_no_rows(spark, lake, out, remaining):
     order_mart(spark, lake(**one_order_per_day(23, 24, 25)), out=out)
