@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from merchlake.functions.numbers import plain_integer
 from merchlake.operators.picks import last_per_key
 from merchlake.plans.stock.events import distinct_events, stock_log
-from merchlake.sources.landed import csv_lines, quarantine_bad_lines
-from merchlake.sources.output import Output, key_bucket
+from merchlake.sources.keyed import KeyedTable
+from merchlake.sources.landed import csv_lines, layout_problem, quarantine_bad_lines
+from merchlake.sources.output import Output
 from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
@@ -25,7 +26,7 @@ def _typed_lines(spark: SparkSession, source: Source) -> DataFrame:
     parsed = {name: plain_integer(cells[name]) for name in INTEGER_COLUMNS}
     parsed["updated_at"] = F.regexp_extract(cells["updated_at"], MILLISECOND_TIME, 0).try_cast("timestamp_ntz")
 
-    problem = F.when(~F.col("well_formed"), "wrong number of cells")
+    problem = layout_problem()
     for name in ("id", "updated_at"):
         problem = problem.when(cells[name].isNull(), f"{name} is empty")
     for name, value in parsed.items():
@@ -45,14 +46,14 @@ def adjustment_csv_load(spark: SparkSession, source: Source, *, out: str | None
     """Load adjustment files into a stored table that holds each adjustment's latest state, and return it.
 
     An adjustment may come again in any file and order: the latest ``updated_at`` wins, then the newest file,
-    then the later line. Loading a file twice changes nothing. Bad lines go to a quarantine.
+    then the later line. Loading a file twice changes nothing. Bad lines and changed headers go to a quarantine.
     """
     output = Output(spark, out)
     with working_folder(spark) as folder:
         good = quarantine_bad_lines(output, "adjustments", materialize(_typed_lines(spark, source), folder))
-        states = good.withColumn("bucket", key_bucket("id"))
-        output.upsert("adjustments", states, ["id"], STATE_ORDER, "bucket")
-    return output.read("adjustments", states.schema).select(*COLUMNS)
+        table = KeyedTable(output, "adjustments", good.schema, "id", STATE_ORDER)
+        table.upsert(good)
+    return table.read().select(*COLUMNS)
 
 
 def adjustment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -28,17 +28,10 @@ BALANCED_MOVEMENTS = ("opening_stock", *MOVEMENTS, "closing_stock")
 
 EVENT_ORDER = ("updated_at", "id")
 
-# Spark skips no Parquet data on timestamps without a zone. If a lake never loads an event more than a day
-# before its time, this setting lets a job for a period skip the load days before it.
-SKIP_EARLIER_LOADS_SETTING = "spark.merchlake.skipEarlierLoadDays"
-
 
 def stock_log(spark: SparkSession, source: Source, period: Period = ALL_DAYS, by: str = "updated_at") -> DataFrame:
-    """The stock events of a period as loaded, copies included."""
-    log = read_table(spark, source, "stock_usage_ro").where(period.has_instant(by))
-    if period.first and spark.conf.get(SKIP_EARLIER_LOADS_SETTING, "false") == "true":
-        return log.where(Period(period.first).widened(1).has_day_text("dt"))
-    return log
+    """The stock events of a period as loaded, copies included, whatever their load day."""
+    return read_table(spark, source, "stock_usage_ro").where(period.has_instant(by))
 
 
 def distinct_events(log: DataFrame, *columns: Column | str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Beside the ledger lies what each load day added to each day and SKU. A batch replaces its own load days
 there, which is why it can be repeated or overlap another; copies of an event share their load day. The
-ledger is then brought up to date from those small sums, from the batch's earliest event day on.
+ledger is then brought up to date from those small sums, from the batch's earliest event day on. Each SKU's
+total before that day is kept as well, so a batch reads no more history than it changes.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from merchlake.defaults import REVIEW_WEEK
 from merchlake.functions.days import business_day
 from merchlake.functions.numbers import sums
+from merchlake.operators.frames import stack
 from merchlake.periods import Period
 from merchlake.plans.stock.events import distinct_events, stock_log
 from merchlake.sources.output import Output
@@ -24,6 +26,12 @@ LEDGER_SCHEMA = "event_day date, sku_id bigint, event_cnt bigint, net_delta bigi
 LOADS = "running_ledger_loads"
 UNFINISHED_BATCH = "running_ledger_unfinished_batch"
 
+# The last event day of every load day.
+LOAD_REACH = "running_ledger_load_reach"
+
+# Each SKU's total before a certain day. Two tables take turns, so that one is whole while the other is written.
+CARRIED, CARRIED_SCHEMA = "running_ledger_carried", "sku_id bigint, net_delta bigint"
+
 # History, the week under review, and the load days since. Those are still open, so they are merged again.
 OPEN_LOAD_DAYS = Period(first=REVIEW_WEEK.last + timedelta(days=1))
 CATCH_UP = (Period(last=REVIEW_WEEK.first - timedelta(days=1)), REVIEW_WEEK, OPEN_LOAD_DAYS, OPEN_LOAD_DAYS)
@@ -57,15 +65,39 @@ def _merge_batch(log: DataFrame, output: Output, load_days: Period) -> None:
     output.replace_partitions(LOADS, added, "dt")
     loads = output.read(LOADS, added.schema).fillna("", "dt")
 
-    since = loads.where(in_batch).agg(F.min("event_day")).first()[0]
-    if since is None:
+    spans = loads.where(in_batch).groupBy("dt").agg(F.min("event_day"), F.max("event_day")).collect()
+    if not spans:
         return
-    # All earlier days are folded into one row per SKU, which only seeds the running sum.
+    since = min(first for _, first, _ in spans)
+    reach = (output.recall(LOAD_REACH) or {}) | {load_day: str(last) for load_day, _, last in spans}
+    output.remember(LOAD_REACH, reach)
+
+    reaching = [load_day for load_day, last in reach.items() if last >= str(since)]
+    recent = loads.where(F.col("dt").isin(reaching) & (F.col("event_day") >= since))
+    # The carried totals have no day. They sort first and only seed the running sum.
     changed = (
-        loads.groupBy(F.greatest("event_day", F.lit(since - timedelta(days=1))).alias("event_day"), "sku_id")
+        stack([recent, _carried_up_to(since, output)])
+        .groupBy("event_day", "sku_id")
         .agg(*sums("event_cnt", "net_delta"))
         .withColumn("running_delta", F.sum("net_delta").over(Window.partitionBy("sku_id").orderBy("event_day")))
-        .where(F.col("event_day") >= since)
+        .where(F.col("event_day").isNotNull())
     )
     output.replace_partitions(LEDGER, changed, "event_day")
     output.report(LEDGER, last_batch=load_days, rewritten_from=since)
+
+
+def _carried_up_to(day: date, output: Output) -> DataFrame:
+    """Each SKU's total before a day: the totals kept for another day, moved by the ledger rows in between."""
+    kept = output.recall(CARRIED) or {"day": str(date.min), "turn": None}
+    kept_day, totals = date.fromisoformat(kept["day"]), output.read(f"_{CARRIED}/{kept['turn']}", CARRIED_SCHEMA)
+    if kept_day == day:
+        return totals
+
+    first, stop = sorted((kept_day, day))
+    between = Period(first if first > date.min else None, stop - timedelta(days=1))
+    rows = output.read(LEDGER, LEDGER_SCHEMA).where(between.has_day("event_day"))
+    moves = rows.select("sku_id", (F.col("net_delta") * (1 if kept_day < day else -1)).alias("net_delta"))
+    turn = "b" if kept["turn"] == "a" else "a"
+    moved = output.write(f"_{CARRIED}/{turn}", stack([totals, moves]).groupBy("sku_id").agg(*sums("net_delta")))
+    output.remember(CARRIED, {"day": day, "turn": turn})
+    return moved

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero, plain_integer, whole_part, with_doubles
 from merchlake.functions.text import or_empty, strip
-from merchlake.sources.landed import csv_lines, quarantine_bad_lines
+from merchlake.sources.landed import csv_lines, layout_problem, quarantine_bad_lines
 from merchlake.sources.output import Output
 from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
@@ -25,7 +25,7 @@ def _typed_lines(files: DataFrame) -> DataFrame:
     """Every line with its typed cells and, if it is bad, its ``problem``."""
     cells = F.col("cells")
     parsed = {name: parse(cells[name]) for name, parse in NUMBERS.items()}
-    problem = F.when(~F.col("well_formed"), "wrong number of cells")
+    problem = layout_problem()
     for name, value in parsed.items():
         problem = problem.when(cells[name].isNotNull() & value.isNull(), f"{name} is unreadable")
 
@@ -62,7 +62,8 @@ def product_export_load(
 ) -> DataFrame:
     """Store the lines of the weekly product exports as typed rows, scored by their visitors and buyers.
 
-    Empty numbers are 0. Lines with junk numbers or the wrong number of cells go to a quarantine.
+    Empty numbers are 0. Lines with junk numbers or the wrong number of cells go to a quarantine. So does a header
+    that is not the usual one, as a warning: its file is still read by position.
     """
     output = Output(spark, out)
     with scored_products(read_table(spark, source, "landed_files"), output, visitor_weight, buyer_weight) as scored:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlake.sources.output import Output
@@ -23,7 +23,7 @@ def csv_lines(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
 
     ``cells`` holds the line's ``columns`` as text, null where empty, and ``well_formed`` says whether the
     line has exactly that many. ``line_no`` counts from 1 after the header, blank lines included. The header
-    is skipped by its position, which also disposes of a byte-order mark.
+    itself is a row only if it does not name exactly these columns.
     """
     schema = ", ".join(f"{name} string" for name in (*columns, "_malformed"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
@@ -34,12 +34,22 @@ def csv_lines(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
         .select("file_id", "week_start", "body")
         .distinct()
         .select("file_id", "week_start", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
-        .where((F.col("line_no") > 0) & F.col("line").rlike(r"\S"))
+        .where(((F.col("line_no") > 0) | (header_cells("line") != F.lit(list(columns)))) & F.col("line").rlike(r"\S"))
         .withColumn("cells", cells)
         .withColumn("well_formed", F.col("cells._malformed").isNull())
     )
 
 
+def header_cells(body: str) -> Column:
+    """The cells of a CSV file's first line, without a byte-order mark or line ending."""
+    return F.split(F.regexp_replace(F.substring_index(body, "\n", 1), r"^\uFEFF|\r\z", ""), ",")
+
+
+def layout_problem() -> Column:
+    """What is wrong with the shape of one of the `csv_lines`, as a ``when`` that takes further cases."""
+    return F.when(F.col("line_no") == 0, "header differs").when(~F.col("well_formed"), "wrong number of cells")
+
+
 def quarantine_bad_lines(output: Output, name: str, lines: DataFrame) -> DataFrame:
     """Add the lines that have a ``problem`` to the table ``<name>_quarantine``, and return the good ones."""
     bad = lines.where("problem IS NOT NULL").selectExpr("file_id", "line_no", "problem AS reason", "line")

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from merchlake.periods import Period
-from merchlake.plans.stock.adjustments import adjustment_csv_load
+from merchlake.plans.stock.adjustments import COLUMNS, adjustment_csv_load
 from merchlake.plans.stock.backcalc import (
     daily_stock_position,
     ledger_backcalc_partner,
@@ -15,7 +15,7 @@ from merchlake.plans.stock.backcalc import (
     ledger_period_statement,
 )
 from merchlake.plans.stock.chain import stock_chain_balances
-from merchlake.plans.stock.events import SKIP_EARLIER_LOADS_SETTING, stock_log
+from merchlake.plans.stock.events import stock_log
 from merchlake.plans.stock.incremental import ledger_incremental_merge
 from merchlake.plans.stock.journals import ledger_first_last, ledger_movement_detail
 from merchlake.plans.stock.shortages import oversold_order_lines, stockout_episodes
@@ -23,7 +23,7 @@ from merchlake.plans.stock.valuation import stock_age_fifo, stock_cover_and_valu
 from merchlake.plans.stock.verified import ledger_chain_report, ledger_daily_summary, ledger_reconciliation
 from tests.failures import stopping_at
 from tests.lakes import event
-from tests.results import assert_same_rows, data_files, plan, report, rows, stored
+from tests.results import assert_same_rows, data_files, report, rows, stored
 
 WEEK = Period.parse("2026-03-16..2026-03-22")
 
@@ -77,14 +77,9 @@ def test_load_days_select_events_by_arrival_not_by_their_own_day(spark, lake):
     assert rows(ledger, "event_day", "closing_stock") == [(date(2026, 3, 2), 8)]
 
 
-def test_earlier_load_days_are_skipped_only_on_request(spark, lake):
+def test_a_period_has_its_events_whatever_their_load_day(spark, lake):
     source = lake(stock_usage_ro=[event(day, at(16), 2, 1, dt=f"2026-03-{day}") for day in (14, 15, 28)])
-    trusting = spark.newSession()
-    trusting.conf.set(SKIP_EARLIER_LOADS_SETTING, "true")
-
     assert rows(stock_log(spark, source, WEEK), "id") == [(14,), (15,), (28,)]
-    assert rows(stock_log(trusting, source, WEEK), "id") == [(15,), (28,)]
-    assert "GreaterThanOrEqual(dt,2026-03-15)" in plan(stock_log(trusting, source, WEEK))
 
 
 def test_the_verified_ledger_stores_its_summary_and_reports_its_checks(spark, tiny_lake, out):
@@ -124,6 +119,28 @@ def test_a_late_event_corrects_later_days_even_if_its_batch_was_stopped(spark, l
     assert data_files(out, "running_ledger/event_day=2026-03-02") == before_the_late_event
 
 
+def test_a_batch_reads_no_history_that_it_does_not_change(spark, lake, out):
+    late = event(9, at(5), 0, 1, dt="2026-03-08")
+    source = lake(stock_usage_ro=[*(event(day, at(day), 0, day) for day in (2, 3, 6, 7)), late])
+    ledger_incremental_merge(spark, source, out=out, batches=list(map(Period.parse, ("..2026-03-06", "2026-03-07"))))
+    history = data_files(out, "running_ledger/event_day=2026-03-03")
+    history |= data_files(out, "running_ledger_loads/dt=2026-03-03")
+    # Corrupted on purpose: reading them would fail the job.
+    for file in history:
+        file.write_text("not parquet")
+
+    ledger = ledger_incremental_merge(spark, source, out=out, batches=[Period.parse("2026-03-08")])
+
+    assert len(history) == 2
+    assert rows(ledger.where("event_day > '2026-03-03'"), "running_delta") == [(6,), (12,), (19,)]
+
+
+def test_chain_days_follow_the_zone_asked_for(spark, lake):
+    source = lake(stock_usage_ro=[event(1, at(10, 3), 0, 1), event(2, at(10, 16), 1, 2)])
+    for zone, days in {"UTC": [10], "Asia/Seoul": [10, 11], "America/New_York": [9, 10]}.items():
+        assert [day.day for (day,) in rows(stock_chain_balances(spark, source, zone=zone), "event_day")] == days
+
+
 def test_one_episode_can_span_many_slices_of_a_busy_stock(strained, lake):
     long_run = [event(number, at(2), 2 - number, 1 - number) for number in range(1, 101)]
     source = lake(stock_usage_ro=[*long_run, event(101, at(3), -99, 1), event(102, at(4), 1, 0)])
@@ -162,7 +179,7 @@ def test_value_classes_split_equal_values_by_id(spark, lake):
 
 def test_adjustment_files_can_arrive_in_any_order_and_again(spark, lake, out):
     def csv(file_id, *lines):
-        return dict(file_id=file_id, kind="adjustment_csv", body="\r\n".join(["\ufeffheader", *lines]))
+        return dict(file_id=file_id, kind="adjustment_csv", body="\r\n".join(["\ufeff" + ",".join(COLUMNS), *lines]))
 
     completed = csv(1, "7,1,1,COMPLETED,EXTERNAL,,36,-5,2026-03-23 02:00:00.000")
     # All lines but the first are spoilt on purpose.
