@@ -11,8 +11,11 @@ from merchlake.plans.fulfilment.warehouse import outgoing_items
 from merchlake.plans.stock.events import stocks
 from merchlake.plans.stock.skus import bill_of_materials, kit_roles
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source
 
+PLACE = ("sku_id", "warehouse_id")
+
 
 def bom_multilevel_explosion(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
     """Every kit opened down to its base components, at any depth, with the total quantity of each.
@@ -35,28 +38,40 @@ def _open_kits(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFram
 def component_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     """What each warehouse lacks to ship all its waiting and held orders: the list for purchasing.
 
-    The dashboard judges every SKU alone, so it misses a component that several kits wait for. Here kits are
-    opened down to base components and their needs added to the components' own. A kit that cannot be opened
-    stands for itself. Needs are set against physical stock, as the waiting orders hold the reservations.
+    The dashboard judges every SKU alone, so it misses a component that several kits wait for. Here each kit's need
+    is first met from the assembled kits on hand. Only the rest is passed on to its components, level by level, and
+    added to their own. A kit that cannot be opened stands for itself. Needs are set against physical stock, as the
+    waiting orders hold the reservations.
     """
-    backlog = (
-        outgoing_items(spark, source)
-        .where("status IN ('WAIT', 'HOLD')")
-        .groupBy(F.col("sku_id").alias("kit_id"), "warehouse_id")
-        .agg(F.sum(at_least_zero(F.col("quantity") - or_zero("outgoing_quantity"))).alias("open_qty"))
-    )
+    open_qty = at_least_zero(F.col("quantity") - or_zero("outgoing_quantity"))
+    backlog = outgoing_items(spark, source).where("status IN ('WAIT', 'HOLD')")
+    backlog = backlog.select(*PLACE, open_qty.alias("direct_qty"), F.lit(0).alias("via_kit_qty"))
+    on_hand = stocks(spark, source).selectExpr(*PLACE, "physical_quantity AS physical_qty")
     opened, _ = _open_kits(spark, source)
-    needs = backlog.join(opened, "kit_id").selectExpr(
-        "component_id AS sku_id", "warehouse_id", "open_qty * total_qty AS via_kit_qty"
-    )
-    unopened = backlog.join(opened.select("kit_id").distinct(), "kit_id", "anti")
-    on_hand = stocks(spark, source).selectExpr("sku_id", "warehouse_id", "physical_quantity AS physical_qty")
+    heights = opened.groupBy(F.col("kit_id").alias("sku_id")).agg(F.max("max_depth").alias("height"))
+    parts = bill_of_materials(spark, source).withColumnRenamed("kit_id", "sku_id")
+    large_kits = find_hot_keys(parts, "sku_id", ["bom_id"])
+
+    with working_folder(spark) as folder:
+        # One row per SKU and warehouse. A kit's need is complete once all higher kits have passed theirs on.
+        positions = _net_needs([backlog, on_hand])
+        heights = materialize(heights, folder)
+        for height in range(heights.select(F.max("height")).first()[0] or 0, 0, -1):
+            positions = materialize(positions, folder)
+            to_build = positions.where("short_qty > 0").join(heights.where(F.col("height") == height), "sku_id", "semi")
+            needs = large_kits.join(parts, to_build).selectExpr(
+                "component_id AS sku_id", "warehouse_id", "short_qty * unit_qty AS via_kit_qty"
+            )
+            positions = _net_needs([positions, needs])
+        return materialize(positions.where("short_qty > 0").join(heights, "sku_id", "anti"))
+
+
+def _net_needs(parts: list[DataFrame]) -> DataFrame:
     return (
-        stack([unopened.toDF("sku_id", "warehouse_id", "direct_qty"), needs, on_hand])
-        .groupBy("sku_id", "warehouse_id")
+        stack(parts)
+        .groupBy(*PLACE)
         .agg(*(total(name).alias(name) for name in ("direct_qty", "via_kit_qty", "physical_qty")))
         .withColumn("short_qty", F.col("direct_qty") + F.col("via_kit_qty") - at_least_zero("physical_qty"))
-        .where("short_qty > 0")
     )
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from merchlake.periods import Period
-from merchlake.plans.kits.sales import bom_lookup, kit_sales_backout
+from merchlake.plans.kits.sales import bom_lookup, component_demand, kit_sales_backout
 from merchlake.plans.kits.structure import bom_multilevel_explosion, component_shortfall, kit_buildable_quantity
 from merchlake.plans.kits.work_orders import work_order_components, work_order_forms
 from tests.lakes import NOON, event, kit
@@ -93,3 +93,25 @@ def test_nested_kits_are_opened_and_cyclic_ones_are_set_aside(spark, lake, out):
     assert rows(bom_multilevel_explosion(spark, source, out=out)) == [(1, 10, 7, 2, 2), (2, 10, 3, 1, 1)]
     assert stored(out, "cyclic_kits_quarantine") == [{"kit_id": 5}]
     assert rows(component_shortfall(spark, source)) == [(5, 1, 1, 0, 0, 1), (10, 1, 1, 7, 5, 3)]
+
+
+@pytest.mark.parametrize(("kits", "sub_kits", "expected"), [(100, 0, []), (3, 1, [(10, 1, 0, 9, 2, 7)]), (-4, 10, [])])
+def test_assembled_kits_on_hand_need_no_components(spark, lake, kits, sub_kits, expected):
+    on_hand = {1: kits, 2: sub_kits, 10: 2}
+    source = lake(
+        bundled_sku_ro=[kit(1, 2, 2), kit(2, 10, 3)],
+        warehouse_item_ro=[dict(kind="OUTGOING", status="HOLD", warehouse_id=1, sku_id=1, quantity=5)],
+        stock_ro=[dict(sku_id=sku, physical_quantity=units) for sku, units in on_hand.items()]
+        + [dict(sku_id=1, warehouse_id=2, physical_quantity=50)],
+    )
+    assert rows(component_shortfall(spark, source)) == expected
+
+
+def test_component_demand_counts_kits_once_and_tells_gross_from_net(spark, lake):
+    shipped, booked_back = event(1, NOON, 9, 4, sku_id=10), event(2, NOON, 4, 6, sku_id=10, type="OUTGOING_COMPLETED")
+    others = [event(3, NOON, 6, 50, sku_id=10), event(4, "2026-03-29 15:00", 50, 0, sku_id=10), event(5, NOON, 3, 0)]
+    source = lake(
+        bundled_sku_ro=[kit(1, 10), kit(1, 10), kit(2, 10), kit(2, 11)],
+        stock_usage_ro=[shipped, shipped, booked_back, *others],
+    )
+    assert rows(component_demand(spark, source)) == [(10, 2, 7, 3), (11, 1, 0, 0)]
