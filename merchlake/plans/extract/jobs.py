@@ -15,6 +15,7 @@ from merchlake.plans.extract.sheets import SHEETS, Extract, RecentSkuExtract
 from merchlake.plans.fulfilment.dashboard import sku_dashboard
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
+from merchlake.sources.scratch import working_folder
 from merchlake.sources.tables import Source
 
 FINISHED_SHEETS = "extract_finished_sheets"
@@ -31,7 +32,7 @@ DASHBOARD_SHEETS = {
 }
 
 
-def write_sheets(extract: Extract, output: Output, names: Sequence[str]) -> dict[str, DataFrame]:
+def write_sheets(source: Source, period: Period, output: Output, names: Sequence[str]) -> dict[str, DataFrame]:
     """Store some sheets side by side and return those that succeeded; fail only if none does.
 
     The folder remembers which period each finished sheet holds. Sheets are struck from that list while they
@@ -39,9 +40,11 @@ def write_sheets(extract: Extract, output: Output, names: Sequence[str]) -> dict
     """
     others = {name: period for name, period in _finished_sheets(output).items() if name not in names}
     output.remember(FINISHED_SHEETS, others)
-    written, failed = attempt_all(output.spark, lambda name: output.write(name, extract.sheet(name)), names)
-    output.remember(FINISHED_SHEETS, others | dict.fromkeys(written, extract.period))
-    output.report("extract", period=extract.period, finished=list(written), failed=failed)
+    with working_folder(output.spark) as scratch:
+        extract = Extract(output.spark, source, period, scratch)
+        written, failed = attempt_all(output.spark, lambda name: output.write(name, extract.sheet(name)), names)
+    output.remember(FINISHED_SHEETS, others | dict.fromkeys(written, period))
+    output.report("extract", period=period, finished=list(written), failed=failed)
     if not written:
         raise RuntimeError(f"no sheet could be extracted: {failed}")
     return written
@@ -67,18 +70,18 @@ def period_extract(
 
     A sheet that fails is reported and the others are still written.
     """
-    return _ids(write_sheets(Extract(spark, source, period), Output(spark, out), sheets))
+    return _ids(write_sheets(source, period, Output(spark, out), sheets))
 
 
 def refresh_extract_bom(spark: SparkSession, source: Source, *, out: str, period: Period = REVIEW_WEEK) -> DataFrame:
     """Add or replace only the bill of materials in an existing extract, and return it as stored."""
-    written = write_sheets(Extract(spark, source, period), Output(spark, out), ["bundled_sku"])
+    written = write_sheets(source, period, Output(spark, out), ["bundled_sku"])
     return written["bundled_sku"].select("id", "sku_id", "bundled_sku_id", "quantity")
 
 
 def period_order_chain(spark: SparkSession, source: Source, *, period: Period = REVIEW_WEEK) -> DataFrame:
     """The ids of the bundles, lines and orders behind a period's outgoing warehouse orders."""
-    extract = Extract(spark, source, period)
+    extract = Extract(spark, source, period, ids_only=True)
     return _ids({name: extract.sheet(name) for name in ("order_bundle", "order_line", "orders")})
 
 
@@ -98,7 +101,7 @@ def period_extract_to_dashboard(
 ) -> DataFrame:
     """The weekly stock review: extract a period, then build the SKU dashboard from that extract alone."""
     output = Output(spark, out)
-    write_sheets(Extract(spark, source, period), output, list(DASHBOARD_SHEETS.values()))
+    write_sheets(source, period, output, list(DASHBOARD_SHEETS.values()))
     return dashboard_from_extract(spark, output.folder)
 
 
@@ -110,7 +113,8 @@ def row_count_audit(
     Only live SKUs and groups created since ``earliest_sku_day`` that moved in the period are counted.
     A count that fails has ``ok`` false and does not stop the others.
     """
-    extract = RecentSkuExtract(spark, source, period, earliest_sku_day)
-    counts, _ = attempt_all(spark, lambda name: extract.sheet(name).count(), SHEETS)
+    with working_folder(spark) as scratch:
+        extract = RecentSkuExtract(spark, source, period, scratch, earliest_sku_day)
+        counts, _ = attempt_all(spark, lambda name: extract.sheet(name).count(), SHEETS)
     table = pa.table({"sheet": SHEETS, "row_cnt": pa.array(map(counts.get, SHEETS), pa.int64())})
     return spark.createDataFrame(table).withColumn("ok", F.col("row_cnt").isNotNull())

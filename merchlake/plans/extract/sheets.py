@@ -1,7 +1,9 @@
 """Which rows belong to a period's extract. A row is *new* if it was created in the period."""
 
+from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import date
-from functools import cached_property
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from merchlake.operators.picks import first_per_key
 from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import COMPACT_DAY, Period
 from merchlake.plans.fulfilment.deliveries import with_item_names
-from merchlake.plans.fulfilment.warehouse import outgoing_items, received_items
 from merchlake.plans.stock.adjustments import current_adjustments
 from merchlake.plans.stock.events import stock_log
+from merchlake.sources.scratch import materialize
 from merchlake.sources.tables import Source, read_table
 
 SHEETS = (
@@ -41,15 +43,46 @@ DELIVERY = """created_at started_at completed_at status type origin_delivery_id
 ORDER_BUNDLE = "order_id receiver_country receiving_type delivery_fee base_currency_delivery_fee".split()
 SKU_GROUP = "biz_partner_id group_created_at group_deleted_at".split()
 
+# The columns that decide which rows and headers belong to an extract.
+DECIDING = """id created_at updated_at completed_at deleted_at log_date kind status ref_type ref_id header_id sku_id
+    outgoing_id delivery_id order_id order_bundle_id""".split()
+
+
+def stored_once(cut: Callable[["Extract"], DataFrame]) -> Callable[["Extract"], DataFrame]:
+    """Compute a cut of a large table when the first sheet asks for it. Other sheets wait for it, or fail with it."""
+
+    @wraps(cut)
+    def shared(extract: "Extract") -> DataFrame:
+        own = Future()
+        if (outcome := extract.cuts.setdefault(cut, own)) is own:
+            try:
+                own.set_result(extract.store(cut(extract)))
+            except BaseException as error:
+                own.set_exception(error)
+        return outcome.result()
+
+    return shared
+
 
 class Extract:
     """The fifteen `SHEETS` of one period, one method each. A sheet has each ``id`` once.
 
     A sheet reads only the tables it needs, and only when asked for, so a broken table spoils no other sheet.
+    Each large table is cut to the period once, into ``scratch``, and its sheets are built from there. With
+    ``ids_only`` the cuts hold just what decides about a row, and all their other columns are null.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, period: Period) -> None:
-        self.spark, self.source, self.period = spark, source, period
+    def __init__(
+        self, spark: SparkSession, source: Source, period: Period, scratch: str | None = None, ids_only: bool = False
+    ) -> None:
+        self.spark, self.source, self.period, self.scratch, self.ids_only = spark, source, period, scratch, ids_only
+        self.cuts: dict[Callable, Future[DataFrame]] = {}
+
+    def store(self, cut: DataFrame) -> DataFrame:
+        """Compute a cut and read it back."""
+        if not self.ids_only:
+            return materialize(cut, self.scratch)
+        return materialize(cut.select(*(name for name in cut.columns if name in DECIDING)), self.scratch).to(cut.schema)
 
     def sheet(self, name: str) -> DataFrame:
         """The sheet of that name."""
@@ -82,8 +115,9 @@ class Extract:
     def bundled_sku(self) -> DataFrame:
         """The entries of the bill of materials whose kit or component moved."""
         entries = self._table("bundled_sku_ro")
-        ends = entries.selectExpr("id", "explode(array(sku_id, bundled_sku_id)) AS sku_id")
-        return entries.join(_matching(ends, self._moved_skus()), "id", "semi")
+        ends = entries.withColumn("moved_id", F.explode(F.array("sku_id", "bundled_sku_id")))
+        # The stored keys come straight from a scan, which lets adaptive execution split a common component.
+        return ends.join(self._moved_skus().toDF("moved_id"), "moved_id", "semi").drop("moved_id").distinct()
 
     def incoming(self) -> DataFrame:
         """The orders of `incoming_item`."""
@@ -91,7 +125,8 @@ class Extract:
 
     def incoming_item(self) -> DataFrame:
         """New incoming items that were also completed in the period."""
-        return self._new(received_items(self.spark, self.source)).where(self.period.has_instant("completed_at"))
+        received = self._new_warehouse_items().where("kind = 'INCOMING' AND status = 'COMPLETED'")
+        return received.where(self.period.has_instant("completed_at"))
 
     def outgoing(self) -> DataFrame:
         """The orders of `outgoing_item`."""
@@ -103,12 +138,11 @@ class Extract:
 
     def delivery(self) -> DataFrame:
         """The deliveries of `delivery_item`."""
-        return _headers(self.delivery_item(), "delivery_id", DELIVERY)
+        return _headers(self._new_delivery_items(), "delivery_id", DELIVERY)
 
     def delivery_item(self) -> DataFrame:
         """New delivery items of new outgoing orders, with the item and option names from their JSON."""
-        orders = self._new_outgoing().selectExpr("header_id AS outgoing_id")
-        return with_item_names(_matching(self._new(self._table("delivery_item_ro")), orders)).drop("item")
+        return with_item_names(self._new_delivery_items()).drop("item")
 
     def order_bundle(self) -> DataFrame:
         """The bundles of `order_line`."""
@@ -116,11 +150,11 @@ class Extract:
 
     def order_line(self) -> DataFrame:
         """New lines, loaded around the period, of the bundles that new outgoing orders ship."""
-        return self._loaded(self._new(self._shipped_lines))
+        return self._loaded(self._new(self._shipped_lines()))
 
     def orders(self) -> DataFrame:
         """Orders loaded around the period that own any line of those bundles."""
-        wanted = self._shipped_lines.selectExpr("order_id AS id").distinct()
+        wanted = self._shipped_lines().selectExpr("order_id AS id").distinct()
         return self._loaded(self._table("orders_ro")).join(wanted, "id", "semi")
 
     def _table(self, name: str) -> DataFrame:
@@ -132,16 +166,27 @@ class Extract:
     def _loaded(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.period.widened(1).has_day_text("log_date", COMPACT_DAY))
 
+    @stored_once
     def _new_events(self) -> DataFrame:
         return stock_log(self.spark, self.source, self.period, by="created_at")
 
+    @stored_once
     def _moved_skus(self) -> DataFrame:
-        return self._new_events().select("sku_id")
+        return self._new_events().select("sku_id").distinct()
+
+    @stored_once
+    def _new_warehouse_items(self) -> DataFrame:
+        return self._new(self._table("warehouse_item_ro"))
 
     def _new_outgoing(self) -> DataFrame:
-        return self._new(outgoing_items(self.spark, self.source))
+        return self._new_warehouse_items().where("kind = 'OUTGOING'")
+
+    @stored_once
+    def _new_delivery_items(self) -> DataFrame:
+        orders = self._new_outgoing().selectExpr("header_id AS outgoing_id")
+        return self._new(_matching(self._table("delivery_item_ro"), orders))
 
-    @cached_property
+    @stored_once
     def _shipped_lines(self) -> DataFrame:
         # ref_id is free text; whatever is not a number matches nothing.
         for_bundles = self._new_outgoing().where("ref_type = 'ORDER_BUNDLE'")
@@ -150,16 +195,18 @@ class Extract:
 
 
 class RecentSkuExtract(Extract):
-    """An extract whose SKU master is cut to the live, recently created SKUs that moved."""
+    """The ids of an extract whose SKU master is cut to the live, recently created SKUs that moved."""
 
-    def __init__(self, spark: SparkSession, source: Source, period: Period, earliest_sku_day: date) -> None:
-        super().__init__(spark, source, period)
+    def __init__(
+        self, spark: SparkSession, source: Source, period: Period, scratch: str, earliest_sku_day: date
+    ) -> None:
+        super().__init__(spark, source, period, scratch, ids_only=True)
         self.recent = Period(earliest_sku_day, period.last)
 
     def sku(self) -> DataFrame:
         """Recent live SKUs that moved."""
         skus = self._table("sku_ro").where("deleted_at IS NULL").where(self.recent.has_instant("created_at"))
-        return skus.join(self._moved_skus().distinct().toDF("id"), "id", "semi")
+        return skus.join(self._moved_skus().toDF("id"), "id", "semi")
 
     def sku_group(self) -> DataFrame:
         """The recent live groups of those SKUs."""

@@ -18,6 +18,7 @@ from merchlake.plans.extract.jobs import (
 )
 from merchlake.plans.extract.sheets import SHEETS
 from merchlake.specs import spec_sql
+from tests.executions import plans_run, scans
 from tests.lakes import NOON, event, kit
 from tests.results import assert_same_rows, data_files, report, rows, run_sql, stored
 
@@ -53,6 +54,13 @@ def test_a_broken_table_fails_only_its_own_count(spark, damaged_lake):
     assert [ok for _, ok in counts.values()] == [True] * 14
 
 
+def test_each_large_table_is_cut_to_the_period_once(spark, tiny_lake):
+    with plans_run(spark) as plans:
+        period_extract(spark, tiny_lake)
+    assert len(scans(plans)) == 9
+    assert {table: count for table, count in scans(plans).items() if count > 1} == {"sku_ro": 2, "bundled_sku_ro": 2}
+
+
 def test_a_refresh_adds_or_replaces_only_the_bill_of_materials(spark, lake, out):
     events = [event(1, NOON, 1, 0, sku_id=1), event(2, NOON, 1, 0, sku_id=2)]
     source = lake(stock_usage_ro=events, bundled_sku_ro=[kit(1, 2), kit(3, 2), kit(3, 4)])
