@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
@@ -34,12 +34,24 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
+def _named_text(option: str) -> tuple[str, str]:
+    name, text = option.split("=", 1)
+    return name, text
+
+
+def _value(options: argparse.Namespace, parameter: inspect.Parameter) -> object:
+    value = getattr(options, parameter.name)
+    return dict(value) if get_origin(parameter.annotation) is Mapping else value
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in _parameters(job):
         value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
         read, placeholder = OPTION_TYPES[value_type]
-        several = get_origin(parameter.annotation) is Sequence
+        several = get_origin(parameter.annotation) in (Sequence, Mapping)
         default = " ".join(map(str, parameter.default)) if several else parameter.default
+        if get_origin(parameter.annotation) is Mapping:
+            read, placeholder, default = _named_text, "NAME=TEXT", " ".join(map("=".join, parameter.default.items()))
         is_unset = default in (None, ALL_DAYS, parameter.empty)
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
@@ -98,5 +110,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("merchlake").setLevel(logging.INFO)
     job = JOBS[options.job]
-    values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
+    values = {parameter.name: _value(options, parameter) for parameter in _parameters(job)}
     _deliver(job(build_session(options.cores), options.source, **values), options)

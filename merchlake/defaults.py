@@ -1,12 +1,19 @@
 """Business parameters that jobs use when the caller names no others."""
 
 from datetime import date
+from types import MappingProxyType
 
 from merchlake.periods import Period
 
 # The week under review in extracts, statements and kit look-ups.
 REVIEW_WEEK = Period(date(2026, 3, 23), date(2026, 3, 29))
 
+# The days of the trend report that does not follow the calendar week.
+TREND_PERIOD = Period(date(2026, 3, 25), date(2026, 3, 31))
+
+# What the schema documents say about a table as a whole.
+TABLE_DESCRIPTIONS = MappingProxyType({"stock_usage_ro": "Stock events"})
+
 # SKUs created before this day are left out of the row count audit.
 EARLIEST_SKU_DAY = date(2025, 11, 20)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.text import or_empty, strip
-from merchlake.plans.catalog.markdown import CODES_HEADING, NULL_NOTES
+from merchlake.plans.catalog.markdown import CODES_HEADING, NULL_NOTES, TABLE_FACTS
 from merchlake.plans.catalog.values import MAX_CODE_LENGTH
 from merchlake.sources.landed import newest_files
 from merchlake.sources.tables import Source, read_table
@@ -21,9 +21,21 @@ CODES_SECTION = rf"(?s){re.escape(CODES_HEADING)}(.*?)(?:\n\*\*|\n##|\z)"
 STARTS_WITH_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}"
 
 
+def _newest_documents(files: DataFrame) -> DataFrame:
+    return newest_files(files.withColumnRenamed("subject", "table_name"), "schema_doc", ["table_name"])
+
+
+def documented_tables(files: DataFrame) -> DataFrame:
+    """The `TABLE_FACTS` in each table's newest document as the struct ``facts``; those it lacks are null."""
+    patterns = {fact: F.lit(f"(?md)(?<=^{start}).*") for fact, start in TABLE_FACTS.items()}
+    facts = F.struct(*(F.regexp_substr("body", pattern).alias(fact) for fact, pattern in patterns.items()))
+    row_cnt = F.replace(facts["row_cnt"], F.lit(",")).try_cast("bigint")
+    return _newest_documents(files).select("table_name", facts.withField("row_cnt", row_cnt).alias("facts"))
+
+
 def documented_columns(files: DataFrame) -> DataFrame:
     """The rows of `schema_doc_columns`, with each column's ``description`` as well."""
-    newest = newest_files(files.withColumnRenamed("subject", "table_name"), "schema_doc", ["table_name"])
+    newest = _newest_documents(files)
     documented_type = F.upper(F.get("cells", 2))
     short_types = (F.when(documented_type.contains(word), short) for word, short in SHORT_TYPES.items())
     null_note = "|".join(map(re.escape, NULL_NOTES.values()))

@@ -1,15 +1,27 @@
 """The layout of a schema document. `merchlake.plans.catalog.documents` reads the same layout back."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
 from merchlake.plans.catalog.columns import identifier, literal
 from merchlake.plans.catalog.types import JSON_TYPE
 from merchlake.sources.schemas import LOAD_DAY_LAYOUTS
 
+# How the lines about the table as a whole begin.
+TABLE_FACTS = {
+    "description": "- Description: ",
+    "partition_column": "- Partition: ",
+    "pk_column": "- Key: ",
+    "row_cnt": "- Rows: ",
+}
+DEFAULT_DESCRIPTION = "{} 테이블 데이터."
+
 CODES_HEADING = "**Enum values:**"
+LINE_BREAK = r"[\r\n]"
 NULL_NOTES = {"nullable": "(nullable)", "high": "⚠️ NULL"}
 
 # What columns mean, by their whole name or its last word.
@@ -32,31 +44,51 @@ MEANINGS = {
 }
 
 
-def schema_document(table: str, columns: Sequence[Row], code_rows: Sequence[Row], key_rows: Sequence[Row]) -> str:
-    """The Markdown for a table, from its profile, its code lists and its most used JSON keys."""
+def schema_document(
+    table: str, description: str | None, columns: Sequence[Row], code_rows: Sequence[Row], key_rows: Sequence[Row]
+) -> str:
+    """The Markdown for a table, from its profile, its code lists and the JSON keys for its examples.
+
+    If there are JSON keys, it ends with the heading under which every `json_key_line` belongs.
+    """
     codes, keys = defaultdict(list), defaultdict(list)
     for row in sorted(code_rows, key=lambda row: (row.column_name, row.value)):
         codes[row.column_name].append(_one_line(row.value))
     for row in sorted(key_rows, key=lambda row: (row.column_name, row.position)):
-        keys[row.column_name].append(_one_line(row.json_key))
+        keys[row.column_name].append(_one_line(row.item))
 
     often_null = sorted((column for column in columns if column.null_level), key=lambda column: -column.null_pct)
+    facts = {
+        "description": _one_line(description or DEFAULT_DESCRIPTION.format(table)),
+        "partition_column": _load_day(columns),
+        "pk_column": next((column.column_name for column in columns if column.key_role == "PK"), None),
+        "row_cnt": f"{columns[0].row_cnt:,}",
+    }
     sections = {
-        f"# {table}": [f"- Rows: {columns[0].row_cnt:,}"]
-        + [f"- Key: `{column.column_name}`" for column in columns if column.key_role == "PK"],
+        f"# {table}": [TABLE_FACTS[fact] + value for fact, value in facts.items() if value],
         "## Columns": ["| column | type | sample | description |", "|---|---|---|---|"]
         + [_column_line(column, column.column_name in codes) for column in columns],
         "## Notes": [f"- `{column.column_name}`: {column.null_pct:.0f}% null" for column in often_null]
         or ["- No column is often null."],
         CODES_HEADING: [f"- `{name}`: {' / '.join(values)}" for name, values in codes.items()],
-        "**JSON columns:**": [f"- `{name}`: keys {' / '.join(names)}" for name, names in keys.items()],
         "## Example look-ups": [f"```sql\n{query};\n```" for query in _look_ups(table, columns, codes, keys)],
     }
-    return "\n".join(f"{heading}\n\n" + "\n".join(lines) + "\n" for heading, lines in sections.items() if lines)
+    text = "\n".join(f"{heading}\n\n" + "\n".join(lines) + "\n" for heading, lines in sections.items() if lines)
+    return f"{text}\n## JSON keys\n\n" if keys else text
+
+
+def json_key_line() -> Column:
+    """The line for the JSON key ``item`` of ``column_name``, which ``row_cnt`` rows use."""
+    line = F.format_string("- `%s` has `%s` in %d rows", "column_name", "item", "row_cnt")
+    return F.regexp_replace(line, LINE_BREAK, " ")
 
 
 def _one_line(text: str) -> str:
-    return " ".join(text.splitlines())
+    return re.sub(LINE_BREAK, " ", text)
+
+
+def _load_day(columns: Sequence[Row]) -> str | None:
+    return next((column.column_name for column in columns if column.column_name in LOAD_DAY_LAYOUTS), None)
 
 
 def _column_line(column: Row, has_codes: bool) -> str:
@@ -78,7 +110,7 @@ def _look_ups(
     """Spark SQL to start from: some rows, counts by code and by load day, and the fields of a JSON column."""
     table = identifier(name)
     names = [column.column_name for column in columns]
-    load_day = next((column for column in LOAD_DAY_LAYOUTS if column in names), None)
+    load_day = _load_day(columns)
     newest = f"FROM {table}" + (f"\nWHERE {load_day} = (SELECT max({load_day}) FROM {table})" if load_day else "")
 
     yield f"SELECT *\n{newest}\nLIMIT 100"

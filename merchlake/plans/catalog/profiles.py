@@ -1,70 +1,116 @@
 """Profiling whole tables and writing their schema documents."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from merchlake.defaults import TABLE_DESCRIPTIONS
 from merchlake.functions.numbers import or_zero
 from merchlake.operators.frames import stack
 from merchlake.operators.picks import top_per_key
-from merchlake.operators.steps import attempt_all
+from merchlake.operators.steps import attempt_all, run_all
 from merchlake.plans.catalog.columns import COLUMN
-from merchlake.plans.catalog.markdown import schema_document
+from merchlake.plans.catalog.markdown import json_key_line, schema_document
 from merchlake.plans.catalog.types import column_facts
-from merchlake.plans.catalog.values import MAX_CODES, code_lists, exact_distinct_counts, json_keys
+from merchlake.plans.catalog.values import FEW_BY_SKETCH, code_lists, value_findings
 from merchlake.sources import files
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import REPLICAS
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
 # Above these shares of nulls, in percent, a column is noted as nullable or as often empty.
 NULLABLE_PCT, HIGH_NULL_PCT = 5, 30
 
-# A document names a column's most used JSON keys; `json_key_discovery` has them all.
-DOCUMENTED_JSON_KEYS = 8
+# A document lists all JSON keys; its example query for a column opens this many of the most used.
+EXAMPLE_JSON_KEYS = 8
 
+DOCUMENTS = "documents"
 PROFILE = [*COLUMN, *"position row_cnt null_cnt null_pct null_level distinct_cnt max_length key_role".split()]
 
 
 def table_profiles(
-    spark: SparkSession, source: Source, *, out: str | None = None, tables: Sequence[str] = REPLICAS
+    spark: SparkSession,
+    source: Source,
+    *,
+    out: str | None = None,
+    tables: Sequence[str] = REPLICAS,
+    descriptions: Mapping[str, str] = TABLE_DESCRIPTIONS,
 ) -> DataFrame:
     """Nulls, exact distinct values, longest text and key role of every column, over all rows.
 
-    Also writes ``documents/<table>-schema.md`` for each table, with types, samples, code lists, JSON keys and
-    example look-ups. A table that fails is reported and the others go on.
+    Also writes ``documents/<table>-schema.md`` for each table, with its description, partition column, types,
+    samples, code lists, JSON keys and example look-ups. A table that fails is reported and the others go on.
     """
-    output = Output(spark, out)
-    profiles, failed = attempt_all(spark, lambda name: _document(output, name, read_table(spark, source, name)), tables)
-    output.report("table_profiles", documented=list(profiles), failed=failed)
-    if not profiles:
-        raise RuntimeError(f"no table could be profiled: {failed}")
-    return stack(profiles.values()).select(*PROFILE)
+    profile, _ = document_tables(source, Output(spark, out), tables, descriptions)
+    return profile.select(*PROFILE)
 
 
-def _document(output: Output, name: str, table: DataFrame) -> DataFrame:
-    """Store a table's profile and its document. What is collected for that is a few rows per column."""
-    tables = {name: table}
-    profile = output.write(f"profiles/{name}", _profile(column_facts(tables), exact_distinct_counts(table)))
-    columns = sorted(profile.collect(), key=lambda column: column.position)
+def document_tables(
+    source: Source, output: Output, tables: Sequence[str], descriptions: Mapping[str, str]
+) -> tuple[DataFrame, list[str]]:
+    """Store the profiles and documents of some tables. Returns the profiles, and the tables that succeeded."""
+    spark = output.spark
+    with working_folder(spark) as folder:
+        scanned, failed = attempt_all(spark, lambda name: _scan(name, read_table(spark, source, name), folder), tables)
+        output.report("table_profiles", documented=list(scanned), failed=failed)
+        if not scanned:
+            raise RuntimeError(f"no table could be profiled: {failed}")
+        all_facts, all_findings = zip(*scanned.values())
+        facts = spark.createDataFrame(pa.concat_tables(all_facts, promote_options="default"))
+        findings = stack(all_findings)
 
-    few_valued = {(name, column.column_name) for column in columns if 0 < (column.distinct_cnt or 0) <= MAX_CODES}
-    codes = code_lists(tables, few_valued).collect()
-    keys = top_per_key(json_keys(tables), "column_name", [F.desc("row_cnt"), "json_key"], DOCUMENTED_JSON_KEYS)
-    document = schema_document(name, columns, codes, keys.collect())
-    files.write_text(output.spark, output.path(f"documents/{name}-schema.md"), document)
-    return profile
+        # What is collected here is a few rows per column. JSON keys have no bound, so Spark writes their lines.
+        steps = {
+            "profile": _profile(facts, findings).toArrow,
+            "codes": code_lists(findings.where("finding = 'value'").selectExpr(*COLUMN, "item AS value")).collect,
+            "examples": _example_keys(findings).collect,
+            "key_lines": lambda: _write_key_lines(findings, list(scanned), f"{folder}/keys"),
+        }
+        profile, codes, examples, key_lines = run_all(spark, lambda step: steps[step](), steps).values()
+        columns = [Row(**column) for column in profile.sort_by("position").to_pylist()]
+        for name in scanned:
+            own = ([row for row in rows if row.table_name == name] for rows in (columns, codes, examples))
+            document = schema_document(name, descriptions.get(name), *own)
+            files.write_text(spark, output.path(f"{DOCUMENTS}/{name}-schema.md"), document, key_lines[name])
+    profile = spark.createDataFrame(profile)
+    output.replace_partitions("profiles", profile, "table_name")
+    return profile, list(scanned)
 
 
-def _profile(facts: DataFrame, distinct_counts: DataFrame) -> DataFrame:
+def _example_keys(findings: DataFrame) -> DataFrame:
+    keys = findings.where("finding = 'key'").withColumn("column", F.struct(*COLUMN))
+    return top_per_key(keys, "column", [F.desc("row_cnt"), "item"], EXAMPLE_JSON_KEYS)
+
+
+def _write_key_lines(findings: DataFrame, tables: list[str], folder: str) -> dict[str, str]:
+    """Write a sorted line for every JSON key, and return the folder that holds those of each table."""
+    table = F.array_position(F.lit(tables), F.col("table_name")).alias("table")
+    lines = findings.where("finding = 'key'").select(table, json_key_line().alias("line"))
+    lines.orderBy("table", "line").write.partitionBy("table").text(folder)
+    return {name: f"{folder}/table={number}" for number, name in enumerate(tables, 1)}
+
+
+def _scan(name: str, table: DataFrame, folder: str) -> tuple[pa.Table, DataFrame]:
+    """The only two passes over a table: one for its `column_facts` and one for its `value_findings`."""
+    facts = column_facts({name: table}).toArrow()
+    few_valued = {row["column_name"] for row in facts.to_pylist() if row["rough_distinct"] <= FEW_BY_SKETCH}
+    column = {"table_name": F.lit(name), "column_name": F.element_at(F.lit(table.columns), F.col("position"))}
+    return facts, materialize(value_findings(table, few_valued).withColumns(column).drop("position"), folder)
+
+
+def _profile(facts: DataFrame, findings: DataFrame) -> DataFrame:
+    distinct_counts = findings.where("finding = 'distinct'").selectExpr(*COLUMN, "row_cnt AS distinct_cnt")
     name, null_pct = F.col("column_name"), F.col("null_pct")
     null_level = F.when(null_pct > HIGH_NULL_PCT, "high").when(null_pct > NULLABLE_PCT, "nullable").otherwise("")
     key_role = F.when(name.isin("id", "_id"), "PK").when(name.endswith("_id"), "FK").otherwise("")
     return (
-        facts.join(distinct_counts, "position", "left")
+        facts.join(distinct_counts, COLUMN, "left")
         .withColumn("distinct_cnt", F.when(F.col("single_valued"), or_zero("distinct_cnt")))
         .withColumn("null_cnt", F.expr("row_cnt - value_cnt"))
         .withColumn("null_pct", or_zero(F.expr("try_divide(100 * null_cnt, row_cnt)")))
         .withColumns({"null_level": null_level, "key_role": key_role})
+        .drop("rough_distinct")
     )

@@ -1,42 +1,54 @@
 """The lines of the entity diagram, found in the data instead of drawn by hand."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from merchlake.functions.numbers import or_zero, total
+from merchlake.operators.frames import stack
 from merchlake.plans.catalog.columns import COLUMN, cells, read_tables
-from merchlake.sources.schemas import REPLICAS
+from merchlake.sources.schemas import HEADER_IDS, REPLICAS
 from merchlake.sources.tables import Source
 
+TARGET = "struct<target_table: string, target_column: string>"
+
 
 def foreign_key_discovery(
     spark: SparkSession, source: Source, *, tables: Sequence[str] = REPLICAS, min_share: float = 0.5
 ) -> DataFrame:
-    """Which table each ``*_id`` column points to: those whose keys hold at least ``min_share`` of its values.
+    """What each ``*_id`` column points to: the keys and header ids that hold at least ``min_share`` of its values.
 
     This finds targets that a name such as ``ref_id`` does not give away. Values are compared as text, so an id
-    kept in a text column matches too. Tables that number their rows alike can match by chance.
+    kept in a text column matches too. Tables that number their rows alike can match by chance. A column that
+    points to nothing known, or is empty, has one row without a target.
     """
     frames = read_tables(spark, source, tables)
-
-    def is_key(table: str, column: StructField) -> bool:
-        return column.name == frames[table].columns[0]
-
-    pointers = cells(frames, lambda table, column: column.name.endswith("_id") and not is_key(table, column)).distinct()
-    # One flag per table rather than a set of names keeps this a plain hash aggregation.
-    flags = {f"in_{index}": table for index, table in enumerate(frames)}
-    is_held = (F.bool_or(F.col("table_name") == table).alias(flag) for flag, table in flags.items())
-    holders = cells(frames, is_key).groupBy("value").agg(*is_held)
-    # From here on there are only a few rows per column: one for each set of tables that its values occur in.
+    columns = [(table, column) for table, frame in frames.items() for column in frame.columns]
+    keys = [(table, column) for table, column in columns if column in (frames[table].columns[0], HEADER_IDS.get(table))]
+    pointing = [(table, column) for table, column in columns if column.endswith("_id") and (table, column) not in keys]
+
+    # One flag per key rather than a set of names keeps this a plain hash aggregation.
+    flags = {f"in_{index}": F.struct(*map(F.lit, key)).cast(TARGET) for index, key in enumerate(keys)}
+    is_held = (
+        F.bool_or((F.col("table_name") == table) & (F.col("column_name") == column)).alias(flag)
+        for flag, (table, column) in zip(flags, keys)
+    )
+    holders = cells(frames, lambda table, column: (table, column.name) in keys).groupBy("value").agg(*is_held)
+    pointers = cells(frames, lambda table, column: (table, column.name) in pointing).distinct()
+    # From here on there are only a few rows per column: one for each set of keys that its values occur in.
     by_targets = pointers.join(holders, "value", "left").groupBy(*COLUMN, *flags).count()
-    targets = F.array_compact(F.array(*(F.when(F.col(flag), table) for flag, table in flags.items())))
+    names = F.from_json(F.lit(json.dumps(pointing)), "array<array<string>>")
+    every_column = spark.range(1).select(F.explode(names)).selectExpr("col[0] AS table_name", "col[1] AS column_name")
+
+    found = F.array(*(target.withField("found_cnt", total("count", F.col(flag))) for flag, target in flags.items()))
+    likely = F.filter("found", lambda one: one["found_cnt"] >= F.greatest(min_share * F.col("distinct_cnt"), F.lit(1)))
     return (
-        by_targets.withColumn("distinct_cnt", F.sum("count").over(Window.partitionBy(*COLUMN)))
-        .withColumn("target_table", F.explode(targets))
-        .groupBy(*COLUMN, "target_table", "distinct_cnt")
-        .agg(F.sum("count").alias("found_cnt"))
-        .withColumn("found_share", F.col("found_cnt") / F.col("distinct_cnt"))
-        .where(F.col("found_share") >= min_share)
+        stack([by_targets, every_column])
+        .groupBy(*COLUMN)
+        .agg(total("count").alias("distinct_cnt"), found.alias("found"))
+        .select(*COLUMN, "distinct_cnt", F.inline_outer(likely))
+        .select(*COLUMN, "target_table", "target_column", "distinct_cnt", or_zero("found_cnt").alias("found_cnt"))
+        .withColumn("found_share", F.try_divide("found_cnt", "distinct_cnt"))
     )

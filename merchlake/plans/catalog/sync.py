@@ -4,16 +4,22 @@ Documents decide which columns a table has. The catalog adds what people wrote b
 domain and each column's annotation.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from merchlake.defaults import TABLE_DESCRIPTIONS
 from merchlake.functions.json_text import STRICT, is_json
 from merchlake.functions.text import or_empty
 from merchlake.operators.picks import last_per_key
 from merchlake.plans.catalog.columns import COLUMN
-from merchlake.plans.catalog.documents import documented_columns
+from merchlake.plans.catalog.documents import documented_columns, documented_tables
+from merchlake.plans.catalog.profiles import DOCUMENTS, document_tables
 from merchlake.sources.landed import newest_files
 from merchlake.sources.output import Output, key_bucket
+from merchlake.sources.schemas import REPLICAS
 from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
@@ -36,6 +42,9 @@ CATALOG = "catalog"
 CATALOG_COLUMN = """struct<
     position: int, column_name: string, short_type: string, annotation: string,
     description: string, nullable: boolean, enum_values: array<string>>"""
+CATALOG_SCHEMA = f"""
+    table_name string, entry_file_id bigint, sync_cnt int, domain string, columns array<{CATALOG_COLUMN}>,
+    facts struct<description: string, partition_column: string, pk_column: string, row_cnt: bigint>"""
 
 # A newer hand-kept entry outranks all syncs of an older one; each sync outranks the one before.
 VERSION = ("entry_file_id", "sync_cnt")
@@ -100,41 +109,81 @@ def catalog_sync(spark: SparkSession, source: Source, *, out: str | None = None)
     tables stay as they are.
     """
     output, files = Output(spark, out), read_table(spark, source, "landed_files")
+    _store(output, _entries(files).withColumn("sync_cnt", F.lit(0)))
+    columns = _sync(output, files).select("table_name", "domain", F.inline("columns"))
+    return columns.select("table_name", "domain", "position", "column_name", "short_type", "annotation")
+
 
-    def store(tables: DataFrame) -> DataFrame:
-        bucketed = tables.withColumn("bucket", key_bucket("table_name"))
-        output.upsert(CATALOG, bucketed, ["table_name"], VERSION, "bucket")
-        return output.read(CATALOG, bucketed.schema)
+def tables_to_catalog(
+    spark: SparkSession,
+    source: Source,
+    *,
+    out: str | None = None,
+    tables: Sequence[str] = REPLICAS,
+    descriptions: Mapping[str, str] = TABLE_DESCRIPTIONS,
+) -> DataFrame:
+    """Write the schema documents of some tables, merge them into the stored catalog, and return the catalog.
 
-    before = store(_entries(files).withColumn("sync_cnt", F.lit(0)))
-    with working_folder(spark) as folder:
-        synced = materialize(_synced_tables(before, documented_columns(files)), folder)
+    The catalog learns from the written documents alone, as it would from anyone's, and keeps its annotations and
+    its other tables. A table that fails is reported and the others go on.
+    """
+    output = Output(spark, out)
+    _, documented = document_tables(source, output, tables, descriptions)
+    # Naming the files one by one would have Spark take their names for patterns.
+    documents = spark.read.text(output.path(DOCUMENTS), wholetext=True).select(
+        F.lit(0).alias("file_id"),
+        F.lit("schema_doc").alias("kind"),
+        F.regexp_extract("value", r"(?d)^# (.*)", 1).alias("subject"),
+        F.col("value").alias("body"),
+    )
+    catalog = _sync(output, documents.where(F.col("subject").isin(documented)))
+    return catalog.withColumn("column", F.explode("columns")).select(
+        "table_name",
+        *(f"facts.{name}" for name in ("description", "partition_column", "pk_column")),
+        "domain",
+        "facts.row_cnt",
+        *(f"column.{name}" for name in ("position", "column_name", "short_type", "nullable", "enum_values")),
+    )
+
+
+def _store(output: Output, tables: DataFrame) -> None:
+    complete = tables.to(StructType.fromDDL(CATALOG_SCHEMA))
+    output.upsert(CATALOG, complete.withColumn("bucket", key_bucket("table_name")), ["table_name"], VERSION, "bucket")
+
+
+def _sync(output: Output, files: DataFrame) -> DataFrame:
+    """Merge the schema documents among some files into the stored catalog, and read it back."""
+    output.finish_merge(CATALOG, StructType.fromDDL(f"{CATALOG_SCHEMA}, bucket bigint"), "bucket")
+    with working_folder(output.spark) as folder:
+        synced = materialize(_synced_tables(output.read(CATALOG, CATALOG_SCHEMA), files), folder)
         counts = synced.selectExpr("count_if(NOT is_new) AS synced_tables", "count_if(is_new) AS new_tables").first()
-        after = store(synced.where("has_changed").drop("is_new", "has_changed"))
+        _store(output, synced.where("has_changed"))
     output.report("catalog_sync", **counts.asDict())
-    columns = after.select("table_name", "domain", F.inline("columns"))
-    return columns.select("table_name", "domain", "position", "column_name", "short_type", "annotation")
+    return output.read(CATALOG, CATALOG_SCHEMA)
 
 
-def _synced_tables(catalog: DataFrame, documented: DataFrame) -> DataFrame:
+def _synced_tables(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """The next catalog row of every documented table. A list of columns is no longer than its one document."""
     annotations = _by_name(catalog.select("table_name", F.inline("columns")), "annotation")
     column = F.struct("position", "column_name", "short_type", "annotation", "description", "nullable", "enum_values")
     is_new = F.col("sync_cnt").isNull()
     return (
-        documented.join(annotations, COLUMN, "left")
+        documented_columns(files)
+        .join(annotations, COLUMN, "left")
         .withColumn("annotation", or_empty("annotation"))
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-        .join(catalog.withColumnRenamed("columns", "columns_before"), "table_name", "left")
+        .join(documented_tables(files), "table_name")
+        .join(catalog.withColumnsRenamed({"columns": "columns_before", "facts": "facts_before"}), "table_name", "left")
         .select(
             "table_name",
             "entry_file_id",
             F.when(is_new, _domain_by_name()).otherwise(F.col("domain")).alias("domain"),
+            "facts",
             "columns",
             F.expr("zeroifnull(sync_cnt) + 1 AS sync_cnt"),
             is_new.alias("is_new"),
-            F.expr("columns IS DISTINCT FROM columns_before AS has_changed"),
+            F.expr("columns IS DISTINCT FROM columns_before OR facts IS DISTINCT FROM facts_before AS has_changed"),
         )
     )
 

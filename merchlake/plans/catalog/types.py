@@ -37,16 +37,23 @@ SAMPLE_LENGTH = 60
 
 
 def column_facts(tables: Tables) -> DataFrame:
-    """Per column: ``position``, ``row_cnt``, ``value_cnt``, ``max_length``, ``inferred_type`` and ``sample_value``."""
+    """Per column: ``position``, ``row_cnt``, ``value_cnt``, ``max_length``, ``inferred_type`` and ``sample_value``.
+
+    ``rough_distinct`` comes from a small sketch, and is good for telling a handful of values from many.
+    """
 
     def facts(table: str, column: StructField) -> dict[str, object]:
         names, value = tables[table].columns, identifier(column.name)
         first_value = f"min_by({value}, nvl2({value}, {identifier(names[0])}, NULL))"
+        compared = as_text(column) if is_timestamp(column) else value
         return {
             "position": names.index(column.name) + 1,
             "single_valued": is_single_valued(column),
             "row_cnt": "count(*)",
             "value_cnt": f"count({value})",
+            "rough_distinct": (
+                f"hll_sketch_estimate(hll_sketch_agg(xxhash64({compared}), 8))" if is_single_valued(column) else "0L"
+            ),
             "max_length": f"max(length({value}))" if is_string(column) else "int(NULL)",
             "sample": as_text(column, first_value) if is_single_valued(column) else "'[...]'",
             **dict(zip(("all_numeric", "all_whole", "all_boolean"), _value_tests(column))),
@@ -84,10 +91,15 @@ def _value_tests(column: StructField) -> tuple[str, str, str]:
 
 
 def _inferred_type() -> Column:
+    """A list is judged like a text that starts with a bracket, and says so if that makes it JSON."""
+    as_list = F.when(_type_as_text() == JSON_TYPE, "ARRAY (JSON)").otherwise("ARRAY")
+    return F.when(F.col("single_valued"), _type_as_text()).otherwise(as_list)
+
+
+def _type_as_text() -> Column:
     name, sample, numeric = F.lower("column_name"), F.col("sample"), F.col("all_numeric")
     return (
-        F.when(~F.col("single_valued"), "ARRAY")
-        .when(F.col("value_cnt") == 0, "VARCHAR")
+        F.when(F.col("value_cnt") == 0, "VARCHAR")
         .when(name.rlike(ID_NAME), F.when(numeric, "BIGINT").otherwise("VARCHAR"))
         .when(name.rlike(TIME_NAME) & sample.rlike(r"(?s)^\d{4}-\d{2}-\d{2}.*[T:]"), "TIMESTAMP")
         .when(name.rlike(TIME_NAME), "VARCHAR")

@@ -3,9 +3,9 @@
 import re
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
 from merchlake.functions.json_text import top_level_keys
 from merchlake.functions.numbers import PLAIN_DECIMAL
@@ -29,27 +29,50 @@ from merchlake.sources.tables import Source
 
 # A code list has at most FEW_CODES values, or MAX_CODES if its name suggests one. Times never are one.
 FEW_CODES, MAX_CODES = 8, 15
+FEW_BY_SKETCH = 2 * MAX_CODES
 MAX_CODE_LENGTH = 80
 MAX_NUMERIC_SPAN = 100
 CODE_NAME = r"status|type|state|kind|method|reason|grade|level|role|gender|country|currency|lang"
 NEVER_CODE_NAME = r"_at|_date|createdat|updatedat|deletedat"
 
 
-def exact_distinct_counts(table: DataFrame) -> DataFrame:
-    """``distinct_cnt`` by ``position`` for the single-valued columns that have values.
+def value_findings(table: DataFrame, few_valued: Collection[str]) -> DataFrame:
+    """What one count of the rows per column and value tells: (``position``, ``finding``, ``item``, ``row_cnt``).
 
-    All columns share one shuffle, spread over tasks by value. Each value goes into a slot of its own type,
-    so none has to be turned into text.
+    A ``distinct`` finding counts a column's values. A ``value`` is one of those in a ``few_valued`` column that may
+    hold codes, and a ``key`` is a top-level JSON key; both count their rows. All columns share one shuffle, spread
+    over tasks by value. Each value goes into a slot of its own type, so only the few have to be turned into text.
     """
     columns = {position: column for position, column in enumerate(table.schema, 1) if is_single_valued(column)}
-    slots = list(dict.fromkeys(column.dataType for column in columns.values()))
-    arguments = [str(len(columns))]
+    types = dict.fromkeys([StringType(), *(column.dataType for column in columns.values())])
+    slots = [StructField(f"slot{number}", stored) for number, stored in enumerate(types)]
+    # A row of nulls gives the text slot its type even in a table without text.
+    arguments = ["int(NULL)", "string(NULL)", *["NULL"] * (len(slots) - 1)]
     for position, column in columns.items():
         value = identifier(column.name)
         arguments.append(f"nvl2({value}, {position}, NULL)")
-        arguments.extend(value if slot == column.dataType else "NULL" for slot in slots)
-    values = table.selectExpr(f"stack({', '.join(arguments)})").withColumnRenamed("col0", "position")
-    return values.where("position IS NOT NULL").distinct().groupBy("position").agg(F.count("*").alias("distinct_cnt"))
+        arguments.extend(value if slot.dataType == column.dataType else "NULL" for slot in slots)
+    names = ["position", *(slot.name for slot in slots)]
+    values = table.selectExpr(f"stack({len(columns) + 1}, {', '.join(arguments)})").toDF(*names)
+
+    listed = [at for at, column in columns.items() if column.name in few_valued and _may_hold_codes(column)]
+    no_item, row_cnt = F.lit(None).cast("string"), F.col("count")
+
+    def finding(name: str, item: Column, rows: Column) -> Column:
+        return F.struct(F.lit(name).alias("finding"), item.alias("item"), rows.cast("long").alias("row_cnt"))
+
+    shown = F.coalesce(*(F.expr(as_text(slot)) for slot in slots))
+    code = F.when(F.col("position").isin(listed), finding("value", shown, row_cnt))
+    keys = F.transform(F.coalesce(_json_keys_in(F.col("slot0")), F.array()), lambda key: finding("key", key, row_cnt))
+    return (
+        values.where("position IS NOT NULL")
+        .groupBy(*names)
+        .count()
+        .select("position", F.inline(F.concat(F.array(finding("distinct", no_item, F.lit(1)), code), keys)))
+        .where("finding IS NOT NULL")
+        .groupBy("position", "finding", "item")
+        .agg(F.sum("row_cnt").alias("row_cnt"))
+    )
 
 
 def _estimated_counts(tables: Tables, value_of: Callable[[StructField], str]) -> DataFrame:
@@ -83,27 +106,20 @@ def _may_hold_codes(column: StructField) -> bool:
     return is_single_valued(column) and not re.search(NEVER_CODE_NAME, column.name.lower())
 
 
-def code_lists(tables: Tables, few_valued: Collection[tuple[str, str]]) -> DataFrame:
-    """The codes and their ``row_cnt`` among the given (table, column) pairs, which must have few values each."""
+def code_lists(value_counts: DataFrame) -> DataFrame:
+    """Those rows (`COLUMN`, ``value``, ``row_cnt``) that form a code list. Each column must have few values."""
     column = Window.partitionBy(*COLUMN)
-    code_cnt = F.count("*").over(column)
-    number = F.col("value").try_cast("decimal(38,10)")
+    # Numbers that are too long for a decimal are compared as doubles.
+    exact, rough = (F.col("value").try_cast(number) for number in ("decimal(38,18)", "double"))
+    exact_span, rough_span = (F.max(number).over(column) - F.min(number).over(column) for number in (exact, rough))
+    span = F.when(F.every(exact.isNotNull()).over(column), exact_span).otherwise(rough_span)
+    most_codes = F.when(F.lower("column_name").rlike(CODE_NAME), MAX_CODES).otherwise(FEW_CODES)
     is_code_list = (
-        code_cnt.between(2, F.when(F.lower("column_name").rlike(CODE_NAME), MAX_CODES).otherwise(FEW_CODES))
+        F.count("*").over(column).between(2, most_codes)
         & (F.max(F.length("value")).over(column) <= MAX_CODE_LENGTH)
-        & (
-            ~F.every(F.col("value").rlike(PLAIN_DECIMAL)).over(column)
-            | (F.max(number).over(column) - F.min(number).over(column) <= MAX_NUMERIC_SPAN)
-        )
-    )
-    return (
-        cells(tables, lambda table, field: (table, field.name) in few_valued and _may_hold_codes(field))
-        .groupBy(*COLUMN, "value")
-        .agg(F.count("*").alias("row_cnt"))
-        .withColumn("is_code_list", is_code_list)
-        .where("is_code_list")
-        .drop("is_code_list")
+        & (~F.every(F.col("value").rlike(PLAIN_DECIMAL)).over(column) | (span <= MAX_NUMERIC_SPAN))
     )
+    return value_counts.withColumn("is_code_list", is_code_list).where("is_code_list").drop("is_code_list")
 
 
 def column_enum_detection(spark: SparkSession, source: Source, *, tables: Sequence[str] = REPLICAS) -> DataFrame:
@@ -118,20 +134,17 @@ def column_enum_detection(spark: SparkSession, source: Source, *, tables: Sequen
 
     frames = read_tables(spark, source, tables)
     estimates = _estimated_counts(only_columns(frames, _may_hold_codes), as_compared)
-    few_valued = estimates.where(F.col("approx_distinct") <= 2 * MAX_CODES).select(*COLUMN).collect()
-    return code_lists(frames, {tuple(row) for row in few_valued})
+    few_valued = set(map(tuple, estimates.where(F.col("approx_distinct") <= FEW_BY_SKETCH).select(*COLUMN).collect()))
+    values = cells(frames, lambda table, column: (table, column.name) in few_valued)
+    return code_lists(values.groupBy(*COLUMN, "value").agg(F.count("*").alias("row_cnt")))
 
 
-def json_keys(tables: Tables) -> DataFrame:
-    """The rows of `json_key_discovery` for the given tables."""
-    text = F.col("value")
-    return (
-        cells(tables, lambda _, column: is_string(column))
-        .where(text.contains("{") & text.rlike(r"^\s*[{\[]"))
-        .select(*COLUMN, F.explode(top_level_keys(text)).alias("json_key"))
-        .groupBy(*COLUMN, "json_key")
-        .agg(F.count("*").alias("row_cnt"))
-    )
+def _json_keys_in(text: Column) -> Column:
+    return F.when(_looks_like_json(text), top_level_keys(text))
+
+
+def _looks_like_json(text: Column) -> Column:
+    return text.contains("{") & text.rlike(r"^\s*[{\[]")
 
 
 def json_key_discovery(spark: SparkSession, source: Source, *, tables: Sequence[str] = REPLICAS) -> DataFrame:
@@ -139,4 +152,10 @@ def json_key_discovery(spark: SparkSession, source: Source, *, tables: Sequence[
 
     A list stands for its first element. Text that only looks like JSON, or is cut off, yields nothing.
     """
-    return json_keys(read_tables(spark, source, tables))
+    return (
+        cells(read_tables(spark, source, tables), lambda _, column: is_string(column))
+        .where(_looks_like_json(F.col("value")))
+        .select(*COLUMN, F.explode(top_level_keys(F.col("value"))).alias("json_key"))
+        .groupBy(*COLUMN, "json_key")
+        .agg(F.count("*").alias("row_cnt"))
+    )

@@ -89,3 +89,12 @@ SCHEMAS = {
 }
 
 REPLICAS = tuple(name for name in SCHEMAS if name.endswith("_ro"))
+
+# Where a table repeats a header on each of its items, the column that identifies the header.
+HEADER_IDS = {
+    "sku_ro": "sku_group_id",
+    "order_line_ro": "order_bundle_id",
+    "claim_line_ro": "claim_id",
+    "warehouse_item_ro": "header_id",
+    "delivery_item_ro": "delivery_id",
+}

@@ -7,11 +7,16 @@ from pathlib import Path
 import pytest
 
 from merchlake.plans.catalog.documents import schema_doc_columns
+from merchlake.plans.catalog.lookups import daily_code_counts, json_field_values
 from merchlake.plans.catalog.profiles import table_profiles
-from merchlake.plans.catalog.sync import catalog_diff, catalog_sync
+from merchlake.plans.catalog.relations import foreign_key_discovery
+from merchlake.plans.catalog.sync import catalog_diff, catalog_sync, tables_to_catalog
 from merchlake.plans.catalog.types import column_type_inference
-from merchlake.plans.catalog.values import column_enum_detection
-from tests.results import report, rows, stored
+from merchlake.plans.catalog.values import column_enum_detection, json_key_discovery
+from merchlake.plans.fulfilment.deliveries import delivery_json_fields
+from merchlake.plans.quality.integrity import RELATIONS
+from tests.executions import plans_run, scans
+from tests.results import data_files, report, rows, stored
 
 # A table that is not in the lake, with every value as text, and the type that each column should be given.
 TEXT_COLUMNS = {
@@ -78,6 +83,94 @@ def test_documents_can_be_read_back_and_their_look_ups_run(spark, carts, lake, o
     assert [spark.sql(query).count() for query in look_ups] == [1, 1, 2, 1]
 
 
+def test_every_json_key_is_documented_from_two_scans(spark, lake, out):
+    keys = [f"key{number:02}" for number in range(12)]
+    source = lake(delivery_item_ro=[dict(item_info=json.dumps(dict.fromkeys(keys[:count]))) for count in (12, 1, 1)])
+
+    with plans_run(spark) as plans:
+        table_profiles(spark, source, out=out, tables=["delivery_item_ro"])
+
+    document = Path(out, "documents", "delivery_item_ro-schema.md").read_text(encoding="utf-8")
+    assert re.findall(r"`item_info` has `(\w+)` in (\d) rows", document) == list(zip(keys, "311111111111"))
+    assert scans(plans) == {"delivery_item_ro": 2}
+
+
+def test_tables_reach_the_catalog_through_their_documents(spark, carts, lake, out):
+    by_hand = [entry("carts", ["id", "ts", "PK"]), entry("other", ["x", "ts", ""])]
+    catalog_sync(spark, lake(landed_files=by_hand), out=out)
+    options = dict(out=out, tables=["carts", "missing", "Order lists"], descriptions={"carts": "Open\ncarts"})
+    source = {"carts": carts, "Order lists": spark.range(1200).selectExpr("array(id) AS i18n", "array(id) AS ids")}
+
+    found = rows(tables_to_catalog(spark, source, **options))
+
+    assert {row[:6] for row in found} == {
+        ("Order lists", "Order lists 테이블 데이터.", None, None, "order", 1200),
+        ("carts", "Open carts", "log_date", "id", "by hand", 2),
+        ("other", None, None, None, "by hand", None),
+    }
+    assert [row[6:] for row in found[:3]] == [
+        (1, "i18n", "json", False, []),
+        (2, "ids", "varchar", False, []),
+        (1, "id", "bigint", False, ["1", "2"]),
+    ]
+    assert list(report(out, "table_profiles")["failed"]) == ["missing"]
+    annotations = {table["table_name"]: table["columns"][0]["annotation"] for table in stored(out, "catalog")}
+    assert annotations["carts"] == "PK"
+    catalog_files = data_files(out, "catalog")
+    assert rows(tables_to_catalog(spark, source, **options)) == found
+    assert data_files(out, "catalog") == catalog_files
+
+
+def test_discovery_finds_every_declared_relation(spark, small_lake):
+    found = {(f"{row[0]}.{row[1]}", f"{row[2]}.{row[3]}") for row in foreign_key_discovery(spark, small_lake).collect()}
+    assert RELATIONS.items() <= found
+
+
+def test_id_columns_without_a_target_are_listed_too(spark):
+    source = {
+        "users": spark.range(10, 13),
+        "carts": spark.range(4).selectExpr("id", "string(id + 11) user_id", "id + 12 old_id", "int(NULL) no_id"),
+    }
+    assert rows(foreign_key_discovery(spark, source, tables=list(source))) == [
+        ("carts", "no_id", None, None, 0, 0, None),
+        ("carts", "old_id", None, None, 4, 0, 0),
+        ("carts", "user_id", "users", "id", 4, 2, 0.5),
+    ]
+
+
+def test_codes_are_counted_by_load_day_with_null_as_one_of_them(spark, lake):
+    source = lake(orders_ro=[dict(status="A"), dict(status="A"), dict(), dict(status="A", log_date="20260330")])
+    assert rows(daily_code_counts(spark, source)) == [("20260324", "A", 2), ("20260324", None, 1), ("20260330", "A", 1)]
+
+
+def test_only_wholly_valid_json_gives_fields_and_keys(spark, lake):
+    # The first two are corrupted on purpose.
+    texts = [
+        '{"name":"a"},null]',
+        '{"name":"b"},{"x":1}] junk',
+        '{"name":"c","salePrice":{"amount":1,"x":1,"x":2}}',
+        '{"salePrice":[{"amount":2}],"name":7}',
+        '{"salePrice":"free","name":null}',
+    ]
+    source = lake(delivery_item_ro=[dict(item_info=text) for text in texts])
+
+    assert rows(delivery_json_fields(spark, source), "id", "item_name", "sale_price") == [
+        (1, None, None),
+        (2, None, None),
+        (3, "c", 1),
+        (4, "7", None),
+        (5, None, None),
+    ]
+    keys = json_key_discovery(spark, source, tables=["delivery_item_ro"])
+    assert rows(keys, "json_key", "row_cnt") == [("name", 3), ("salePrice", 3)]
+    assert rows(json_field_values(spark, source).where("row_key <> 3")) == [
+        (4, "name", "7"),
+        (4, "salePrice", None),
+        (5, "name", None),
+        (5, "salePrice", "free"),
+    ]
+
+
 def entry(table, *columns):
     return dict(kind="catalog_entry", subject=table, body=json.dumps({"domain": "by hand", "cols": columns}))
 

@@ -16,6 +16,7 @@ def test_options_follow_the_jobs_parameters():
     parser = build_parser()
     options = parser.parse_args(["ledger_incremental_merge", "lake", "--batches", "..2026-03-01", "2026-03-02"])
     assert options.batches == [Period.parse("..2026-03-01"), Period.parse("2026-03-02")]
+    assert parser.parse_args(["table_profiles", "lake", "--descriptions", "a=b = c"]).descriptions == [("a", "b = c")]
     with pytest.raises(SystemExit):
         parser.parse_args(["reload_mart_days", "lake"])
 
