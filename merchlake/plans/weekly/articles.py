@@ -1,5 +1,7 @@
 """News articles and fan board posts about a keyword. Responses list their items latest first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,26 @@ def _items(item_schema: str) -> Column:
 
 def news_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
     """The newest news response per keyword and week, with its picked and cleaned articles as ``entries``."""
+    return pick_articles(all_articles(files), in_reported_week, picks)
+
+
+def board_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
+    """The newest board response per keyword and week, with its first posts, cleaned, as ``entries``."""
+    return pick_posts(all_posts(files), picks)
+
+
+def all_articles(files: DataFrame) -> DataFrame:
+    """The newest news response per keyword and week, with all its items as they came."""
+    return newest_responses(files, "news", _items(ARTICLE))
+
+
+def all_posts(files: DataFrame) -> DataFrame:
+    """The newest board response per keyword and week, with all its items as they came."""
+    return newest_responses(files, "board", _items(POST))
+
+
+def pick_articles(responses: DataFrame, is_current: Callable[[Column], Column], picks: int = PICKS) -> DataFrame:
+    """Cut ``entries`` to the first articles whose day is current, or else to the first of all, and clean them."""
 
     def cleaned(item: Column) -> Column:
         return F.struct(
@@ -31,17 +53,16 @@ def news_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
             or_empty(feed_day(item["pubDate"]).cast("string")).alias("pub_date"),
         )
 
-    preferred = F.when(F.array_size("this_week") > 0, F.col("this_week")).otherwise(F.col("entries"))
+    preferred = F.when(F.array_size("current") > 0, F.col("current")).otherwise(F.col("entries"))
     return (
-        newest_responses(files, "news", _items(ARTICLE))
-        .withColumn("this_week", F.filter("entries", lambda item: in_reported_week(feed_day(item["pubDate"]))))
+        responses.withColumn("current", F.filter("entries", lambda item: is_current(feed_day(item["pubDate"]))))
         .withColumn("entries", F.transform(F.slice(preferred, 1, picks), cleaned))
-        .drop("this_week")
+        .drop("current")
     )
 
 
-def board_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
-    """The newest board response per keyword and week, with its first posts, cleaned, as ``entries``."""
+def pick_posts(responses: DataFrame, picks: int = PICKS) -> DataFrame:
+    """Cut ``entries`` to the first posts, and clean them."""
 
     def cleaned(item: Column) -> Column:
         written = first_filled(item["postdate"], item["pubDate"])
@@ -53,7 +74,7 @@ def board_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
             F.coalesce(feed_day(written).cast("string"), compact_day, F.lit("")).alias("post_date"),
         )
 
-    return newest_responses(files, "board", F.transform(F.slice(_items(POST), 1, picks), cleaned))
+    return responses.withColumn("entries", F.transform(F.slice("entries", 1, picks), cleaned))
 
 
 def news_article_picks(spark: SparkSession, source: Source, *, out: str | None = None, picks: int = PICKS) -> DataFrame:

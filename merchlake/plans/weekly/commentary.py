@@ -17,6 +17,7 @@ from merchlake.plans.weekly.reports import conversion_pct, export_records, files
 from merchlake.plans.weekly.responses import in_reported_week
 from merchlake.plans.weekly.search import FALLING, FLAT, NOTABLE_CHANGE_PCT, RISING
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import working_folder
 from merchlake.sources.tables import Source
 
 # How sales relate to the search trend, for a product that converts at least as well as the week's average...
@@ -101,10 +102,10 @@ def weekly_trend_commentary(
     files = files_of_week(spark, source, week)
     remarks = {"outside_reaction": _outside_reaction(), "link_to_sales": _link_to_sales(), "outlook": _outlook()}
     layout = "1. **외부 반응** %s\n2. **판매와의 관계** %s\n3. **다음 주 전망** %s"
-    with scored_products(files, output) as scored:
+    with scored_products(files, output) as scored, working_folder(spark) as scratch:
         return output.write(
             "weekly_commentary",
-            export_records(files, scored, top)
+            export_records(files, scored, top, scratch)
             .join(_weekly_conversion(scored), "week_start")
             .withColumns(remarks)
             .select("week_start", "position", *NAMES, *remarks, F.format_string(layout, *remarks).alias("commentary")),

@@ -1,5 +1,7 @@
 """The products that a weekly report is about, and the keywords to search for them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ from merchlake.sources.tables import Source, read_table
 TOP_PRODUCTS = 5
 
 
-def most_bought(mart: DataFrame, top: int) -> DataFrame:
-    """The rows of `top_products_by_buyers`, from the given mart rows."""
+def most_bought(mart: DataFrame, top: int, as_one_from: date | None = None) -> DataFrame:
+    """The rows of `top_products_by_buyers` from the given mart rows, or one list for all with that ``week_start``."""
+    start = F.lit(as_one_from) if as_one_from else week_start(F.to_date("completed_dt"))
     ranking = [F.desc("buyer_cnt"), "product_name", F.asc_nulls_last("artist_name")]
     return (
         mart.where("product_name <> ''")
-        .groupBy(week_start(F.to_date("completed_dt")).alias("week_start"), "product_name", "artist_name")
+        .groupBy(start.alias("week_start"), "product_name", "artist_name")
         .agg(
             F.countDistinct("user_id").alias("buyer_cnt"),
             F.countDistinct("order_id").alias("order_cnt"),

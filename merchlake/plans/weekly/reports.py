@@ -3,7 +3,9 @@
 Search responses are left-joined, so a missing or broken one only empties its own fields.
 """
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from merchlake.plans.weekly.exports import BUYER_WEIGHT, NAMES, NUMBERS, VISITOR
 from merchlake.plans.weekly.products import TOP_PRODUCTS, most_bought
 from merchlake.plans.weekly.search import trend_responses, week_over_week
 from merchlake.sources.output import Output
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
 # What a report says where there are no articles or posts.
@@ -28,6 +30,14 @@ TREND_CHANGE = ("change_pct", "direction")
 TREND_FIGURES = ("this_avg", "prev_avg", *TREND_CHANGE)
 
 
+class Findings(NamedTuple):
+    """What the searches found, each by ``keyword`` and the ``week_start`` of the report."""
+
+    trend: DataFrame
+    articles: DataFrame
+    posts: DataFrame
+
+
 def conversion_pct() -> Column:
     """Buyers per hundred visitors, to one decimal; 0 without visitors."""
     visitors = F.when(F.col("visitor_cnt") > 0, F.col("visitor_cnt"))
@@ -39,9 +49,9 @@ def days_of(week: date | None) -> Period:
     return Period.week_of(week) if week else ALL_DAYS
 
 
-def export_records(files: DataFrame, scored: DataFrame, top: int) -> DataFrame:
+def export_records(files: DataFrame, scored: DataFrame, top: int, scratch: str) -> DataFrame:
     """Each week's best-scored products with their ``trend`` and ``articles``. Fails if there is no product."""
-    best = materialize(top_per_key(scored, "week_start", [F.desc("score"), "file_id", "line_no"], top))
+    best = materialize(top_per_key(scored, "week_start", [F.desc("score"), "file_id", "line_no"], top), scratch)
     if best.isEmpty():
         raise ValueError("no product could be read from the product exports")
     products = best.select(
@@ -55,7 +65,7 @@ def export_records(files: DataFrame, scored: DataFrame, top: int) -> DataFrame:
         F.concat_ws(" ", "artist_name", "product_name").alias("news_keyword"),
     )
     files = _files_about(files, products, "product_name", "news_keyword")
-    records = _look_up(products, _trends(files), by="product_name", into="trend")
+    records = _look_up(products, _as_entries(week_over_week(trend_responses(files))), by="product_name", into="trend")
     return with_doubles(_look_up(records, news_responses(files), by="news_keyword", into="articles"))
 
 
@@ -76,8 +86,8 @@ def weekly_report_from_export(
     """
     output = Output(spark, out)
     files = files_of_week(spark, source, week)
-    with scored_products(files, output, visitor_weight, buyer_weight) as scored:
-        records = output.write("weekly_export_report", export_records(files, scored, top))
+    with scored_products(files, output, visitor_weight, buyer_weight) as scored, working_folder(spark) as scratch:
+        records = output.write("weekly_export_report", export_records(files, scored, top, scratch))
     return records.select(
         "week_start",
         "position",
@@ -100,20 +110,31 @@ def weekly_report_from_mart(
     Reads the order mart stored in ``out``, loading the days it lacks.
     """
     output = Output(spark, out)
-    best = materialize(most_bought(stored_mart(source, output, days_of(week)), top))
-    records = best.withColumn("keyword", core_keyword("product_name"))
+    best = most_bought(stored_mart(source, output, days_of(week)), top)
 
-    topics = {"product": "keyword", "artist": "artist_name"}
-    files = materialize(_files_about(files_of_week(spark, source, week), records, *topics.values()))
-    findings = {"trend": _trends(files), "articles": news_responses(files), "posts": board_responses(files)}
-    for topic, keyword in topics.items():
-        for name, responses in findings.items():
-            records = _look_up(records, responses, by=keyword, into=f"{topic}_{name}")
+    def findings(files: DataFrame) -> Findings:
+        return Findings(week_over_week(trend_responses(files)), news_responses(files), board_responses(files))
 
-    return output.write("weekly_mart_report", records).select(
+    return report_on_products(output, "weekly_mart_report", best, files_of_week(spark, source, week), findings)
+
+
+def report_on_products(
+    output: Output, name: str, best: DataFrame, files: DataFrame, findings_in: Callable[[DataFrame], Findings]
+) -> DataFrame:
+    """Store the best products with the findings about each and about its artist, and return the flat view."""
+    topics = {"product": "keyword", "artist": "artist_name"}
+    with working_folder(output.spark) as folder:
+        records = materialize(best, folder).withColumn("keyword", core_keyword("product_name"))
+        found = findings_in(materialize(_files_about(files, records, *topics.values()), folder))
+        for topic, keyword in topics.items():
+            for kind, responses in found._replace(trend=_as_entries(found.trend))._asdict().items():
+                records = _look_up(records, responses, by=keyword, into=f"{topic}_{kind}")
+        stored = output.write(name, records)
+
+    return stored.select(
         *best.columns,
         "keyword",
-        *(F.expr(f"{topic}_trend.{name} AS {topic}_{name}") for topic in topics for name in TREND_CHANGE),
+        *(F.expr(f"{topic}_trend.{figure} AS {topic}_{figure}") for topic in topics for figure in TREND_CHANGE),
         *(_listing(f"{topic}_articles", "pub_date", "description", NOTHING).alias(f"{topic}_news") for topic in topics),
         *(_listing(f"{topic}_posts", "post_date", "board", NOTHING).alias(f"{topic}_posts") for topic in topics),
     )
@@ -131,9 +152,8 @@ def _files_about(files: DataFrame, products: DataFrame, *keywords: str) -> DataF
     return files.join(wanted, ["subject", "week_start"], "semi")
 
 
-def _trends(files: DataFrame) -> DataFrame:
-    trend = F.when(F.col("direction").isNotNull(), F.struct(*TREND_FIGURES, "daily"))
-    return week_over_week(trend_responses(files)).withColumn("entries", trend)
+def _as_entries(trends: DataFrame) -> DataFrame:
+    return trends.withColumn("entries", F.when(F.col("direction").isNotNull(), F.struct(*TREND_FIGURES, "daily")))
 
 
 def _look_up(products: DataFrame, responses: DataFrame, *, by: str, into: str) -> DataFrame:

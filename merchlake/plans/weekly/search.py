@@ -48,12 +48,16 @@ def week_over_week(responses: DataFrame) -> DataFrame:
     def points(weeks_back: int) -> Column:
         return F.filter("entries", lambda point: in_reported_week(point["period"], weeks_back))
 
+    return compare_points(responses.withColumns({"daily": points(0), "week_before": points(1)}))
+
+
+def compare_points(responses: DataFrame) -> DataFrame:
+    """The figures of `week_over_week` from the points in ``daily`` and ``week_before``."""
     this_avg, prev_avg, change = F.col("this_avg"), F.col("prev_avg"), F.col("change_pct")
     percent = rounded_ratio((this_avg - prev_avg) * 100, prev_avg, 1, half_even=True)
     direction = F.when(change > NOTABLE_CHANGE_PCT, RISING).when(change < -NOTABLE_CHANGE_PCT, FALLING)
     return (
-        responses.withColumns({"daily": points(0), "week_before": points(1)})
-        .withColumns({"this_avg": _mean_ratio("daily"), "prev_avg": _mean_ratio("week_before")})
+        responses.withColumns({"this_avg": _mean_ratio("daily"), "prev_avg": _mean_ratio("week_before")})
         .withColumn("change_pct", F.when(prev_avg == 0, 0).otherwise(percent))
         .select(
             *KEYWORD_WEEK,

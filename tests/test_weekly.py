@@ -7,12 +7,16 @@ from datetime import date, timedelta
 
 import pytest
 
+from merchlake.periods import Period
 from merchlake.plans.weekly import commentary
-from merchlake.plans.weekly.articles import news_article_picks
+from merchlake.plans.weekly.any_period import period_trend_report, trend_report
+from merchlake.plans.weekly.articles import board_post_picks, news_article_picks
 from merchlake.plans.weekly.exports import product_export_load
+from merchlake.plans.weekly.products import top_products_by_buyers
 from merchlake.plans.weekly.reports import weekly_report_from_export, weekly_report_from_mart
-from merchlake.plans.weekly.search import RISING, search_trend_change
+from merchlake.plans.weekly.search import RISING, search_sales_correlation, search_trend_change, search_trend_scaled
 from merchlake.specs import spec_sql
+from tests.lakes import line, order, payment
 from tests.results import assert_same_rows, report, rows, run_sql, stored
 
 MONDAY = date(2026, 3, 23)
@@ -120,3 +124,107 @@ def test_one_week_of_the_mart_report_loads_only_that_weeks_days(spark, tiny_lake
     assert_same_rows(found, [row for row in all_weeks if row[0] == MONDAY and row[1] <= 2])
     assert report(out, "order_mart") == {"last_load": "2026-03-23..2026-03-29", "finished_days": 7}
     assert len(stored(out, "weekly_mart_report")) == 2
+
+
+def purchases(*bought):
+    """The tables for one paid order of 100 won per (day of March, user, product)."""
+    orders = [(number, f"2026-03-{day} 03:00", user, name) for number, (day, user, name) in enumerate(bought)]
+    return dict(
+        payment_ro=[payment(number, at, user_id=user) for number, at, user, _ in orders],
+        orders_ro=[order(number, at) for number, at, _, _ in orders],
+        order_line_ro=[line(number, number, at, product_name=name, artist_id=1) for number, at, _, name in orders],
+        master_ro=[dict(kind="artist", name="Moon", bizpartnerid=1)],
+    )
+
+
+def test_top_products_go_by_distinct_buyers_and_credit_an_order_to_its_first_line(spark, lake):
+    tables = purchases((23, 1, "Cap"), (24, 1, "Cap"), (29, 2, "Cup"), (29, 3, "Cup"), (29, 4, ""), (30, 1, "Cap"))
+    tables["order_line_ro"].append(line(9, 1, product_name="Bag"))
+    assert rows(top_products_by_buyers(spark, lake(**tables))) == [
+        (MONDAY, 1, "Cup", "Moon", 2, 2, 200),
+        (MONDAY, 2, "Bag", "Moon", 1, 1, 0),
+        (MONDAY, 3, "Cap", "Moon", 1, 2, 200),
+        (date(2026, 3, 30), 1, "Cap", "Moon", 1, 1, 100),
+    ]
+
+
+def test_wednesday_to_tuesday_gives_one_list_from_both_weeks_responses(spark, lake, out):
+    def articles(*days):
+        return json.dumps({"items": [{"title": f"t{day}", "pubDate": f"Mon, {day} Mar 2026"} for day in days]})
+
+    next_week = dict(week_start="2026-03-30")
+    files = [
+        # Of each response only the period's days in its own week count, and the days a week before those.
+        trend("Cap", {1: 99, 2: 30, 7: 99, -6: 99, -5: 10}),
+        trend("Cap", {7: 60, 9: 99, 2: 99, 0: 50}) | next_week,
+        landed("news", "Cap", articles(26, 24)),
+        landed("news", "Cap", articles(31)) | next_week,
+        landed("news", "Moon", articles(20)),
+        # Cut off on purpose.
+        landed("news", "Moon", articles(30)[:-1]) | next_week,
+    ]
+    bought = purchases((24, 9, "Cup"), (25, 1, "Cap"), (31, 1, "Cap"), (30, 2, "Cap"), (29, 3, "Cup"))
+
+    found = trend_report(spark, lake(landed_files=files, **bought), out=out, end_day=date(2026, 3, 31))
+
+    assert set(rows(found, "start_day", "end_day")) == {(date(2026, 3, 25), date(2026, 3, 31))}
+    assert rows(found, "position", "product_name", "buyer_cnt", "gmv", "product_change_pct", "product_news") == [
+        (1, "Cap", 2, 300, 50.0, "- [2026-03-31] t31: \n- [2026-03-26] t26: "),
+        (2, "Cup", 1, 100, None, "없음"),
+    ]
+    assert set(rows(found, "artist_news")) == {("- [2026-03-20] t20: ",)}
+    assert len(stored(out, "period_report")) == 2
+
+
+def test_monday_to_sunday_gives_the_weekly_report(spark, small_lake, out):
+    weekly = weekly_report_from_mart(spark, small_lake, out=out, week=MONDAY).drop("week_start").collect()
+    found = period_trend_report(spark, small_lake, out=out, period=Period.week_of(MONDAY))
+    assert_same_rows(found.drop("start_day", "end_day").collect(), weekly)
+
+
+def test_a_changed_header_is_reported_and_its_file_still_loads(spark, lake, out):
+    body = "product_name,artist_name,buyer_cnt,visitor_cnt,order_cnt,gmv\nCup,Moon,1,2,3,4"
+    loaded = product_export_load(spark, lake(landed_files=[landed("product_csv", None, body)]), out=out)
+    assert rows(loaded, "product_name", "visitor_cnt") == [("Cup", 1)]
+    (warning,) = stored(out, "product_export_quarantine")
+    assert (warning["line_no"], warning["reason"]) == (0, "header differs")
+
+
+def test_the_first_posts_are_cleaned_whatever_their_date(spark, lake):
+    posts = [
+        dict(title=" <b>A</b> &amp;quot; ", link="l", cafename="<Fans>", postdate="202001019"),
+        dict(postdate="", pubDate="Xxx, 03 Mar 2026 18:40"),
+        dict(postdate="2026"),
+        *[dict(title="later")] * 3,
+    ]
+    found = rows(board_post_picks(spark, lake(landed_files=[landed("board", "Cap", json.dumps({"items": posts}))])))
+    assert [row[2:] for row in found] == [
+        (1, "A &quot;", "l", "<Fans>", "20200101"),
+        (2, "", "", "", "2026-03-03"),
+        (3, "", "", "", ""),
+        (4, "later", "", "", ""),
+        (5, "later", "", "", ""),
+    ]
+
+
+def test_a_weeks_points_are_scaled_in_list_order(spark, lake):
+    source = lake(landed_files=[trend("Cap", {-1: 100, 3: 40, 0: 20, 6: 25, 7: 0}), trend("Cup", {0: 5, 1: 5})])
+    assert rows(search_trend_scaled(spark, source), "keyword", "position", "ratio", "scaled") == [
+        ("Cap", 1, 40, 1),
+        ("Cap", 2, 20, 0),
+        ("Cap", 3, 25, 0.25),
+        ("Cup", 1, 5, 0),
+        ("Cup", 2, 5, 0),
+    ]
+
+
+def test_search_and_sales_are_correlated_over_the_responses_days(spark, lake):
+    def sold(name, day, units, status="CONFIRMED"):
+        return dict(product_name=name, created_at=f"2026-03-{day} 03:00", quantity=units, status=status)
+
+    source = lake(
+        landed_files=[trend(keyword, {-1: 10, 0: 20, 1: 30}) for keyword in ("Cap", "Cup", "Bag")],
+        order_line_ro=[sold(" Cap ", 23, 2), sold("Cap", 24, 1), sold("Cap", 22, 9, "FAILED")]
+        + [sold("Cup", 10, 1), sold("bag", 23, 1)],
+    )
+    assert rows(search_sales_correlation(spark, source)) == [("Cap", MONDAY, 3, 3, 0.5), ("Cup", MONDAY, 3, 0, None)]
