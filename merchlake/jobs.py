@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from merchlake.plans.catalog import documents, lookups, profiles, relations, sync, types, values
 from merchlake.plans.extract import jobs as extracts
-from merchlake.plans.fulfilment import dashboard, deliveries, trace, warehouse
+from merchlake.plans.fulfilment import backlog, dashboard, deliveries, trace, warehouse
 from merchlake.plans.kits import sales as kit_sales
 from merchlake.plans.kits import structure, work_orders
 from merchlake.plans.models import claim_risk, delivery_time, demand
 from merchlake.plans.orders import audits as order_audits
 from merchlake.plans.orders import (
     buyers,
+    cash,
     claims,
     coupons,
     fx,
@@ -23,7 +24,7 @@ from merchlake.plans.orders import (
     products,
     sales,
 )
-from merchlake.plans.quality import integrity, loads
+from merchlake.plans.quality import integrity, landed_files, loads
 from merchlake.plans.stock import (
     adjustments,
     audits,
@@ -37,7 +38,7 @@ from merchlake.plans.stock import (
     valuation,
     verified,
 )
-from merchlake.plans.weekly import articles, commentary, exports, reports, search
+from merchlake.plans.weekly import any_period, articles, commentary, exports, reports, search
 from merchlake.plans.weekly import products as weekly_products
 from merchlake.sources import inbox
 from merchlake.streaming import orders as live_orders
@@ -64,6 +65,7 @@ AREAS: dict[str, list[Job]] = {
         order_audits.mart_leakage_audit,
         order_audits.order_amount_reconciliation,
         order_audits.double_payments,
+        cash.daily_cash_statement,
         sales.partner_sales_rollup,
         sales.products_bought_together,
         claims.product_claim_rates,
@@ -115,6 +117,7 @@ AREAS: dict[str, list[Job]] = {
     "Fulfilment": [
         dashboard.sku_dashboard,
         warehouse.sku_fulfilment,
+        backlog.warehouse_backlog_history,
         warehouse.inbound_receipt_accuracy,
         trace.order_to_delivery_trace,
         deliveries.delivered_quantities,
@@ -133,6 +136,8 @@ AREAS: dict[str, list[Job]] = {
     "Weekly report": [
         reports.weekly_report_from_export,
         reports.weekly_report_from_mart,
+        any_period.trend_report,
+        any_period.period_trend_report,
         commentary.weekly_trend_commentary,
         weekly_products.top_products_by_buyers,
         weekly_products.product_core_keywords,
@@ -156,9 +161,11 @@ AREAS: dict[str, list[Job]] = {
         documents.schema_doc_columns,
         sync.catalog_diff,
         sync.catalog_sync,
+        sync.tables_to_catalog,
     ],
     "Lake upkeep": [
         inbox.land_files,
+        landed_files.landed_file_audit,
         loads.load_day_row_counts,
         loads.latest_load_status_counts,
         integrity.referential_integrity_audit,

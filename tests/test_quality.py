@@ -4,6 +4,7 @@ from datetime import date
 
 from merchlake.periods import Period
 from merchlake.plans.quality.integrity import referential_integrity_audit
+from merchlake.plans.quality.landed_files import landed_file_audit
 from merchlake.plans.quality.loads import latest_load_status_counts, load_day_row_counts
 from tests.lakes import NOON, event
 from tests.results import data_files, rows, stored
@@ -38,3 +39,28 @@ def test_orphan_ids_are_stored_and_empty_tables_still_get_their_rows(spark, lake
     assert findings.pop("stock_ro.sku_id") == [3, 0, 2, 1]
     assert list(findings.values()) == [[0, 0, 0, 0]] * 9
     assert sorted(row["id"] for row in stored(out, "orphan_rows/relation=stock_ro.sku_id")) == [2, 3]
+
+
+def test_each_landed_file_gets_its_first_finding(spark, lake):
+    header = "product_name,artist_name,visitor_cnt,buyer_cnt,order_cnt,gmv"
+    # Made-up files, most of them broken on purpose.
+    files = [
+        (dict(kind="news", body='{"items":[{},null]}'), ("ok", 2, 4)),
+        (dict(kind="news", body='{"items":['), ("invalid_json", None, 4)),
+        (dict(kind="news", body='{"items":"[1]"}'), ("no_list", None, 4)),
+        (dict(kind="news", body=""), ("empty", None, None)),
+        (dict(kind="news", body='{"items":[]}', week_start=None), ("no_key", None, None)),
+        (dict(kind="trend", body='{"results":[{"data":[]}]}'), ("ok", 0, None)),
+        (dict(kind="board", body="[]"), ("no_list", None, None)),
+        (dict(kind="fax", subject=None), ("unknown_kind", None, None)),
+        (dict(kind="product_csv", body=f"\ufeff{header}\r\na\r\n \r\n\n b", subject=None), ("ok", 2, None)),
+        (dict(kind="product_csv", body=f"{header},extra"), ("header_differs", None, None)),
+        (dict(kind="adjustment_csv", body=header, week_start=None), ("column_missing", None, None)),
+        (dict(kind="schema_doc", body="| `a` |\n| b |\n| `c` |", week_start=None), ("ok", 2, None)),
+    ]
+    landed = [dict(file_id=n, subject="Cap", week_start="2026-03-23") | file for n, (file, _) in enumerate(files, 1)]
+
+    found = rows(landed_file_audit(spark, lake(landed_files=[*landed, landed[0]])))
+
+    assert [row[3:] for row in found] == [expected for _, expected in files]
+    assert [row[2] for row in found] == [2] + [1] * 11
