@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from merchlake.sources.schemas import SCHEMAS
 
+SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
+
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples of the given or all columns, sorted with nulls last."""
@@ -22,11 +24,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(lake: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a lake."""
+    typed_columns, found = run_typed_sql(lake, sql)
+    return [name for name, _ in typed_columns], found
+
+
+def run_typed_sql(lake: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Like `run_sql`, with each column's type as Spark names it."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.sql(f"CREATE VIEW {table} AS FROM '{lake}/{table}.parquet'")
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = (SPARK_TYPES.get(name, name.lower()) for name in map(str, result.types))
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

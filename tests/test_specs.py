@@ -6,8 +6,9 @@ import pytest
 
 from merchlake.jobs import JOBS
 from merchlake.specs import SPEC_FILES, spec_sql
+from tests.executions import WATCHED_JOB, plans_run
 from tests.lakes import roughen
-from tests.results import assert_same_rows, plan, run_sql
+from tests.results import assert_same_rows, run_typed_sql
 
 UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
@@ -18,10 +19,17 @@ def setups(spark, strained, small_lake, tiny_lake, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, setups):
+def plans(spark):
+    with plans_run(spark) as found:
+        yield found
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, setups, plans):
     """The selected jobs, run side by side: on small data a single one leaves most cores idle."""
 
     def run(name, setup):
+        spark.sparkContext.setLocalProperty(WATCHED_JOB, f"{name}-{setup}")
         result = JOBS[name](*setups[setup])
         return result, result.collect()
 
@@ -33,13 +41,14 @@ def outcomes(request, setups):
 
 @pytest.mark.parametrize("setup", ["clean", "rough"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in SPEC_FILES])
-def test_job_matches_its_sql(outcomes, setups, name, setup):
+def test_job_matches_its_sql(outcomes, setups, plans, name, setup):
     result, found = outcomes[name, setup].result()
     _, lake = setups[setup]
-    columns, expected = run_sql(lake, spec_sql(name))
+    columns, expected = run_typed_sql(lake, spec_sql(name))
 
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert expected or setup == "rough"
     assert_same_rows(found, expected)
-    physical_plan = plan(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in physical_plan]
+    own_plans = "".join(text for job, text in plans if job == f"{name}-{setup}")
+    assert "Scan" in own_plans
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in own_plans]
