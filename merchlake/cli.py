@@ -5,12 +5,13 @@ import inspect
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 from typing import get_args, get_origin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlake.jobs import AREAS, JOBS, Job
+from merchlake.jobs import AREAS, Job
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.session import build_session
 
@@ -64,7 +65,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Mapping[str, Sequence[Job]] = AREAS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="a lake folder, catalog:DATABASE or csv:FOLDER")
@@ -76,13 +77,15 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if the result is not saved")
 
     overview = (
-        f"{area}:\n" + "".join(f"  {job.__name__:31}{summary(job)}\n" for job in jobs) for area, jobs in AREAS.items()
+        f"{area}:\n" + "".join(f"  {job.__name__:31}{summary(job)}\n" for job in jobs) for area, jobs in areas.items()
     )
     verbatim = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="merchlake", epilog="\n".join(overview), formatter_class=verbatim)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[common], description=inspect.getdoc(job), formatter_class=verbatim)
+    commands = parser.add_subparsers(metavar="JOB", required=True, help="one of the jobs below")
+    for job in chain.from_iterable(areas.values()):
+        description = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__, parents=[common], description=description, formatter_class=verbatim)
+        command.set_defaults(job=job)
         _add_job_options(command, job)
     return parser
 
@@ -104,11 +107,11 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.write.save(options.save, format=options.format)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Mapping[str, Sequence[Job]] = AREAS) -> None:
     """Run the job that the arguments name."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(areas).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("merchlake").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = options.job
     values = {parameter.name: _value(options, parameter) for parameter in _parameters(job)}
     _deliver(job(build_session(options.cores), options.source, **values), options)
