@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from merchlake.functions.numbers import sums
 from merchlake.llm.arrays import lists, structs
 from merchlake.llm.columns import in_chunks, text_or_empty
 from merchlake.llm.frames import bounded_sample
@@ -36,6 +37,10 @@ PADDING_WORDS = 200
 # A feature needs this many confirmed texts, and at least this share of the texts that hold it must look toxic.
 MIN_SUPPORT, MIN_PURITY = 3, 0.5
 
+# Of the best such candidates, each confirmed text nominates its own best few. So a crowd of near copies cannot fill
+# the vocabulary with the words of one text.
+MAX_CANDIDATES, NOMINATIONS = 100_000, 10
+
 STEPS, MOMENTUM, WEIGHT_RATE, BIAS_RATE = 300, 0.9, 60.0, 5.0
 
 # What one unit of weight costs, in missed toxic texts.
@@ -80,15 +85,15 @@ def learn_toxicity(
     """Fit a model to documents, of which a share ``prior`` is toxic and those in ``confirmed`` are known to be.
 
     Both tables are matched by ``doc_id``. The fit uses at most ``max_positives`` confirmed and ``max_unlabelled``
-    documents of all kinds, drawn by a hash of the id. Copies of a text count once, an id stands for its least
-    text, and rows without an id are passed over. With nothing to learn from, every text scores 0.
+    documents of all kinds, drawn by a hash of the id. A repeated id stands for its least text, and rows without
+    an id are passed over. With nothing to learn from, every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the class prior is a share, not {prior}")
     splitter = WordSplitter()
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(_training_sample(documents, confirmed, max_positives, max_unlabelled), folder)
-        positives, unlabelled = sample.select(F.count_if("positive"), F.count_if("unlabelled")).first()
+        positives, unlabelled = sample.select(*sums("positive", "unlabelled")).first()
         if not (prior and positives and unlabelled):
             return ToxicityModel(pd.Index([], np.int64), np.empty(0), -math.inf, splitter)
 
@@ -97,7 +102,8 @@ def learn_toxicity(
             entries = structs(column=found.columns.astype(np.int32), value=found.values.astype(np.float32))
             return lists(entries, np.searchsorted(found.rows, np.arange(len(texts) + 1)))
 
-        vocabulary = _telling_features(sample, splitter, prior, positives / unlabelled, max_features)
+        candidates = _telling_features(sample, splitter, prior, positives / unlabelled)
+        vocabulary = _nominated(sample.where("positive > 0"), splitter, candidates, max_features)
         entries = in_chunks(F.col("text"), lambda: known_features, "array<struct<column:int,value:float>>")
         table = sample.select(F.xxhash64("text").alias("order"), "positive", "unlabelled", entries.alias("entries"))
         table = table.toArrow().sort_by("order")
@@ -114,6 +120,7 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise ``prior * miss(P) + max(0, alarm(U) - prior * alarm(P))``.
 
+    ``positive`` and ``unlabelled`` say how often each text occurs in P and in U.
     ``alarm`` is the mean score and ``miss`` is one minus that: the sigmoid loss. The second term estimates the
     false alarms on harmless texts. It can only fall below zero by overfitting, and then a step raises it instead.
     """
@@ -135,7 +142,7 @@ def minimise_risk(
 
 
 def _training_sample(documents: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
-    """Distinct texts, each ``positive``, ``unlabelled`` or both. Only these texts are shuffled."""
+    """Distinct texts with their number of ``positive`` and of ``unlabelled`` copies. Only these texts are shuffled."""
     ids = documents.select("doc_id").dropna()
     positives = bounded_sample(confirmed.select("doc_id").distinct().join(ids.distinct(), "doc_id"), max_positives)
     chosen = positives.selectExpr("doc_id", "true AS positive").union(
@@ -147,14 +154,12 @@ def _training_sample(documents: DataFrame, confirmed: DataFrame, max_positives:
         .groupBy("doc_id", "positive")
         .agg(F.min(text_or_empty("text")).alias("text"))
         .groupBy("text")
-        .agg(F.bool_or("positive").alias("positive"), F.bool_or(~F.col("positive")).alias("unlabelled"))
+        .agg(F.count_if("positive").alias("positive"), F.count_if(~F.col("positive")).alias("unlabelled"))
     )
 
 
-def _telling_features(
-    sample: DataFrame, splitter: WordSplitter, prior: float, size_ratio: float, limit: int
-) -> pd.Index:
-    """The features that confirmed texts hold more often than unlabelled ones by the clearest margin."""
+def _telling_features(sample: DataFrame, splitter: WordSplitter, prior: float, size_ratio: float) -> pd.Index:
+    """The features that confirmed texts hold more often than unlabelled ones, the clearest margin first."""
 
     def all_features(texts: pa.Array) -> pa.Array:
         rows, hashes = _occurrences(splitter.split(texts))
@@ -162,18 +167,30 @@ def _telling_features(
         rows, columns = np.divmod(np.sort(pd.unique(rows * len(distinct) + columns)), len(distinct))
         return lists(distinct[columns], np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    lift = F.col("positives") / (F.col("unlabelled") + 1) / size_ratio
+    lift = F.col("positive") / (F.col("unlabelled") + 1) / size_ratio
     # A feature of toxic texts alone has a lift of 1 / prior; anything beyond that is chance.
-    evidence = F.col("positives") * F.log(F.least(lift, F.lit(1 / prior)))
+    evidence = F.col("support") * F.log(F.least(lift, F.lit(1 / prior)))
     found = (
         sample.withColumn("feature", F.explode(in_chunks(F.col("text"), lambda: all_features, "array<long>")))
         .groupBy("feature")
-        .agg(F.count_if("positive").alias("positives"), F.count_if("unlabelled").alias("unlabelled"))
-        .where((F.col("positives") >= MIN_SUPPORT) & (prior * lift >= MIN_PURITY))
+        .agg(F.count_if(F.col("positive") > 0).alias("support"), *sums("positive", "unlabelled"))
+        .where((F.col("support") >= MIN_SUPPORT) & (prior * lift >= MIN_PURITY))
         .orderBy(evidence.desc(), "feature")
-        .take(limit)
     )
-    return pd.Index([row.feature for row in found], np.int64)
+    return pd.Index(found.select("feature").limit(MAX_CANDIDATES).toArrow()["feature"].to_numpy())
+
+
+def _nominated(confirmed: DataFrame, splitter: WordSplitter, candidates: pd.Index, limit: int) -> pd.Index:
+    """The candidates that the most confirmed texts count among their own best."""
+
+    def best_of_each(texts: pa.Array) -> pa.Array:
+        rows, ranks, _ = _features(splitter.split(texts), candidates)
+        is_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < NOMINATIONS
+        return lists(ranks[is_best], np.searchsorted(rows[is_best], np.arange(len(texts) + 1)))
+
+    rank = F.explode(in_chunks(F.col("text"), lambda: best_of_each, "array<long>")).alias("rank")
+    votes = confirmed.select(rank).groupBy("rank").count()
+    return candidates[[row.rank for row in votes.orderBy(F.desc("count"), "rank").take(limit)]]
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:

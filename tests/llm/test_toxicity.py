@@ -54,6 +54,16 @@ def test_unconfirmed_toxic_texts_are_found_from_a_bounded_sample(scattered):
     assert [score >= 0.5 for score in scores] == [False, False, True, False, True]
 
 
+def test_a_crowd_of_toxic_near_copies_does_not_hide_other_insults(spark):
+    crowd = [(n, f"{prose(600, -1)} blortface {n}") for n in range(600, 900)]
+    documents = table(spark, corpus(600) + crowd)
+    toxic = [*range(0, 600, 5), *range(600, 900)]
+
+    model = learn_toxicity(documents, table(spark, zip(toxic[::2]), "doc_id long"), len(toxic) / 900, max_features=200)
+
+    assert rows(documents.where(model.score("text") >= 0.5), "doc_id") == list(zip(toxic))
+
+
 def test_the_prior_keeps_hidden_toxic_texts_from_counting_as_harmless():
     # 200 of 1,000 unlabelled texts hold the first feature, as do all 20 confirmed ones. All hold the second.
     marked = np.flatnonzero((np.arange(1020) < 200) | (np.arange(1020) >= 1000))
