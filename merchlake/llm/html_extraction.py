@@ -4,7 +4,8 @@
 2. A site's most common layout is its pattern. Simple tree matching aligns each of its layouts with that, which
    gives every block a slot that means the same on all pages of the site.
 3. All pages of the site vote. A text that fills the same slot on most of them is constant: it is template.
-4. The slots that vary are content. The innermost region with most of their prose is where the article stands.
+4. The slots that vary are content. The innermost region with most of their prose is where the article stands,
+   and a varying headline belongs to it wherever it is.
 
 The HTML itself is never shuffled, and votes are summed in each task first, so one huge site is no bottleneck.
 """
@@ -35,7 +36,7 @@ WHOLE_PAGE = 0
 # A block ``votes`` unless the page has had the same text in the same node before.
 BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "prose": pa.int32(), "votes": pa.bool_()})
 PARSED = pa.struct({"layout": pa.string(), "blocks": pa.list_(BLOCK)})
-ALIGNMENT = pa.list_(pa.struct({"slot": pa.int32(), "regions": pa.list_(pa.int32())}))
+ALIGNMENT = pa.list_(pa.struct({"slot": pa.int32(), "regions": pa.list_(pa.int32()), "headline": pa.bool_()}))
 
 
 def host_of(url: Column | str) -> Column:
@@ -66,7 +67,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         place = F.col("places")[block["node"]]
         in_article = F.when(F.col("has_article"), F.array_contains(place["regions"], F.col("article")))
         is_template = sorted_contains(F.col("template"), _filling(place, block))
-        return F.coalesce(in_article, block["prose"] > 0) & ~is_template
+        return (F.coalesce(in_article, block["prose"] > 0) | place["headline"]) & ~is_template
 
     has_article = (F.col("article") != WHOLE_PAGE) & F.array_contains(F.flatten("places.regions"), F.col("article"))
     text = F.array_join(F.filter("blocks", is_main_text)["text"], "\n\n")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import count, product
 from typing import NamedTuple
 
-from merchlake.llm.dom import Block, Element
+from merchlake.llm.dom import HEADINGS, Block, Element
 
 # Elements that can hold a page's main text as a whole.
 CONTAINERS = frozenset("article div main section td".split())
@@ -53,15 +53,20 @@ def layout_of(body: Element) -> tuple[Node, dict[Element, int]]:
             unnamed = [child for child in element.children if child.tag in ("div", "td") and not child.names]
             places = dict(zip(unnamed, count())) if len(unnamed) <= MAX_UNNAMED_PARTS else {}
             for child in element.children:
-                kinds[child.tag, child.names, places.get(child)].append(child)
+                kinds[child.tag, _kind_names(child), places.get(child)].append(child)
         is_paragraph = first.tag == "div" and not first.names and not first.children
         region = len(alike) == 1 and first.tag in CONTAINERS and not in_article and not is_paragraph
         children = [fold(kind, in_article or first.tag == "article") for kind in kinds.values()]
-        return Node(number, first.tag, " ".join(first.names), region, children)
+        return Node(number, first.tag, _kind_names(first), region, children)
 
     return fold([body], False), folded_into
 
 
+def _kind_names(element: Element) -> str:
+    """Only containers are told apart by name; headings and paragraphs often carry an id of their own."""
+    return " ".join(element.names) if element.tag in CONTAINERS else ""
+
+
 def side_elements(body: Element, blocks: list[Block]) -> set[Element]:
     """The elements inside menus, adverts, comments and the like, as far as the markup says so.
 
@@ -78,7 +83,9 @@ def side_elements(body: Element, blocks: list[Block]) -> set[Element]:
 
     def search(element: Element, aside: bool, in_article: bool) -> Iterator[Element]:
         is_wrapper = element in holds_main or (element in holds_headline and 2 * prose[element] > prose[body])
-        marks = set() if is_wrapper else SIDE_NAMES.intersection(element.names) | (SIDE_TAGS & {element.tag})
+        marks = SIDE_NAMES.intersection(element.names) | (SIDE_TAGS & {element.tag})
+        # The id of a heading repeats its words, and says nothing about its role.
+        marks = set() if is_wrapper or element.tag in HEADINGS else marks
         aside = aside or bool(marks)
         in_article = (in_article and marks <= {"header"}) or (element.tag == "article" and not aside)
         if aside and not (in_article and element.tag == "h1"):
@@ -96,6 +103,9 @@ def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[int, int]]]:
     """
     if left.tag != right.tag:
         return 0, []
+    if left == right:
+        pairs = [(node.number, node.number) for node in _in_page_order(left)]
+        return 2 * len(pairs), pairs
     weights = [[0] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
     below = {}
     for (i, one), (j, other) in product(enumerate(left.children), enumerate(right.children)):
@@ -126,13 +136,19 @@ def align(layout: Node, pattern: Node) -> list[dict]:
     def walk(node: Node, slot: int, regions: list[int]) -> Iterator[dict]:
         slot = partners.get(node.number, slot)
         regions = [*regions, slot] if node.region and node.number in partners else regions
-        yield {"slot": slot, "regions": regions}
+        yield {"slot": slot, "regions": regions, "headline": node.tag == "h1"}
         for child in node.children:
             yield from walk(child, slot, regions)
 
     return list(walk(layout, pattern.number, [pattern.number]))
 
 
+def _in_page_order(node: Node) -> Iterator[Node]:
+    yield node
+    for child in node.children:
+        yield from _in_page_order(child)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

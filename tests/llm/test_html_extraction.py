@@ -73,6 +73,13 @@ def test_a_page_unlike_its_site_keeps_its_prose(spark):
     assert found[-2:] == [(8, "Story 8"), (9, "Odd one")]
 
 
+def test_a_headline_above_the_article_stays_and_the_sites_name_goes(spark):
+    page = "<h1>Site</h1><div id=top><h1>On {0}</h1><p>{0} min</div><div id=text><h2 id=related-work>A{0}</h2><p>{1}"
+    pages = [(n, "http://a.example/", page.format(n, sentence(30, n))) for n in range(3)]
+    found = rows(extract_main_text(table(spark, pages, PAGES)), "page_id", "text")
+    assert found == [(n, f"On {n}\n\nA{n}\n\n{sentence(30, n)}") for n in range(3)]
+
+
 def test_a_single_page_is_cleaned_by_its_markup(spark):
     html = """<html><head><title>Tab</title><style>p {}</style><script>let end = "</p>";</script></head>
         <body class="has-sidebar"><form><header><h1>Site</h1></header><nav>Menu</nav><div id="cookieNotice">Accept</div>
