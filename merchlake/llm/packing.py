@@ -5,15 +5,21 @@ A document is cut into full-length pieces and then one piece for each set bit of
 which batches are drawn. So no sequence crosses documents, and none needs padding or an attention mask.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchlake.llm.arrays import binaries, bytes_of, lists, offsets_of, structs
+from merchlake.llm.columns import BatchFunction, in_chunks, text_or_empty
 from merchlake.llm.tokenizer import TOKEN, DocumentTokenizer
 from merchlake.operators.windows import over_all_rows, running_sum
 from merchlake.sources.scratch import materialize
 
 MAX_LENGTH = 1024
 
+PIECES = "array<struct<start: long, length: long, doc_tokens: long, tokens: binary>>"
+
 
 def pack_documents(documents: DataFrame, tokenizer: DocumentTokenizer, max_length: int = MAX_LENGTH) -> DataFrame:
     """All sequences of all documents with their tokens: `cut_pieces`, then `bucket_pieces`."""
@@ -28,23 +34,31 @@ def cut_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, max_length: i
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"the sequence length must be a power of two, not {max_length}")
-    total = F.col("doc_tokens")
-    rest = total % max_length
-
-    def piece(start: Column, length: int) -> Column:
-        return F.struct(start.alias("start"), F.lit(length).cast("long").alias("length"))
-
-    full = F.transform(F.sequence(F.lit(0), total - rest, F.lit(max_length)), lambda start: piece(start, max_length))
-    shorter = [max_length >> halvings for halvings in range(max_length.bit_length())]
-    by_bit = F.array(*(F.when(rest.bitwiseAND(size) > 0, piece(total - total % (2 * size), size)) for size in shorter))
-    pieces = F.filter(F.concat(full, by_bit), lambda one: one["start"] + one["length"] <= total)
-    own_tokens = F.col("tokens").substr(F.col("start") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize)
-    return (
-        documents.select("doc_id", tokenizer.tokens("text").alias("tokens"))
-        .withColumn("doc_tokens", (F.octet_length("tokens") / TOKEN.itemsize).cast("long"))
-        .select("doc_id", F.inline(pieces), "doc_tokens", "tokens")
-        .withColumn("tokens", own_tokens)
+
+    def start() -> BatchFunction:
+        encode = tokenizer.start()
+        return lambda texts: _decompose(encode(texts), max_length)
+
+    pieces = in_chunks(text_or_empty("text"), start, PIECES, tokenizer.chunk_bytes)
+    return documents.select("doc_id", F.inline(pieces))
+
+
+def _decompose(encoded: pa.Array, max_length: int) -> pa.Array:
+    """The pieces of each encoded document. They are slices of the same bytes, so no id is copied."""
+    data, offsets = bytes_of(encoded)
+    totals = np.diff(offsets) // TOKEN.itemsize
+    sizes = max_length >> np.arange(max_length.bit_length())
+    how_many = totals[:, None] // sizes
+    how_many[:, 1:] &= 1
+    lengths, per_document = np.repeat(np.tile(sizes, len(totals)), how_many.ravel()), how_many.sum(axis=1)
+    bounds = offsets_of(lengths)
+    pieces = structs(
+        start=bounds[:-1] - np.repeat(offsets_of(totals)[:-1], per_document),
+        length=lengths,
+        doc_tokens=np.repeat(totals, per_document),
+        tokens=binaries(data.view(TOKEN), bounds),
     )
+    return lists(pieces, offsets_of(per_document))
 
 
 def bucket_pieces(pieces: DataFrame) -> DataFrame:

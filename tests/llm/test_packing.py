@@ -5,6 +5,7 @@ import pytest
 
 from merchlake.llm.jobs import packed_sequences
 from merchlake.llm.packing import cut_pieces, pack_documents
+from tests.executions import physical_plan
 from tests.llm.corpora import ODD_TEXTS, plain_ids, prose, read_rows, table, unpack, with_clashing_columns
 from tests.results import assert_same_rows, rows
 
@@ -25,6 +26,7 @@ def greedy_pieces(documents, max_length):
 def test_lengths_are_the_binary_digits_of_the_document(spark, tokenizer, tokens, lengths):
     pieces = cut_pieces(table(spark, [(1, " the" * (tokens - 1))]), tokenizer)
     assert [length for _, length in rows(pieces, "start", "length")] == lengths
+    assert physical_plan(pieces).count("EvalPython") == 1
 
 
 def test_the_corpus_is_numbered_bucket_by_bucket(spark, small_lake):
