@@ -40,12 +40,12 @@ def find_roots(links: DataFrame) -> DataFrame:
         return materialize(state.selectExpr("node", "if(done, root, NULL) AS root", "if(done, steps, NULL) AS steps"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: str | None = None) -> DataFrame:
     """Label the nodes of undirected (``a``, ``b``) edges with their ``component``, its least node.
 
     The least node of a component has no row of its own. Alternating large-star and small-star steps
     (Kiveris et al., SoCC 2014) turn every component into a star in a logarithmic number of passes, never
-    add edges, and never gather a node's neighbours.
+    add edges, and never gather a node's neighbours. The result is stored in ``scratch`` or the shared folder.
     """
     with working_folder(edges.sparkSession) as folder:
         ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not _only_stars(links):
             hubs = find_hot_keys(links.selectExpr("explode(array(high, low)) AS node"), "node")
             links = materialize(_small_star(_large_star(links, hubs), hubs), folder)
-        return materialize(links.selectExpr("high AS node", "low AS component"))
+        return materialize(links.selectExpr("high AS node", "low AS component"), scratch)
 
 
 def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
