@@ -72,8 +72,8 @@ def _merge_batch(log: DataFrame, output: Output, load_days: Period) -> None:
     reach = (output.recall(LOAD_REACH) or {}) | {load_day: str(last) for load_day, _, last in spans}
     output.remember(LOAD_REACH, reach)
 
-    reaching = [load_day for load_day, last in reach.items() if last >= str(since)]
-    recent = loads.where(F.col("dt").isin(reaching) & (F.col("event_day") >= since))
+    out_of_reach = [load_day for load_day, last in reach.items() if last < str(since)]
+    recent = loads.where(~F.col("dt").isin(out_of_reach) & (F.col("event_day") >= since))
     # The carried totals have no day. They sort first and only seed the running sum.
     changed = (
         stack([recent, _carried_up_to(since, output)])
