@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlake.operators.skew import find_hot_keys
-from merchlake.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.merchlake.broadcastBytes", 16 << 20
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, along: Sequence[str]) -> DataFrame:
-    """Left-join a lookup with one row per key to rows that are cheap to scan but costly to shuffle.
+    """Left-join a stored lookup with one row per key to rows that are cheap to scan but costly to shuffle.
 
-    The lookup is stored and measured. A small one is broadcast, so the rows stay where they are. Otherwise both
+    The lookup is measured first. A small one is broadcast, so the rows stay where they are. Otherwise both
     sides are shuffled, and the rows of hot keys are spread over tasks by the columns ``along``.
     """
-    lookup = materialize(lookup)
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), key, "left")

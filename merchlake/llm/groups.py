@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from merchlake.operators.graphs import connected_components
 from merchlake.operators.skew import find_hot_keys
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 
 
 class Forest:
@@ -35,8 +35,9 @@ class Forest:
 
 def least_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace the column ``least`` of each ``node`` by its minimum over all nodes that (``a``, ``b``) links reach."""
-    placed = nodes.join(connected_components(links), "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
-    least = materialize(placed.groupBy("component").agg(F.min("least").alias("least")))
-    large_groups = find_hot_keys(placed, "component", ["node"])
-    return materialize(large_groups.join(placed.drop("least"), least).drop("component"))
+    with working_folder(nodes.sparkSession) as scratch:
+        placed = nodes.join(connected_components(links, scratch), "node", "left")
+        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), scratch)
+        least = materialize(placed.groupBy("component").agg(F.min("least").alias("least")), scratch)
+        large_groups = find_hot_keys(placed, "component", ["node"])
+        return materialize(large_groups.join(placed.drop("least"), least).drop("component"))

@@ -21,7 +21,7 @@ from merchlake.llm.columns import in_chunks, sorted_contains, text_or_empty
 from merchlake.llm.dom import parse_page
 from merchlake.llm.frames import look_up
 from merchlake.llm.layouts import Node, align, layout_of, side_elements
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 
 # A text is constant if it is in one slot on this share of a site's distinct pages, and on more than one. Inside the
 # article's region it takes more pages than that to drop it: two pages may well be versions of one article.
@@ -59,8 +59,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             "page_id", "url", "site", F.xxhash64("site", "parsed.layout").alias("form"), "parsed.*"
         )
     )
-    forms = _aligned_forms(pages)
-    wrappers = look_up(forms, _induce_wrappers(pages, forms), "site", ["form"]).drop("site")
+    with working_folder(pages.sparkSession) as scratch:
+        forms = _aligned_forms(pages, scratch)
+        wrappers = materialize(look_up(forms, _induce_wrappers(pages, forms, scratch), "site", ["form"]).drop("site"))
     wrapped = look_up(pages.select("page_id", "url", "form", "blocks"), wrappers, "form", ["page_id", "url"])
 
     def is_main_text(block: Column) -> Column:
@@ -74,16 +75,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return wrapped.withColumn("has_article", has_article).select("page_id", "url", text.alias("text"))
 
 
-def _aligned_forms(pages: DataFrame) -> DataFrame:
+def _aligned_forms(pages: DataFrame, scratch: str) -> DataFrame:
     """Per ``form``, which is one layout on one ``site``, the ``places`` of its nodes in the site's pattern."""
-    forms = materialize(pages.groupBy("site", "form", "layout").agg(F.count_if(F.size("blocks") > 0).alias("pages")))
+    with_text = F.count_if(F.size("blocks.node") > 0).alias("pages")
+    forms = materialize(pages.groupBy("site", "form", "layout").agg(with_text), scratch)
     patterns = forms.groupBy("site").agg(F.max_by("layout", F.struct("pages", "form")).alias("pattern"))
     both = F.concat(F.lit("["), "layout", F.lit(","), "pattern", F.lit("]"))
     places = in_chunks(both, lambda: _align_layouts, from_arrow_type(ALIGNMENT))
-    return materialize(look_up(forms, patterns, "site", ["form"]).select("site", "form", places.alias("places")))
+    paired = look_up(forms, materialize(patterns, scratch), "site", ["form"])
+    return materialize(paired.select("site", "form", places.alias("places")), scratch)
 
 
-def _induce_wrappers(pages: DataFrame, forms: DataFrame) -> DataFrame:
+def _induce_wrappers(pages: DataFrame, forms: DataFrame, scratch: str) -> DataFrame:
     """Per ``site``, its ``article`` region and the sorted fillings of its ``template``."""
     digests = F.transform("blocks", lambda block: block.withField("text", F.xxhash64(block["text"])))
     voters = materialize(
@@ -91,7 +94,8 @@ def _induce_wrappers(pages: DataFrame, forms: DataFrame) -> DataFrame:
         .select("site", "form", digests.alias("blocks"))
         .groupBy("site", F.xxhash64("blocks.text").alias("content"))
         .agg(F.min(F.struct("form", "blocks")).alias("page"))
-        .select("site", "content", "page.*")
+        .select("site", "content", "page.*"),
+        scratch,
     )
     place = F.col("places")[F.col("node")]
     fillings = materialize(
@@ -99,9 +103,11 @@ def _induce_wrappers(pages: DataFrame, forms: DataFrame) -> DataFrame:
         .select("site", "places", F.inline("blocks"))
         .where("votes")
         .groupBy("site", F.xxhash64(place["slot"], "text").alias("filling"))
-        .agg(F.count("*").alias("pages"), F.max("prose").alias("prose"), F.max(place["regions"]).alias("regions"))
+        .agg(F.count("*").alias("pages"), F.max("prose").alias("prose"), F.max(place["regions"]).alias("regions")),
+        scratch,
     )
-    judged = look_up(fillings, voters.groupBy("site").agg(F.count("*").alias("site_pages")), "site", ["filling"])
+    sites = materialize(voters.groupBy("site").agg(F.count("*").alias("site_pages")), scratch)
+    judged = look_up(fillings, sites, "site", ["filling"])
     is_constant = (F.col("pages") > 1) & (F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages"))
 
     # A site has fewer constant fillings than (its mean blocks per page) / TEMPLATE_SHARE.
@@ -122,7 +128,7 @@ def _induce_wrappers(pages: DataFrame, forms: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("region", "prose")).alias("regions"))
         .select("site", F.array_max(heavy["region"]).alias("article"))
     )
-    return articles.join(templates, "site", "full")
+    return materialize(articles.join(templates, "site", "full"), scratch)
 
 
 def _filling(place: Column, block: Column) -> Column:

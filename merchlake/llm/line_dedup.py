@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from merchlake.llm.columns import sorted_contains
 from merchlake.llm.frames import look_up
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3
@@ -18,12 +18,17 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: Column | str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: Column | str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Per ``host``, the ``line`` hashes that stand on more than ``max_ratio`` of its pages, with their ``ratio``.
 
     A line must also stand on ``min_pages`` pages, or a small site would lose everything. A page counts once for a
-    line however often it repeats it. Pages with null or empty text count towards the site's total.
+    line however often it repeats it. Pages with null or empty text count towards the site's total. The counts are
+    stored in ``scratch``.
     """
     if not 0 < max_ratio < 1:
         raise ValueError(f"the boilerplate ratio must lie between 0 and 1, not {max_ratio}")
@@ -34,7 +39,8 @@ def boilerplate_lines(
         .where(F.col("host").isNotNull())
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where(F.col("pages") >= min_pages),
+        scratch,
     )
     totals = counts.where(F.col("line").isNull()).select("host", F.col("pages").alias("host_pages"))
     return (
@@ -58,12 +64,10 @@ def drop_boilerplate_lines(
     Pages without a host belong to no site and stay whole. Repeated rows count as separate pages. ``count_as`` names
     a column for the number of lines dropped; only it replaces a column of the same name.
     """
-    # A site has fewer than (its mean lines per page) / max_ratio such lines, however many pages it has.
-    per_site = (
-        boilerplate_lines(pages, host, max_ratio, min_pages)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
-    )
+    with working_folder(pages.sparkSession) as scratch:
+        # A site has fewer than (its mean lines per page) / max_ratio such lines, however many pages it has.
+        by_site = boilerplate_lines(pages, host, max_ratio, min_pages, scratch).groupBy("host")
+        per_site = materialize(by_site.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
     wrapped = pages.select(_site(host), F.xxhash64("text").alias("salt"), F.struct("*").alias("page"))
     lines = _lines(F.col("page.text"))
     kept = F.filter(lines, lambda line: ~sorted_contains(F.col("boilerplate"), _line_hash(line)))

@@ -22,7 +22,7 @@ from merchlake.llm.columns import in_chunks, text_or_empty
 from merchlake.llm.frames import look_up
 from merchlake.llm.groups import Forest, least_in_group
 from merchlake.operators.skew import find_hot_keys
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 
 SHINGLE_WORDS, RADIUS, SEED, BITS = 3, 3, 42, 64
 
@@ -79,12 +79,16 @@ def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_wor
 
 
 def hamming_links(
-    nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS, shard_rows: int = SHARD_ROWS
+    nodes: DataFrame,
+    radius: int = RADIUS,
+    tile_rows: int = TILE_ROWS,
+    shard_rows: int = SHARD_ROWS,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly what all pairs of distinct ``node`` values within the radius do.
 
     Each tile pair returns a spanning forest of its matches, so a crowd of near copies costs no more than its size.
-    ``tile_rows`` and ``shard_rows`` shape the work and never the groups.
+    ``tile_rows`` and ``shard_rows`` shape the work and never the groups. The tiles are stored in ``scratch``.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must lie between 0 and {BITS - 1}, not {radius}")
@@ -92,11 +96,12 @@ def hamming_links(
     rack = F.col("shard") * 2 * BITS + F.bit_count("node")
     racked = nodes.select("node", F.explode(_shards(nodes.count(), radius, shard_rows)).alias("shard"))
     racked = racked.select("node", rack.alias("rack"))
-    racks = materialize(racked.groupBy("rack").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")))
+    racks = materialize(racked.groupBy("rack").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")), scratch)
     tiles = materialize(
         look_up(racked, racks, "rack", ["node"])
         .groupBy("rack", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
-        .agg(F.collect_list("node").alias("right"))
+        .agg(F.collect_list("node").alias("right")),
+        scratch,
     )
 
     within_reach = F.explode(F.sequence("rack", F.col("rack") + radius))
@@ -112,8 +117,9 @@ def hamming_links(
 
 
 def _least_by_fingerprint(rows: DataFrame, value: Column, radius: int) -> DataFrame:
-    nodes = materialize(rows.groupBy("node").agg(F.min(value).alias("least")))
-    return least_in_group(nodes, hamming_links(nodes, radius))
+    with working_folder(rows.sparkSession) as scratch:
+        nodes = materialize(rows.groupBy("node").agg(F.min(value).alias("least")), scratch)
+        return least_in_group(nodes, hamming_links(nodes, radius, scratch=scratch))
 
 
 def _shards(count: int, radius: int, shard_rows: int) -> Column:
@@ -162,7 +168,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, text after text, and how many each text has."""
-    data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+    data, offsets = bytes_of(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     closes_word = blank & ~np.append(True, blank[:-1])
     first_words = np.searchsorted(np.flatnonzero(closes_word), offsets)

@@ -235,7 +235,7 @@ class Lexicon:
         """The arcs of the lightest path through all ``size`` bytes. A tie goes to the longer last piece.
 
         Every path passes through the states that no arc jumps over. The stretches between those are solved side by
-        side: each round relaxes the arcs that leave the next state of every stretch.
+        side: each pass relaxes the arcs that leave the next state of every stretch.
         """
         crossing = np.cumsum(np.bincount(lattice.first, minlength=size) - np.bincount(lattice.last, minlength=size))
         stretch_ends = np.flatnonzero(crossing == 0)
