@@ -8,7 +8,7 @@ pair is found, once. Clustered vectors save most of it, and evenly spread ones i
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -24,11 +24,15 @@ from merchlake.llm.columns import in_chunks
 from merchlake.llm.frames import bounded_sample
 from merchlake.llm.groups import Forest, least_in_group
 from merchlake.operators.skew import find_hot_keys
-from merchlake.sources.scratch import materialize
+from merchlake.sources.scratch import materialize, working_folder
 
 MIN_COSINE = 0.9
 
-CELL_ROWS = 4096
+# Cells grow with the corpus, since fewer cells mean fewer visits, up to the numbers that a task should hold.
+MIN_CELL_ROWS, MAX_CELL_NUMBERS = 4096, 1 << 22
+
+# A cell with more visitors than this for each of its rows serves them in several lanes, each a task's work.
+VISITORS_PER_ROW = 16
 
 # The pivots go to every task: at most this many of them, and at most this many numbers in all.
 MAX_PIVOTS, MAX_PIVOT_NUMBERS = 8192, 1 << 22
@@ -40,35 +44,41 @@ PRODUCTS_AT_ONCE = 1 << 20
 DISTANCE_SLACK, COSINE_SLACK = 1e-6, 1e-9
 
 
-def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int = CELL_ROWS) -> DataFrame:
+def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int | None = None) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` to other rows, and the smallest id reached, ``component_id``.
 
     Rows link if the cosine of their ``embedding`` is at least ``min_cosine`` in double precision. Vectors that are
     null, empty or zero, or hold a null or non-finite number, link with nothing, nor do vectors of unequal length.
     Repeated rows link with each other. Rows without an id link like others, and a group of nothing else has a null
-    ``component_id``. Other columns are ignored, and no rows give no rows.
+    ``component_id``. Other columns are ignored, and no rows give no rows. ``cell_rows`` shapes only the work.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"the cosine must be above 0 and at most 1, not {min_cosine}")
-    rows = vectors.select("vec_id", "embedding", _is_usable(F.col("embedding")).alias("usable"))
-    unusable = rows.where(~F.col("usable")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    digest = F.sha2(F.col("embedding").cast("string"), 256)
-    members = materialize(rows.where("usable").withColumns({"digest": digest, "origin": F.spark_partition_id()}))
-
-    # Copies are compared once and counted by their number. Storing the points fixes their node numbers for good.
-    points = materialize(
-        members.groupBy("digest")
-        .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("least"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    matches = materialize(_range_join(points, min_cosine, cell_rows))
-    linked = matches.groupBy("node").agg(F.sum("linked").alias("linked"))
-    nodes = points.join(linked, "node", "left").selectExpr(
-        "node", "digest", "least", "copies - 1 + coalesce(linked, 0) AS n_links"
+    digest = F.when(_is_usable(F.col("embedding")), F.sha2(F.col("embedding").cast("string"), 256))
+    rows = vectors.select("vec_id", "embedding", digest.alias("digest"), F.spark_partition_id().alias("origin"))
+
+    with working_folder(vectors.sparkSession) as scratch:
+        # Copies are compared once and counted by their number. Storing the points fixes their node numbers for good.
+        points = materialize(
+            rows.where(_is_usable(F.col("embedding")))
+            .groupBy("digest")
+            .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id()),
+            scratch,
+        )
+        matches = materialize(_range_join(points, min_cosine, cell_rows, scratch), scratch)
+        linked = matches.groupBy("node").agg(F.sum("linked").alias("linked"))
+        nodes = points.join(linked, "node", "left").selectExpr(
+            "node", "digest", "least", "copies - 1 + coalesce(linked, 0) AS n_links"
+        )
+        groups = least_in_group(nodes, matches.selectExpr("node AS a", "root AS b"))
+
+    members = materialize(rows.drop("embedding"))
+    return (
+        find_hot_keys(members, "digest", ["vec_id", "origin"])
+        .join(members, groups, "left")
+        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(least, vec_id) AS component_id")
     )
-    groups = least_in_group(nodes, matches.selectExpr("node AS a", "root AS b"))
-    placed = find_hot_keys(members, "digest", ["vec_id", "origin"]).join(members, groups)
-    return placed.selectExpr("vec_id", "n_links", "least AS component_id").unionByName(unusable)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -76,39 +86,48 @@ def _is_usable(vector: Column) -> Column:
     return (is_finite & F.exists(vector, lambda number: number != 0)).eqNullSafe(True)
 
 
-def _range_join(points: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+def _range_join(points: DataFrame, min_cosine: float, cell_rows: int | None, scratch: str) -> DataFrame:
     """Rows (``node``, ``linked``, ``root``): ``linked`` sums to a node's links, and the roots connect the groups."""
-    pivots = _choose_pivots(points, cell_rows)
-    numbers_at_once = pivots.shape[1] * PRODUCTS_AT_ONCE // max(pivots.shape)
+    count, width = points.select(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    cell_rows = cell_rows or min(max(MIN_CELL_ROWS, 16 * math.isqrt(count)), math.ceil(MAX_CELL_NUMBERS / width))
+    pivots = _choose_pivots(points, 2 * count // cell_rows, width) if count else np.ones((1, 1))
+    numbers_at_once = width * PRODUCTS_AT_ONCE // max(pivots.shape)
     nearest = in_chunks(
         F.col("embedding"), lambda: partial(_nearest_pivot, pivots), "pivot long, distance double", numbers_at_once
     )
-    placed = materialize(points.select("node", "copies", "embedding", nearest.alias("nearest")))
-    # One row per pivot.
-    regions = placed.groupBy("nearest.pivot").agg(F.count("*"), F.max("nearest.distance")).collect()
-    sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-    for pivot, size, radius in regions:
-        sizes[pivot], radii[pivot] = size, radius
-
-    cells = Cells(pivots, radii, offsets_of(-(-sizes // cell_rows)), math.sqrt(2 - 2 * min_cosine) + DISTANCE_SLACK)
+    placed = materialize(points.select("node", "copies", "embedding", nearest.alias("nearest")), scratch)
+    placed = placed.select("node", "copies", "embedding", "nearest.*", F.xxhash64("node").alias("salt"))
+
+    sizes, radii = _per_pivot(placed, len(pivots), F.count("*"), F.max("distance"))
+    reach = math.sqrt(2 - 2 * min_cosine) + DISTANCE_SLACK
+    cells = Cells(pivots, radii, offsets_of(np.ceil(sizes / cell_rows).astype(int)), np.ones(len(pivots), int), reach)
+    # A cell hosts about half of the vectors within its reach; it visits the cells of the others.
+    if count > (per_lane := 2 * VISITORS_PER_ROW * cell_rows):
+        in_reach = placed.mapInArrow(cells.count_in_reach, "pivot long, vectors long")
+        (vectors,) = _per_pivot(in_reach, len(pivots), F.sum("vectors"))
+        cells = replace(cells, lanes=np.maximum(np.ceil(vectors / per_lane), 1).astype(int))
+
     vector_type = placed.schema["embedding"].dataType.simpleString()
     return (
-        placed.select("node", "copies", "embedding", "nearest.pivot", F.xxhash64("node").alias("salt"))
-        .mapInArrow(cells.deal, f"cell long, visitor boolean, node long, copies long, embedding {vector_type}")
-        .repartition("cell")
-        .sortWithinPartitions("cell", "visitor")
-        .mapInArrow(partial(_join_cells, min_cosine), "node long, linked long, root long")
+        placed.mapInArrow(cells.deal, f"lane long, visitor boolean, node long, copies long, embedding {vector_type}")
+        .repartition("lane")
+        .sortWithinPartitions("lane", "visitor")
+        .mapInArrow(partial(_join_cells, min_cosine, cells.first[-1]), "node long, linked long, root long")
     )
 
 
-def _choose_pivots(points: DataFrame, cell_rows: int) -> np.ndarray:
-    """A bounded sample of the vectors, about two for each full cell, on the unit sphere."""
-    count, width = points.select(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
-        return np.ones((1, 1))
-    wanted = max(1, min(2 * count // cell_rows, MAX_PIVOTS, MAX_PIVOT_NUMBERS // width))
-    sample = bounded_sample(points.select("embedding"), wanted).toArrow()
-    return _on_sphere(_matrix(sample["embedding"].combine_chunks(), width))
+def _choose_pivots(points: DataFrame, wanted: int, width: int) -> np.ndarray:
+    """A bounded sample of the vectors, on the unit sphere."""
+    sample = bounded_sample(points.select("embedding"), max(1, min(wanted, MAX_PIVOTS, MAX_PIVOT_NUMBERS // width)))
+    return _on_sphere(_matrix(sample.toArrow()["embedding"].combine_chunks(), width))
+
+
+def _per_pivot(rows: DataFrame, pivots: int, *aggregates: Column) -> np.ndarray:
+    """Each aggregate as an array with one number per pivot."""
+    found = np.zeros((len(aggregates), pivots))
+    for pivot, *figures in rows.groupBy("pivot").agg(*aggregates).collect():
+        found[:, pivot] = figures
+    return found
 
 
 def _nearest_pivot(pivots: np.ndarray, vectors: pa.Array) -> pa.Array:
@@ -119,27 +138,49 @@ def _nearest_pivot(pivots: np.ndarray, vectors: pa.Array) -> pa.Array:
 @dataclass(frozen=True)
 class Cells:
     """The region around pivot p, with its farthest vector ``radii[p]`` away, is split evenly into the cells from
-    ``first[p]`` up to ``first[p + 1]``. So no cell is large, however many vectors crowd around one pivot.
+    ``first[p]`` up to ``first[p + 1]``, each with ``lanes[p]`` lanes. So no task's work is large, however many
+    vectors crowd around one pivot or come to visit. Lane l of cell c has the number c + l * (number of cells).
     """
 
     pivots: np.ndarray
     radii: np.ndarray
     first: np.ndarray
+    lanes: np.ndarray
     reach: float
 
+    def count_in_reach(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many of a task's vectors lie within reach of each pivot's region."""
+        counts = np.zeros(len(self.pivots), np.int64)
+        for chunk in self._chunks(batches):
+            counts += self._within_reach(chunk["embedding"], chunk["pivot"].to_numpy()).sum(axis=0)
+        yield pa.record_batch({"pivot": np.arange(len(counts)), "vectors": counts})
+
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each vector to its own cell, and as a visitor to each cell in which it may have a match."""
-        step = max(1, 4 * PRODUCTS_AT_ONCE // (max(self.first[-1], len(self.pivots)) * self.pivots.shape[1]))
-        for chunk in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            own, counts = chunk["pivot"].to_numpy(), np.diff(self.first)
-            home = self.first[own] + chunk["salt"].to_numpy() % counts[own]
+        """Send each vector to all lanes of its own cell, and to one lane of each cell in which it may have a match."""
+        for chunk in self._chunks(batches):
+            own, salt, counts = chunk["pivot"].to_numpy(), chunk["salt"].to_numpy(), np.diff(self.first)
+            home = self.first[own] + salt % counts[own]
+            rows = np.repeat(np.arange(len(own)), self.lanes[own])
+            yield self._sent(chunk, rows, home[rows], ranges(np.zeros_like(own), self.lanes[own]), visitor=False)
+
             rows, regions = np.nonzero(self._within_reach(chunk["embedding"], own))
-            rows, cell = np.repeat(rows, counts[regions]), ranges(self.first[regions], counts[regions])
+            cell = ranges(self.first[regions], counts[regions])
+            rows, lane = np.repeat([rows, (salt[rows] >> 32) % self.lanes[regions]], counts[regions], axis=1)
             # Of any two cells exactly one visits the other, and each hosts about half of its neighbours.
             gap = cell - home[rows]
-            goes = (gap == 0) | ((gap > 0) == (gap % 2 == 0))
-            carried = chunk.select(["node", "copies", "embedding"]).take(rows[goes])
-            yield carried.add_column(0, "visitor", pa.array(gap[goes] != 0)).add_column(0, "cell", pa.array(cell[goes]))
+            goes = (gap != 0) & ((gap > 0) == (gap % 2 == 0))
+            yield self._sent(chunk, rows[goes], cell[goes], lane[goes], visitor=True)
+
+    def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, 4 * PRODUCTS_AT_ONCE // (max(self.first[-1], len(self.pivots)) * self.pivots.shape[1]))
+        return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+    def _sent(
+        self, chunk: pa.RecordBatch, rows: np.ndarray, cell: np.ndarray, lane: np.ndarray, visitor: bool
+    ) -> pa.RecordBatch:
+        carried = {name: chunk[name].take(rows) for name in ("node", "copies", "embedding")}
+        address = {"lane": cell + lane * self.first[-1], "visitor": np.full(len(rows), visitor)}
+        return pa.record_batch(address | carried)
 
     def _within_reach(self, vectors: pa.Array, own: np.ndarray) -> np.ndarray:
         """For each vector x and pivot q, whether a y in q's region may lie within reach r of x.
@@ -155,19 +196,20 @@ class Cells:
         return (_distance(cosines) <= farthest) & (own_cosine - cosines <= self.reach * between_pivots)
 
 
-def _join_cells(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold one cell's own vectors in memory at a time, and stream its visitors past them."""
+def _join_cells(min_cosine: float, cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one cell's own vectors at a time, and stream visitors past them. Its first lane also joins it to itself."""
 
     def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            roles = 2 * batch["cell"].to_numpy() + batch["visitor"].to_numpy(zero_copy_only=False)
+            roles = 2 * batch["lane"].to_numpy() + batch["visitor"].to_numpy(zero_copy_only=False)
             for role, start, count in zip(*np.unique(roles, return_index=True, return_counts=True)):
                 yield role, batch.slice(start, count)
 
     for role, found in groupby(parts(), itemgetter(0)):
         if role % 2 == 0:
             cell = _Cell(pa.concat_batches([part for _, part in found]), min_cosine)
-            yield from cell.match(cell.residents, visiting=False)
+            if role // 2 < cells:
+                yield from cell.match(cell.residents, visiting=False)
         else:
             for _, visitors in found:
                 yield from cell.match(visitors, visiting=True)

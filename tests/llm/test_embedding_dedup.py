@@ -51,10 +51,10 @@ def test_odd_vectors_and_ids(spark):
 
 
 def test_only_vectors_near_a_boundary_are_replicated():
-    cells = Cells(np.eye(2), radii=np.array([0.77, 0.77]), first=np.array([0, 1, 2]), reach=0.2)
+    cells = Cells(np.eye(2), radii=np.array([0.77, 0.77]), first=np.arange(3), lanes=np.ones(2, int), reach=0.2)
     vectors = {"node": [1, 2, 3], "embedding": [[1.0, 0.1], [0.1, 1.0], [0.9, 1.0]], "pivot": [0, 1, 1]}
-    (dealt,) = cells.deal([pa.record_batch(vectors | {"copies": [1, 1, 1], "salt": [0, 0, 0]})])
-    assert sorted(zip(*dealt.select(["node", "cell"]).to_pydict().values())) == [(1, 0), (2, 1), (3, 0), (3, 1)]
+    dealt = pa.Table.from_batches(cells.deal([pa.record_batch(vectors | {"copies": [1, 1, 1], "salt": [0, 0, 0]})]))
+    assert sorted(zip(*dealt.select(["node", "lane"]).to_pydict().values())) == [(1, 0), (2, 1), (3, 0), (3, 1)]
 
 
 def test_no_rows_and_no_usable_rows(spark):
