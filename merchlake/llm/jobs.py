@@ -7,7 +7,6 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.llm.columns import text_or_empty
 from merchlake.llm.embedding_dedup import embedding_groups
 from merchlake.llm.exact_dedup import exact_duplicates
 from merchlake.llm.html_extraction import extract_main_text
@@ -30,12 +29,13 @@ FOLDS = 5
 def piece_round_trip(spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
     codec = PieceCodec(vocabulary_file(PIECE_MODEL, tokenizer_dir))
-    encoded = read_table(spark, source, "documents").select(
-        "doc_id", F.xxhash64(text_or_empty("text")).alias("original"), codec.encode("text").alias("ids")
+    encoded = read_table(spark, source, "documents").select("doc_id", "text", codec.round_trip("text").alias("trip"))
+    return encoded.select(
+        "doc_id",
+        "trip.ids",
+        F.size("trip.ids").cast("long").alias("n_pieces"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
-    round_trips = F.xxhash64(codec.decode("ids")) == F.col("original")
-    n_pieces = F.size("ids").cast("long")
-    return encoded.select("doc_id", "ids", n_pieces.alias("n_pieces"), round_trips.alias("round_trips"))
 
 
 def simhash_duplicates(spark: SparkSession, source: Source) -> DataFrame:

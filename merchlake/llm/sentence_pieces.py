@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from merchlake.llm.arrays import binaries, bytes_of, lists
+from merchlake.llm.arrays import binaries, bytes_of, lists, structs
 from merchlake.llm.columns import BatchFunction, in_chunks, text_or_empty
-from merchlake.llm.piece_model import Kind, Piece, read_piece_model
+from merchlake.llm.piece_model import Kind, Piece, PieceModel, read_piece_model
 from merchlake.llm.transducer import SPACE_MARK, Lexicon, Normaliser
 from merchlake.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
 
@@ -17,26 +17,12 @@ class PieceCodec:
     """A model file, compiled once into transducers that travel with the job. Their size is set by the vocabulary."""
 
     def __init__(self, path: str) -> None:
-        self._model = read_piece_model(path)
-        self._normaliser, self._lexicon = Normaliser(self._model), Lexicon(self._model)
+        model = read_piece_model(path)
+        self._normaliser, self._lexicon, self._decode = Normaliser(model), Lexicon(model), _decoder(model)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, the same as SentencePiece's. A null or empty text has none."""
-        normaliser, lexicon = self._normaliser, self._lexicon
-
-        def start() -> BatchFunction:
-            memo = WordMemo(lexicon.encode)
-
-            def encode_batch(texts: pa.Array) -> pa.Array:
-                data, offsets = bytes_of(normaliser.apply(texts))
-                is_space = data == ord(" ")
-                begins_word = is_space & ~np.roll(is_space, 1) & lexicon.words_are_independent
-                ids, id_offsets = bytes_of(memo.encode(data, offsets, begins_word))
-                return lists(ids.view(np.int32), id_offsets // 4)
-
-            return encode_batch
-
-        return in_chunks(text_or_empty(text), start, "array<int>", MEMO_CHUNK_BYTES)
+        return in_chunks(text_or_empty(text), self._encoder, "array<int>", MEMO_CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The normalised text of some ids, through the inverted lexicon. Null and no ids give the empty text.
@@ -44,20 +30,45 @@ class PieceCodec:
         Control ids write nothing, and null or foreign ids write the unknown sign. Bytes that are not UTF-8 become
         U+FFFD. As in SentencePiece, a literal U+2581 comes back as a space.
         """
-        model = self._model
-        surfaces = [_surface(piece, model.unknown_surface) for piece in model.pieces]
-        surfaces = pa.array([*surfaces, model.unknown_surface.encode()], pa.large_binary())
-        dummy_prefix = "^ +" if model.remove_extra_whitespaces else "^ " if model.add_dummy_prefix else None
-
-        def decode_batch(rows: pa.Array) -> pa.Array:
-            numbers = np.minimum(rows.flatten().fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
-            data, offsets = bytes_of(surfaces.take(numbers))
-            bounds = rows.offsets.to_numpy()
-            texts = binaries(data, offsets[bounds - bounds[0]])
-            return pc.replace_substring_regex(texts, dummy_prefix, "") if dummy_prefix else texts
-
-        present = F.coalesce(ids, F.array()).cast("array<int>")
-        return F.make_valid_utf8(in_chunks(present, lambda: decode_batch, "binary").cast("string"))
+        decode = self._decode
+        return in_chunks(F.coalesce(ids, F.array()).cast("array<int>"), lambda: decode, "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text. It needs one Python worker per task, not two."""
+
+        def start() -> BatchFunction:
+            encode = self._encoder()
+            return lambda texts: structs(ids=(ids := encode(texts)), decoded=self._decode(ids))
+
+        return in_chunks(text_or_empty(text), start, "ids array<int>, decoded string", MEMO_CHUNK_BYTES)
+
+    def _encoder(self) -> BatchFunction:
+        memo = WordMemo(self._lexicon.encode)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            data, offsets = bytes_of(self._normaliser.apply(texts))
+            is_space = data == ord(" ")
+            begins_word = is_space & ~np.roll(is_space, 1) & self._lexicon.words_are_independent
+            ids, id_offsets = bytes_of(memo.encode(data, offsets, begins_word))
+            return lists(ids.view(np.int32), id_offsets // 4)
+
+        return encode
+
+
+def _decoder(model: PieceModel) -> BatchFunction:
+    surfaces = [_surface(piece, model.unknown_surface) for piece in model.pieces]
+    surfaces = pa.array([*surfaces, model.unknown_surface.encode()], pa.large_binary())
+    dummy_prefix = "^ +" if model.remove_extra_whitespaces else "^ " if model.add_dummy_prefix else None
+
+    def decode(rows: pa.Array) -> pa.Array:
+        numbers = np.minimum(rows.flatten().fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
+        data, offsets = bytes_of(surfaces.take(numbers))
+        bounds = rows.offsets.to_numpy()
+        encoded = binaries(data, offsets[bounds - bounds[0]]).to_pylist()
+        texts = pa.array([text.decode(errors="replace") for text in encoded], pa.string())
+        return pc.replace_substring_regex(texts, dummy_prefix, "") if dummy_prefix else texts
+
+    return decode
 
 
 def _surface(piece: Piece, unknown: str) -> bytes:
