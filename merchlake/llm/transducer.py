@@ -8,6 +8,7 @@ Inside the cascade a plain space stands for SentencePiece's space mark.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ UNKNOWN_PENALTY = 10.0
 
 NO_OUTPUT = -1
 
+# Hardly any stretch of a lattice is longer than this, so there is nothing left to vectorise over.
+SIDE_BY_SIDE_BYTES = 256
+
 
 class Lattice(NamedTuple):
     """Arcs that read the bytes from ``first`` to ``last`` of the input and write ``piece``."""
@@ -245,7 +249,8 @@ class Lexicon:
 
         # Both are kept for the state after each byte.
         distance, best_arc = np.full(size, np.inf), np.zeros(size, np.int64)
-        for depth, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(depths)).tolist())):
+        bounds = offsets_of(np.bincount(depths)[:SIDE_BY_SIDE_BYTES]).tolist()
+        for depth, (start, stop) in enumerate(pairwise(bounds)):
             arcs = by_depth[start:stop]
             before, last, piece = lattice.first[arcs] - 1, lattice.last[arcs], lattice.piece[arcs]
             through = self._weights[piece] + (distance[before] if depth else 0)
@@ -253,6 +258,7 @@ class Lexicon:
             if self._filter and depth:
                 shorter &= self._filter.allows(lattice.piece[best_arc[before]], piece)
             distance[last[shorter]], best_arc[last[shorter]] = through[shorter], arcs[shorter]
+        self._relax_in_turn(lattice, by_depth[bounds[-1] :], distance, best_arc)
 
         on_path, arcs = np.zeros(len(depths), bool), best_arc[stretch_ends]
         while len(arcs):
@@ -260,6 +266,17 @@ class Lexicon:
             arcs = best_arc[lattice.first[arcs[depths[arcs] > 0]] - 1]
         return Lattice(*(part[on_path] for part in lattice))
 
+    def _relax_in_turn(self, lattice: Lattice, arcs: np.ndarray, distance: np.ndarray, best_arc: np.ndarray) -> None:
+        """The same relaxation arc by arc, for the far ends of long stretches such as a run of one letter."""
+        first, last, pieces = map(memoryview, lattice)
+        weights, distance, best_arc = map(memoryview, (self._weights, distance, best_arc))
+        allows = cache(lambda left, right: not self._filter or self._filter.allows(*np.array([[left], [right]]))[0])
+        for arc in memoryview(arcs):
+            before, piece = first[arc] - 1, pieces[arc]
+            through = distance[before] + weights[piece]
+            if through < distance[last[arc]] and allows(pieces[best_arc[before]], piece):
+                distance[last[arc]], best_arc[last[arc]] = through, arc
+
 
 def _begins_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80

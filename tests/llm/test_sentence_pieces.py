@@ -35,7 +35,8 @@ def assert_agrees(spark, codec, library, texts):
 
 
 def test_odd_and_very_long_texts(scattered, codec, library):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "▁mark ▁", prose(40_000, 1), "日本語の文章" * 5000, "=" * 3000]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "▁mark ▁", prose(40_000, 1), "日本語の文章" * 5000, "=" * 3000, "a" * 300_001]
+    texts.append("".join(random.Random(0).choices("ACGT", k=20_000)))
     assert_agrees(scattered, codec, library, texts + [" " * spaces + "x" for spaces in range(40)])
 
 
