@@ -106,11 +106,12 @@ def corpus_tokenizer(folder: str | None = None) -> DocumentTokenizer:
 def toxicity_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents labelled toxic. Other labels serve only to estimate how common those are.
 
-    Null labels are passed over, and a document with conflicting labels counts as toxic.
+    Null labels are passed over, and a document with conflicting labels counts as toxic. If none is labelled
+    harmless, the share of toxic documents is estimated from the texts.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = verdicts.select(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
-    return learn_toxicity(documents, labels.where(F.col("toxic") == 1), prior or 0.0)
+    return learn_toxicity(documents, labels.where(F.col("toxic") == 1), None if prior == 1 else prior)
 
 
 def _is_held_out() -> Column:

@@ -41,6 +41,10 @@ MIN_SUPPORT, MIN_PURITY = 3, 0.5
 # the vocabulary with the words of one text.
 MAX_CANDIDATES, NOMINATIONS = 100_000, 10
 
+# An unknown class prior is estimated from this many of the purest features.
+ANCHORS = 10
+
+# Full-batch gradient descent.
 STEPS, MOMENTUM, WEIGHT_RATE, BIAS_RATE = 300, 0.9, 60.0, 5.0
 
 # What one unit of weight costs, in missed toxic texts.
@@ -77,7 +81,7 @@ class ToxicityModel:
 def learn_toxicity(
     documents: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
     max_features: int = MAX_FEATURES,
@@ -85,34 +89,24 @@ def learn_toxicity(
     """Fit a model to documents, of which a share ``prior`` is toxic and those in ``confirmed`` are known to be.
 
     Both tables are matched by ``doc_id``. The fit uses at most ``max_positives`` confirmed and ``max_unlabelled``
-    documents of all kinds, drawn by a hash of the id. A repeated id stands for its least text, and rows without
-    an id are passed over. With nothing to learn from, every text scores 0.
+    documents of all kinds, drawn by a hash of the id; the latter should be enough to hold some hundred toxic ones.
+    A repeated id stands for its least text, and rows without an id are passed over. Without a ``prior`` it is
+    estimated from the texts. With nothing to learn from, as from empty tables, every text scores 0.
     """
-    if not 0 <= prior <= 1:
+    if prior is not None and not 0 <= prior <= 1:
         raise ValueError(f"the class prior is a share, not {prior}")
     splitter = WordSplitter()
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(_training_sample(documents, confirmed, max_positives, max_unlabelled), folder)
         positives, unlabelled = sample.select(*sums("positive", "unlabelled")).first()
-        if not (prior and positives and unlabelled):
+        counts = materialize(_feature_counts(sample, splitter), folder)
+        if prior == 0 or not unlabelled or counts.isEmpty():
             return ToxicityModel(pd.Index([], np.int64), np.empty(0), -math.inf, splitter)
-
-        def known_features(texts: pa.Array) -> pa.Array:
-            found = _features(splitter.split(texts), vocabulary)
-            entries = structs(column=found.columns.astype(np.int32), value=found.values.astype(np.float32))
-            return lists(entries, np.searchsorted(found.rows, np.arange(len(texts) + 1)))
-
-        candidates = _telling_features(sample, splitter, prior, positives / unlabelled)
+        prior = prior or _estimate_prior(counts, positives / unlabelled)
+        candidates = _telling_features(counts, prior, positives / unlabelled)
         vocabulary = _nominated(sample.where("positive > 0"), splitter, candidates, max_features)
-        entries = in_chunks(F.col("text"), lambda: known_features, "array<struct<column:int,value:float>>")
-        table = sample.select(F.xxhash64("text").alias("order"), "positive", "unlabelled", entries.alias("entries"))
-        table = table.toArrow().sort_by("order")
-
-    per_text = table["entries"].combine_chunks()
-    parts = (per_text.value_parent_indices(), *per_text.flatten().flatten())
-    features = Features(*(part.to_numpy() for part in parts))
-    roles = (table[role].to_numpy() for role in ("positive", "unlabelled"))
-    return ToxicityModel(vocabulary, *minimise_risk(features, *roles, prior, len(vocabulary)), splitter)
+        examples = _examples(sample, splitter, vocabulary)
+    return ToxicityModel(vocabulary, *minimise_risk(*examples, prior, len(vocabulary)), splitter)
 
 
 def minimise_risk(
@@ -158,8 +152,8 @@ def _training_sample(documents: DataFrame, confirmed: DataFrame, max_positives:
     )
 
 
-def _telling_features(sample: DataFrame, splitter: WordSplitter, prior: float, size_ratio: float) -> pd.Index:
-    """The features that confirmed texts hold more often than unlabelled ones, the clearest margin first."""
+def _feature_counts(sample: DataFrame, splitter: WordSplitter) -> DataFrame:
+    """Per ``feature`` with enough ``support`` in distinct confirmed texts, the documents of each kind with it."""
 
     def all_features(texts: pa.Array) -> pa.Array:
         rows, hashes = _occurrences(splitter.split(texts))
@@ -167,17 +161,32 @@ def _telling_features(sample: DataFrame, splitter: WordSplitter, prior: float, s
         rows, columns = np.divmod(np.sort(pd.unique(rows * len(distinct) + columns)), len(distinct))
         return lists(distinct[columns], np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    lift = F.col("positive") / (F.col("unlabelled") + 1) / size_ratio
-    # A feature of toxic texts alone has a lift of 1 / prior; anything beyond that is chance.
-    evidence = F.col("support") * F.log(F.least(lift, F.lit(1 / prior)))
-    found = (
+    return (
         sample.withColumn("feature", F.explode(in_chunks(F.col("text"), lambda: all_features, "array<long>")))
         .groupBy("feature")
         .agg(F.count_if(F.col("positive") > 0).alias("support"), *sums("positive", "unlabelled"))
-        .where((F.col("support") >= MIN_SUPPORT) & (prior * lift >= MIN_PURITY))
-        .orderBy(evidence.desc(), "feature")
+        .where(F.col("support") >= MIN_SUPPORT)
     )
-    return pd.Index(found.select("feature").limit(MAX_CANDIDATES).toArrow()["feature"].to_numpy())
+
+
+def _estimate_prior(counts: DataFrame, size_ratio: float) -> float:
+    """A feature of toxic texts alone is rarer among unlabelled texts by exactly the prior (Blanchard et al., 2010).
+
+    The purest features are those whose ratio stays highest when two standard errors are held against them.
+    """
+    assured = F.expr("positive * (1 - 2 / sqrt(support)) / (unlabelled + 2 * sqrt(unlabelled) + 1)")
+    anchors = counts.orderBy(assured.desc(), "feature").limit(ANCHORS)
+    positive, unlabelled = anchors.select(*sums("positive", "unlabelled")).first()
+    return min((unlabelled + 1) / positive * size_ratio, 1.0)
+
+
+def _telling_features(counts: DataFrame, prior: float, size_ratio: float) -> pd.Index:
+    """The features that confirmed texts hold more often than unlabelled ones, the clearest margin first."""
+    lift = F.col("positive") / (F.col("unlabelled") + 1) / size_ratio
+    # A feature of toxic texts alone has a lift of 1 / prior; anything beyond that is chance.
+    evidence = F.col("support") * F.log(F.least(lift, F.lit(1 / prior)))
+    found = counts.where(prior * lift >= MIN_PURITY).orderBy(evidence.desc(), "feature").limit(MAX_CANDIDATES)
+    return pd.Index(found.toArrow()["feature"].to_numpy())
 
 
 def _nominated(confirmed: DataFrame, splitter: WordSplitter, candidates: pd.Index, limit: int) -> pd.Index:
@@ -193,6 +202,24 @@ def _nominated(confirmed: DataFrame, splitter: WordSplitter, candidates: pd.Inde
     return candidates[[row.rank for row in votes.orderBy(F.desc("count"), "rank").take(limit)]]
 
 
+def _examples(
+    sample: DataFrame, splitter: WordSplitter, vocabulary: pd.Index
+) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The sample as `minimise_risk` takes it, in a fixed order. Sample and vocabulary bound its size."""
+
+    def known_features(texts: pa.Array) -> pa.Array:
+        found = _features(splitter.split(texts), vocabulary)
+        entries = structs(column=found.columns.astype(np.int32), value=found.values.astype(np.float32))
+        return lists(entries, np.searchsorted(found.rows, np.arange(len(texts) + 1)))
+
+    entries = in_chunks(F.col("text"), lambda: known_features, "array<struct<column:int,value:float>>")
+    table = sample.select(F.xxhash64("text").alias("order"), "positive", "unlabelled", entries.alias("entries"))
+    table = table.toArrow().sort_by("order")
+    per_text = table["entries"].combine_chunks()
+    parts = (per_text.value_parent_indices(), *per_text.flatten().flatten())
+    return Features(*map(np.asarray, parts)), table["positive"].to_numpy(), table["unlabelled"].to_numpy()
+
+
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word and of every word beginning."""
     texts = words.texts

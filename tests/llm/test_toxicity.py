@@ -40,6 +40,14 @@ def test_held_out_labels_change_no_score(spark, small_lake):
     assert_same_rows(changed.collect(), toxicity_scores(spark, small_lake).collect())
 
 
+def test_no_text_has_to_be_labelled_harmless(spark, small_lake):
+    documents, labels = (spark.read.parquet(f"{small_lake}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity_from_labels(documents, labels.where("toxic = 1"))
+    flagged = documents.select("doc_id", (model.score("text") >= 0.5).cast("int").alias("flagged"))
+    shares = dict(flagged.join(labels, "doc_id").groupBy("toxic").avg("flagged").collect())
+    assert shares[0] < 0.02 and shares[1] > 0.85
+
+
 def test_unconfirmed_toxic_texts_are_found_from_a_bounded_sample(scattered):
     documents = with_clashing_columns(table(scattered, [*corpus(1500), *enumerate(ODD_TEXTS, 2000), (None, "no id")]))
     confirmed = table(scattered, [*zip(range(0, 500, 5)), (0,), (None,), (9999,)], "doc_id long")
