@@ -110,8 +110,10 @@ def over_groups(
     )
 
 
-def over_all_rows(rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def over_all_rows(
+    rows: DataFrame, order: Sequence[str], measures: Mapping[str, Measure], smallest_slice: int = WHOLE_TABLE_SLICE_ROWS
+) -> DataFrame:
     """Add the measures as columns, over a whole stored table as one ordered group, which is cut into slices."""
     one_group = rows.withColumn("_everything", F.lit(0))
-    slices = find_hot_keys(one_group, "_everything", order, WHOLE_TABLE_SLICE_ROWS)
+    slices = find_hot_keys(one_group, "_everything", order, smallest_slice)
     return over_groups(one_group, slices, measures).drop("_everything")
