@@ -36,6 +36,10 @@ def in_chunks(
             sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
             for rows in slices_of(offsets_of(sizes.to_numpy()), chunk_size):
                 yield function(batch[rows])
+                # Workers outlive their tasks, and Arrow would keep what it freed from the numpy work of the next.
+                pa.default_memory_pool().release_unused()
+        del function
+        pa.default_memory_pool().release_unused()
 
     return convert(values)
 
