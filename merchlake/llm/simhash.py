@@ -21,6 +21,7 @@ from merchlake.llm.arrays import bytes_of, offsets_of, ranges
 from merchlake.llm.columns import in_chunks, text_or_empty
 from merchlake.llm.frames import look_up
 from merchlake.llm.groups import Forest, least_in_group
+from merchlake.operators.frames import stack
 from merchlake.operators.skew import find_hot_keys
 from merchlake.sources.scratch import materialize, working_folder
 
@@ -67,13 +68,14 @@ def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_wor
     """
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
     rows = documents.select(key, fingerprint("text", shingle_words).alias("node"))
-    keepers = _least_by_fingerprint(rows, F.col("key"), radius).select(F.col("least").alias("key")).distinct()
+    keepers = _least_by_fingerprint(rows, F.col("key"), radius).selectExpr("least AS key", "true AS stays")
     other_columns = F.to_json(F.col("row").dropFields("text"))
+    # One grouping both folds repeated rows and meets the keepers, so the texts are shuffled once.
     return (
-        documents.select(key, F.struct("*").alias("row"))
+        stack([documents.select(key, F.struct("*").alias("row")), keepers])
         .groupBy("key")
-        .agg(F.min_by("row", other_columns).alias("row"))
-        .join(keepers, "key")
+        .agg(F.min_by("row", other_columns).alias("row"), F.bool_or("stays").alias("stays"))
+        .where("stays")
         .select("row.*")
     )
 
