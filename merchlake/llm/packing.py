@@ -18,6 +18,9 @@ from merchlake.sources.scratch import materialize
 
 MAX_LENGTH = 1024
 
+# Pieces differ a thousandfold in size, so each task should get many small slices of the order rather than a few.
+SMALLEST_SLICE = 32
+
 PIECES = "array<struct<start: long, length: long, doc_tokens: long, tokens: binary>>"
 
 
@@ -77,6 +80,7 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
         materialize(pieces.withColumns(order)),
         ["_bucket", "doc_id", "start", "_content", "_origin"],
         {"sequence_id": running_sum(F.lit(1))},
+        SMALLEST_SLICE,
     )
     places = {"sequence_id": F.col("sequence_id") - 1, "offset": F.lit(0).cast("long")}
     return numbered.withColumns(places).drop(*order)
