@@ -47,7 +47,7 @@ def test_groups_of_the_corpus_match_brute_force(spark, small_lake):
 def test_null_ids_repeated_rows_and_a_crowd_of_copies(scattered):
     long = prose(2000, 2)
     documents = [*enumerate(ODD_TEXTS), (None, "x"), (None, "no id at all"), (50, long), (50, long), (50, "other")]
-    documents += [(100 + number, f"{long} {number % 30}") for number in range(150)]
+    documents += [(100 + number, f"{long} {prose(20, number % 30)}") for number in range(150)]
     found = simhash_duplicates(scattered, {"documents": with_clashing_columns(table(scattered, documents))})
     assert_same_rows(found.collect(), brute_force(documents))
     assert found.where("component_id = 50").select("fingerprint").distinct().count() > 3
