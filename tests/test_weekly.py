@@ -20,6 +20,7 @@ from tests.lakes import line, order, payment
 from tests.results import assert_same_rows, report, rows, run_sql, stored
 
 MONDAY = date(2026, 3, 23)
+EXPORT_HEADER = "product_name,artist_name,visitor_cnt,buyer_cnt,order_cnt,gmv"
 
 
 def landed(kind, subject, body):
@@ -37,7 +38,7 @@ def news(keyword, *days):
 
 
 def export(*lines):
-    return landed("product_csv", None, "\n".join(["header", *lines]))
+    return landed("product_csv", None, "\n".join([EXPORT_HEADER, *lines]))
 
 
 def test_only_the_newest_response_counts_and_a_broken_one_is_reported(spark, lake, out):
@@ -65,7 +66,8 @@ def test_older_articles_are_picked_only_if_the_week_has_none(spark, lake):
 def test_names_survive_a_round_trip_through_csv(spark, lake, out):
     names = ['"Moon"', 'a "b", c', '""', '"', "back\\slash\\", 'x\\",y', "#1", ","]
     text = io.StringIO()
-    csv.writer(text).writerows([["header"], *([name, " 달 ", 1, "", 2, "-3.9"] for name in names), ["short", 1]])
+    lines = [[name, " 달 ", 1, "", 2, "-3.9"] for name in names]
+    csv.writer(text).writerows([EXPORT_HEADER.split(","), *lines, ["short", 1]])
 
     products = product_export_load(spark, lake(landed_files=[landed("product_csv", None, text.getvalue())]), out=out)
 
@@ -139,7 +141,7 @@ def purchases(*bought):
 
 def test_top_products_go_by_distinct_buyers_and_credit_an_order_to_its_first_line(spark, lake):
     tables = purchases((23, 1, "Cap"), (24, 1, "Cap"), (29, 2, "Cup"), (29, 3, "Cup"), (29, 4, ""), (30, 1, "Cap"))
-    tables["order_line_ro"].append(line(9, 1, product_name="Bag"))
+    tables["order_line_ro"].append(line(9, 1, product_name="Bag", artist_id=1))
     assert rows(top_products_by_buyers(spark, lake(**tables))) == [
         (MONDAY, 1, "Cup", "Moon", 2, 2, 200),
         (MONDAY, 2, "Bag", "Moon", 1, 1, 0),
