@@ -8,7 +8,7 @@ bit count. Nothing is sampled or capped: every link is found.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +118,23 @@ def hamming_links(
     return tile_pairs.select("left", "right").mapInArrow(partial(_compare_tiles, radius), "a long, b long")
 
 
+def shard_masks(count: int, radius: int = RADIUS, shard_rows: int = SHARD_ROWS) -> list[int]:
+    """Sets of bits, such that any two fingerprints within the radius agree in at least one whole set.
+
+    With the bits dealt into radius + k blocks, such a pair agrees in k of them (Manku et al., WWW 2007). A larger k
+    gives more masks but wider ones, which tell more shards apart. The k that leaves ``count`` fingerprints the fewest
+    comparisons is taken; for a small corpus that is 0, which is one empty mask and so a single shard.
+    """
+
+    def comparisons(k: int) -> float:
+        width = BITS * k / max(radius + k, 1)
+        return math.comb(radius + k, k) * max(shard_rows, count / 2**width)
+
+    k = min(range(BITS - radius + 1), key=comparisons)
+    blocks = [sum(1 << bit for bit in range(block, BITS, radius + k)) for block in range(radius + k)]
+    return [sum(agreeing) for agreeing in combinations(blocks, k)]
+
+
 def _least_by_fingerprint(rows: DataFrame, value: Column, radius: int) -> DataFrame:
     with working_folder(rows.sparkSession) as scratch:
         nodes = materialize(rows.groupBy("node").agg(F.min(value).alias("least")), scratch)
@@ -125,17 +142,11 @@ def _least_by_fingerprint(rows: DataFrame, value: Column, radius: int) -> DataFr
 
 
 def _shards(count: int, radius: int, shard_rows: int) -> Column:
-    """The shards in which a fingerprint is compared. They keep the number of tile pairs in step with the corpus.
-
-    Fingerprints within the radius agree in at least one of radius + 1 blocks of bits, so they meet if each block
-    chooses a shard. A corpus that would fill no more shards than that is cheaper as one.
-    """
-    blocks, shards = radius + 1, math.ceil(count / shard_rows)
-    if shards <= blocks:
-        return F.array(F.lit(0).cast("long"))
-    masks = np.array([sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)], np.uint64)
-    block_hashes = (F.xxhash64(F.col("node").bitwiseAND(mask)) for mask in masks.view(np.int64).tolist())
-    return F.array(*(block * shards + F.pmod(hashed, F.lit(shards)) for block, hashed in enumerate(block_hashes)))
+    """The shards in which a fingerprint is compared, one per mask. They keep the tile pairs in step with the corpus."""
+    shards = max(math.ceil(count / shard_rows), 1)
+    masks = np.array(shard_masks(count, radius, shard_rows), np.uint64).view(np.int64).tolist()
+    hashes = (F.xxhash64(F.col("node").bitwiseAND(mask)) for mask in masks)
+    return F.array(*(number * shards + F.pmod(hashed, F.lit(shards)) for number, hashed in enumerate(hashes)))
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

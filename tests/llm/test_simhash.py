@@ -1,12 +1,20 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from merchlake.llm.jobs import simhash_duplicates
-from merchlake.llm.simhash import drop_near_duplicates, fingerprint, hamming_links, simhash_groups
+from merchlake.llm.simhash import (
+    SHARD_ROWS,
+    drop_near_duplicates,
+    fingerprint,
+    hamming_links,
+    shard_masks,
+    simhash_groups,
+)
 from tests.llm.corpora import ODD_TEXTS, prose, read_rows, smallest_reachable, table, with_clashing_columns
 from tests.results import assert_same_rows, plan, rows
 
@@ -54,9 +62,10 @@ def test_null_ids_repeated_rows_and_a_crowd_of_copies(scattered):
 
 
 @pytest.mark.parametrize(
-    ("radius", "tile_rows", "shard_rows"), [(3, 4096, 10_000), (3, 8, 10_000), (3, 4, 60), (6, 9, 50)]
+    ("radius", "tile_rows", "shard_rows", "masks"),
+    [(3, 4096, 10_000, 1), (3, 8, 10_000, 1), (3, 4, 60, 4), (6, 9, 50, 7), (9, 4, 1, 55)],
 )
-def test_tiles_and_shards_lose_no_link(scattered, radius, tile_rows, shard_rows):
+def test_tiles_and_shards_lose_no_link(scattered, radius, tile_rows, shard_rows, masks):
     chance, values = random.Random(radius), {0, 7, 2**64 - 1, 2**64 - 8}
     for _ in range(60):
         value = chance.getrandbits(64)
@@ -71,9 +80,25 @@ def test_tiles_and_shards_lose_no_link(scattered, radius, tile_rows, shard_rows)
     for a, b in links.collect():
         linked[signed.index(a), signed.index(b)] = True
     assert smallest_reachable(signed, linked | linked.T) == smallest_reachable(signed, within(list(values), radius))
+    assert len(shard_masks(len(signed), radius, shard_rows)) == masks
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(links))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("count", [0, 10**5, 10**8, 5 * 10**10, 10**14])
+def test_every_difference_within_the_radius_spares_a_mask(count, radius):
+    masks = np.array(shard_masks(count, radius), np.uint64)
+    differences = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)], np.uint64)
+    assert ((differences[:, None] & masks) == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize("count", [10**6, 10**9, 5 * 10**10, 10**12])
+def test_masks_are_wide_enough_to_keep_shards_small(count):
+    masks = shard_masks(count)
+    assert len(masks) <= 10
+    assert all(count / 2 ** mask.bit_count() <= SHARD_ROWS for mask in masks)
+
+
 def test_a_clique_gives_a_forest_rather_than_all_pairs(spark):
     clique = table(spark, ((1 << bit,) for bit in range(63)), "node long")
     assert hamming_links(clique).distinct().count() == 62
