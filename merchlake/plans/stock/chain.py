@@ -12,7 +12,7 @@ from merchlake.functions.days import day_in
 from merchlake.functions.numbers import sums
 from merchlake.plans.stock.events import (
     BALANCED_MOVEMENTS,
-    EVENT_ORDER,
+    MOVEMENTS,
     SHIPMENT,
     distinct_events,
     movement_sums,
@@ -24,45 +24,54 @@ STOCK_DAY = ["stock_id", "sku_id", "event_day"]
 
 
 def stock_days(log: DataFrame, zone: str) -> DataFrame:
-    """Balances, the rules that found them, movements and the ``last_event`` per stock and day."""
-    log = log.withColumn("event_day", day_in(zone, "updated_at"))
-    in_order = (
-        distinct_events(log, *STOCK_DAY, "updated_at", "type", "delta", "before_quantity", "after_quantity")
-        .groupBy(*STOCK_DAY)
-        .agg(
-            F.min(F.struct(*EVENT_ORDER, F.col("before_quantity").alias("balance"))).alias("first_event"),
-            F.max(F.struct(*EVENT_ORDER, F.col("after_quantity").alias("balance"))).alias("last_event"),
-            F.count("*").alias("event_cnt"),
-            F.count_if(F.col("type") == SHIPMENT).alias("shipment_cnt"),
-            *movement_sums(),
-        )
-    )
-    balances = _choose_balance("opening", "first_event") | _choose_balance("closing", "last_event")
-    return in_order.join(_loose_ends(log), STOCK_DAY).withColumns(balances)
+    """Balances, the rules that found them, movements and the ``last_event`` per stock and day, from one scan.
 
-
-def _loose_ends(log: DataFrame) -> DataFrame:
-    """The ends of each stock's chain, over the whole day and within its outermost instants.
-
-    The set differences come from grouping by balance, so no task ever holds a busy stock's whole day.
-    A balance that is left before it is first reached was not reached in that instant, and likewise at the end.
+    The ends of a chain are found over the whole day and within its outermost instants. A balance that is left before
+    it is first reached was not reached in that instant, and likewise at the end.
     """
-    leaving, reaching = "before_quantity, updated_at, NULL", "after_quantity, NULL, updated_at"
-    visits = log.selectExpr(*STOCK_DAY, f"stack(2, {leaving}, {reaching}) AS (balance, left_at, reached_at)")
-    per_balance = visits.groupBy(*STOCK_DAY, "balance").agg(
-        F.min("left_at").alias("first_left"),
-        F.max("left_at").alias("last_left"),
-        F.min("reached_at").alias("first_reached"),
-        F.max("reached_at").alias("last_reached"),
-    )
-    return per_balance.groupBy(*STOCK_DAY).agg(
+    per_day = _balance_visits(log.withColumn("event_day", day_in(zone, "updated_at"))).groupBy(*STOCK_DAY)
+    return per_day.agg(
         F.expr("min(if(first_reached IS NULL, balance, NULL)) AS chain_opening"),
         F.expr("max(if(last_left IS NULL, balance, NULL)) AS chain_closing"),
         F.expr("min(if(first_left < first_reached, struct(first_left AS instant, balance), NULL)) AS instant_opening"),
         F.expr("max(if(last_reached > last_left, struct(last_reached AS instant, balance), NULL)) AS instant_closing"),
+        F.expr("min_by(struct(first_left AS updated_at, balance), first_leaving) AS first_event"),
+        F.expr("max(struct(last_reaching AS rank, last_reached AS updated_at, balance)) AS last_event"),
+        *sums("event_cnt", "shipment_cnt", *MOVEMENTS),
+    ).withColumns(_choose_balance("opening", "first_event") | _choose_balance("closing", "last_event"))
+
+
+def _balance_visits(log: DataFrame) -> DataFrame:
+    """Per stock, day and ``balance``: when it was left and reached, and the movements of the events that left it.
+
+    The set differences come from this grouping, so no task ever holds a busy stock's whole day.
+    """
+    events = distinct_events(log, *STOCK_DAY, "updated_at", "type", "delta", "before_quantity", "after_quantity")
+    leaving, reaching = "before_quantity, updated_at, NULL, type, delta", "after_quantity, NULL, updated_at, NULL, NULL"
+    ends = F.expr(f"stack(2, {leaving}, {reaching}) AS (balance, left_at, reached_at, type, delta)")
+    return (
+        events.select(*STOCK_DAY, _event_rank().alias("rank"), ends)
+        .groupBy(*STOCK_DAY, "balance")
+        .agg(
+            F.min("left_at").alias("first_left"),
+            F.max("left_at").alias("last_left"),
+            F.min("reached_at").alias("first_reached"),
+            F.max("reached_at").alias("last_reached"),
+            F.expr("min(nvl2(left_at, rank, NULL)) AS first_leaving"),
+            F.expr("max(nvl2(reached_at, rank, NULL)) AS last_reaching"),
+            F.count("left_at").alias("event_cnt"),
+            F.count_if(F.col("type") == SHIPMENT).alias("shipment_cnt"),
+            *movement_sums(),
+        )
     )
 
 
+def _event_rank() -> Column:
+    """One number that orders events by time and id. The least of a struct would make Spark sort all visits."""
+    seconds = "cast(updated_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6))"
+    return F.expr(f"cast({seconds} * 1000000 AS decimal(18)) * {2**64} + id")
+
+
 def _choose_balance(end: str, outermost_event: str) -> dict[str, Column]:
     whole_day, candidate, event = F.col(f"chain_{end}"), F.col(f"instant_{end}"), F.col(outermost_event)
     in_instant = F.when(candidate["instant"] == event["updated_at"], candidate["balance"])

@@ -14,13 +14,14 @@ from merchlake.plans.stock.backcalc import (
     ledger_backcalc_sku,
     ledger_period_statement,
 )
-from merchlake.plans.stock.chain import stock_chain_balances
+from merchlake.plans.stock.chain import sku_days, stock_chain_balances
 from merchlake.plans.stock.events import stock_log
 from merchlake.plans.stock.incremental import ledger_incremental_merge
 from merchlake.plans.stock.journals import ledger_first_last, ledger_movement_detail
 from merchlake.plans.stock.shortages import oversold_order_lines, stockout_episodes
 from merchlake.plans.stock.valuation import stock_age_fifo, stock_cover_and_value
 from merchlake.plans.stock.verified import ledger_chain_report, ledger_daily_summary, ledger_reconciliation
+from tests.executions import physical_plan
 from tests.failures import stopping_at
 from tests.lakes import event
 from tests.results import assert_same_rows, data_files, report, rows, stored
@@ -141,6 +142,23 @@ def test_chain_days_follow_the_zone_asked_for(spark, lake):
         assert [day.day for (day,) in rows(stock_chain_balances(spark, source, zone=zone), "event_day")] == days
 
 
+def test_the_chain_scans_the_log_once_and_joins_nothing(spark, tiny_lake):
+    plan = physical_plan(sku_days(stock_log(spark, tiny_lake)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_skus_last_event_goes_by_microsecond_and_then_by_id(strained):
+    # The session's own zone skips the hour from two to three on this day.
+    early, late, just_after = (datetime(2026, 3, 8, *time) for time in ((2, 45), (3, 15), (3, 15, 0, 1)))
+    events = [(1, 1, late), (1, 2, early), (2, 2**63 - 1, late), (2, -(2**63), just_after), (3, 4, late), (3, 3, late)]
+    log = strained.createDataFrame(
+        [(*one, stock, 0, stock, stock, "INCOMING_COMPLETED") for stock, one in enumerate(events, 1)],
+        "sku_id long, id long, updated_at timestamp_ntz, "
+        "stock_id long, before_quantity long, after_quantity long, delta long, type string",
+    )
+    assert rows(sku_days(log), "sku_id", "last_balance", "net_delta") == [(1, 1, 3), (2, 4, 7), (3, 5, 11)]
+
+
 def test_one_episode_can_span_many_slices_of_a_busy_stock(strained, lake):
     long_run = [event(number, at(2), 2 - number, 1 - number) for number in range(1, 101)]
     source = lake(stock_usage_ro=[*long_run, event(101, at(3), -99, 1), event(102, at(4), 1, 0)])
