@@ -19,7 +19,10 @@ POST = "struct<title: string, link: string, cafename: string, postdate: string,
 
 
 def _items(item_schema: str) -> Column:
-    return parse_object("body", "items variant")["items"].try_cast(f"array<{item_schema}>")
+    """A variant bears with items that are no objects, and a declared list with items that repeat a key."""
+    items = f"array<{item_schema}>"
+    loosely, as_declared = (parse_object("body", f"items {kind}")["items"] for kind in ("variant", items))
+    return F.coalesce(loosely.try_cast(items), as_declared)
 
 
 def news_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:

@@ -27,10 +27,14 @@ MIN_CORRELATION_POINTS = 3
 def index_points() -> Column:
     """The (``period``, ``ratio``) points in a trend file's ``body``; null if it holds no data list.
 
-    Entries without a real day or a numeric ratio are skipped.
+    Entries without a real day or a numeric ratio are skipped. Of a key that an entry repeats, the last value counts.
     """
-    results = parse_object("body", "results variant")["results"]
-    entries = F.try_variant_get(results, "$[0].data", "array<struct<period: string, ratio: variant>>")
+    data = "array<struct<period: string, ratio: variant>>"
+    # A variant bears with entries that are no objects, and a declared list with entries that repeat a key.
+    entries = F.coalesce(
+        F.try_variant_get(parse_object("body", "results variant")["results"], "$[0].data", data),
+        F.get(parse_object("body", f"results array<struct<data: {data}>>")["results"], 0)["data"],
+    )
     points = F.transform(
         entries, lambda entry: F.struct(iso_day(entry["period"]).alias("period"), number(entry["ratio"]).alias("ratio"))
     )

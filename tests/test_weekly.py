@@ -57,6 +57,20 @@ def test_only_the_newest_response_counts_and_a_broken_one_is_reported(spark, lak
     assert [file["file_id"] for file in stored(out, report(out, "trend_responses")["listed_in"])] == [2]
 
 
+def test_a_repeated_key_does_not_make_a_response_unusable(spark, lake, out):
+    point = '{"period":"2026-03-23","ratio":1,"ratio":30}'
+    files = [
+        landed("trend", "twice", f'{{"results":[{{"title":"a","title":"b","data":[{point}]}}]}}'),
+        landed("trend", "no list", f'{{"results":{{"data":[{point}]}}}}'),
+        landed("board", "twice", '{"items":[{"title":"old","title":"new"},{"title":"plain"}]}'),
+        landed("board", "no list", '{"items":{"title":"old","title":"new"}}'),
+    ]
+    source = lake(landed_files=files)
+
+    assert rows(search_trend_change(spark, source, out=out), "keyword", "this_avg") == [("twice", 30.0)]
+    assert rows(board_post_picks(spark, source), "position", "title") == [(1, "new"), (2, "plain")]
+
+
 def test_older_articles_are_picked_only_if_the_week_has_none(spark, lake):
     files = [news("fresh", 30, 29, 23, 22), news("stale", 22, 21, 20, 19, 18, 17)]
     picks = rows(news_article_picks(spark, lake(landed_files=files)), "keyword", "position", "title")
