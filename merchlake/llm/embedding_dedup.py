@@ -222,6 +222,7 @@ class _Cell:
         self._lengths = pc.list_value_length(residents["embedding"]).to_numpy()
         self._vectors = _matrix(residents["embedding"], self._lengths.max())
         self._units = _on_sphere(self._vectors)
+        self._rough_units = self._units.astype(np.float32)
 
     def match(self, others: pa.RecordBatch, visiting: bool) -> Iterator[pa.RecordBatch]:
         """Link counts and a spanning forest, for the vectors that match at all: never the pairs themselves."""
@@ -242,9 +243,11 @@ class _Cell:
 
     def _pairs(self, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         vectors = _matrix(embeddings, self._vectors.shape[1])
-        cosines = (_on_sphere(vectors) @ self._units.T).ravel()
+        units = _on_sphere(vectors)
+        hopeful = self._may_match(units)
+        cosines = (units[hopeful] @ self._units.T).ravel()
         found = np.flatnonzero(cosines >= self._min_cosine - COSINE_SLACK)
-        other, resident = np.divmod(found, len(self._units))
+        other, resident = hopeful[found // len(self._units)], found % len(self._units)
         holds = pc.list_value_length(embeddings).to_numpy()[other] == self._lengths[resident]
         # A matrix product rounds differently from tile to tile; close calls must not depend on that.
         for close in np.flatnonzero(cosines[found] < self._min_cosine + COSINE_SLACK):
@@ -252,6 +255,15 @@ class _Cell:
             holds[close] &= math.fsum(x * y) / math.sqrt(math.fsum(x * x) * math.fsum(y * y)) >= self._min_cosine
         return other[holds], resident[holds]
 
+    def _may_match(self, units: np.ndarray) -> np.ndarray:
+        """The rows that single precision cannot rule out. Most visitors match nothing, and this is the cheaper test.
+
+        Rounding two unit vectors of n numbers and summing their products errs by about (n + 2) / 2 epsilons at most.
+        """
+        error = (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        best = (units.astype(np.float32) @ self._rough_units.T).max(axis=1)
+        return np.flatnonzero(best.astype(float) >= self._min_cosine - error)
+
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows of doubles, padded with zeros, and scaled by a power of two so that no square overflows."""

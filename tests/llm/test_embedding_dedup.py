@@ -50,6 +50,16 @@ def test_odd_vectors_and_ids(spark):
     ]
 
 
+def test_cosines_too_close_for_single_precision_fall_on_the_right_side(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(400, 400)))[0]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], 200)[:, None]
+    vectors = np.vstack([axes[:200], cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:]])
+
+    found = embedding_groups(table(spark, enumerate(vectors.tolist()), VECTORS), cell_rows=50)
+
+    assert rows(found) == [(n, 0, n) if n % 2 else (n, 1, n % 200) for n in range(400)]
+
+
 def test_only_vectors_near_a_boundary_are_replicated():
     cells = Cells(np.eye(2), radii=np.array([0.77, 0.77]), first=np.arange(3), lanes=np.ones(2, int), reach=0.2)
     vectors = {"node": [1, 2, 3], "embedding": [[1.0, 0.1], [0.1, 1.0], [0.9, 1.0]], "pivot": [0, 1, 1]}
