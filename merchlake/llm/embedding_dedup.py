@@ -6,11 +6,12 @@ compares its own vectors with each other and with its visitors. Pivots only deci
 pair is found, once. Clustered vectors save most of it, and evenly spread ones in many dimensions almost none.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -54,7 +55,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_ro
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"the cosine must be above 0 and at most 1, not {min_cosine}")
-    digest = F.when(_is_usable(F.col("embedding")), F.sha2(F.col("embedding").cast("string"), 256))
+    hashed = in_chunks(F.coalesce("embedding", F.array()), lambda: _digests, "string")
+    digest = F.when(_is_usable(F.col("embedding")), hashed)
     rows = vectors.select("vec_id", "embedding", digest.alias("digest"), F.spark_partition_id().alias("origin"))
 
     with working_folder(vectors.sparkSession) as scratch:
@@ -86,6 +88,13 @@ def _is_usable(vector: Column) -> Column:
     return (is_finite & F.exists(vector, lambda number: number != 0)).eqNullSafe(True)
 
 
+def _digests(vectors: pa.Array) -> pa.Array:
+    """The SHA-256 of each vector's doubles. Spark's own would need every number spelt out as text first."""
+    numbers = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+    offsets = offsets_of(pc.list_value_length(vectors).to_numpy()).tolist()
+    return pa.array([hashlib.sha256(numbers[start:stop]).hexdigest() for start, stop in pairwise(offsets)])
+
+
 def _range_join(points: DataFrame, min_cosine: float, cell_rows: int | None, scratch: str) -> DataFrame:
     """Rows (``node``, ``linked``, ``root``): ``linked`` sums to a node's links, and the roots connect the groups."""
     count, width = points.select(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
