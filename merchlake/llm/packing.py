@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from merchlake.llm.arrays import binaries, bytes_of, lists, offsets_of, structs
 from merchlake.llm.columns import BatchFunction, in_chunks, text_or_empty
-from merchlake.llm.tokenizer import TOKEN, DocumentTokenizer
+from merchlake.llm.tokenizer import DocumentTokenizer
+from merchlake.llm.word_cuts import TOKEN
 from merchlake.operators.windows import over_all_rows, running_sum
 from merchlake.sources.scratch import materialize
 

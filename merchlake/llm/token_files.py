@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from merchlake.llm.arrays import binaries, bytes_of, slices_of
 from merchlake.llm.columns import CHUNK_SIZE, text_or_empty
-from merchlake.llm.tokenizer import TOKEN, DocumentTokenizer
+from merchlake.llm.tokenizer import DocumentTokenizer
+from merchlake.llm.word_cuts import TOKEN
 from merchlake.sources import files
 
 OFFSET, DOC_ID = np.dtype("<u8"), np.dtype("<i8")

@@ -2,7 +2,6 @@
 
 import json
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from merchlake.llm.arrays import binaries, bytes_of, offsets_of
+from merchlake.llm.arrays import binaries, bytes_of
 from merchlake.llm.columns import CHUNK_SIZE, BatchFunction, in_chunks, text_or_empty
+from merchlake.llm.word_cuts import TOKEN, encode_texts, word_cuts_for
 from merchlake.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
 
-TOKEN = np.dtype("<u4")
-
-WORDS_PER_CALL = 64
-
-# Bytes that begin no white space character in UTF-8.
-_BEGINS_INK = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -29,20 +22,18 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class DocumentTokenizer:
-    """Encodes whole texts, and closes each with ``end_id``. The file is read once and travels with the job.
+    """Encodes whole texts as the library does, and closes each with ``end_id``. The file travels with the job.
 
-    A null or empty text is the end id alone. The string of a special token inside a text is ordinary text, so a
-    document cannot smuggle in a control token.
+    A null or empty text is the end id alone. The string of a special token inside a text becomes that token, unless
+    ``specials_as_text`` is set; then it is ordinary text, so that no document can smuggle in a control token.
     """
 
-    def __init__(self, path: str, end_id: int) -> None:
-        self._definition = Path(path).read_text("utf-8")
+    def __init__(self, path: str, end_id: int, specials_as_text: bool = False) -> None:
+        self._definition, self._specials_as_text = Path(path).read_text("utf-8"), specials_as_text
         self._end = np.array(end_id, TOKEN).tobytes()
         vocabulary = self._load().get_vocab()
         self.id_count = max(end_id, *vocabulary.values()) + 1
-        self._word_by_word = _splits_at_white_space(json.loads(self._definition))
-        self._token_bytes = np.zeros(self.id_count, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = word_cuts_for(json.loads(self._definition), vocabulary)
 
     def tokens(self, text: Column | str) -> Column:
         """The ids of a text as one binary of little-endian unsigned 32-bit integers."""
@@ -51,20 +42,21 @@ class DocumentTokenizer:
     @property
     def chunk_bytes(self) -> int:
         """How much text to encode at a time."""
-        return MEMO_CHUNK_BYTES if self._word_by_word else CHUNK_SIZE
+        return MEMO_CHUNK_BYTES if self._words else CHUNK_SIZE
 
     def start(self) -> BatchFunction:
         """The encoder for one task, from Arrow strings without nulls to such binaries."""
         tokenizer = self._load()
-        memo = WordMemo(lambda words: self._encode_words(tokenizer, words))
+        memo = WordMemo(lambda words: self._words.encode(tokenizer, words))
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
 
         def encode(texts: pa.Array) -> pa.Array:
-            if self._word_by_word:
+            if self._words:
                 data, offsets = bytes_of(texts)
-                ids = memo.encode(data, offsets, _begins_word(data, offsets))
+                data, begins_word = self._words.cut(data, offsets)
+                ids = memo.encode(data, offsets, begins_word)
             else:
-                ids = binaries(*_encode(tokenizer, texts))
+                ids = binaries(*encode_texts(tokenizer, texts))
             return pc.binary_join_element_wise(ids, end, nothing)
 
         return encode
@@ -75,40 +67,5 @@ class DocumentTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
-
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-        """Encode words in joined runs, which is faster, and tell their ids apart by the bytes that each id covers."""
-        data, offsets = bytes_of(words)
-        opens_run = np.append(~_begins_word(data, offsets)[offsets[:-1]], True)
-        opens_run[::WORDS_PER_CALL] = True
-        ids, _ = _encode(tokenizer, binaries(data, offsets[opens_run]).cast(pa.large_string()))
-        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-    offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-    return np.fromiter(chain.from_iterable(ids), TOKEN, offsets[-1]), offsets
-
-
-def _splits_at_white_space(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never reach across the cuts of `_begins_word`."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["special"] for token in definition["added_tokens"])
-    )
-
-
-def _begins_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that ends a run of white space: the byte-level split pattern always cuts there."""
-    begins = (data == ord(" ")) | (data == ord("\n"))
-    begins[:-1] &= _BEGINS_INK[data[1:]]
-    begins[offsets[offsets > 0] - 1] = False
-    return begins

@@ -36,7 +36,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "node least key row origin host line page salt kept content digest head end site form parsed tokens start length "
-    "score found positive language copies usable _salt _bucket a.b"
+    "score found positive language copies usable _salt _bucket a.b part mask piece pool block offset rank words"
 ).split()
 
 
@@ -63,7 +63,7 @@ def read_rows(lake: str, name: str) -> list[dict]:
 
 def assert_matches_sql(result: DataFrame, lake: str, name: str) -> None:
     with duckdb.connect() as connection:
-        for source in ("documents", "embeddings"):
+        for source in ("documents", "embeddings", "labels"):
             connection.sql(f"CREATE VIEW {source} AS FROM '{lake}/{source}.parquet'")
         expected = connection.sql(spec_sql(name))
         assert result.columns == expected.columns
@@ -90,6 +90,4 @@ def smallest_reachable(ids: list[int | None], linked: np.ndarray) -> list[int |
 
 @cache
 def _tokenizer(vocabulary: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(vocabulary_file(vocabulary))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(vocabulary_file(vocabulary))

@@ -1,5 +1,7 @@
 """Encoding word by word must give what the library gives for the whole text."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,20 +14,40 @@ from merchlake.llm.word_memo import WordMemo
 from tests.llm.corpora import ODD_TEXTS, plain_ids, table, unpack
 
 SIGNS = [*"ab1.' \n\t\r\x0b\x1c\x85\xa0é€ᚠ日   　", "'s", "'ll", "\n\n", "  ", " the"]
+SIGNS += [*"AJIΣ,~<|\u030c\u0307", " The", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
-@pytest.fixture(scope="module")
-def encode(tokenizer):
-    return tokenizer.start()
+@pytest.fixture(scope="module", params=VOCABULARIES)
+def encoder(request):
+    return request.param, DocumentTokenizer(vocabulary_file(request.param), end_id=0).start()
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(SIGNS)).map("".join) | st.text(), min_size=1))
-def test_any_texts_in_any_company(encode, texts):
-    assert [unpack(tokens) for tokens in encode(pa.array(texts)).to_pylist()] == list(map(plain_ids, texts))
+def test_any_texts_in_any_company(encoder, texts):
+    vocabulary, encode = encoder
+    found = [unpack(tokens) for tokens in encode(pa.array(texts)).to_pylist()]
+    assert found == [plain_ids(text, vocabulary) for text in texts]
+
+
+def test_every_three_signs_in_a_row(encoder):
+    vocabulary, encode = encoder
+    texts = ["".join(first + second + third for second, third in product(SIGNS, repeat=2)) for first in SIGNS]
+    for text, tokens in zip(texts, encode(pa.array(texts)).to_pylist()):
+        assert unpack(tokens) == plain_ids(text, vocabulary)
+
+
+def test_special_tokens_are_text_only_on_request():
+    def encode(**options):
+        tokenizer = DocumentTokenizer(vocabulary_file("byte_bpe_50k.json"), end_id=0, **options)
+        return unpack(tokenizer.start()(pa.array(["a <|endoftext|> b"]))[0].as_py())
+
+    assert encode() == [64, 220, 50256, 275, 0]
+    assert encode(specials_as_text=True) == [64, 1279, 91, 437, 1659, 5239, 91, 29, 275, 0]
 
 
-@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_odd_texts_as_a_column(spark, vocabulary):
     tokens = DocumentTokenizer(vocabulary_file(vocabulary), end_id=0).tokens("text")
     for text, found in table(spark, enumerate(ODD_TEXTS)).select("text", tokens).collect():
