@@ -1,33 +1,19 @@
 """Bin packing inside one task. A bin is the list of its items' lengths; items of one length are interchangeable."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
 from itertools import combinations_with_replacement
 
 Bin = list[int]
+Items = tuple[int, ...]
+
+# What a bin gives, the number of the other bin, and what it takes from that.
+Exchange = tuple[Items, int, Items]
 
 # How many items a bin gives and how many it takes: a move, one for one, and two for one in both directions.
 EXCHANGES = ((0, 1), (1, 1), (2, 1), (1, 2))
 
 
-def best_fit(loads: list[Bin], capacity: int) -> list[Bin]:
-    """Put each load, the largest first, into the bin that it leaves with the least room."""
-    bins, by_room, rooms = [], defaultdict(list), 0
-    for load in sorted(loads, key=sum, reverse=True):
-        # Bit r of ``rooms`` says whether some bin has exactly r free.
-        if large_enough := rooms >> sum(load):
-            left = (large_enough & -large_enough).bit_length() - 1
-            chosen = by_room[left + sum(load)].pop()
-            rooms ^= (not by_room[left + sum(load)]) << left + sum(load)
-        else:
-            left, chosen = capacity - sum(load), []
-            bins.append(chosen)
-        chosen += load
-        by_room[left].append(chosen)
-        rooms |= 1 << left
-    return bins
-
-
 def swap_search(bins: list[Bin], capacity: int) -> list[Bin]:
     """Make `EXCHANGES` between underfull bins until none can top up a bin from an emptier one; drop emptied bins.
 
@@ -60,32 +46,32 @@ class _Sweep:
             negated_fill, number = heappop(self._turns)
             if self._waiting.get(number) == -negated_fill:
                 del self._waiting[number]
-                while self._top_up(self._bins[number]):
+                while exchange := self._best_fit(self._bins[number]):
+                    self._exchange(self._bins[number], *exchange)
                     changed = True
         return changed
 
-    def _top_up(self, taker: Bin) -> bool:
-        """Of the largest offers that fit in place of some of its items, take the one that gains most squared fill."""
-        fill, best = sum(taker), (0,)
-        if fill == self._capacity:
-            return False
+    def _best_fit(self, taker: Bin) -> Exchange | None:
+        """The exchange that leaves a bin the least room; of several, the one with the fewest items."""
+        room, most, best = self._capacity - sum(taker), 0, None
         for give, take in EXCHANGES:
             for given in _selections(taker, give):
-                if offer := self._largest_offer(take, sum(given), sum(given) + self._capacity - fill):
-                    donor_fill, donor, taken = offer
-                    shifted = sum(taken) - sum(given)
-                    best = max(best, (shifted * (fill - donor_fill + shifted), donor, given, taken))
-        if not best[0]:
-            return False
-        _, donor, given, taken = best
+                if most == room:
+                    return best
+                if offer := self._largest_offer(take, sum(given) + most, sum(given) + room):
+                    _, donor, taken = offer
+                    most, best = sum(taken) - sum(given), (given, donor, taken)
+        return best
+
+    def _exchange(self, taker: Bin, given: Items, donor: int, taken: Items) -> None:
         for source, target, items in ((taker, self._bins[donor], given), (self._bins[donor], taker, taken)):
             for length in items:
                 source.remove(length)
                 target.append(length)
         self._waiting[donor] = sum(self._bins[donor])
-        heappush(self._turns, (-self._waiting[donor], donor))
-        self._publish(donor)
-        return True
+        if self._bins[donor]:
+            heappush(self._turns, (-self._waiting[donor], donor))
+            self._publish(donor)
 
     def _publish(self, number: int) -> None:
         for count, offers in self._offers.items():
@@ -93,7 +79,7 @@ class _Sweep:
                 heappush(offers[sum(items)], (self._waiting[number], number, items))
                 self._on_offer[count] |= 1 << sum(items)
 
-    def _largest_offer(self, count: int, above: int, at_most: int) -> tuple[int, int, tuple[int, ...]] | None:
+    def _largest_offer(self, count: int, above: int, at_most: int) -> tuple[int, int, Items] | None:
         """The longest ``count`` items in a range, from the emptiest bin that has them. Outdated offers are dropped."""
         while (length := (self._on_offer[count] & (2 << at_most) - 1).bit_length() - 1) > above:
             offers = self._offers[count][length]
@@ -105,8 +91,7 @@ class _Sweep:
         return None
 
 
-def _selections(items: Bin, count: int) -> list[tuple[int, ...]]:
+def _selections(items: Bin, count: int) -> list[Items]:
     """The different ways to pick up to two items. They are few, because different lengths soon fill a bin."""
-    held = Counter(items)
-    picks = combinations_with_replacement(held, count)
-    return [pick for pick in picks if count < 2 or pick[0] != pick[1] or held[pick[0]] > 1]
+    picks = combinations_with_replacement(dict.fromkeys(items), count)
+    return [pick for pick in picks if count < 2 or pick[0] != pick[1] or items.count(pick[0]) > 1]

@@ -1,30 +1,39 @@
 """Each operator as a job over the tables of a corpus, with its production settings.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchlake.llm.best_fit import cut_long_documents, fit_pieces, join_sequences
 from merchlake.llm.embedding_dedup import embedding_groups
 from merchlake.llm.exact_dedup import exact_duplicates
+from merchlake.llm.filter_audit import audit_filters
+from merchlake.llm.hard_negatives import mine_hard_negatives
 from merchlake.llm.html_extraction import extract_main_text
 from merchlake.llm.language_id import learn_languages
 from merchlake.llm.line_dedup import drop_boilerplate_lines
 from merchlake.llm.packing import bucket_pieces, cut_pieces
 from merchlake.llm.sentence_pieces import PieceCodec
 from merchlake.llm.simhash import simhash_groups
+from merchlake.llm.text_filters import TEXT_FILTERS, failed_text_filters
 from merchlake.llm.token_files import read_token_files, write_token_files
 from merchlake.llm.tokenizer import DocumentTokenizer, vocabulary_file
 from merchlake.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity
+from merchlake.operators.skew import find_hot_keys
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.sources.tables import Source, read_table
 
 PIECE_MODEL, TOKEN_VOCABULARY, END_ID = "piece_bpe_32k.model", "byte_bpe_50k.json", 0
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 FOLDS = 5
 
+ANCHOR_EVERY = 100
+
 
 def piece_round_trip(spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
@@ -98,6 +107,41 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
     return extract_main_text(read_table(spark, source, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def filter_interactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Per language, what each text filter removes at each step of every order, and how much of it is good or toxic.
+
+    The filters are A to E of `TEXT_FILTERS`. Documents without a language form the part ''. A document is good or
+    toxic if any of its labels says so, and neither without a label.
+    """
+    documents = read_table(spark, source, "documents")
+    verdicts = (F.bool_or(F.col(label) == 1).alias(name) for name, label in (("good", "quality"), ("toxic", "toxic")))
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg(*verdicts)
+    with working_folder(spark) as scratch:
+        failed = failed_text_filters(documents, {"part": F.coalesce("lang", F.lit(""))}, scratch)
+        judged = find_hot_keys(documents, "doc_id").renamed("doc_id", ["origin"]).join(failed, labels, "left")
+        return materialize(audit_filters(judged, list(TEXT_FILTERS), "part", ["good", "toxic"]))
+
+
+def best_fit_plan(spark: SparkSession, source: Source, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in as few sequences of 2,048 word tokens as could be found, with a checksum."""
+    placed = fit_pieces(_with_checksum(_word_pieces(spark, source, tokenizer_dir)))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def best_fit_sequences(
+    spark: SparkSession, source: Source, *, out: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store the sequences of `best_fit_plan` with their tokens and document boundaries, ready for training."""
+    with working_folder(spark) as scratch:
+        sequences = join_sequences(fit_pieces(_word_pieces(spark, source, tokenizer_dir), scratch=scratch))
+        return Output(spark, out).write("best_fit_sequences", sequences)
+
+
+def hard_negative_triples(spark: SparkSession, source: Source, *, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """For one vector in ``anchor_every``, its five best positives, each with the five negatives just below it."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
 def corpus_tokenizer(folder: str | None = None) -> DocumentTokenizer:
     """The tokenizer of all training data."""
     return DocumentTokenizer(vocabulary_file(TOKEN_VOCABULARY, folder), END_ID)
@@ -119,5 +163,10 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
 
 
+def _word_pieces(spark: SparkSession, source: Source, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = DocumentTokenizer(vocabulary_file(WORD_VOCABULARY, tokenizer_dir), END_ID)
+    return cut_long_documents(read_table(spark, source, "documents"), tokenizer)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
