@@ -1,9 +1,12 @@
 """Ranges of business days, and the filters that select them."""
 
 import calendar
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +73,10 @@ class Period:
         """Filter on a UTC timestamp column by its business day."""
         return self._filter(column, start_of)
 
+    def overlaps(self, first: str, last: str) -> Column:
+        """Whether the stretch between two UTC timestamp columns reaches into the period."""
+        return Period(last=self.last).has_instant(first) & Period(self.first).has_instant(last)
+
     def _filter(self, column: str, beginning: Callable[[date], Column]) -> Column:
         condition = F.lit(True)
         if self.first:
@@ -79,6 +86,35 @@ class Period:
         return condition
 
 
+@dataclass(frozen=True)
+class ScatteredDays(Period):
+    """A period with gaps: only the days of its ``runs`` belong to it, so one job can serve days that lie far apart."""
+
+    runs: tuple[Period, ...] = ()
+
+    def __str__(self) -> str:
+        return ", ".join(map(str, self.runs))
+
+    @classmethod
+    def of(cls, days: Iterable[date]) -> "ScatteredDays":
+        """Exactly these days, of which there must be at least one."""
+        unbroken = groupby(enumerate(sorted(set(days))), key=lambda numbered: numbered[1].toordinal() - numbered[0])
+        runs = [[day for _, day in run] for _, run in unbroken]
+        return cls(runs[0][0], runs[-1][-1], tuple(Period(run[0], run[-1]) for run in runs))
+
+    def widened(self, days: int) -> "ScatteredDays":
+        """Every run with ``days`` more on each side."""
+        runs = tuple(run.widened(days) for run in self.runs)
+        return ScatteredDays(runs[0].first, runs[-1].last, runs)
+
+    def includes(self, day: date) -> bool:
+        """Whether ``day`` lies in one of the runs."""
+        return any(run.includes(day) for run in self.runs)
+
+    def _filter(self, column: str, beginning: Callable[[date], Column]) -> Column:
+        return reduce(or_, (run._filter(column, beginning) for run in self.runs))
+
+
 def start_of(day: date) -> Column:
     """The UTC instant at which a business day begins."""
     instant = datetime.combine(day, time()) - timedelta(hours=BUSINESS_UTC_OFFSET_HOURS)

@@ -102,7 +102,7 @@ def period_extract_to_dashboard(
     """The weekly stock review: extract a period, then build the SKU dashboard from that extract alone."""
     output = Output(spark, out)
     write_sheets(source, period, output, list(DASHBOARD_SHEETS.values()))
-    return dashboard_from_extract(spark, output.folder)
+    return dashboard_from_extract(spark, output.folder, out=out)
 
 
 def row_count_audit(

@@ -8,7 +8,7 @@ from merchlake.operators.steps import run_all
 from merchlake.plans.fulfilment.deliveries import delivered_quantities
 from merchlake.plans.fulfilment.warehouse import sku_fulfilment
 from merchlake.plans.stock.events import MOVEMENT_TYPES, distinct_events, movement_sums, stock_log, stock_per_sku
-from merchlake.plans.stock.skus import DESCRIPTION, described_skus
+from merchlake.plans.stock.skus import COMPONENT, DESCRIPTION, KIT, SINGLE, described_skus
 from merchlake.sources.output import Output
 from merchlake.sources.tables import Source, read_table
 
@@ -77,18 +77,16 @@ def sku_dashboard(spark: SparkSession, source: Source, *, out: str | None = None
     """
     output = Output(spark, out)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return output.write(name, rows.orderBy(F.asc_nulls_last("biz_partner_id"), F.desc("open_qty"), "sku_id"))
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.asc_nulls_last("biz_partner_id"), F.desc("open_qty"), "sku_id")
 
-    dashboard = store(DASHBOARD, dashboard_rows(spark, source))
-    run_all(spark, lambda name: store(name, dashboard.where(WORK_LISTS[name])), WORK_LISTS)
-
-    outputs = {DASHBOARD: "true", **WORK_LISTS}
-    sizes = (F.count_if(F.expr(condition)).alias(name) for name, condition in outputs.items())
-    per_type = dashboard.groupBy("bom_type").agg(*sizes).collect()
+    sizes = {name: F.count_if(F.expr(condition)) for name, condition in {DASHBOARD: "true", **WORK_LISTS}.items()}
+    roles = {role: F.count_if(F.col("bom_type") == role) for role in (KIT, COMPONENT, SINGLE)}
+    dashboard, counts = output.write_measured(DASHBOARD, in_order(dashboard_rows(spark, source)), sizes | roles)
+    run_all(spark, lambda name: output.write(name, in_order(dashboard.where(WORK_LISTS[name]))), WORK_LISTS)
     output.report(
         DASHBOARD,
-        skus_per_output={name: sum(group[name] for group in per_type) for name in outputs},
-        skus_per_bom_type={group.bom_type: group[DASHBOARD] for group in per_type},
+        skus_per_output={name: counts[name] for name in sizes},
+        skus_per_bom_type={role: counts[role] for role in roles if counts[role]},
     )
     return dashboard

@@ -25,7 +25,8 @@ def bom_multilevel_explosion(spark: SparkSession, source: Source, *, out: str |
     """
     opened, cyclic = _open_kits(spark, source)
     output = Output(spark, out)
-    output.report("bom_explosion", cyclic_kits=output.write("cyclic_kits_quarantine", cyclic).count())
+    _, counts = output.write_measured("cyclic_kits_quarantine", cyclic, {"cyclic_kits": F.count("*")})
+    output.report("bom_explosion", **counts)
     return opened
 
 

@@ -120,13 +120,13 @@ def ledger_reconciliation(spark: SparkSession, source: Source, *, out: str | Non
     They point to lost events or wrong deltas. All checked rows are stored, and both counts reported.
     """
     output = Output(spark, out)
-    checked = output.write(
+    checked, counts = output.write_measured(
         "ledger_reconciliation",
         _typed_days(spark, source)
         .where(IS_CHECKED)
         .withColumn("computed_closing", F.expr("opening_stock + net_delta"))
         .select("event_day", "sku_id", "opening_stock", "net_delta", "computed_closing", "closing_stock"),
+        {"rows_checked": F.count("*"), "mismatches": F.count_if(F.expr(IS_MISMATCH))},
     )
-    counts = checked.selectExpr("count(*) AS rows_checked", f"count_if({IS_MISMATCH}) AS mismatches").first()
-    output.report("ledger_reconciliation", **counts.asDict())
+    output.report("ledger_reconciliation", **counts)
     return checked.where(IS_MISMATCH)

@@ -20,9 +20,9 @@ def newest_responses(files: DataFrame, kind: str, entries: Column) -> DataFrame:
 
 def store_and_report(output: Output, kind: str, responses: DataFrame) -> DataFrame:
     """Store parsed responses, the unusable ones in a partition of their own, and return the usable ones."""
-    name = f"{kind}_responses"
-    stored = output.write(name, responses.withColumn("state", F.expr("nvl2(entries, 'usable', 'unusable')")), "state")
-    output.report(name, unusable_files=stored.where("state = 'unusable'").count(), listed_in=f"{name}/state=unusable")
+    name, marked = f"{kind}_responses", responses.withColumn("state", F.expr("nvl2(entries, 'usable', 'unusable')"))
+    stored, counts = output.write_measured(name, marked, {"unusable_files": F.count_if(F.isnull("entries"))}, "state")
+    output.report(name, **counts, listed_in=f"{name}/state=unusable")
     return stored.where("state = 'usable'")
 
 

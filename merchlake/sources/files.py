@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as Spark's readers and writers understand it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)

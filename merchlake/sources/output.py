@@ -2,18 +2,19 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from operator import itemgetter
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merchlake.operators.picks import last_per_key
 from merchlake.sources import files
+from merchlake.sources.database import CATALOG_PREFIX, PLAIN_NAME, Buckets, Database, catalog_address
 from merchlake.sources.scratch import fresh_folder, working_folder
 
 log = logging.getLogger(__name__)
@@ -30,15 +31,27 @@ def key_bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
 
 
+def partition_value(written: str) -> str:
+    """The value for which Spark names a folder ``<column>=<written>``; '' for a null or empty one."""
+    return "" if written == BLANK_PARTITION else unquote(written, "latin-1")
+
+
 class Output:
-    """The tables and reports under one folder; a fresh one in the shared folder if none is given.
+    """The tables and reports under one folder; a fresh one in the shared folder if no ``location`` is given.
+
+    With ``catalog:<database>`` they lie in that database's folder, or with ``catalog:<database>@<folder>`` in the one
+    named, and SQL can read each table by name as soon as it is written. Working tables, whose names start with an
+    underscore, are not published.
 
     Only the named table inside the folder is ever replaced. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
-        self.folder = (folder or fresh_folder(spark)).rstrip("/")
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        self.spark, self.database = spark, None
+        if location and location.startswith(CATALOG_PREFIX):
+            self.database = Database(spark, *catalog_address(location))
+            location = self.database.folder
+        self.folder = (location or fresh_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
         """Where a table or file of this name lies."""
@@ -56,15 +69,34 @@ class Output:
         table = self.spark.read.schema(schema).parquet(self.path(name))
         return table if table.columns == schema.names else table.select(*schema.names)
 
+    def published(self, name: str, schema: str, partition_by: str | None = None) -> DataFrame:
+        """Like `read`, but through the table's name in the catalog if there is a database, which it gets if need be."""
+        if not self._sql_name(name) or not files.exists(self.spark, self.path(name)):
+            return self.read(name, schema)
+        columns = StructType.fromDDL(schema)
+        self.database.publish(self._sql_name(name), self.path(name), columns, partition_by)
+        return self.spark.table(self.database.full_name(self._sql_name(name))).select(*columns.names)
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the rows as the whole content of a table, and return them as read back."""
-        writer = _partitioned(rows, partition_by, "static") if partition_by else rows.write
-        writer.mode("overwrite").parquet(self.path(name))
-        return self.read(name, rows.schema)
+        return self._write(name, _balanced(rows, partition_by), partition_by)
+
+    def write_measured(
+        self, name: str, rows: DataFrame, figures: Mapping[str, Column], partition_by: str | None = None
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """`write`, and the values of some aggregates without ``DISTINCT``, taken as the rows pass into their files.
+
+        They are measured after the last shuffle, where Spark counts a task once however often it has to be retried.
+        """
+        observation = Observation()
+        aggregates = (figure.alias(label) for label, figure in figures.items())
+        stored = self._write(name, _balanced(rows, partition_by).observe(observation, *aggregates), partition_by)
+        return stored, observation.get
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table."""
-        rows.write.mode("append").parquet(self.path(name))
+        with self._publishing(name, rows, partition_by):
+            _writer(_balanced(rows, partition_by), partition_by).mode("append").parquet(self.path(name))
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet, so that a rerun adds nothing."""
@@ -78,23 +110,34 @@ class Output:
         for entry in files.list_names(self.spark, self.path(name)):
             label, _, value = entry.partition("=")
             if label == column:
-                found["" if value == BLANK_PARTITION else unquote(value)] = self.path(f"{name}/{entry}")
+                found[partition_value(value)] = self.path(f"{name}/{entry}")
         return found
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, owned: Collection[str] = ()) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, owned: Collection[str] = (), buckets: Buckets | None = None
+    ) -> None:
         """Replace the partitions that the rows fall into and leave the others alone.
 
-        A stored partition that is ``owned`` by this load is replaced even if it gets no rows, by an empty one.
+        A stored partition that is ``owned`` by this load is replaced even if it gets no rows, by an empty one. Only a
+        table in a database can have ``buckets``.
         """
-        stored = self.partitions(name, column) if owned else {}
-        markers = {stored[value]: f"{stored[value]}/_outdated" for value in stored.keys() & owned}
-        for marker in markers.values():
-            files.write_text(self.spark, marker, "")
-        _partitioned(rows, column, "dynamic").mode("overwrite").parquet(self.path(name))
-        # A partition that got rows was replaced whole, marker included.
-        for partition, marker in markers.items():
-            if files.exists(self.spark, marker):
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
+
+        def save(writer: DataFrameWriter, path: str) -> None:
+            if buckets:
+                self.database.save_in_buckets(writer, path, buckets)
+            else:
+                writer.parquet(path)
+
+        with self._publishing(name, rows, column, buckets):
+            stored = self.partitions(name, column) if owned else {}
+            markers = {stored[value]: f"{stored[value]}/_outdated" for value in stored.keys() & owned}
+            for marker in markers.values():
+                files.write_text(self.spark, marker, "")
+            save(_writer(_balanced(rows, column, buckets), column, "dynamic"), self.path(name))
+            # A partition that got rows was replaced whole, marker included.
+            for partition, marker in markers.items():
+                if files.exists(self.spark, marker):
+                    save(_writer(rows.drop(column).limit(0)), partition)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str], partition_by: str
@@ -153,6 +196,26 @@ class Output:
         """What was last noted in full under a name; None if nothing was."""
         return self._newest_note(name)["progress"]
 
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
+        with self._publishing(name, rows, partition_by):
+            _writer(rows, partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema)
+
+    def _sql_name(self, name: str) -> str | None:
+        table = name.removesuffix(".parquet")
+        return table if self.database and PLAIN_NAME.fullmatch(table) else None
+
+    @contextmanager
+    def _publishing(
+        self, name: str, rows: DataFrame, partition_by: str | None, buckets: Buckets | None = None
+    ) -> Iterator[None]:
+        """Refuse a name that is someone else's before the block writes any file, and publish the table after it."""
+        if table := self._sql_name(name):
+            self.database.definition(table)
+        yield
+        if table:
+            self.database.publish(table, self.path(name), rows.schema, partition_by, buckets)
+
     def _newest_note(self, name: str) -> dict[str, Any]:
         notes = [{"number": 0, "progress": None}]
         for number in range(2):
@@ -164,6 +227,13 @@ class Output:
         return self.path(f"_progress/{name}.{number % 2}.json")
 
 
-def _partitioned(rows: DataFrame, column: str, mode: str) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-    return rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", mode)
+def _balanced(rows: DataFrame, partition_by: str | None, buckets: Buckets | None = None) -> DataFrame:
+    """Rebalancing gives a small partition or bucket one file, and spreads a large one over as many tasks as needed."""
+    if buckets:
+        return rows.withColumn("_bucket", buckets.number()).hint("rebalance", partition_by, "_bucket").drop("_bucket")
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
+def _writer(rows: DataFrame, partition_by: str | None = None, overwrite: str = "static") -> DataFrameWriter:
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(partition_by).option("partitionOverwriteMode", overwrite) if partition_by else writer

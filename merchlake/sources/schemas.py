@@ -88,6 +88,12 @@ SCHEMAS = {
         body string""",
 }
 
+# The tables that are loaded by day, and their column of `LOAD_DAY_LAYOUTS`.
+LOAD_DAY_COLUMNS = {
+    "stock_usage_ro": "dt",
+    **dict.fromkeys(("payment_ro", "orders_ro", "order_line_ro", "claim_line_ro", "delivery_item_ro"), "log_date"),
+}
+
 REPLICAS = tuple(name for name in SCHEMAS if name.endswith("_ro"))
 
 # Where a table repeats a header on each of its items, the column that identifies the header.

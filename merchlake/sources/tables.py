@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType
 
+from merchlake.sources.database import CATALOG_PREFIX, catalog_address
 from merchlake.sources.schemas import SCHEMAS
 
 # Where a job finds its tables:
@@ -16,7 +17,7 @@ from merchlake.sources.schemas import SCHEMAS
 #   a mapping           DataFrames by table name
 Source = str | Mapping[str, DataFrame]
 
-CATALOG_PREFIX, CSV_PREFIX, RAW_PREFIX = "catalog:", "csv:", "raw:"
+CSV_PREFIX, RAW_PREFIX = "csv:", "raw:"
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -24,7 +25,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
     if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+        database, _ = catalog_address(source)
+        return conform(spark.table(f"{database}.{name}"), name)
     if source.startswith(CSV_PREFIX):
         path = f"{source.removeprefix(CSV_PREFIX)}/{name}.csv"
         return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), name)
@@ -57,6 +59,13 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.select(*(typed(declared).alias(declared.name) for declared in StructType.fromDDL(SCHEMAS[name])))
 
 
+def lake_folder(source: Source) -> str | None:
+    """The folder of a source that is one of Parquet tables."""
+    if isinstance(source, Mapping) or source.startswith((CATALOG_PREFIX, CSV_PREFIX)):
+        return None
+    return source.removeprefix(RAW_PREFIX)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a lake folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

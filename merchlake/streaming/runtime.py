@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from merchlake.sources import files
+from merchlake.sources.database import CATALOG_PREFIX, catalog_address
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
-from merchlake.sources.tables import CATALOG_PREFIX, CSV_PREFIX, RAW_PREFIX, conform, read_table, table_path
+from merchlake.sources.tables import CSV_PREFIX, RAW_PREFIX, conform, read_table, table_path
 
 # A backlog is worked off in at least this many batches, and a batch never takes more than this many files.
 MIN_BATCHES = 3
@@ -38,7 +39,8 @@ def read_stream(spark: SparkSession, source: str, name: str, output: Output) ->
         raise ValueError("a stream needs a lake folder or a catalog database as its source")
     if source.startswith(CATALOG_PREFIX):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        return conform(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+        database, _ = catalog_address(source)
+        return conform(reader.table(f"{database}.{name}"), name)
 
     followed = backlog = table_path(source, name)
     if files.is_file(spark, followed):

@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -57,3 +58,9 @@ def lake(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def out(tmp_path: Path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def database() -> str:
+    """The name of a database that does not exist yet."""
+    return f"test_{uuid4().hex}"

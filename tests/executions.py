@@ -16,6 +16,26 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().sparkPlan().toString()
 
 
+def files_opened(rows: DataFrame) -> int:
+    """How many files Spark reads for a filtered table."""
+    scan = rows.select("*")
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def shuffled_tables(frame: DataFrame) -> set[str]:
+    """The lake tables whose rows pass a shuffle on the way from their scan to their first join."""
+    found, above = set(), []
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, name) for level, name in above if level < depth]
+        if operator := re.match(r"Exchange|\w+Join", line[depth:]):
+            above.append((depth, operator[0]))
+        elif above and above[-1][1] == "Exchange":
+            found.update(re.findall(r"FileScan .*?\b(\w+_ro)\b", line))
+    return found
+
+
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[tuple[str | None, str]]]:
     """The plan of everything that is stored or collected inside the block, with the thread's `WATCHED_JOB` property."""

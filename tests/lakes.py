@@ -1,5 +1,6 @@
 """Building lakes for tests: small ones from literal rows, and rough copies of clean ones."""
 
+import os
 import random
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -12,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from merchlake.sources.schemas import SCHEMAS
+from merchlake.sources.output import BLANK_PARTITION
+from merchlake.sources.schemas import LOAD_DAY_COLUMNS, SCHEMAS
 
 NOON = "2026-03-24 03:00"
 PRODUCT = dict(product_type="GENERAL", artist_name="Moon", mall_name="Shop", biz_partner_id=1)
@@ -70,6 +72,33 @@ def write_lake(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_load(lake: Path | str, table: str, day: str, rows: Iterable[dict], file: str = "part-0") -> None:
+    """Write or replace one file of a table that is stored by load day."""
+    partition = f"{LOAD_DAY_COLUMNS[table]}={day or BLANK_PARTITION}"
+    write_rows(Path(lake, f"{table}.parquet", partition, f"{file}.parquet"), table, rows)
+
+
+def by_load_day(lake: str, folder: Path) -> str:
+    """A copy of a lake in which each table that has load days is stored by them."""
+    for table in SCHEMAS:
+        rows, column = pq.read_table(f"{lake}/{table}.parquet").to_pylist(), LOAD_DAY_COLUMNS.get(table)
+        if not column:
+            write_rows(folder / f"{table}.parquet", table, rows)
+            continue
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        for day in {row[column] for row in rows}:
+            write_load(folder, table, day, [row for row in rows if row[column] == day])
+    return str(folder)
+
+
+def spoil_unnoticed(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose but keep their size and time, so that only a job which opens one of them fails."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _with_defaults(table: str, row: dict, number: int) -> dict:
     schema = arrow_schema(table)
     instant = str(row.get("created_at") or row.get("updated_at") or NOON)
