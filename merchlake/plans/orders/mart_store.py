@@ -1,6 +1,6 @@
 """The stored order mart: one partition per day of payment, loaded day by day."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import date
 from itertools import groupby
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import total, with_doubles
-from merchlake.periods import ALL_DAYS, Period
+from merchlake.periods import ALL_DAYS, Period, ScatteredDays
 from merchlake.plans.orders.book import OrderBook, last_closed_day
 from merchlake.plans.orders.mart import MART_SCHEMA, build_mart
+from merchlake.plans.orders.mart_inputs import input_digests
 from merchlake.sources.output import Output
 from merchlake.sources.scratch import working_folder
 from merchlake.sources.tables import Source
@@ -19,6 +20,9 @@ MART = "order_mart"
 FINISHED_DAYS = "order_mart_finished_days"
 DAYS_PER_LOAD = 92
 
+# The input digest from which each day was last built. A mart that has this note is *tracked*.
+BUILT_FROM, NO_PAYMENTS = "order_mart_built_from", "no payments"
+
 
 def stored_mart(
     source: Source, output: Output, period: Period = ALL_DAYS, days_per_load: int = DAYS_PER_LOAD
@@ -26,8 +30,11 @@ def stored_mart(
     """A period of the stored mart, after loading those of its days with payments that are not finished yet.
 
     A day is finished once it has been built from all rows that can count for it. Until then it is open, and is
-    built anew on every call.
+    built anew on every call. In a tracked mart, exactly the days whose source rows have changed are.
     """
+    if output.recall(BUILT_FROM) is not None:
+        rebuild_days(source, output, stale_days(source, output, period), days_per_load)
+        return published_mart(output, period)
     spark, finished = output.spark, _finished_days(output)
     days = sorted({*_paid_days(OrderBook(spark, source, period)), *_stored_days(output, period)})
     if runs := list(_missing_runs(days, finished, days_per_load)):
@@ -35,17 +42,42 @@ def stored_mart(
         closed = last_closed_day(spark, source, since=runs[0][0])
         for run in runs:
             _load(OrderBook(spark, source, Period(run[0], run[-1])), output, [day for day in run if day <= closed])
-    return _read(output, period)
+    return published_mart(output, period)
+
+
+def published_mart(output: Output, period: Period = ALL_DAYS) -> DataFrame:
+    """A period of the mart as it is stored now; by its name in the catalog if the output has a database."""
+    return output.published(MART, MART_SCHEMA, "completed_dt").where(period.has_day_text("completed_dt"))
 
 
-def _read(output: Output, period: Period) -> DataFrame:
-    return output.read(MART, MART_SCHEMA).where(period.has_day_text("completed_dt"))
+def stale_days(source: Source, output: Output, period: Period = ALL_DAYS) -> dict[str, str]:
+    """The ISO days that were not built from the source rows as they are now, each with its present input digest."""
+    present = dict.fromkeys(output.partitions(MART, "completed_dt"), NO_PAYMENTS) | input_digests(source, output)
+    built_from = output.recall(BUILT_FROM) or {}
+    return {
+        day: digest
+        for day, digest in sorted(present.items())
+        if digest != built_from.get(day) and period.includes(date.fromisoformat(day))
+    }
+
+
+def rebuild_days(source: Source, output: Output, stale: Mapping[str, str], days_per_load: int) -> None:
+    """Build `stale_days` anew and report them. Each load takes ``days_per_load`` of them, however far apart."""
+    days = list(stale)
+    for start in range(0, len(days), days_per_load):
+        batch = {day: stale[day] for day in days[start : start + days_per_load]}
+        _load(OrderBook(output.spark, source, ScatteredDays.of(map(date.fromisoformat, batch))), output, [])
+        output.remember(BUILT_FROM, (output.recall(BUILT_FROM) or {}) | batch)
+    output.report("order_mart_refresh", rebuilt_days=days)
 
 
 def _load(book: OrderBook, output: Output, closed_days: list[date]) -> None:
     # Days count as finished only while their rows are committed, so a load that stops is simply repeated.
     others = [day for day in _finished_days(output) if not book.period.includes(day)]
     output.remember(FINISHED_DAYS, others)
+    if built_from := output.recall(BUILT_FROM):
+        untouched = (day for day in built_from if not book.period.includes(date.fromisoformat(day)))
+        output.remember(BUILT_FROM, {day: built_from[day] for day in untouched})
     owned = list(map(str, _stored_days(output, book.period)))
     with working_folder(output.spark) as scratch:
         output.replace_partitions(MART, build_mart(book, scratch), "completed_dt", owned)
@@ -84,11 +116,26 @@ def order_mart(
 
     Days are committed ``days_per_load`` at a time and finished days are skipped, so a backfill that was
     stopped goes on where it left off. The newest days are rebuilt until no more rows can arrive for them. Use
-    `reload_mart_days` after the source rows of older days were corrected.
+    `refresh_order_mart` where the source rows of older days can be corrected.
     """
     return with_doubles(stored_mart(source, Output(spark, out), period, days_per_load))
 
 
+def refresh_order_mart(
+    spark: SparkSession, source: Source, *, out: str | None = None, days_per_load: int = DAYS_PER_LOAD
+) -> DataFrame:
+    """Rebuild just those days of the stored mart whose source rows have changed, and return their control totals.
+
+    The job finds added, corrected and removed rows by itself, reading only the loads whose files have changed. After
+    it the mart equals one built at once, and a second run rewrites nothing. The first run builds every day. From then
+    on, all jobs that read this mart keep it current in the same way. If a run stops, start it again.
+    """
+    output = Output(spark, out)
+    stale = stale_days(source, output)
+    rebuild_days(source, output, stale, days_per_load)
+    return control_totals(output).where(F.col("completed_dt").isin(list(stale)))
+
+
 def reload_mart_days(spark: SparkSession, source: Source, *, days: Period, out: str | None = None) -> DataFrame:
     """The daily load: replace some days of the stored mart, and return their control totals as read back.
 
@@ -103,7 +150,7 @@ def reload_mart_days(spark: SparkSession, source: Source, *, days: Period, out:
 def control_totals(output: Output, period: Period = ALL_DAYS) -> DataFrame:
     """Rows, orders, lines, cancelled rows and paid amount of each stored day."""
     return with_doubles(
-        _read(output, period)
+        published_mart(output, period)
         .groupBy("completed_dt")
         .agg(
             F.count("*").alias("row_cnt"),
