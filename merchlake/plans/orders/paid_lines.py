@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from merchlake.functions.numbers import with_doubles
+from merchlake.operators.skew import HotKeys
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.orders.book import OrderBook
 from merchlake.plans.orders.fx import exchange_rate
@@ -61,10 +62,10 @@ def match_payments(book: OrderBook, lines: DataFrame) -> DataFrame:
         "id AS order_id", "dt", "base_currency_payment_amount AS krw_amount", "exchange_rate"
     )
     products = reported_products(book).drop("partner_nm", "artist_name")
-    paid = book.orders_with_many_lines.join(
+    paid = _join_on_order_day(
         lines.join(products, ["order_product_id", "dt"]),
-        book.orders_with_many_payments.join(payments, orders, also_on=["dt"]),
-        also_on=["dt"],
+        _join_on_order_day(payments, orders, book.orders_with_many_payments),
+        book.orders_with_many_lines,
         hot_in_lookup=book.orders_with_many_payments,
     )
     return (
@@ -75,6 +76,20 @@ def match_payments(book: OrderBook, lines: DataFrame) -> DataFrame:
     )
 
 
+def _join_on_order_day(
+    rows: DataFrame, lookup: DataFrame, hot: HotKeys, hot_in_lookup: HotKeys | None = None
+) -> DataFrame:
+    """An inner join on ``order_id`` and ``dt``, which leaves tables that are bucketed by order where they lie.
+
+    Spark uses buckets only if they cover every join key, so the days are compared in a form that is no key. A hot
+    order has to leave its bucket, and is salted as usual.
+    """
+    if hot.values or hot_in_lookup and hot_in_lookup.values:
+        return hot.join(rows, lookup, also_on=["dt"], hot_in_lookup=hot_in_lookup)
+    joined = rows.join(lookup.withColumnRenamed("dt", "lookup_dt"), "order_id")
+    return joined.where("datediff(dt, lookup_dt) = 0").drop("lookup_dt")
+
+
 def paid_lines(book: OrderBook) -> DataFrame:
     """The rows of `paid_order_lines` for a book's period, with exact amounts."""
     return match_payments(book, order_lines(book)).select(*PAID_LINE_COLUMNS)
