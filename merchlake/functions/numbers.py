@@ -1,5 +1,7 @@
 """Exact arithmetic. Money stays decimal inside a job and becomes a double only in its result."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -7,6 +9,8 @@ from pyspark.sql.types import DecimalType
 PLAIN_INTEGER = r"^[+-]?\d+\z"
 PLAIN_DECIMAL = r"^([+-]?\d+)(\.\d+)?\z"
 
+HUNDREDTHS = "decimal(24,2)"
+
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum over the rows that meet ``where``; 0 rather than null if there is nothing to add."""
@@ -63,8 +67,29 @@ def plain_integer(text: Column) -> Column:
 
 
 def plain_decimal(text: Column) -> Column:
-    """The number in a text like ``-12.50``; null for exponents, separators, padding or words."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text).try_cast("decimal(28,10)")
+    """The number in a text like ``-12.50``, for `cut_product`; null for exponents, separators, padding or words.
+
+    It may have any number of decimals: ``head`` holds it up to the second, and ``tail`` the further digits, signed and
+    from the last to the first.
+    """
+    head = F.regexp_extract(text, r"^[+-]?\d+(?:\.\d\d?)?", 0).try_cast(HUNDREDTHS)
+    digits = F.regexp_extract_all(F.reverse(F.regexp_extract(text, r"\.\d\d(\d+)", 1)), F.lit(r"\d"), 0)
+    tail = F.transform(digits, lambda digit: digit.cast("int") * F.when(text.startswith("-"), -1).otherwise(1))
+    return F.when(text.rlike(PLAIN_DECIMAL), F.struct(head.alias("head"), tail.alias("tail")))
+
+
+def cut_product(number: Column, factor: Column) -> Column:
+    """A `plain_decimal` times a whole number, exactly, and then cut off after two decimals; null beyond 22 digits.
+
+    Whatever is rounded at whole hundredths comes out as it would from the full product.
+    """
+    factor = factor.cast("decimal(19,0)")
+
+    def carry_over(carry: Column, digit: Column) -> Column:
+        return quotient(digit * factor + carry, F.lit(10))
+
+    carry = F.aggregate(number["tail"], F.lit(0).cast("bigint"), carry_over)
+    return F.try_add(F.try_multiply(number["head"], factor), carry * Decimal("0.01")).try_cast(HUNDREDTHS)
 
 
 def whole_part(text: Column) -> Column:

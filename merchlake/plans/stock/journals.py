@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day
-from merchlake.functions.numbers import plain_decimal, sums
+from merchlake.functions.numbers import cut_product, plain_decimal, sums
 from merchlake.functions.text import label_of
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.stock.events import (
@@ -18,7 +18,7 @@ from merchlake.plans.stock.events import (
     stock_log,
     stocks,
 )
-from merchlake.plans.stock.skus import all_skus, mapped_skus, only_skus, tax_in, without_tax
+from merchlake.plans.stock.skus import all_skus, mapped_skus, only_skus, tax_in, whole_won, without_tax
 from merchlake.sources.tables import Source, read_table
 
 # The movements that change what can still be sold; a shipment only uses up a reservation.
@@ -96,10 +96,11 @@ def ledger_movement_detail(
         )
     )
     adjusted = F.when(F.col("qty") >= 0, ADJUSTED_UP).otherwise(ADJUSTED_DOWN)
-    value = F.col("price") * F.abs("qty")
+    value = cut_product(F.col("price"), F.abs("qty"))
     return (
         moves.join(stocks(spark, source).select("stock_id", "warehouse_id"), "stock_id", "left")
         .join(_priced_skus(spark, source), "sku_id", "left")
+        .withColumn("value", value)
         .select(
             "event_day",
             "sku_id",
@@ -115,10 +116,10 @@ def ledger_movement_detail(
             "qty",
             "warehouse_id",
             F.lit(None).cast("string").alias("transfer_no"),
-            without_tax(F.col("price")).alias("unit_price"),
-            without_tax(value).alias("supply_amount"),
-            tax_in(value).alias("vat"),
-            F.round(value).cast("bigint").alias("total_amount"),
+            without_tax(F.col("price.head")).alias("unit_price"),
+            without_tax(F.col("value")).alias("supply_amount"),
+            tax_in(F.col("value")).alias("vat"),
+            whole_won(F.col("value")).alias("total_amount"),
             "before_quantity",
             "after_quantity",
         )

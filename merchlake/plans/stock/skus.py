@@ -7,7 +7,6 @@ only then is its owner known.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.numbers import rounded_ratio
 from merchlake.operators.skew import find_hot_keys
 from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.sources.scratch import materialize
@@ -20,18 +19,23 @@ IN_LIVE_GROUP = "sku_group_id IS NOT NULL AND group_deleted_at IS NULL"
 
 DESCRIPTION = ("sku_nm", "sku_code", "biz_partner_id", "composition_type", "bom_type")
 
-# SKU prices include value-added tax.
+# SKU prices include value-added tax. At this rate, net and tax reach half a won only at whole hundredths of the price.
 VAT_PERCENT = 10
 
 
+def whole_won(amount: Column) -> Column:
+    """An amount rounded with halves away from zero; null if it does not fit into a bigint."""
+    return F.round(amount).try_cast("bigint")
+
+
 def without_tax(gross: Column) -> Column:
-    """The net part of an amount that includes tax, in whole won."""
-    return rounded_ratio(gross * 100, F.lit(100 + VAT_PERCENT))
+    """The net part of a `cut_product` that includes tax, in whole won."""
+    return whole_won(gross * 100 / (100 + VAT_PERCENT))
 
 
 def tax_in(gross: Column) -> Column:
-    """The tax in an amount that includes it, in whole won."""
-    return rounded_ratio(gross * VAT_PERCENT, F.lit(100 + VAT_PERCENT))
+    """The tax in a `cut_product` that includes it, in whole won."""
+    return whole_won(gross * VAT_PERCENT / (100 + VAT_PERCENT))
 
 
 def all_skus(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day
-from merchlake.functions.numbers import at_least_zero, or_zero, plain_decimal, total
+from merchlake.functions.numbers import at_least_zero, cut_product, or_zero, plain_decimal, total
 from merchlake.operators.windows import group_sum, over_all_rows, running_sum
 from merchlake.plans.stock.events import (
     INCOMING,
@@ -44,7 +44,7 @@ def stock_cover_and_value(spark: SparkSession, source: Source) -> DataFrame:
             "available_qty",
             or_zero("outflow").alias("outflow_qty"),
             F.try_divide(at_least_zero("available_qty") * OUTFLOW_DAYS, "outflow").alias("cover_days"),
-            without_tax(at_least_zero("physical_qty") * price).alias("stock_value"),
+            without_tax(cut_product(price, at_least_zero("physical_qty"))).alias("stock_value"),
         )
     )
     return _with_value_class(materialize(valued))

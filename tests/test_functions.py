@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from merchlake.functions import days, json_text, numbers, text
 from merchlake.periods import Period
+from merchlake.plans.stock.skus import tax_in, whole_won, without_tax
 
 
 def assert_maps(spark, function, expected):
@@ -31,10 +33,28 @@ def test_ratios_are_rounded_once_from_their_exact_value(spark, digits, mode):
 
 def test_only_plain_numbers_are_read(spark):
     junk = dict.fromkeys(["", "TBD", "12,500", "1e3", " 7", "7\n", "NaN", "9" * 40])
-    assert_maps(spark, numbers.plain_decimal, {"-12.50": Decimal("-12.5"), "+7": 7, **junk})
+    read = {"-12.50": Decimal("-12.5"), "+7": 7, **junk}
+    assert_maps(spark, lambda value: numbers.cut_product(numbers.plain_decimal(value), F.lit(1)), read)
     assert_maps(spark, numbers.whole_part, {"-12.99": -12, "007": 7, **junk})
 
 
+def test_prices_of_any_length_are_taxed_from_their_exact_value(spark):
+    prices = ["0.54999999999", "0.55", "-0.55", "1" + "0" * 18, "9" * 19, "5.5", "-0.004", "12500", "0.1" + "6" * 60]
+    prices += ["0.18" + "3" * 50, "0.18" + "3" * 50 + "4", "-0.1" + "6" * 60 + "7", "123456789012345678.123456789"]
+    cases = [(price, units) for price in prices for units in (0, 1, 3, 125, 10**18)]
+    value = numbers.cut_product(numbers.plain_decimal(F.col("price")), F.col("units"))
+    priced = spark.createDataFrame(cases, "price string, units bigint")
+
+    found = priced.select(without_tax(value), tax_in(value), whole_won(value)).collect()
+
+    def rounded(exact):
+        size = int(abs(exact) + Fraction(1, 2))
+        return None if size >= 2**63 else -size if exact < 0 else size
+
+    shares = (Fraction(10, 11), Fraction(1, 11), 1)
+    assert found == [tuple(rounded(Fraction(price) * units * share) for share in shares) for price, units in cases]
+
+
 def test_the_business_day_turns_at_fifteen_utc_in_any_session_zone(strained):
     expected = {"2026-03-22 14:59:59.999": date(2026, 3, 22), "2026-03-22 15:00:00": date(2026, 3, 23)}
     assert_maps(strained, lambda value: days.business_day(value.cast("timestamp_ntz")), expected)
