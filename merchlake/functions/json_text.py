@@ -3,9 +3,12 @@
 Spark's JSON functions are forgiving: they accept single quotes, ignore text after the first value and
 return what they read before an error. Here a document counts only if all of it is valid. Fields of
 uncertain type are declared ``variant`` and read with `scalar_text` or `number`, so one odd field
-never spoils its neighbours. A variant rejects an object that repeats a key, so declare the objects above it as structs.
+never spoils its neighbours. A variant rejects an object that repeats a key, so declare the objects above it as structs,
+and read lists with `records`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,34 @@ def parse_object(text: Column | str, schema: str) -> Column:
     return F.when(_is_one_object(text), F.from_json(text, schema, STRICT))
 
 
+def records(document: Column | str, path: Sequence[str], schema: str | None = None) -> Column:
+    """A list in a JSON object, element by element; null unless the whole document is valid and has that list.
+
+    ``path`` names the list, and with each further name a list in the first element of the one before. Objects are read
+    by ``schema`` or stay JSON text, and any other element is null. So no element can spoil another, and of a key that
+    an object repeats the last value counts.
+    """
+    listed = F.when(_is_one_object(document), _object_texts(document, *path))
+    return F.transform(listed, lambda text: F.from_json(text, schema, STRICT)) if schema else listed
+
+
+def _object_texts(holder: Column | str, name: str, *deeper: str) -> Column:
+    def element_texts(text: Column | str) -> Column:
+        return F.from_json(text, f"`{name}` array<string>", STRICT)[name]
+
+    def if_object(text: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{") & shape.contains('"') | (shape == "{}"), text)
+
+    # A string that spells an object reads just like one. But once the escaped quotes are gone, only objects hold any.
+    bare = holder
+    for escape in ("\\\\", '\\"', "\\u0022"):
+        bare = F.replace(bare, F.lit(escape), F.lit("_"))
+    objects = F.zip_with(element_texts(holder), element_texts(bare), if_object)
+    if not deeper:
+        return objects
+    return F.get(F.transform(F.slice(objects, 1, 1), lambda first: _object_texts(first, *deeper)), 0)
+
+
 def _is_one_object(text: Column | str) -> Column:
     marker = F.concat(F.lit('{"_mark":'), _mark(text), F.lit("}"))
     return _second_element(text, marker, "struct<_mark: string>")["_mark"].eqNullSafe(_mark(text))

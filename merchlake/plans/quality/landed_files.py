@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.json_text import elements, is_json, parse_object
+from merchlake.functions.json_text import is_json, records
 from merchlake.operators.skew import find_hot_keys
 from merchlake.plans.catalog.documents import COLUMN_LINE
 from merchlake.plans.stock.adjustments import COLUMNS as ADJUSTMENT_COLUMNS
+from merchlake.plans.weekly.articles import ITEMS
 from merchlake.plans.weekly.exports import NAMES, NUMBERS
+from merchlake.plans.weekly.search import POINTS
 from merchlake.sources.landed import header_cells
 from merchlake.sources.scratch import materialize
 from merchlake.sources.tables import Source, read_table
@@ -20,13 +22,8 @@ KEYS = {
     "adjustment_csv": (),
 }
 
-# Where the JSON kinds keep their records: the top-level field, and the path from there.
-RECORD_LISTS = {
-    "trend": ("results", "$[0].data"),
-    "news": ("items", "$"),
-    "board": ("items", "$"),
-    "catalog_entry": ("cols", "$"),
-}
+# Where the JSON kinds keep their records.
+RECORD_LISTS = {"trend": POINTS, "news": ITEMS, "board": ITEMS, "catalog_entry": ("cols",)}
 CSV_HEADERS = {"product_csv": [*NAMES, *NUMBERS], "adjustment_csv": ADJUSTMENT_COLUMNS}
 
 
@@ -66,10 +63,7 @@ def _by_kind(values: dict[str, Column]) -> Column:
 
 def _record_count() -> Column:
     """Null for a JSON body that is invalid or lacks its list."""
-    listed = {
-        kind: F.array_size(elements(parse_object("body", f"{name} variant")[name], path))
-        for kind, (name, path) in RECORD_LISTS.items()
-    }
+    listed = {kind: F.array_size(records("body", path)) for kind, path in RECORD_LISTS.items()}
     data_lines = F.regexp_count("body", F.lit(r"\n[^\S\n]*+\S"))
     column_lines = F.regexp_count("body", F.lit(COLUMN_LINE))
     return _by_kind(listed | dict.fromkeys(CSV_HEADERS, data_lines) | {"schema_doc": column_lines})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import feed_day
-from merchlake.functions.json_text import parse_object
+from merchlake.functions.json_text import records
 from merchlake.functions.text import first_filled, or_empty, strip_markup
 from merchlake.plans.weekly.responses import in_reported_week, newest_responses, one_row_per_entry, store_and_report
 from merchlake.sources.output import Output
@@ -14,17 +14,11 @@ from merchlake.sources.tables import Source, read_table
 
 PICKS = 5
 
+ITEMS = ("items",)
 ARTICLE = "struct<title: string, originallink: string, link: string, description: string, pubDate: string>"
 POST = "struct<title: string, link: string, cafename: string, postdate: string, pubDate: string>"
 
 
-def _items(item_schema: str) -> Column:
-    """A variant bears with items that are no objects, and a declared list with items that repeat a key."""
-    items = f"array<{item_schema}>"
-    loosely, as_declared = (parse_object("body", f"items {kind}")["items"] for kind in ("variant", items))
-    return F.coalesce(loosely.try_cast(items), as_declared)
-
-
 def news_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
     """The newest news response per keyword and week, with its picked and cleaned articles as ``entries``."""
     return pick_articles(all_articles(files), in_reported_week, picks)
@@ -37,12 +31,12 @@ def board_responses(files: DataFrame, picks: int = PICKS) -> DataFrame:
 
 def all_articles(files: DataFrame) -> DataFrame:
     """The newest news response per keyword and week, with all its items as they came."""
-    return newest_responses(files, "news", _items(ARTICLE))
+    return newest_responses(files, "news", records("body", ITEMS, ARTICLE))
 
 
 def all_posts(files: DataFrame) -> DataFrame:
     """The newest board response per keyword and week, with all its items as they came."""
-    return newest_responses(files, "board", _items(POST))
+    return newest_responses(files, "board", records("body", ITEMS, POST))
 
 
 def pick_articles(responses: DataFrame, is_current: Callable[[Column], Column], picks: int = PICKS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, iso_day
-from merchlake.functions.json_text import number, parse_object
+from merchlake.functions.json_text import number, records
 from merchlake.functions.numbers import or_zero, rounded_ratio
 from merchlake.plans.orders.book import sold_lines
 from merchlake.plans.weekly.responses import (
@@ -23,18 +23,16 @@ RISING, FALLING, FLAT = "상승", "하락", "보합"
 
 MIN_CORRELATION_POINTS = 3
 
+# Where a trend file lists its points.
+POINTS = ("results", "data")
+
 
 def index_points() -> Column:
     """The (``period``, ``ratio``) points in a trend file's ``body``; null if it holds no data list.
 
     Entries without a real day or a numeric ratio are skipped. Of a key that an entry repeats, the last value counts.
     """
-    data = "array<struct<period: string, ratio: variant>>"
-    # A variant bears with entries that are no objects, and a declared list with entries that repeat a key.
-    entries = F.coalesce(
-        F.try_variant_get(parse_object("body", "results variant")["results"], "$[0].data", data),
-        F.get(parse_object("body", f"results array<struct<data: {data}>>")["results"], 0)["data"],
-    )
+    entries = records("body", POINTS, "period string, ratio variant")
     points = F.transform(
         entries, lambda entry: F.struct(iso_day(entry["period"]).alias("period"), number(entry["ratio"]).alias("ratio"))
     )
@@ -58,14 +56,17 @@ def week_over_week(responses: DataFrame) -> DataFrame:
 def compare_points(responses: DataFrame) -> DataFrame:
     """The figures of `week_over_week` from the points in ``daily`` and ``week_before``."""
     this_avg, prev_avg, change = F.col("this_avg"), F.col("prev_avg"), F.col("change_pct")
-    percent = rounded_ratio((this_avg - prev_avg) * 100, prev_avg, 1, half_even=True)
+    this_exact, prev_exact = (mean.try_cast("decimal(15,1)") for mean in (this_avg, prev_avg))
+    percent = _to_one_decimal((this_exact - prev_exact) * 100, prev_exact, (F.try_divide(this_avg, prev_avg) - 1) * 100)
     direction = F.when(change > NOTABLE_CHANGE_PCT, RISING).when(change < -NOTABLE_CHANGE_PCT, FALLING)
     return (
         responses.withColumns({"this_avg": _mean_ratio("daily"), "prev_avg": _mean_ratio("week_before")})
         .withColumn("change_pct", F.when(prev_avg == 0, 0).otherwise(percent))
         .select(
             *KEYWORD_WEEK,
-            *(figure.cast("double") for figure in (this_avg, prev_avg, change)),
+            this_avg,
+            prev_avg,
+            change,
             direction.when(change.isNotNull(), FLAT).alias("direction"),
             "daily",
         )
@@ -73,14 +74,19 @@ def compare_points(responses: DataFrame) -> DataFrame:
 
 
 def _mean_ratio(points: str) -> Column:
-    """The exact mean of some points to one decimal, halves to even; 0 if there are none."""
-    exact = "decimal(30,12)"
+    """The mean of some points to one decimal; 0 if there are none."""
+    exact, count = "decimal(33,20)", F.greatest(F.array_size(points), F.lit(1))
 
     def add(so_far: Column, point: Column) -> Column:
-        return (so_far + point["ratio"].try_cast(exact)).cast(exact)
+        return (so_far + point["ratio"].try_cast(exact)).try_cast(exact)
+
+    rough = F.aggregate(points, F.lit(0.0), lambda so_far, point: so_far + point["ratio"]) / count
+    return _to_one_decimal(F.aggregate(points, F.lit(0).cast(exact), add), count, rough)
+
 
-    summed = F.aggregate(points, F.lit(0).cast(exact), add)
-    return rounded_ratio(summed, F.greatest(F.array_size(points), F.lit(1)), 1, half_even=True)
+def _to_one_decimal(dividend: Column, divisor: Column, rough: Column) -> Column:
+    """An exact ratio rounded with halves to even. The double ``rough`` stands in where it outgrew the decimals."""
+    return F.coalesce(rounded_ratio(dividend, divisor, 1, half_even=True).cast("double"), F.bround(rough, 1))
 
 
 def search_trend_change(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
