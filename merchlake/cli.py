@@ -47,15 +47,19 @@ def _value(options: argparse.Namespace, parameter: inspect.Parameter) -> object:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in _parameters(job):
+        option = "--" + parameter.name.replace("_", "-")
+        if parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+            continue
         value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
         read, placeholder = OPTION_TYPES[value_type]
         several = get_origin(parameter.annotation) in (Sequence, Mapping)
         default = " ".join(map(str, parameter.default)) if several else parameter.default
         if get_origin(parameter.annotation) is Mapping:
             read, placeholder, default = _named_text, "NAME=TEXT", " ".join(map("=".join, parameter.default.items()))
-        is_unset = default in (None, ALL_DAYS, parameter.empty)
+        is_unset = default in (None, "", ALL_DAYS, parameter.empty)
         command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
+            option,
             type=read,
             metavar=placeholder,
             nargs="+" if several else None,

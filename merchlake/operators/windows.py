@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero
 from merchlake.operators.skew import HotKeys, find_hot_keys
+from merchlake.sources.scratch import materialize
 
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -117,3 +118,14 @@ def over_all_rows(
     one_group = rows.withColumn("_everything", F.lit(0))
     slices = find_hot_keys(one_group, "_everything", order, smallest_slice)
     return over_groups(one_group, slices, measures).drop("_everything")
+
+
+def with_rank(rows: DataFrame, name: str, key: str, by: str, along: Sequence[str], scratch: str) -> DataFrame:
+    """Add to stored rows 1 plus the number of their key's rows with a smaller ``by``. Neither column may be null.
+
+    Only the distinct values are ranked, so ties of any size cost one row. The columns ``along`` tell tied rows apart.
+    """
+    ties = materialize(rows.groupBy(key, by).agg(F.count("*").alias("_tied")), scratch)
+    counted = over_groups(ties, find_hot_keys(ties, key, [by]), {"_so_far": running_sum(F.col("_tied"))})
+    ranks = counted.select(key, by, F.expr("_so_far - _tied + 1").alias(name))
+    return find_hot_keys(rows, by).renamed(by, along).join(rows, ranks, also_on=[key])

@@ -20,7 +20,7 @@ MILLISECOND_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 STATE_ORDER = ("updated_at", "file_id", "line_no")
 
 
-def _typed_lines(spark: SparkSession, source: Source) -> DataFrame:
+def _typed_lines(spark: SparkSession, source: Source, by_name: bool = False) -> DataFrame:
     """Every line with its typed `COLUMNS` and, if it is bad, its ``problem``."""
     cells = F.col("cells")
     parsed = {name: plain_integer(cells[name]) for name in INTEGER_COLUMNS}
@@ -32,7 +32,7 @@ def _typed_lines(spark: SparkSession, source: Source) -> DataFrame:
     for name, value in parsed.items():
         problem = problem.when(cells[name].isNotNull() & value.isNull(), f"{name} is unreadable")
 
-    lines = csv_lines(read_table(spark, source, "landed_files"), "adjustment_csv", COLUMNS)
+    lines = csv_lines(read_table(spark, source, "landed_files"), "adjustment_csv", COLUMNS, by_name)
     typed = (parsed.get(name, cells[name]).alias(name) for name in COLUMNS)
     return lines.select(*typed, "file_id", "line_no", "line", problem.alias("problem"))
 
@@ -42,15 +42,18 @@ def current_adjustments(spark: SparkSession, source: Source) -> DataFrame:
     return last_per_key(_typed_lines(spark, source).where("problem IS NULL"), ["id"], STATE_ORDER).select(*COLUMNS)
 
 
-def adjustment_csv_load(spark: SparkSession, source: Source, *, out: str | None = None) -> DataFrame:
+def adjustment_csv_load(
+    spark: SparkSession, source: Source, *, out: str | None = None, by_name: bool = False
+) -> DataFrame:
     """Load adjustment files into a stored table that holds each adjustment's latest state, and return it.
 
     An adjustment may come again in any file and order: the latest ``updated_at`` wins, then the newest file,
     then the later line. Loading a file twice changes nothing. Bad lines and changed headers go to a quarantine.
+    With ``by_name`` each file is read by its own header, and not in the usual order of columns.
     """
     output = Output(spark, out)
     with working_folder(spark) as folder:
-        good = quarantine_bad_lines(output, "adjustments", materialize(_typed_lines(spark, source), folder))
+        good = quarantine_bad_lines(output, "adjustments", materialize(_typed_lines(spark, source, by_name), folder))
         table = KeyedTable(output, "adjustments", good.schema, "id", STATE_ORDER)
         table.upsert(good)
     return table.read().select(*COLUMNS)

@@ -21,7 +21,7 @@ NUMBERS = {"visitor_cnt": plain_integer, "buyer_cnt": plain_integer, "order_cnt"
 VISITOR_WEIGHT, BUYER_WEIGHT = 0.4, 0.6
 
 
-def _typed_lines(files: DataFrame) -> DataFrame:
+def _typed_lines(files: DataFrame, by_name: bool) -> DataFrame:
     """Every line with its typed cells and, if it is bad, its ``problem``."""
     cells = F.col("cells")
     parsed = {name: parse(cells[name]) for name, parse in NUMBERS.items()}
@@ -29,7 +29,7 @@ def _typed_lines(files: DataFrame) -> DataFrame:
     for name, value in parsed.items():
         problem = problem.when(cells[name].isNotNull() & value.isNull(), f"{name} is unreadable")
 
-    return csv_lines(files, "product_csv", [*NAMES, *NUMBERS]).select(
+    return csv_lines(files, "product_csv", [*NAMES, *NUMBERS], by_name).select(
         "file_id",
         "line_no",
         "week_start",
@@ -42,13 +42,17 @@ def _typed_lines(files: DataFrame) -> DataFrame:
 
 @contextmanager
 def scored_products(
-    files: DataFrame, output: Output, visitor_weight: float = VISITOR_WEIGHT, buyer_weight: float = BUYER_WEIGHT
+    files: DataFrame,
+    output: Output,
+    visitor_weight: float = VISITOR_WEIGHT,
+    buyer_weight: float = BUYER_WEIGHT,
+    by_name: bool = False,
 ) -> Iterator[DataFrame]:
     """The exports' good lines with an exact ``score``, parsed once for the block. Bad ones go to a quarantine."""
     # Decimal weights keep equal scores equal, so that ties are broken by rule rather than by rounding noise.
     score = F.col("visitor_cnt") * Decimal(str(visitor_weight)) + F.col("buyer_cnt") * Decimal(str(buyer_weight))
     with working_folder(output.spark) as folder:
-        lines = materialize(_typed_lines(files), folder)
+        lines = materialize(_typed_lines(files, by_name), folder)
         yield quarantine_bad_lines(output, "product_export", lines).withColumn("score", score)
 
 
@@ -59,12 +63,14 @@ def product_export_load(
     out: str | None = None,
     visitor_weight: float = VISITOR_WEIGHT,
     buyer_weight: float = BUYER_WEIGHT,
+    by_name: bool = False,
 ) -> DataFrame:
     """Store the lines of the weekly product exports as typed rows, scored by their visitors and buyers.
 
     Empty numbers are 0. Lines with junk numbers or the wrong number of cells go to a quarantine. So does a header
-    that is not the usual one, as a warning: its file is still read by position.
+    that is not the usual one, as a warning: its file is still read by position. With ``by_name`` each file is read by
+    its own header instead.
     """
-    output = Output(spark, out)
-    with scored_products(read_table(spark, source, "landed_files"), output, visitor_weight, buyer_weight) as scored:
+    output, files = Output(spark, out), read_table(spark, source, "landed_files")
+    with scored_products(files, output, visitor_weight, buyer_weight, by_name) as scored:
         return output.write("product_export", with_doubles(scored))

@@ -78,6 +78,7 @@ def weekly_report_from_export(
     top: int = TOP_PRODUCTS,
     visitor_weight: float = VISITOR_WEIGHT,
     buyer_weight: float = BUYER_WEIGHT,
+    by_name: bool = False,
 ) -> DataFrame:
     """Each week's best products by weighted visitors and buyers, with conversion, search trend and news.
 
@@ -86,7 +87,8 @@ def weekly_report_from_export(
     """
     output = Output(spark, out)
     files = files_of_week(spark, source, week)
-    with scored_products(files, output, visitor_weight, buyer_weight) as scored, working_folder(spark) as scratch:
+    lines = scored_products(files, output, visitor_weight, buyer_weight, by_name)
+    with lines as scored, working_folder(spark) as scratch:
         records = output.write("weekly_export_report", export_records(files, scored, top, scratch))
     return records.select(
         "week_start",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from merchlake.sources.output import Output
 
+QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+
 
 def newest_files(files: DataFrame, kind: str, per: Sequence[str]) -> DataFrame:
     """The ``file_id`` and ``body`` of the newest file of a kind for each complete ``per`` key."""
@@ -18,31 +20,74 @@ def newest_files(files: DataFrame, kind: str, per: Sequence[str]) -> DataFrame:
     )
 
 
-def csv_lines(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
+def csv_lines(files: DataFrame, kind: str, columns: Sequence[str], by_name: bool = False) -> DataFrame:
     """One row per data line of every CSV file of a kind; a repeated file counts once.
 
     ``cells`` holds the line's ``columns`` as text, null where empty, and ``well_formed`` says whether the
     line has exactly that many. ``line_no`` counts from 1 after the header, blank lines included. The header
     itself is a row only if it does not name exactly these columns.
+
+    With ``by_name`` each file's own header says where the columns are, and a line needs as many cells as that has.
+    Names are compared exactly, without their CSV quoting. Unknown ones are ignored, absent ones are empty, and of a
+    repeated name the last counts.
     """
+    bodies = files.where(F.col("kind") == kind).select("file_id", "week_start", "body").distinct()
+    return _cells_by_name(bodies, columns) if by_name else _cells_by_position(bodies, columns)
+
+
+def _cells_by_position(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*columns, "_malformed"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
-    # No filter is pushed through an explode, so a line is parsed once and not again for each cell that is tested.
-    cells = F.explode(F.array(F.from_csv("line", schema, options)))
     return (
-        files.where(F.col("kind") == kind)
-        .select("file_id", "week_start", "body")
-        .distinct()
-        .select("file_id", "week_start", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
-        .where(((F.col("line_no") > 0) | (header_cells("line") != F.lit(list(columns)))) & F.col("line").rlike(r"\S"))
-        .withColumn("cells", cells)
+        _filled_lines(bodies)
+        .where((F.col("line_no") > 0) | (header_cells("line") != F.lit(list(columns))))
+        .withColumn("cells", _computed_once(F.from_csv("line", schema, options)))
         .withColumn("well_formed", F.col("cells._malformed").isNull())
     )
 
 
+def _cells_by_name(bodies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Counted from the end, the first place of a name is its last column. An absent name has none.
+    places = (-F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)).cast("int") for name in columns)
+    cells = (F.nullif(F.try_element_at("texts", F.col("places")[name]), F.lit("")).alias(name) for name in columns)
+    return (
+        bodies.withColumn("header", _cell_texts(_first_line("body")))
+        .withColumns({"width": F.size("header"), "places": F.map_from_arrays(F.lit(list(columns)), F.array(*places))})
+        .transform(_filled_lines)
+        .where("line_no > 0")
+        .withColumn("texts", _computed_once(_cell_texts(F.col("line"))))
+        .withColumns({"cells": F.struct(*cells), "well_formed": F.size("texts") == F.col("width")})
+        .drop("header", "width", "places", "texts")
+    )
+
+
+def _filled_lines(bodies: DataFrame) -> DataFrame:
+    lines = bodies.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
+    return lines.drop("body").where(F.col("line").rlike(r"\S"))
+
+
+def _computed_once(value: Column) -> Column:
+    """No filter is pushed through an explode, so a line is parsed once and not again for each cell that is tested."""
+    return F.explode(F.array(value))
+
+
+def _cell_texts(line: Column) -> Column:
+    """All cells of a line, however many, without their quoting. A cell with broken quoting stays as it is."""
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(rf"^{QUOTED_CELL}\z"), inside).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_CELL}|[^,]*+),")), unquoted)
+
+
+def _first_line(body: str) -> Column:
+    return F.regexp_replace(F.substring_index(body, "\n", 1), r"^\uFEFF|\r\z", "")
+
+
 def header_cells(body: str) -> Column:
-    """The cells of a CSV file's first line, without a byte-order mark or line ending."""
-    return F.split(F.regexp_replace(F.substring_index(body, "\n", 1), r"^\uFEFF|\r\z", ""), ",")
+    """The cells of a CSV file's first line as written, without a byte-order mark or line ending."""
+    return F.split(_first_line(body), ",")
 
 
 def layout_problem() -> Column:
