@@ -8,7 +8,8 @@ from merchlake.plans.catalog import documents, lookups, profiles, relations, syn
 from merchlake.plans.extract import jobs as extracts
 from merchlake.plans.fulfilment import backlog, dashboard, deliveries, trace, warehouse
 from merchlake.plans.kits import sales as kit_sales
-from merchlake.plans.kits import structure, work_orders
+from merchlake.plans.kits import stock_check, structure, work_orders
+from merchlake.plans.lake import indexing, publishing, report_sql
 from merchlake.plans.models import claim_risk, delivery_time, demand
 from merchlake.plans.orders import audits as order_audits
 from merchlake.plans.orders import (
@@ -22,6 +23,7 @@ from merchlake.plans.orders import (
     master_data,
     paid_lines,
     products,
+    restatement,
     sales,
 )
 from merchlake.plans.quality import integrity, landed_files, loads
@@ -32,13 +34,14 @@ from merchlake.plans.stock import (
     chain,
     incremental,
     journals,
+    log_index,
     shortages,
     skus,
     traffic,
     valuation,
     verified,
 )
-from merchlake.plans.weekly import any_period, articles, commentary, exports, reports, search
+from merchlake.plans.weekly import any_period, articles, commentary, exports, rank_history, reports, search
 from merchlake.plans.weekly import products as weekly_products
 from merchlake.sources import inbox
 from merchlake.streaming import orders as live_orders
@@ -51,6 +54,8 @@ AREAS: dict[str, list[Job]] = {
     "Order mart": [
         mart_store.order_mart,
         mart_store.reload_mart_days,
+        mart_store.refresh_order_mart,
+        restatement.order_mart_restatement,
         kpi.daily_kpi_report,
         kpi.daily_kpi_excluding_partner,
         paid_lines.paid_order_lines,
@@ -106,6 +111,7 @@ AREAS: dict[str, list[Job]] = {
         work_orders.work_order_components,
         work_orders.work_order_kits,
         work_orders.work_order_forms,
+        stock_check.transfer_order_stock_check,
         kit_sales.bom_lookup,
         kit_sales.kit_sales_backout,
         kit_sales.component_demand,
@@ -142,6 +148,7 @@ AREAS: dict[str, list[Job]] = {
         weekly_products.top_products_by_buyers,
         weekly_products.product_core_keywords,
         exports.product_export_load,
+        rank_history.product_rank_history,
         search.search_trend_change,
         search.search_trend_scaled,
         search.search_sales_correlation,
@@ -169,6 +176,13 @@ AREAS: dict[str, list[Job]] = {
         loads.load_day_row_counts,
         loads.latest_load_status_counts,
         integrity.referential_integrity_audit,
+        indexing.index_loads,
+        log_index.append_stock_events,
+        log_index.stock_log_load_index,
+    ],
+    "SQL": [
+        report_sql.report_sql,
+        publishing.publish_lake,
     ],
     "Predictions": [
         demand.sku_demand_forecast,

@@ -14,7 +14,7 @@ from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import COMPACT_DAY, Period
 from merchlake.plans.fulfilment.deliveries import with_item_names
 from merchlake.plans.stock.adjustments import current_adjustments
-from merchlake.plans.stock.events import stock_log
+from merchlake.sources.load_index import read_period
 from merchlake.sources.scratch import materialize
 from merchlake.sources.tables import Source, read_table
 
@@ -96,7 +96,7 @@ class Extract:
 
     def stock(self) -> DataFrame:
         """New stocks."""
-        return self._new(self._table("stock_ro"))
+        return self._new("stock_ro")
 
     def adjustment(self) -> DataFrame:
         """Adjustments that were completed in the period."""
@@ -150,7 +150,7 @@ class Extract:
 
     def order_line(self) -> DataFrame:
         """New lines, loaded around the period, of the bundles that new outgoing orders ship."""
-        return self._loaded(self._new(self._shipped_lines()))
+        return self._loaded(self._shipped_lines()).where(self.period.has_instant("created_at"))
 
     def orders(self) -> DataFrame:
         """Orders loaded around the period that own any line of those bundles."""
@@ -160,15 +160,15 @@ class Extract:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
 
-    def _new(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.period.has_instant("created_at"))
+    def _new(self, table: str) -> DataFrame:
+        return read_period(self.spark, self.source, table, self.period, "created_at")
 
     def _loaded(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.period.widened(1).has_day_text("log_date", COMPACT_DAY))
 
     @stored_once
     def _new_events(self) -> DataFrame:
-        return stock_log(self.spark, self.source, self.period, by="created_at")
+        return self._new("stock_usage_ro")
 
     @stored_once
     def _moved_skus(self) -> DataFrame:
@@ -176,7 +176,7 @@ class Extract:
 
     @stored_once
     def _new_warehouse_items(self) -> DataFrame:
-        return self._new(self._table("warehouse_item_ro"))
+        return self._new("warehouse_item_ro")
 
     def _new_outgoing(self) -> DataFrame:
         return self._new_warehouse_items().where("kind = 'OUTGOING'")
@@ -184,14 +184,16 @@ class Extract:
     @stored_once
     def _new_delivery_items(self) -> DataFrame:
         orders = self._new_outgoing().selectExpr("header_id AS outgoing_id")
-        return self._new(_matching(self._table("delivery_item_ro"), orders))
+        return _matching(self._new("delivery_item_ro"), orders)
 
     @stored_once
     def _shipped_lines(self) -> DataFrame:
         # ref_id is free text; whatever is not a number matches nothing.
         for_bundles = self._new_outgoing().where("ref_type = 'ORDER_BUNDLE'")
         bundles = for_bundles.selectExpr("try_cast(ref_id AS bigint) AS order_bundle_id")
-        return _matching(self._table("order_line_ro"), bundles)
+        # These lines can be of any age. But ids grow with time, so their range lets Parquet skip most of the others.
+        low, high = bundles.selectExpr("min(order_bundle_id)", "max(order_bundle_id)").first()
+        return _matching(self._table("order_line_ro").where(F.col("order_bundle_id").between(low, high)), bundles)
 
 
 class RecentSkuExtract(Extract):

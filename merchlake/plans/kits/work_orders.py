@@ -14,9 +14,10 @@ from merchlake.operators.skew import find_hot_keys
 from merchlake.operators.steps import run_all
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.stock.skus import bill_of_materials, kit_roles, live_skus
+from merchlake.sources.load_index import read_period
 from merchlake.sources.output import Output
 from merchlake.sources.scratch import materialize, working_folder
-from merchlake.sources.tables import Source, read_table
+from merchlake.sources.tables import Source
 
 DATE_BASES = ("started_at", "completed_at", "created_at")
 WORK_ORDER = ("week_start", "biz_partner_id")
@@ -35,7 +36,7 @@ def _delivered(spark: SparkSession, source: Source, period: Period, date_basis:
     """The delivery items that count, with the ``week_start`` of their work order."""
     if date_basis not in DATE_BASES:
         raise ValueError(f"date_basis must be one of {', '.join(DATE_BASES)}, not {date_basis!r}")
-    items = read_table(spark, source, "delivery_item_ro").where(period.has_instant(date_basis))
+    items = read_period(spark, source, "delivery_item_ro", period, date_basis)
     for column, value in only.items():
         if value is not None:
             items = items.where(F.col(column) == value)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day
 from merchlake.periods import ALL_DAYS, Period
+from merchlake.sources.load_index import read_period
 from merchlake.sources.tables import Source, read_table
 
+STOCK_LOG = "stock_usage_ro"
+
 INCOMING = "INCOMING_COMPLETED"
 ADJUSTMENT = "ADJUSTMENT_COMPLETED"
 SHIPMENT = "OUTGOING_COMPLETED"
@@ -30,8 +33,11 @@ EVENT_ORDER = ("updated_at", "id")
 
 
 def stock_log(spark: SparkSession, source: Source, period: Period = ALL_DAYS, by: str = "updated_at") -> DataFrame:
-    """The stock events of a period as loaded, copies included, whatever their load day."""
-    return read_table(spark, source, "stock_usage_ro").where(period.has_instant(by))
+    """The stock events of a period as loaded, copies included, whatever their load day.
+
+    Where the lake has a load index, only the load days that can hold such events are opened.
+    """
+    return read_period(spark, source, STOCK_LOG, period, by)
 
 
 def distinct_events(log: DataFrame, *columns: Column | str) -> DataFrame:
