@@ -214,12 +214,15 @@ def _join_cells(min_cosine: float, cells: int, batches: Iterator[pa.RecordBatch]
             for role, start, count in zip(*np.unique(roles, return_index=True, return_counts=True)):
                 yield role, batch.slice(start, count)
 
+    cell = served_lane = None
     for role, found in groupby(parts(), itemgetter(0)):
-        if role % 2 == 0:
-            cell = _Cell(pa.concat_batches([part for _, part in found]), min_cosine)
-            if role // 2 < cells:
+        lane, are_visitors = divmod(role, 2)
+        if not are_visitors:
+            cell, served_lane = _Cell(pa.concat_batches([part for _, part in found]), min_cosine), lane
+            if lane < cells:
                 yield from cell.match(cell.residents, visiting=False)
-        else:
+        # Vectors are dealt to a region's cells by hash, so a cell can have visitors and no residents.
+        elif lane == served_lane:
             for _, visitors in found:
                 yield from cell.match(visitors, visiting=True)
 

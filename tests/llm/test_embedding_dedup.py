@@ -34,6 +34,17 @@ def test_every_link_is_found_once_across_cells(scattered, width, min_cosine, cel
     assert_same_rows(found.collect(), zip(ids, (linked.sum(axis=1) - 1).tolist(), smallest_reachable(ids, linked)))
 
 
+@pytest.mark.parametrize(("cell_rows", "seed"), [(1, 0), (1, 1), (2, 2), (2, 3), (3, 4), (3, 5)])
+def test_cells_without_residents_change_nothing(spark, cell_rows, seed):
+    vectors, ids = np.random.default_rng(seed).normal(size=(400, 3)), list(range(400))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+
+    found = embedding_groups(table(spark, zip(ids, vectors.tolist()), VECTORS), cell_rows=cell_rows)
+
+    assert_same_rows(found.collect(), zip(ids, (linked.sum(axis=1) - 1).tolist(), smallest_reachable(ids, linked)))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     vectors = [*enumerate(unusable), (20, [1.0, 0.0]), (21, [1e300, 1e290]), (22, [1e-310, 0.0]), (None, [2.0, 0.1])]
