@@ -4,11 +4,13 @@ Inline markup is dissolved, and missing end tags are supplied as a browser would
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from merchlake.llm.markup import role_of, words_of
+
 # HTML elements by the way they are laid out and parsed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
@@ -29,18 +31,14 @@ CLOSES = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Elements below this depth still end a block of text, but get no node of their own.
-MAX_DEPTH = 64
-
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` are the words in its class, id and role."""
+    """A block element. ``names`` are the words in its class and id, and ``role`` is what it calls itself."""
 
     tag: str
     names: tuple[str, ...] = ()
-    parent: "Element | None" = None
-    depth: int = 0
+    role: str = ""
     children: "list[Element]" = field(default_factory=list)
 
 
@@ -56,6 +54,7 @@ class _Open(NamedTuple):
     tag: str
     element: Element
     unread: bool
+    block_depth: int
 
 
 def parse_page(html: str) -> tuple[Element, list[Block]]:
@@ -74,7 +73,7 @@ class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.body, self.blocks = Element("body"), []
-        self._open, self._open_tags = [_Open("body", self.body, False)], Counter()
+        self._open, self._depths = [_Open("body", self.body, False, 0)], defaultdict(list)
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,26 +85,27 @@ class _PageReader(HTMLParser):
         if tag in VOID or tag in IMPLIED:
             return
         attributes = {name: value or "" for name, value in attrs}
-        _, element, unread = self._open[-1]
+        depth, (_, element, unread, block_depth) = len(self._open), self._open[-1]
         unread = unread or tag in UNREAD or _is_hidden(attributes)
-        if tag in BLOCKS and not unread and element.depth < MAX_DEPTH:
-            element = Element(tag, _names(attributes), element, element.depth + 1)
-            element.parent.children.append(element)
-        self._open.append(_Open(tag, element, unread))
-        self._open_tags[tag] += 1
+        if tag in BLOCKS and not unread:
+            element.children.append(_element(tag, attributes))
+            element = element.children[-1]
+        self._open.append(_Open(tag, element, unread, depth if tag in BLOCKS else block_depth))
+        self._depths[tag].append(depth)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
         # An inline element ends with the block that it was opened in, and cannot end one.
-        if self._open_tags[tag] and (tag in BLOCKS or tag in UNREAD or self._innermost(BLOCKS | {tag}) == tag):
+        depths = self._depths[tag]
+        if depths and (tag in BLOCKS or tag in UNREAD or depths[-1] > self._open[-1].block_depth):
             while self._pop() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unread:
             self._parts.append(data)
-            if self._open_tags["a"]:
+            if self._depths["a"]:
                 self._linked += len(data)
 
     def end_block(self) -> None:
@@ -118,11 +118,11 @@ class _PageReader(HTMLParser):
         if self._open[-1].tag in BLOCKS:
             self.end_block()
         tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
+        self._depths[tag].pop()
         return tag
 
     def _close_implied(self, tag: str) -> None:
-        if self._open_tags["p"] and self._innermost(UNREAD | {"p"}) == "p":
+        if self._depths["p"] and self._innermost(UNREAD | {"p"}) == "p":
             self.handle_endtag("p")
         if tag in CLOSES:
             closed, barriers = CLOSES[tag]
@@ -130,12 +130,15 @@ class _PageReader(HTMLParser):
                 self.handle_endtag(found)
 
     def _innermost(self, tags: frozenset[str] | set[str]) -> str | None:
-        return next((entry.tag for entry in self._open[: -MAX_DEPTH : -1] if entry.tag in tags), None)
+        return max(filter(self._depths.get, tags), key=lambda tag: self._depths[tag][-1], default=None)
 
 
-def _names(attributes: dict[str, str]) -> tuple[str, ...]:
-    named = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
-    return tuple(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", named)) if named else ()
+def _element(tag: str, attributes: dict[str, str]) -> Element:
+    # The names of a heading repeat its words, and say nothing about its role.
+    if tag in HEADINGS:
+        return Element(tag)
+    names = [attributes.get(name, "") for name in ("class", "id", "role")]
+    return Element(tag, words_of(" ".join(names)) if attributes else (), role_of(tag, *names))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -3,24 +3,26 @@
 1. Every page is parsed once into a layout and its blocks of text.
 2. A site's most common layout is its pattern. Simple tree matching aligns each of its layouts with that, which
    gives every block a slot that means the same on all pages of the site.
-3. All pages of the site vote. A text that fills the same slot on most of them is constant: it is template.
-4. The slots that vary are content. The innermost region with most of their prose is where the article stands,
-   and a varying headline belongs to it wherever it is.
+3. All blocks of all pages vote. A text that fills the same slot on most pages is constant: it is template.
+4. The slots that vary are content. Each layout gets its wrapper from the votes (see `merchlake.llm.wrappers`).
 
 The HTML itself is never shuffled, and votes are summed in each task first, so one huge site is no bottleneck.
 """
 
 import json
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from merchlake.functions.numbers import or_zero, total
 from merchlake.llm.columns import in_chunks, sorted_contains, text_or_empty
-from merchlake.llm.dom import parse_page
+from merchlake.llm.dom import HEADINGS, parse_page
 from merchlake.llm.frames import look_up
-from merchlake.llm.layouts import Node, align, layout_of, side_elements
+from merchlake.llm.layouts import Layout, Node, align, layout_of
+from merchlake.llm.wrappers import RUNNING_TEXT, VERSION_SHARE, Slot, content_nodes
 from merchlake.sources.scratch import materialize, working_folder
 
 # A text is constant if it is in one slot on this share of a site's distinct pages, and on more than one. Inside the
@@ -28,15 +30,12 @@ from merchlake.sources.scratch import materialize, working_folder
 TEMPLATE_SHARE = 0.75
 MIN_TEMPLATE_PAGES = 3
 
-# The share of a site's varying prose that the article's region must hold.
-CONTENT_SHARE = 0.6
+# What a wrapper says of a node. A subheading stays with the text below it, even if every article has the same one.
+LEFT_OUT, CONTENT, SUBHEADING = range(3)
 
-WHOLE_PAGE = 0
-
-# A block ``votes`` unless the page has had the same text in the same node before.
-BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "prose": pa.int32(), "votes": pa.bool_()})
+# A block ``votes`` unless the page has had the same text in the same node before, and ``opens`` its node.
+BLOCK = pa.struct(dict(node=pa.int32(), text=pa.string(), prose=pa.int32(), votes=pa.bool_(), opens=pa.bool_()))
 PARSED = pa.struct({"layout": pa.string(), "blocks": pa.list_(BLOCK)})
-ALIGNMENT = pa.list_(pa.struct({"slot": pa.int32(), "regions": pa.list_(pa.int32()), "headline": pa.bool_()}))
 
 
 def host_of(url: Column | str) -> Column:
@@ -45,49 +44,72 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, scratch: str | None = None) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and ``text``, the article's blocks parted by blank lines.
 
-    Null, empty and broken ``html`` give what text there is, possibly none. A page without a host is a site of its
-    own, and with a single page the regions and the markup decide alone. A page that lacks its site's article region
-    keeps all varying prose. Repeated rows and copies vote once. Other columns are ignored; no rows give no rows.
+    Pages of any length and depth are read whole. Null, empty and broken ``html`` give what text there is, possibly
+    none. A page without a host is a site of its own, where nothing is constant. Repeated rows and copies vote once,
+    and versions of one article keep it, however many they are. Other columns are ignored; no rows give no rows. The
+    result reads tables in ``scratch``.
     """
+    pages = parsed_pages(pages, scratch)
+    with working_folder(pages.sparkSession) as folder:
+        forms = aligned_forms(pages, folder)
+        wrappers = materialize(_wrappers(forms, *count_votes(pages, forms, folder)), scratch)
+
+    def part_of(block: Column) -> Column:
+        return F.col("parts")[block["node"]]
+
+    def judged(block: Column) -> Column:
+        filling = F.xxhash64(F.col("slots")[block["node"]], F.xxhash64(block["text"]))
+        return block.withField("varies", ~sorted_contains(F.col("template"), filling))
+
+    def stays(block: Column, place: Column) -> Column:
+        return block["varies"] | (part_of(block) == SUBHEADING) & F.get("content", place + 1)["varies"]
+
+    own, whole = _characters("own"), _characters("content")
+    is_version = (own < RUNNING_TEXT) & (whole >= RUNNING_TEXT) & (own < VERSION_SHARE * whole)
+    texts = F.when(is_version, F.col("content.text")).otherwise(F.col("own.text"))
+    return (
+        look_up(pages.select("page_id", "url", "form", "blocks"), wrappers, "form", ["page_id", "url"])
+        .withColumn("content", F.transform(F.filter("blocks", lambda block: part_of(block) != LEFT_OUT), judged))
+        .withColumn("own", F.filter("content", stays))
+        .select("page_id", "url", F.array_join(texts, "\n\n").alias("text"))
+    )
+
+
+def parsed_pages(pages: DataFrame, scratch: str | None) -> DataFrame:
+    """Every page's ``layout`` and all its ``blocks``, stored. A ``form`` is one layout on one ``site``."""
     parsed = in_chunks(text_or_empty("html"), lambda: _parse_pages, from_arrow_type(PARSED))
-    site = F.coalesce(host_of("url"), F.concat(F.lit("/"), F.xxhash64("html").cast("string")))
-    pages = materialize(
+    site = F.xxhash64(F.coalesce(host_of("url"), F.concat(F.lit("/"), "html")))
+    return materialize(
         pages.select("page_id", "url", site.alias("site"), parsed.alias("parsed")).select(
             "page_id", "url", "site", F.xxhash64("site", "parsed.layout").alias("form"), "parsed.*"
-        )
+        ),
+        scratch,
     )
-    with working_folder(pages.sparkSession) as scratch:
-        forms = _aligned_forms(pages, scratch)
-        wrappers = materialize(look_up(forms, _induce_wrappers(pages, forms, scratch), "site", ["form"]).drop("site"))
-    wrapped = look_up(pages.select("page_id", "url", "form", "blocks"), wrappers, "form", ["page_id", "url"])
 
-    def is_main_text(block: Column) -> Column:
-        place = F.col("places")[block["node"]]
-        in_article = F.when(F.col("has_article"), F.array_contains(place["regions"], F.col("article")))
-        is_template = sorted_contains(F.col("template"), _filling(place, block))
-        return (F.coalesce(in_article, block["prose"] > 0) | place["headline"]) & ~is_template
 
-    has_article = (F.col("article") != WHOLE_PAGE) & F.array_contains(F.flatten("places.regions"), F.col("article"))
-    text = F.array_join(F.filter("blocks", is_main_text)["text"], "\n\n")
-    return wrapped.withColumn("has_article", has_article).select("page_id", "url", text.alias("text"))
-
-
-def _aligned_forms(pages: DataFrame, scratch: str) -> DataFrame:
-    """Per ``form``, which is one layout on one ``site``, the ``places`` of its nodes in the site's pattern."""
+def aligned_forms(pages: DataFrame, scratch: str | None) -> DataFrame:
+    """Per ``form``, the ``slots`` that its nodes fill in the pattern of its site. No two sites share a slot."""
     with_text = F.count_if(F.size("blocks.node") > 0).alias("pages")
     forms = materialize(pages.groupBy("site", "form", "layout").agg(with_text), scratch)
     patterns = forms.groupBy("site").agg(F.max_by("layout", F.struct("pages", "form")).alias("pattern"))
     both = F.concat(F.lit("["), "layout", F.lit(","), "pattern", F.lit("]"))
-    places = in_chunks(both, lambda: _align_layouts, from_arrow_type(ALIGNMENT))
-    paired = look_up(forms, materialize(patterns, scratch), "site", ["form"])
-    return materialize(paired.select("site", "form", places.alias("places")), scratch)
+    return materialize(
+        look_up(forms, materialize(patterns, scratch), "site", ["form"])
+        .select("site", "form", "layout", in_chunks(both, lambda: _align_layouts, "array<long>").alias("slots"))
+        .withColumn("slots", F.transform("slots", lambda slot: F.xxhash64("site", slot))),
+        scratch,
+    )
 
 
-def _induce_wrappers(pages: DataFrame, forms: DataFrame, scratch: str) -> DataFrame:
-    """Per ``site``, its ``article`` region and the sorted fillings of its ``template``."""
+def count_votes(pages: DataFrame, forms: DataFrame, scratch: str | None) -> tuple[DataFrame, DataFrame]:
+    """What the distinct pages of each site say about its slots, and about the site.
+
+    A ``slot`` has text on some ``pages``; ``prose`` counts its characters outside links, and ``varying`` those of each
+    text that is not constant, once. A ``site`` has a ``lead`` slot, which varies most, and a sorted ``template``.
+    """
     digests = F.transform("blocks", lambda block: block.withField("text", F.xxhash64(block["text"])))
     voters = materialize(
         pages.where(F.size("blocks") > 0)
@@ -97,59 +119,85 @@ def _induce_wrappers(pages: DataFrame, forms: DataFrame, scratch: str) -> DataFr
         .select("site", "content", "page.*"),
         scratch,
     )
-    place = F.col("places")[F.col("node")]
-    fillings = materialize(
-        look_up(voters, forms.drop("site"), "form", ["content"])
-        .select("site", "places", F.inline("blocks"))
+    sizes = materialize(voters.groupBy("site").agg(F.count("*").alias("site_pages")), scratch)
+    sized_forms = materialize(look_up(forms, sizes, "site", ["form"]).select("form", "slots", "site_pages"), scratch)
+    is_constant = (F.col("seen") > 1) & (F.col("seen") >= TEMPLATE_SHARE * F.col("site_pages"))
+    filling = F.when(is_constant & (F.col("seen") >= MIN_TEMPLATE_PAGES), F.xxhash64("slot", "text"))
+    slots = materialize(
+        look_up(voters, sized_forms, "form", ["content"])
+        .select("site", "site_pages", F.inline(F.transform("blocks", _with_slot)))
         .where("votes")
-        .groupBy("site", F.xxhash64(place["slot"], "text").alias("filling"))
-        .agg(F.count("*").alias("pages"), F.max("prose").alias("prose"), F.max(place["regions"]).alias("regions")),
+        .groupBy("site", "site_pages", "slot", "text")
+        .agg(F.count("*").alias("seen"), F.count_if("opens").alias("opens"), F.max("prose").alias("prose"))
+        .groupBy("site", "slot")
+        .agg(
+            F.sum("opens").alias("pages"),
+            F.sum(F.col("seen") * F.col("prose")).alias("prose"),
+            total("prose", ~is_constant).alias("varying"),
+            # A site has fewer constant fillings than (its mean blocks per page) / TEMPLATE_SHARE.
+            F.collect_list(filling).alias("template"),
+        ),
         scratch,
     )
-    sites = materialize(voters.groupBy("site").agg(F.count("*").alias("site_pages")), scratch)
-    judged = look_up(fillings, sites, "site", ["filling"])
-    is_constant = (F.col("pages") > 1) & (F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages"))
-
-    # A site has fewer constant fillings than (its mean blocks per page) / TEMPLATE_SHARE.
-    templates = (
-        judged.where(is_constant & (F.col("pages") >= MIN_TEMPLATE_PAGES))
-        .groupBy("site")
-        .agg(F.sort_array(F.collect_list("filling")).alias("template"))
-    )
-    # Regions with more than half of the prose enclose each other, so the last in page order is the innermost.
-    all_prose = F.array_max("regions.prose")
-    heavy = F.filter("regions", lambda region: region["prose"] > CONTENT_SHARE * all_prose)
-    articles = (
-        judged.where(~is_constant)
-        .select("site", F.explode("regions").alias("region"), "prose")
-        .groupBy("site", "region")
-        .agg(F.sum("prose").alias("prose"))
-        .groupBy("site")
-        .agg(F.collect_list(F.struct("region", "prose")).alias("regions"))
-        .select("site", F.array_max(heavy["region"]).alias("article"))
+    template = F.sort_array(F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template")))))
+    lead = F.max_by("slot", F.struct("varying", "slot"))
+    return slots, materialize(slots.groupBy("site").agg(lead.alias("lead"), template.alias("template")), scratch)
+
+
+def _with_slot(block: Column) -> Column:
+    return block.withField("slot", F.col("slots")[block["node"]])
+
+
+def _wrappers(forms: DataFrame, slots: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per ``form``, what ``parts`` its nodes play, their ``slots``, and the ``template`` of its site."""
+    nodes = forms.select("form", F.posexplode("slots").alias("node", "slot"))
+    vote = F.struct("node", F.array("slot", *map(or_zero, ("pages", "prose", "varying"))).alias("figures"))
+    votes = (
+        look_up(nodes, slots.drop("site", "template"), "slot", ["form"])
+        .groupBy("form")
+        .agg(F.sort_array(F.collect_list(vote))["figures"].alias("votes"))
     )
-    return materialize(articles.join(templates, "site", "full"), scratch)
+    parts = in_chunks(F.to_json(F.struct("layout", "votes", "lead")), lambda: _choose_parts, "array<byte>")
+    voted = look_up(forms, sites, "site", ["form"]).join(votes, "form")
+    return voted.select("form", "slots", "template", parts.alias("parts"))
 
 
-def _filling(place: Column, block: Column) -> Column:
-    """What identifies one text in one slot."""
-    return F.xxhash64(place["slot"], F.xxhash64(block["text"]))
+def _characters(blocks: str) -> Column:
+    return F.aggregate(blocks, F.lit(0).cast("long"), lambda so_far, block: so_far + block["prose"])
 
 
 def _parse_pages(pages: pa.Array) -> pa.Array:
     def parse(html: str) -> dict:
         body, blocks = parse_page(html)
         layout, nodes = layout_of(body)
-        aside = side_elements(body, blocks)
-        own, seen = [], set()
+        placed, texts_in = [], defaultdict(set)
         for element, text, prose in blocks:
-            if element not in aside:
-                own.append((nodes[element], text, prose, (nodes[element], text) not in seen))
-                seen.add((nodes[element], text))
-        return {"layout": json.dumps(layout), "blocks": own}
+            earlier = texts_in[nodes[element]]
+            placed.append((nodes[element], text, prose, text not in earlier, not earlier))
+            earlier.add(text)
+        return {"layout": json.dumps(layout), "blocks": placed}
 
     return pa.array(list(map(parse, pages.to_pylist())), PARSED)
 
 
+def _layout(nodes: list[list]) -> Layout:
+    return list(map(Node._make, nodes))
+
+
 def _align_layouts(pairs: pa.Array) -> pa.Array:
-    return pa.array([align(*map(Node.from_lists, json.loads(pair))) for pair in pairs.to_pylist()], ALIGNMENT)
+    return pa.array([align(*map(_layout, json.loads(pair))) for pair in pairs.to_pylist()], pa.list_(pa.int64()))
+
+
+def _choose_parts(forms: pa.Array) -> pa.Array:
+    def parts(form: dict) -> list[int]:
+        layout = _layout(json.loads(form["layout"]))
+        slots = [
+            Slot(pages, prose / pages, varying / pages, slot == form["lead"]) if pages else Slot()
+            for slot, pages, prose, varying in form["votes"]
+        ]
+        chosen = [LEFT_OUT] * len(layout)
+        for number in content_nodes(layout, slots):
+            chosen[number] = SUBHEADING if layout[number].tag in HEADINGS - {"h1"} else CONTENT
+        return chosen
+
+    return pa.array([parts(json.loads(form)) for form in forms.to_pylist()], pa.list_(pa.int8()))

@@ -1,155 +1,132 @@
 """The layout of a page, and the alignment of two layouts by simple tree matching (Yang, 1991).
 
 A layout is the page's tree without its texts, in which siblings of one kind are folded into one repeated node.
-So pages that differ only in their number of paragraphs or menu entries share a layout.
+So pages that differ only in their number of paragraphs or menu entries share a layout. It is a flat list in page
+order, and nothing here recurses, so a page may be nested to any depth.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import count, product
+from itertools import product
 from typing import NamedTuple
 
-from merchlake.llm.dom import HEADINGS, Block, Element
+from xxhash import xxh64_intdigest
 
-# Elements that can hold a page's main text as a whole.
-CONTAINERS = frozenset("article div main section td".split())
+from merchlake.llm.dom import Element
 
-# Elements, and words in a class, id or role, by which a page declares a part to be something else than its article.
-SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-SIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup promo "
-    "related share sidebar social sponsor sponsored subscribe".split()
-)
+# Elements that can hold a page's main text as a whole.
+CONTAINERS = frozenset("article body div main section td".split())
 
-# Up to this many unnamed containers side by side are parts of the page; more of them are a list.
-MAX_UNNAMED_PARTS = 12
+BODY = 0
 
 
 class Node(NamedTuple):
-    """A node of a layout, numbered in page order. A ``region`` could be the place of the main text."""
+    """A node of a layout. ``parent`` is a place in the layout; the body is its own."""
 
-    number: int
+    parent: int
     tag: str
     names: str
-    region: bool
-    children: list["Node"]
+    role: str
+    repeated: bool
 
-    @classmethod
-    def from_lists(cls, fields: list) -> "Node":
-        """A layout that went through JSON."""
-        return cls(*fields[:-1], list(map(cls.from_lists, fields[-1])))
 
+Layout = list[Node]
 
-def layout_of(body: Element) -> tuple[Node, dict[Element, int]]:
-    """A page's layout, and the number of the node into which each element is folded."""
-    numbers, folded_into = count(), {}
 
-    def fold(alike: list[Element], in_article: bool) -> Node:
-        number, first = next(numbers), alike[0]
-        folded_into.update(dict.fromkeys(alike, number))
-        kinds = defaultdict(list)
+def layout_of(body: Element) -> tuple[Layout, dict[Element, int]]:
+    """A page's layout, and the number of the node into which each element is folded."""
+    kinds, layout, folded_into = _kinds(body), [], {}
+    waiting = [(BODY, [body])]
+    while waiting:
+        parent, alike = waiting.pop()
+        number, first = len(layout), alike[0]
+        layout.append(Node(parent, first.tag, _telling_names(first), first.role, len(alike) > 1))
+        children = defaultdict(list)
         for element in alike:
-            unnamed = [child for child in element.children if child.tag in ("div", "td") and not child.names]
-            places = dict(zip(unnamed, count())) if len(unnamed) <= MAX_UNNAMED_PARTS else {}
+            folded_into[element] = number
             for child in element.children:
-                kinds[child.tag, _kind_names(child), places.get(child)].append(child)
-        is_paragraph = first.tag == "div" and not first.names and not first.children
-        region = len(alike) == 1 and first.tag in CONTAINERS and not in_article and not is_paragraph
-        children = [fold(kind, in_article or first.tag == "article") for kind in kinds.values()]
-        return Node(number, first.tag, _kind_names(first), region, children)
+                children[kinds[child]].append(child)
+        waiting += ((number, kind) for kind in reversed(children.values()))
+    return layout, folded_into
+
 
-    return fold([body], False), folded_into
+def _kinds(body: Element) -> dict[Element, tuple]:
+    """Elements are of one kind if tag, names and role agree. Plain boxes say nothing, and go by what they hold."""
+    elements, shapes, shape_of, kinds = [body], {}, {}, {}
+    for element in elements:
+        elements += element.children
+    for element in reversed(elements):
+        label = element.tag, _telling_names(element), element.role
+        shape_of[element] = shapes.setdefault((label, frozenset(map(shape_of.get, element.children))), len(shapes))
+        is_plain_box = element.tag in ("div", "td") and not element.names
+        kinds[element] = label, shape_of[element] if is_plain_box else None
+    return kinds
 
 
-def _kind_names(element: Element) -> str:
+def _telling_names(element: Element) -> str:
     """Only containers are told apart by name; headings and paragraphs often carry an id of their own."""
     return " ".join(element.names) if element.tag in CONTAINERS else ""
 
 
-def side_elements(body: Element, blocks: list[Block]) -> set[Element]:
-    """The elements inside menus, adverts, comments and the like, as far as the markup says so.
-
-    Their text may differ on every page, so that comparing pages cannot tell it from content. A wrapper around the
-    main part of the page is not one of them whatever it is called, nor is the headline of an article.
-    """
-    prose, holds_main, holds_headline = Counter(), set(), set()
-    for block in blocks:
-        lineage = list(_lineage(block.element))
-        for level, element in enumerate(lineage):
-            prose[element] += block.prose
-            if element.tag in ("main", "h1"):
-                (holds_main if element.tag == "main" else holds_headline).update(lineage[level:])
-
-    def search(element: Element, aside: bool, in_article: bool) -> Iterator[Element]:
-        is_wrapper = element in holds_main or (element in holds_headline and 2 * prose[element] > prose[body])
-        marks = SIDE_NAMES.intersection(element.names) | (SIDE_TAGS & {element.tag})
-        # The id of a heading repeats its words, and says nothing about its role.
-        marks = set() if is_wrapper or element.tag in HEADINGS else marks
-        aside = aside or bool(marks)
-        in_article = (in_article and marks <= {"header"}) or (element.tag == "article" and not aside)
-        if aside and not (in_article and element.tag == "h1"):
-            yield element
-        for child in element.children:
-            yield from search(child, aside, in_article)
-
-    return set(search(body, False, False))
-
-
-def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[int, int]]]:
+def match_trees(left: Layout, right: Layout) -> tuple[int, list[tuple[int, int]]]:
     """The heaviest matching of nodes that keeps ancestry and order, and its weight.
 
     Only nodes of one tag match. They weigh 1, and 2 if their names agree as well.
     """
-    if left.tag != right.tag:
-        return 0, []
     if left == right:
-        pairs = [(node.number, node.number) for node in _in_page_order(left)]
-        return 2 * len(pairs), pairs
-    weights = [[0] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
-    below = {}
-    for (i, one), (j, other) in product(enumerate(left.children), enumerate(right.children)):
-        weight, pairs = match_trees(one, other)
-        weights[i + 1][j + 1] = max(weights[i][j + 1], weights[i + 1][j], weights[i][j] + weight)
-        if weights[i + 1][j + 1] > max(weights[i][j + 1], weights[i + 1][j]):
-            below[i + 1, j + 1] = pairs
-
-    pairs, i, j = [(left.number, right.number)], len(left.children), len(right.children)
+        return 2 * len(left), [(number, number) for number in range(len(left))]
+    left_children, right_children = _children(left), _children(right)
+    comparable = [(BODY, BODY)]
+    for one, other in comparable:
+        below = product(left_children[one], right_children[other])
+        comparable += (pair for pair in below if left[pair[0]].tag == right[pair[1]].tag)
+
+    weights, matched_children = {}, {}
+    for one, other in reversed(comparable):
+        weight, matched_children[one, other] = _match_in_order(left_children[one], right_children[other], weights)
+        weights[one, other] = weight + 1 + (left[one].names == right[other].names)
+
+    pairs = [(BODY, BODY)]
+    for pair in pairs:
+        pairs += matched_children[pair]
+    return weights[BODY, BODY], pairs
+
+
+def _match_in_order(ones: list[int], others: list[int], weights: dict) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest common subsequence of two lists of siblings."""
+    best = [[0] * (len(others) + 1) for _ in range(len(ones) + 1)]
+    for (i, one), (j, other) in product(enumerate(ones), enumerate(others)):
+        best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weights.get((one, other), 0))
+
+    pairs, i, j = [], len(ones), len(others)
     while i and j:
-        if (i, j) in below:
-            pairs += below[i, j]
-            i, j = i - 1, j - 1
-        elif weights[i][j] == weights[i - 1][j]:
+        if best[i][j] == best[i - 1][j]:
             i -= 1
-        else:
+        elif best[i][j] == best[i][j - 1]:
             j -= 1
-    return weights[-1][-1] + 1 + (left.names == right.names), pairs
-
-
-def align(layout: Node, pattern: Node) -> list[dict]:
-    """For each node of a layout, in order, its ``slot`` in the site's pattern and the pattern's ``regions`` around it.
-
-    A node without a partner belongs to the slot of its nearest ancestor that has one.
-    """
-    partners = dict(match_trees(layout, pattern)[1])
-
-    def walk(node: Node, slot: int, regions: list[int]) -> Iterator[dict]:
-        slot = partners.get(node.number, slot)
-        regions = [*regions, slot] if node.region and node.number in partners else regions
-        yield {"slot": slot, "regions": regions, "headline": node.tag == "h1"}
-        for child in node.children:
-            yield from walk(child, slot, regions)
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((ones[i], others[j]))
+    return best[-1][-1], pairs
 
-    return list(walk(layout, pattern.number, [pattern.number]))
 
+def _children(layout: Layout) -> list[list[int]]:
+    children = [[] for _ in layout]
+    for number in range(1, len(layout)):
+        children[layout[number].parent].append(number)
+    return children
 
-def _in_page_order(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _in_page_order(child)
 
+def align(layout: Layout, pattern: Layout) -> list[int]:
+    """For each node of a layout its slot, which means the same on all pages that are aligned with this pattern.
 
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
+    A node without a partner there is named after its parent's slot, its kind and its place among such siblings.
+    """
+    partners, slots, unmatched = dict(match_trees(layout, pattern)[1]), [], Counter()
+    for number, node in enumerate(layout):
+        if number in partners:
+            slots.append(partners[number])
+        else:
+            name = f"{slots[node.parent]} {node.tag} {node.role} {node.names}"
+            unmatched[name] += 1
+            slots.append(xxh64_intdigest(name.encode(), unmatched[name]) >> 1)
+    return slots

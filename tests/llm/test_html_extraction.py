@@ -1,12 +1,15 @@
 """All pages here are made up for the tests."""
 
+import random
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from itertools import combinations
 
 import pytest
 
 from merchlake.llm.dom import parse_page
-from merchlake.llm.html_extraction import extract_main_text
+from merchlake.llm.html_extraction import aligned_forms, count_votes, extract_main_text, parsed_pages
 from merchlake.llm.jobs import page_texts
 from merchlake.llm.layouts import layout_of, match_trees
 from tests.llm.corpora import prose, read_rows, table, with_clashing_columns
@@ -31,11 +34,84 @@ def extract(spark, *pages):
     return [text for _, text in rows(extract_main_text(given), "page_id", "text")]
 
 
+def assert_sites(spark, **sites):
+    """Each site is a page with numbered gaps, and the gaps or texts that make its article. All get twenty pages."""
+    pages, expected = [], {}
+    for site, (page, *article) in sites.items():
+        for n in range(20):
+            texts = [sentence(words, 100 * n + gap) for gap, words in enumerate([4, 5, 30, 30, 60, 200, 200])]
+            html = f"<ul><li><a href=/>{sentence(3, -n)}</a></ul>{page.format(*texts)}<p>All rights reserved"
+            pages.append((n, f"http://{site}/{n}", html))
+            expected[pages[-1][1]] = "\n\n".join(texts[part] if isinstance(part, int) else part for part in article)
+    found = dict(rows(extract_main_text(table(spark, pages, PAGES)), "url", "text"))
+    assert {url.split("/")[2] for url in expected if found[url] != expected[url]} == set()
+
+
 def test_every_page_of_the_corpus_gives_exactly_its_article(spark, small_lake):
     pages = [(row["page_id"], row["url"], article_of(row["html"])) for row in read_rows(small_lake, "pages")]
     assert_same_rows(page_texts(spark, small_lake).collect(), ((*page, len(page[2])) for page in pages))
 
 
+def test_the_corpus_needs_no_telling_tag_or_class(spark, small_lake):
+    def disguised(html):
+        for tag, name in (("nav", "a"), ("article", "b"), ("footer", "c")):
+            html = html.replace(f"<{tag}>", f"<div class={name}>").replace(f"</{tag}>", "</div>")
+        return html.replace('class="ad"', "class=d")
+
+    pages = read_rows(small_lake, "pages")
+    given = table(spark, ((page["page_id"], page["url"], disguised(page["html"])) for page in pages), PAGES)
+    found = dict(rows(extract_main_text(given), "page_id", "text"))
+    assert [page["page_id"] for page in pages if found[page["page_id"]] != article_of(page["html"])] == []
+
+
+def test_names_cost_no_article_text(spark):
+    advert = "<div class=ad>{3}</div>"
+    assert_sites(
+        spark,
+        topic=(advert + '<article class="post category-social"><h2>{0}</h2><p>{2}</article>', 0, 2),
+        box=(advert + '<div class="post tag-comments"><h2>{0}</h2><p>{2}</div>', 0, 2),
+        section=("<article><h1>{0}</h1><p>{5}<section id=related-work><h2>Others</h2><p>{2}</article>", 0, 5, "Others", 2),
+        misnamed=("<div class=sidebar><h2>{0}</h2><p>{5}</p><div class=share>{1}</div></div>" + advert, 0, 5),
+        header=("<header><h1>{0}</h1><p>{1}</header><div><p>{5}</div>", 0, 5),
+    )
+
+
+def test_every_content_slot_is_kept(spark):
+    lead = "<div class=lead>{%d}</div><div class=body><p>{5}<p>{6}</div>"
+    parts = {count: "<div><p>{5}</div>" + "<div><p>{1}</div>" * (count - 1) for count in (2, 12, 13)}
+    assert_sites(
+        spark,
+        main=("<main><h1>{0}</h1>" + lead % 1 + "</main>", 0, 1, 5, 6),
+        titled=("<div class=x><h2>{0}</h2>" + lead % 1 + "</div>", 0, 1, 5, 6),
+        untitled=("<div class=x>" + lead % 2 + "</div>", 2, 5, 6),
+        bare=("<h1>{0}</h1>" + lead % 2, 0, 2, 5, 6),
+        **{f"parts{count}": (f"<div id=x>{page}</div>", 5, *[1] * (count - 1)) for count, page in parts.items()},
+    )
+
+
+def test_markup_parts_slots_that_vary_alike(spark):
+    article = "<article><h1>{0}</h1><p>{1}</article>"
+    noisy = "<div class=ad>{2}</div><div><h1>{0}</h1><p>{3}<div id=comments><p>{4}</div></div>"
+    assert_sites(
+        spark,
+        replies=(article + "<div class=replies><p>{5}<p>{6}</div>", 0, 1),
+        unnamed=(article + "<div class=x><p>{5}<p>{6}</div>", 0, 1),
+        plain=("<div><h1>{0}</h1><p>{1}</div><div class=js-comments><p>{5}</div>", 0, 1),
+        teaser=("<div><h1>{0}</h1><p>{5}</div><article><p>{2}</article>", 0, 5),
+        empty=("<article></article><footer>{5}</footer>",),
+        **{f"deep{depth}": ("<div>" * depth + noisy + "</div>" * depth, 0, 3) for depth in (60, 64, 3000)},
+    )
+
+
+def test_versions_of_one_article_keep_it(spark):
+    story, other = sentence(80, 1), sentence(80, 2)
+    counted = [f"<div class=x><h1>Title</h1><p>{story}</div><div class=y>Views {n}</div>" for n in range(4)]
+    advertised = [f"<div class=ad>{sentence(30, n)}</div><div><p>{story if n else other}</div>" for n in range(5)]
+    pages = [(n, f"http://{'ab'[n > 3]}.example/", html) for n, html in enumerate(counted + advertised)]
+    found = rows(extract_main_text(table(spark, pages, PAGES)), "page_id", "text")
+    assert [text for _, text in found] == [f"Title\n\n{story}"] * 4 + [other] + [story] * 4
+
+
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_comparing_pages_finds_the_article_in_markup_that_tells_nothing(request, session):
     pages, expected = [], []
@@ -119,3 +195,56 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     )
     weight, pairs = match_trees(left, right)
     assert (weight, sorted(pairs)) == (8, [(0, 0), (1, 4), (2, 5), (3, 6)])
+
+
+def random_html(chance, depth=3):
+    tags = (chance.choice(["div", "div class=a", "section", "ul"]) for _ in range(chance.randint(0, depth)))
+    text = chance.choice(["", "fixed", "fixed", "<a>link</a>", f"own {chance.randrange(9)}"])
+    return text + "".join(f"<{tag}>{random_html(chance, depth - 1)}</{tag.split()[0]}>" for tag in tags)
+
+
+def test_tree_matching_equals_trying_every_matching():
+    def heaviest(one, other):
+        if left[one].tag != right[other].tag:
+            return 0
+        ones = [number for number in range(1, len(left)) if left[number].parent == one]
+        others = [number for number in range(1, len(right)) if right[number].parent == other]
+        choices = ((a, b) for size in range(len(ones) + 1) for a in combinations(ones, size) for b in combinations(others, size))
+        return 1 + (left[one].names == right[other].names) + max(sum(map(heaviest, a, b)) for a, b in choices)
+
+    chance = random.Random(1)
+    for _ in range(300):
+        left, right = (layout_of(parse_page(random_html(chance, 4))[0])[0] for _ in range(2))
+        weight, pairs = match_trees(left, right)
+
+        assert weight == heaviest(0, 0) == sum(1 + (left[a].names == right[b].names) for a, b in pairs)
+        assert all((left[a].parent, right[b].parent) in pairs and left[a].tag == right[b].tag for a, b in pairs)
+        assert sorted(pairs) == sorted(pairs, key=lambda pair: pair[1])
+
+
+def test_votes_equal_a_plain_count(scattered):
+    chance = random.Random(2)
+    given = [(n, f"//{chance.choice('aaaabbcdefgh')}", "<p>fixed</p>" + random_html(chance, 2)) for n in range(60)]
+    pages = parsed_pages(table(scattered, given + given[:9], PAGES), None)
+    forms = aligned_forms(pages, None)
+
+    slots, sites = count_votes(pages, forms, None)
+
+    slots_of, voters = dict(rows(forms, "form", "slots")), defaultdict(dict)
+    for page in sorted(pages.collect(), key=lambda page: (page.form, page.blocks), reverse=True):
+        filled = {(slots_of[page.form][block.node], block.text, block.prose) for block in page.blocks}
+        voters[page.site][tuple(block.text for block in page.blocks)] = filled
+    expected = defaultdict(Counter)
+    for distinct in voters.values():
+        for filled in distinct.values():
+            for slot in {slot for slot, _, _ in filled}:
+                expected[slot]["pages"] += 1
+        for (slot, _, size), seen in Counter(text for filled in distinct.values() for text in filled).items():
+            constant = seen > 1 and seen >= 0.75 * len(distinct)
+            expected[slot].update(prose=seen * size, varying=size * (not constant), template=int(constant and seen > 2))
+    figures = ("pages", "prose", "varying", "template")
+    assert_same_rows(
+        slots.selectExpr("slot", *figures[:3], "size(template)").collect(),
+        ((slot, *map(counts.get, figures)) for slot, counts in expected.items()),
+    )
+    assert sum(len(site.template) for site in sites.collect()) == sum(one["template"] for one in expected.values()) > 0
