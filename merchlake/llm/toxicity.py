@@ -6,6 +6,10 @@ ones, the class prior, so the risk on harmless texts is their risk minus that sh
 
 The model is linear over words and word beginnings. Its weights are never negative, so friendly words cannot
 cancel an insult.
+
+Toxic texts can be so rare that a sample of the corpus holds hardly any. So a sample only rules out the features that
+are plainly common. The others are counted in all texts, and the fit samples just the texts that hold a chosen one:
+all the rest look alike to the model, and enter it as one row with their number.
 """
 
 import math
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlake.functions.numbers import sums
+from merchlake.functions.numbers import at_least_zero, sums
 from merchlake.llm.arrays import lists, structs
 from merchlake.llm.columns import in_chunks, text_or_empty
 from merchlake.llm.frames import bounded_sample
@@ -27,7 +31,7 @@ from merchlake.sources.scratch import materialize, working_folder
 
 THRESHOLD = 0.5
 
-MAX_POSITIVES, MAX_UNLABELLED, MAX_FEATURES = 4000, 16_000, 1000
+MAX_POSITIVES, MAX_UNLABELLED = 4000, 16_000
 
 STEM_LETTERS = (4, 5, 6, 7)
 
@@ -37,18 +41,21 @@ PADDING_WORDS = 200
 # A feature needs this many confirmed texts, and at least this share of the texts that hold it must look toxic.
 MIN_SUPPORT, MIN_PURITY = 3, 0.5
 
-# Of the best such candidates, each confirmed text nominates its own best few. So a crowd of near copies cannot fill
-# the vocabulary with the words of one text.
-MAX_CANDIDATES, NOMINATIONS = 100_000, 10
+# A sample rules a feature out only if it stays too common with this many standard errors in its favour.
+SCREENING_ERRORS = 3
+
+# Each confirmed text nominates its best few features, so a crowd of near copies cannot swamp the vocabulary.
+NOMINATIONS = 10
 
 # An unknown class prior is estimated from this many of the purest features.
 ANCHORS = 10
 
-# Full-batch gradient descent.
-STEPS, MOMENTUM, WEIGHT_RATE, BIAS_RATE = 300, 0.9, 60.0, 5.0
+# Full-batch Adam (Kingma and Ba, ICLR 2015), until the mean risk of a stretch of steps falls by less than SETTLED.
+RATE, MOMENTUM, SQUARE_MOMENTUM = 0.1, 0.9, 0.999
+STRETCH, SETTLED = 50, 1e-4
 
-# What one unit of weight costs, in missed toxic texts.
-WEIGHT_COST = 0.03
+# What a weight that alone makes a text toxic costs, in missed toxic texts.
+WEIGHT_COST = 0.01
 
 
 class Features(NamedTuple):
@@ -58,6 +65,11 @@ class Features(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def only(self, columns: np.ndarray) -> "Features":
+        """The matrix of some columns, in their given order."""
+        places = pd.Index(columns).get_indexer(self.columns)
+        return Features(*(part[places >= 0] for part in (self.rows, places, self.values)))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -84,67 +96,92 @@ def learn_toxicity(
     prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Fit a model to documents, of which a share ``prior`` is toxic and those in ``confirmed`` are known to be.
 
-    Both tables are matched by ``doc_id``. The fit uses at most ``max_positives`` confirmed and ``max_unlabelled``
-    documents of all kinds, drawn by a hash of the id; the latter should be enough to hold some hundred toxic ones.
-    A repeated id stands for its least text, and rows without an id are passed over. Without a ``prior`` it is
-    estimated from the texts. With nothing to learn from, as from empty tables, every text scores 0.
+    Both tables are matched by ``doc_id``. Features are counted in the whole texts of all documents, however long. The
+    fit then uses at most ``max_positives`` confirmed ones, and ``max_unlabelled`` of those that hold any feature, both
+    drawn by a hash. A confirmed id that is repeated stands for its least text, rows without an id are passed over, and
+    other columns are ignored. Without a ``prior`` it is estimated from the texts. With nothing to learn from, as from
+    empty tables, every text scores 0.
     """
     if prior is not None and not 0 <= prior <= 1:
         raise ValueError(f"the class prior is a share, not {prior}")
-    splitter = WordSplitter()
+    splitter, documents = WordSplitter(), documents.select("doc_id", "text").dropna(subset="doc_id")
+    untrained = ToxicityModel(pd.Index([], np.int64), np.empty(0), -math.inf, splitter)
     with working_folder(documents.sparkSession) as folder:
         sample = materialize(_training_sample(documents, confirmed, max_positives, max_unlabelled), folder)
-        positives, unlabelled = sample.select(*sums("positive", "unlabelled")).first()
-        counts = materialize(_feature_counts(sample, splitter), folder)
-        if prior == 0 or not unlabelled or counts.isEmpty():
-            return ToxicityModel(pd.Index([], np.int64), np.empty(0), -math.inf, splitter)
-        prior = prior or _estimate_prior(counts, positives / unlabelled)
-        candidates = _telling_features(counts, prior, positives / unlabelled)
-        vocabulary = _nominated(sample.where("positive > 0"), splitter, candidates, max_features)
-        examples = _examples(sample, splitter, vocabulary)
-    return ToxicityModel(vocabulary, *minimise_risk(*examples, prior, len(vocabulary)), splitter)
+        suspects = _suspects(sample, splitter, prior, folder)
+        if prior == 0 or suspects.empty:
+            return untrained
+        entries = _entries(splitter, suspects)
+        corpus = materialize(documents.select("doc_id", entries), folder)
+        toxic = sample.where("positive > 0").select(F.xxhash64("text").alias("order"), "positive", entries)
+        toxic = toxic.toArrow().sort_by("order")
+        positives, copies, size = _matrix(toxic), toxic["positive"].to_numpy(), corpus.count()
+
+        counts = _corpus_counts(corpus, positives, copies, len(suspects))
+        prior = prior or _estimate_prior(counts, copies.sum() / size)
+        chosen = _nominated(positives, _telling_features(counts, prior, copies.sum() / size))
+        if not len(chosen):
+            return untrained
+        others, stands_for = _unlabelled(corpus, chosen, size, max_unlabelled)
+
+    parts = zip(positives.only(chosen), others._replace(rows=others.rows + len(copies)))
+    positive, unlabelled = np.pad(copies, (0, len(stands_for))), np.pad(stands_for, (len(copies), 0))
+    weights, bias = minimise_risk(Features(*map(np.concatenate, parts)), positive, unlabelled, prior, len(chosen))
+    return ToxicityModel(suspects[chosen], weights, bias, splitter)
+
+
+def risk_and_slope(
+    features: Features, positive: np.ndarray, unlabelled: np.ndarray, prior: float, parameters: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """``miss(P) + max(0, alarm(U) / prior - alarm(P))`` for some weights and a bias, and the direction to step against.
+
+    ``positive`` and ``unlabelled`` say how often each text occurs in P and in U. ``alarm`` is the mean score and
+    ``miss`` is one minus that: the sigmoid loss. The second term estimates the false alarms per toxic text. It can
+    only fall below zero by overfitting, and then a step raises it instead.
+    """
+    toxic_share = positive / positive.sum()
+    harmless_share = unlabelled / unlabelled.sum() / prior - toxic_share
+    scores = _scores(features, parameters[:-1], parameters[-1], len(positive))
+    false_alarms = (harmless_share * scores).sum()
+    by_margin = (math.copysign(1, false_alarms) * harmless_share - toxic_share) * scores * (1 - scores)
+    by_weight = np.bincount(features.columns, by_margin[features.rows] * features.values, len(parameters) - 1)
+    return 1 - (toxic_share * scores).sum() + max(false_alarms, 0), np.append(by_weight, by_margin.sum())
 
 
 def minimise_risk(
     features: Features, positive: np.ndarray, unlabelled: np.ndarray, prior: float, width: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise ``prior * miss(P) + max(0, alarm(U) - prior * alarm(P))``.
+    """Non-negative weights and a bias at which the risk of `risk_and_slope` has settled.
 
-    ``positive`` and ``unlabelled`` say how often each text occurs in P and in U.
-    ``alarm`` is the mean score and ``miss`` is one minus that: the sigmoid loss. The second term estimates the
-    false alarms on harmless texts. It can only fall below zero by overfitting, and then a step raises it instead.
+    The sigmoid loss is flat far from the threshold, so the search starts with a typical toxic text right on it.
     """
-    toxic_share = prior * positive / positive.sum()
-    harmless_share = unlabelled / unlabelled.sum() - toxic_share
-    rates = np.append(np.full(width, WEIGHT_RATE / prior), BIAS_RATE)
-    parameters = np.append(np.zeros(width), math.log(prior / max(1 - prior, prior)))
-    velocity = np.zeros(width + 1)
-    for _ in range(STEPS):
-        scores = _scores(features, parameters[:-1], parameters[-1], len(positive))
-        by_score = harmless_share - toxic_share if harmless_share @ scores >= 0 else -harmless_share - toxic_share
-        by_margin = by_score * scores * (1 - scores)
-        by_weight = np.bincount(features.columns, by_margin[features.rows] * features.values, width)
-        gradient = np.append(by_weight + WEIGHT_COST * prior / positive.sum(), by_margin.sum())
-        velocity = MOMENTUM * velocity + (1 - MOMENTUM) * gradient
-        parameters -= rates * velocity
+    bias = math.log(prior / max(1 - prior, prior))
+    typical = np.average(np.bincount(features.rows, features.values, len(positive)), weights=positive)
+    parameters = np.append(np.full(width, -bias / typical), bias)
+    costs = np.append(np.full(width, WEIGHT_COST / positive.sum() / (1 - bias)), 0)
+    mean, square, risks = np.zeros(width + 1), np.zeros(width + 1), []
+    while len(risks) < 2 * STRETCH or np.mean(risks[-STRETCH:]) < np.mean(risks[-2 * STRETCH : -STRETCH]) - SETTLED:
+        risk, slope = risk_and_slope(features, positive, unlabelled, prior, parameters)
+        risks.append(risk + (costs * parameters).sum())
+        mean += (1 - MOMENTUM) * (slope + costs - mean)
+        square += (1 - SQUARE_MOMENTUM) * ((slope + costs) ** 2 - square)
+        parameters -= RATE * mean / (np.sqrt(square / (1 - SQUARE_MOMENTUM ** len(risks))) + 1e-12)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])
 
 
 def _training_sample(documents: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
     """Distinct texts with their number of ``positive`` and of ``unlabelled`` copies. Only these texts are shuffled."""
-    ids = documents.select("doc_id").dropna()
+    ids = documents.select("doc_id")
     positives = bounded_sample(confirmed.select("doc_id").distinct().join(ids.distinct(), "doc_id"), max_positives)
     chosen = positives.selectExpr("doc_id", "true AS positive").union(
         bounded_sample(ids, max_unlabelled).selectExpr("doc_id", "false")
     )
     return (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        documents.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "positive")
         .agg(F.min(text_or_empty("text")).alias("text"))
         .groupBy("text")
@@ -169,55 +206,82 @@ def _feature_counts(sample: DataFrame, splitter: WordSplitter) -> DataFrame:
     )
 
 
-def _estimate_prior(counts: DataFrame, size_ratio: float) -> float:
-    """A feature of toxic texts alone is rarer among unlabelled texts by exactly the prior (Blanchard et al., 2010).
+def _suspects(sample: DataFrame, splitter: WordSplitter, prior: float | None, scratch: str) -> pd.Index:
+    """The features of the confirmed texts that the unlabelled sample does not show to be too common."""
+    positives, unlabelled = sample.select(*sums("positive", "unlabelled")).first()
+    counts = materialize(_feature_counts(sample, splitter), scratch)
+    if counts.isEmpty():
+        return pd.Index([], np.int64)
+    fewest = at_least_zero(F.col("unlabelled") - SCREENING_ERRORS * F.sqrt("unlabelled"))
+    if prior is None:
+        # No feature is rarer among unlabelled texts than the prior allows, so the rarest shows how high that can be.
+        most = F.col("unlabelled") + SCREENING_ERRORS * F.sqrt("unlabelled") + SCREENING_ERRORS**2
+        prior = counts.select(F.min(most / F.col("positive"))).first()[0] * positives / unlabelled
+    toxic = F.col("positive") * (prior * unlabelled / positives)
+    found = counts.where(toxic >= MIN_PURITY * fewest).select("feature").toArrow()
+    return pd.Index(np.sort(found["feature"].to_numpy()))
 
-    The purest features are those whose ratio stays highest when two standard errors are held against them.
-    """
-    assured = F.expr("positive * (1 - 2 / sqrt(support)) / (unlabelled + 2 * sqrt(unlabelled) + 1)")
-    anchors = counts.orderBy(assured.desc(), "feature").limit(ANCHORS)
-    positive, unlabelled = anchors.select(*sums("positive", "unlabelled")).first()
-    return min((unlabelled + 1) / positive * size_ratio, 1.0)
 
+def _entries(splitter: WordSplitter, vocabulary: pd.Index) -> Column:
+    """The row of ``text`` in a matrix of `Features`."""
 
-def _telling_features(counts: DataFrame, prior: float, size_ratio: float) -> pd.Index:
-    """The features that confirmed texts hold more often than unlabelled ones, the clearest margin first."""
-    lift = F.col("positive") / (F.col("unlabelled") + 1) / size_ratio
-    # A feature of toxic texts alone has a lift of 1 / prior; anything beyond that is chance.
-    evidence = F.col("support") * F.log(F.least(lift, F.lit(1 / prior)))
-    found = counts.where(prior * lift >= MIN_PURITY).orderBy(evidence.desc(), "feature").limit(MAX_CANDIDATES)
-    return pd.Index(found.toArrow()["feature"].to_numpy())
+    def known_features(texts: pa.Array) -> pa.Array:
+        found = _features(splitter.split(texts), vocabulary)
+        entries = structs(column=found.columns.astype(np.int32), value=found.values.astype(np.float32))
+        return lists(entries, np.searchsorted(found.rows, np.arange(len(texts) + 1)))
 
+    row = in_chunks(text_or_empty("text"), lambda: known_features, "array<struct<column:int,value:float>>")
+    return row.alias("entries")
 
-def _nominated(confirmed: DataFrame, splitter: WordSplitter, candidates: pd.Index, limit: int) -> pd.Index:
-    """The candidates that the most confirmed texts count among their own best."""
 
-    def best_of_each(texts: pa.Array) -> pa.Array:
-        rows, ranks, _ = _features(splitter.split(texts), candidates)
-        is_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < NOMINATIONS
-        return lists(ranks[is_best], np.searchsorted(rows[is_best], np.arange(len(texts) + 1)))
+def _matrix(table: pa.Table) -> Features:
+    per_text = table["entries"].combine_chunks()
+    return Features(*map(np.asarray, (per_text.value_parent_indices(), *per_text.flatten().flatten())))
+
+
+def _corpus_counts(corpus: DataFrame, positives: Features, copies: np.ndarray, width: int) -> pd.DataFrame:
+    """Per column its ``support`` in distinct confirmed texts, and the ``positive`` and ``unlabelled`` texts with it."""
+    found = corpus.select(F.explode("entries.column").alias("column")).groupBy("column").count().toArrow()
+    return pd.DataFrame(
+        {
+            "support": np.bincount(positives.columns, minlength=width),
+            "positive": np.bincount(positives.columns, copies[positives.rows], width),
+            "unlabelled": np.bincount(found["column"], found["count"], width),
+        }
+    )
 
-    rank = F.explode(in_chunks(F.col("text"), lambda: best_of_each, "array<long>")).alias("rank")
-    votes = confirmed.select(rank).groupBy("rank").count()
-    return candidates[[row.rank for row in votes.orderBy(F.desc("count"), "rank").take(limit)]]
 
+def _estimate_prior(counts: pd.DataFrame, size_ratio: float) -> float:
+    """A feature of toxic texts alone is rarer among unlabelled texts by exactly the prior (Blanchard et al., 2010).
 
-def _examples(
-    sample: DataFrame, splitter: WordSplitter, vocabulary: pd.Index
-) -> tuple[Features, np.ndarray, np.ndarray]:
-    """The sample as `minimise_risk` takes it, in a fixed order. Sample and vocabulary bound its size."""
+    The purest features are those whose ratio stays highest when two standard errors are held against them.
+    """
+    assured = counts.positive * (1 - 2 / np.sqrt(counts.support)) / (np.sqrt(counts.unlabelled) + 1) ** 2
+    anchors = counts.loc[assured.nlargest(ANCHORS).index].sum()
+    return min((anchors.unlabelled + 1) / anchors.positive * size_ratio, 1.0)
 
-    def known_features(texts: pa.Array) -> pa.Array:
-        found = _features(splitter.split(texts), vocabulary)
-        entries = structs(column=found.columns.astype(np.int32), value=found.values.astype(np.float32))
-        return lists(entries, np.searchsorted(found.rows, np.arange(len(texts) + 1)))
 
-    entries = in_chunks(F.col("text"), lambda: known_features, "array<struct<column:int,value:float>>")
-    table = sample.select(F.xxhash64("text").alias("order"), "positive", "unlabelled", entries.alias("entries"))
-    table = table.toArrow().sort_by("order")
-    per_text = table["entries"].combine_chunks()
-    parts = (per_text.value_parent_indices(), *per_text.flatten().flatten())
-    return Features(*map(np.asarray, parts)), table["positive"].to_numpy(), table["unlabelled"].to_numpy()
+def _telling_features(counts: pd.DataFrame, prior: float, size_ratio: float) -> np.ndarray:
+    """The columns that confirmed texts hold more often than unlabelled ones, the clearest margin first."""
+    lift = counts.positive / (counts.unlabelled + 1) / size_ratio
+    # A feature of toxic texts alone has a lift of 1 / prior; anything beyond that is chance.
+    evidence = counts.support * np.log(np.minimum(lift, 1 / prior))
+    return evidence[prior * lift >= MIN_PURITY].sort_values(ascending=False, kind="stable").index.to_numpy()
+
+
+def _nominated(positives: Features, candidates: np.ndarray) -> np.ndarray:
+    """The candidates that any confirmed text counts among its own best."""
+    rows, ranks, _ = positives.only(candidates)
+    is_best = np.arange(len(rows)) - np.searchsorted(rows, rows) < NOMINATIONS
+    return candidates[np.unique(ranks[np.lexsort((ranks, rows))][is_best])]
+
+
+def _unlabelled(corpus: DataFrame, chosen: np.ndarray, size: int, limit: int) -> tuple[Features, np.ndarray]:
+    """A sample of the texts with a chosen feature, then one row for all others, and how many texts each stands for."""
+    entries = F.filter("entries", lambda entry: entry["column"].isin(chosen.tolist()))
+    marked = corpus.withColumn("entries", entries).where(F.size("entries") > 0)
+    count, drawn = marked.count(), bounded_sample(marked, limit).toArrow()
+    return _matrix(drawn).only(chosen), np.append(np.full(len(drawn), count / len(drawn)), size - count)
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,16 @@
+import math
+import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from merchlake.llm.jobs import toxicity_from_labels, toxicity_scores
-from merchlake.llm.toxicity import Features, learn_toxicity, minimise_risk
+from merchlake.llm.toxicity import Features, ToxicityModel, learn_toxicity, minimise_risk, risk_and_slope
+from merchlake.llm.words import HASH_BASE, WordSplitter
 from tests.llm.corpora import ODD_TEXTS, prose, read_rows, table, with_clashing_columns
 from tests.results import assert_same_rows, rows
 
@@ -67,11 +72,70 @@ def test_a_crowd_of_toxic_near_copies_does_not_hide_other_insults(spark):
     documents = table(spark, corpus(600) + crowd)
     toxic = [*range(0, 600, 5), *range(600, 900)]
 
-    model = learn_toxicity(documents, table(spark, zip(toxic[::2]), "doc_id long"), len(toxic) / 900, max_features=200)
+    model = learn_toxicity(documents, table(spark, zip(toxic[::2]), "doc_id long"), len(toxic) / 900)
 
     assert rows(documents.where(model.score("text") >= 0.5), "doc_id") == list(zip(toxic))
 
 
+@pytest.mark.parametrize(("one_in", "prior"), [(20, 1 / 20), (1000, 1 / 1000), (1000, None)])
+def test_rare_toxic_texts_are_found_as_well_as_common_ones(spark, one_in, prior):
+    def word(number, letters):
+        return F.translate(number.cast("string"), "0123456789", letters)
+
+    # Each of 600 toxic texts holds one of 60 made-up insults. Every seventh text is held out.
+    is_toxic, is_held_out = F.col("doc_id") % one_in == 0, F.col("doc_id") % 7 == 0
+    insult = F.when(is_toxic, word(F.expr(f"doc_id DIV {one_in} % 60 * 1371 + 100"), "qxzwvjcyhq"))
+    words = (word(F.pmod(F.xxhash64("doc_id", F.lit(place)), F.lit(5000)), "aeioubdgkl") for place in range(8))
+    documents = spark.range(600 * one_in).toDF("doc_id").withColumn("text", F.concat_ws(" ", *words, insult))
+
+    model = learn_toxicity(documents.where(~is_held_out), documents.where(is_toxic & ~is_held_out), prior)
+
+    scored = documents.where(is_held_out).select(is_toxic.alias("toxic"), model.score("text").alias("score"))
+    flagged = dict(scored.groupBy("toxic").agg(F.avg((F.col("score") >= 0.5).cast("int"))).collect())
+    assert flagged[True] >= 0.95 and flagged[False] < 0.05 / one_in
+
+
+def test_scores_equal_a_plain_count_of_words_and_their_beginnings(spark):
+    def hashed(letters, is_beginning):
+        value = sum(ord(letter) * HASH_BASE**place for place, letter in enumerate(letters, 1))
+        return ((~value if is_beginning else value) + 2**63) % 2**64 - 2**63
+
+    def plain_score(text):
+        words = re.findall(r"[^\W\d_]+", (text or "").lower())
+        counts = Counter((word, False) for word in words)
+        counts.update((word[:size], True) for word in words for size in range(4, 8) if len(word) >= size)
+        margin = sum(weight * math.sqrt(counts[name] * 200 / (len(words) + 200)) for name, weight in weights.items())
+        return 1 / (1 + math.exp(3 - margin))
+
+    weights = {("grubwit", False): 1.5, ("grub", True): 0.5, ("grubwit", True): 0.25, ("größe", True): 2, ("a", False): 1}
+    model = ToxicityModel(pd.Index([hashed(*name) for name in weights]), np.array([*weights.values()]), -3, WordSplitter())
+    texts = [None, "", "Grub, GRUBWIT7grubwits_gru", "Größenwahn", *(text for _, text in corpus(30)), prose(9000, 1)]
+
+    found = rows(table(spark, enumerate(texts)).select("doc_id", model.score("text")))
+
+    assert [score for _, score in found] == pytest.approx(list(map(plain_score, texts)))
+
+
+@pytest.mark.parametrize("prior", [0.05, 0.95])
+def test_the_risk_and_its_slope_equal_their_definitions(prior):
+    chance = np.random.default_rng(1)
+    matrix = chance.random((30, 4)) * (chance.random((30, 4)) < 0.5) * np.repeat([4, 1], [10, 20])[:, None]
+    positive, unlabelled = np.repeat([2, 1, 0], [3, 7, 20]), chance.integers(1, 4, 30)
+    parameters = np.append(chance.random(4), -2)
+
+    def terms(at):
+        scores = 1 / (1 + np.exp(-matrix @ at[:-1] - at[-1]))
+        in_p, in_u = np.repeat(scores, positive).mean(), np.repeat(scores, unlabelled).mean()
+        return np.array([prior * (1 - in_p), in_u - prior * in_p]) / prior
+
+    risk, slope = risk_and_slope(Features(*np.nonzero(matrix), matrix[matrix > 0]), positive, unlabelled, prior, parameters)
+
+    assert (terms(parameters)[1] < 0) == (prior > 0.5)
+    assert risk == pytest.approx(terms(parameters).clip(0).sum())
+    differences = [abs(terms(parameters + step)).sum() - abs(terms(parameters - step)).sum() for step in np.eye(5) * 1e-6]
+    assert slope == pytest.approx(np.array(differences) / 2e-6, abs=1e-6)
+
+
 def test_the_prior_keeps_hidden_toxic_texts_from_counting_as_harmless():
     # 200 of 1,000 unlabelled texts hold the first feature, as do all 20 confirmed ones. All hold the second.
     marked = np.flatnonzero((np.arange(1020) < 200) | (np.arange(1020) >= 1000))
