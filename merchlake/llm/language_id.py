@@ -6,6 +6,8 @@ each candidate, and Viterbi finds the best labelling of all words when each chan
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,6 @@ from merchlake.llm.words import HASH_BASE, SCRIPTS, Words, WordSplitter
 UNDETERMINED = "und"
 
 TEXTS_PER_LANGUAGE = 5000
-MAX_LANGUAGES = 256
 
 LONGEST_GRAM = 4
 BUCKET_BITS = 17
@@ -43,13 +44,36 @@ RULED_OUT = -(1 << 20)
 RESULT = "lang string, score double, spans array<struct<lang:string,first_word:long,n_words:long,n_letters:long>>"
 
 
+class GramScores(NamedTuple):
+    """How much better a bucket of n-grams fits each language that has it than one that has not.
+
+    The entries of bucket b lie from ``offsets[b]`` on. Only what was seen is stored, so a language of few texts is
+    cheap, and there can be any number of them.
+    """
+
+    offsets: np.ndarray
+    languages: np.ndarray
+    scores: np.ndarray
+
+    def summed(self, grams: list[np.ndarray], width: int) -> np.ndarray:
+        """For equally long arrays of buckets, the scores of each position in all languages, summed over the arrays."""
+        is_used = np.zeros(BUCKETS, bool)
+        for buckets in grams:
+            is_used[buckets] = True
+        lengths = np.diff(self.offsets)[is_used]
+        entries, rows = ranges(self.offsets[:-1][is_used], lengths), np.cumsum(is_used) - 1
+        table = np.zeros((len(lengths), width), np.int16)
+        table[np.repeat(np.arange(len(lengths)), lengths), self.languages[entries]] = self.scores[entries]
+        return sum(table.take(rows[buckets], axis=0) for buckets in grams)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, most common first, with the scripts they use, their n-gram scores and their log priors."""
 
     languages: list[str]
     uses_script: np.ndarray
-    gram_scores: np.ndarray
+    gram_scores: GramScores
     priors: np.ndarray
     splitter: WordSplitter
 
@@ -105,7 +129,7 @@ class LanguageModel:
     def _word_scores(self, words: Words) -> np.ndarray:
         """Each word's score in each language, relative to its best one. Distinct words are scored once."""
         distinct, examples, grams, offsets = _grams(words)
-        per_letter = sum(self.gram_scores.take(buckets, axis=0) for buckets in grams)
+        per_letter = self.gram_scores.summed(grams, len(self.languages))
         scores = np.add.reduceat(per_letter, offsets[:-1], dtype=np.int64)
 
         candidates = self.uses_script[words.scripts[examples]]
@@ -118,60 +142,64 @@ def learn_languages(documents: DataFrame, texts_per_language: int = TEXTS_PER_LA
     """Fit a model to the ``text`` and ``lang`` of documents; rows with a null in either are passed over.
 
     The priors count all rows. The n-grams are counted in a sample of about ``texts_per_language`` texts for each
-    language, drawn by a hash of the text, and copies in it count once. Tasks send on nothing but their counts.
+    language, drawn by a hash of the text, and copies in it count once. Tasks send on nothing but their counts. There
+    may be any number of languages, and texts of any length. Other columns are ignored.
     """
     labelled = documents.select("lang", "text").where(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    counts = np.zeros((BUCKETS + len(SCRIPTS), len(sizes)), np.float32)
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    language = F.array_position(F.lit([name for name, _ in sizes]).cast("array<string>"), F.col("lang")) - 1
+    share = F.get(F.lit([texts_per_language / size for _, size in sizes]), language.cast("int"))
     splitter = WordSplitter()
-    if sizes:
-        language = F.array_position(F.lit([name for name, _ in sizes]), F.col("lang")) - 1
-        share = F.lit([texts_per_language / size for _, size in sizes])[language.cast("int")]
-        found = (
-            labelled.where(lottery("text") < share)
-            .select(language.alias("language"), text_or_empty("text").alias("text"))
-            .distinct()
-            .mapInArrow(lambda batches: _count(splitter, len(sizes), batches), "place long, count long")
-            .groupBy("place")
-            .agg(F.sum("count").alias("count"))
-            .toArrow()
-        )
-        counts.flat[found["place"].to_numpy()] = found["count"].to_numpy()
+    found = (
+        labelled.where(lottery("text") < share)
+        .select(language.alias("language"), text_or_empty("text").alias("text"))
+        .distinct()
+        .mapInArrow(partial(_count, splitter), "row long, language long, count long")
+        .groupBy("row", "language")
+        .agg(F.sum("count"))
+        .toArrow()
+    )
+    rows, numbers, counts = map(np.asarray, found.sort_by([("row", "ascending"), ("language", "ascending")]).columns)
 
-    has_letters = counts.any(axis=0)
-    sizes = [size for size, learned in zip(sizes, has_letters) if learned]
-    grams, letters = (part / part.sum(axis=0) for part in np.split(counts[:, has_letters], [BUCKETS]))
-    mean = grams.sum(axis=1, keepdims=True) / max(len(sizes), 1)
-    ratios = np.divide(grams, mean, out=np.ones_like(grams), where=mean > 0)
-    # Each letter ends one n-gram of every length, and should count once.
-    gram_scores = np.log((1 - SMOOTHING) * ratios + SMOOTHING) * UNIT / LONGEST_GRAM
+    learned, languages = np.unique(numbers, return_inverse=True)
+    is_gram, letters = rows < BUCKETS, np.zeros((len(SCRIPTS), len(learned)))
+    letters[rows[~is_gram] - BUCKETS, languages[~is_gram]] = counts[~is_gram]
+    sizes = [sizes[number] for number in learned]
     priors = np.log([size / sizes[0][1] for _, size in sizes]) * UNIT
     return LanguageModel(
         [name for name, _ in sizes],
-        letters >= MIN_SCRIPT_SHARE,
-        np.ascontiguousarray(gram_scores.round(), np.int16),
+        letters >= MIN_SCRIPT_SHARE * letters.sum(axis=0),
+        _gram_scores(rows[is_gram], languages[is_gram], counts[is_gram]),
         priors.round().astype(np.int32),
         splitter,
     )
 
 
-def _count(splitter: WordSplitter, languages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts per n-gram bucket and language, followed by those of letters per script and language."""
-    counts = np.zeros((languages, BUCKETS + len(SCRIPTS)), np.int64)
+def _gram_scores(buckets: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> GramScores:
+    totals = np.bincount(languages, counts)
+    shares = counts / totals[languages]
+    ratios = shares / np.bincount(buckets, shares)[buckets] * len(totals)
+    # Each letter ends one n-gram of every length, and should count once.
+    scores = np.log1p((1 - SMOOTHING) / SMOOTHING * ratios) * UNIT / LONGEST_GRAM
+    offsets = offsets_of(np.bincount(buckets, minlength=BUCKETS))
+    return GramScores(offsets, languages.astype(np.int32), scores.round().astype(np.int16))
+
+
+def _count(splitter: WordSplitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and language, the counts of the n-gram buckets, and in the rows after them of each script's letters."""
     for batch in batches:
         for language in np.unique(batch["language"]):
             texts = batch["text"].filter(batch["language"].to_numpy() == language)
+            counts = np.zeros(BUCKETS + len(SCRIPTS), np.int64)
             for rows in slices_of(bytes_of(texts)[1], CHUNK_SIZE):
                 words = splitter.split(texts[rows])
                 distinct, _, grams, offsets = _grams(words)
                 uses = np.repeat(np.bincount(distinct), np.diff(offsets))
                 for buckets in grams:
-                    np.add.at(counts[language], buckets, uses)
-                np.add.at(counts[language, BUCKETS:], words.scripts, words.lengths)
-    language, row = np.nonzero(counts)
-    yield pa.record_batch({"place": row * languages + language, "count": counts[language, row]})
+                    np.add.at(counts, buckets, uses)
+                np.add.at(counts[BUCKETS:], words.scripts, words.lengths)
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"row": seen, "language": np.full(len(seen), language), "count": counts[seen]})
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:

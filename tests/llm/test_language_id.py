@@ -1,4 +1,7 @@
-from itertools import pairwise
+import math
+import random
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -8,7 +11,8 @@ from merchlake.llm.arrays import offsets_of
 from merchlake.llm.jobs import document_languages
 from merchlake.llm.language_id import learn_languages
 from merchlake.llm.viterbi import best_spans
-from tests.llm.corpora import ODD_TEXTS, read_rows, table, with_clashing_columns
+from merchlake.llm.words import HASH_BASE
+from tests.llm.corpora import ODD_TEXTS, prose, read_rows, table, with_clashing_columns
 from tests.results import assert_same_rows, rows
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -57,6 +61,47 @@ def test_spans_lie_on_a_best_path(penalty):
         assert total == plain_viterbi(scores[start:stop], penalty)
 
 
+def plain_grams(word):
+    for end, length in product(range(1, len(word) + 2), range(1, 5)):
+        context = max(length - end, 0) << 32
+        for letter in f"{word} "[max(end - length, 0) : end]:
+            hashed = (context + ord(letter)) * HASH_BASE % 2**64
+            context = hashed ^ hashed >> 29
+        yield hashed >> 47
+
+
+def test_labels_equal_trying_every_labelling_of_plainly_scored_words(identify):
+    examples = {"en": ENGLISH.split(), "de": GERMAN.lower().split(), "ru": RUSSIAN.split()}
+    # The Japanese example falls into words where its script changes.
+    learned = examples | {"ja": "天気 が 寒 いので 子供 たちは 家 で 本 を 読 みます".split()}
+    counts = {lang: Counter(gram for word in words for gram in plain_grams(word)) for lang, words in learned.items()}
+
+    def word_scores(word):
+        scores = dict.fromkeys(["ru"] if word[0] > "ÿ" else ["en", "de"], 0)
+        for gram, lang in product(plain_grams(word), scores):
+            shares = {one: counts[one][gram] / counts[one].total() for one in counts}
+            scores[lang] += round(16 * math.log(1 + 49 * 4 * shares[lang] / (sum(shares.values()) or 1)))
+        return {lang: max(score - max(scores.values()), -6 * 64) for lang, score in scores.items()}
+
+    def total(scores, path):
+        prior = 0 if path[0] == "en" else round(64 * math.log(1 / 3))
+        return prior + sum(map(dict.get, scores, path)) - 2 * 64 * sum(a != b for a, b in pairwise(path))
+
+    chance, known = random.Random(4), sum(examples.values(), [])
+    texts = [[word[chance.randrange(len(word)) :] for word in chance.choices(known, k=1 + n % 7)] for n in range(60)]
+
+    for words, found in zip(texts, identify(*map(" ".join, texts), switch_penalty=2)):
+        scores, path = list(map(word_scores, words)), [span.lang for span in found.spans for _ in range(span.n_words)]
+        assert total(scores, path) == max(total(scores, other) for other in product(*scores))
+        assert found.lang == max(examples, key=lambda lang: sum(len(w) for w, one in zip(words, path) if one == lang))
+
+
+def test_three_hundred_languages(spark):
+    documents = table(spark, ((n, prose(60, n), f"made-up {n}") for n in range(300)), DOCUMENTS)
+    model = learn_languages(documents)
+    assert documents.where(model.identify(F.substring("text", 1, 150))["lang"] == F.col("lang")).count() == 300
+
+
 def test_mixed_text_is_cut_into_spans(identify):
     mixed, loan, other_script = identify(
         f"{ENGLISH}. {GERMAN}, {GERMAN}! {JAPANESE}", f"{ENGLISH} Kinder {ENGLISH}", f"{ENGLISH} дети {ENGLISH}"
