@@ -23,20 +23,24 @@ def boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     scratch: str | None = None,
+    copies_vote_once: bool = False,
 ) -> DataFrame:
     """Per ``host``, the ``line`` hashes that stand on more than ``max_ratio`` of its pages, with their ``ratio``.
 
     A line must also stand on ``min_pages`` pages, or a small site would lose everything. A page counts once for a
-    line however often it repeats it. Pages with null or empty text count towards the site's total. The counts are
-    stored in ``scratch``.
+    line however often it repeats it. Pages with null or empty text count towards the site's total. With
+    ``copies_vote_once``, pages of a site that have the same lines are one page, so that a text which is often copied
+    does not pass for boilerplate. The counts are stored in ``scratch``.
     """
     if not 0 < max_ratio < 1:
         raise ValueError(f"the boilerplate ratio must lie between 0 and 1, not {max_ratio}")
     # Every page also votes for the null line, so one pass yields the page totals too.
-    votes = F.array_union(F.transform(_lines(F.coalesce("text", F.lit(""))), _line_hash), F.array(F.lit(None)))
+    votes = F.array_union(F.array(F.lit(None)), F.transform(_lines(F.coalesce("text", F.lit(""))), _line_hash))
+    ballots = pages.select(_site(host), votes.alias("votes")).where(F.col("host").isNotNull())
+    if copies_vote_once:
+        ballots = ballots.distinct()
     counts = materialize(
-        pages.select(_site(host), F.explode(votes).alias("line"))
-        .where(F.col("host").isNotNull())
+        ballots.select("host", F.explode_outer("votes").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages),
@@ -56,18 +60,22 @@ def drop_boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_as: str | None = None,
+    scratch: str | None = None,
+    copies_vote_once: bool = False,
 ) -> DataFrame:
     """All rows with all their columns, and with the `boilerplate_lines` of their site taken out of ``text``.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines stay, as do the
     order and the bytes of all other lines. A null text stays null, and a text of boilerplate alone becomes empty.
-    Pages without a host belong to no site and stay whole. Repeated rows count as separate pages. ``count_as`` names
-    a column for the number of lines dropped; only it replaces a column of the same name.
+    Pages without a host belong to no site and stay whole. Repeated rows all come back, and count as separate pages
+    unless ``copies_vote_once``. Every line of a text is judged, however long it is, and no rows give no rows.
+    ``count_as`` names a column for the number of lines dropped; only it replaces a column of the same name. The result
+    reads a table in ``scratch``.
     """
-    with working_folder(pages.sparkSession) as scratch:
+    with working_folder(pages.sparkSession) as folder:
         # A site has fewer than (its mean lines per page) / max_ratio such lines, however many pages it has.
-        by_site = boilerplate_lines(pages, host, max_ratio, min_pages, scratch).groupBy("host")
-        per_site = materialize(by_site.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
+        by_site = boilerplate_lines(pages, host, max_ratio, min_pages, folder, copies_vote_once).groupBy("host")
+        per_site = materialize(by_site.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")), scratch)
     wrapped = pages.select(_site(host), F.xxhash64("text").alias("salt"), F.struct("*").alias("page"))
     lines = _lines(F.col("page.text"))
     kept = F.filter(lines, lambda line: ~sorted_contains(F.col("boilerplate"), _line_hash(line)))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from merchlake.llm.html_extraction import host_of
 from merchlake.llm.jobs import documents_without_boilerplate
 from merchlake.llm.line_dedup import drop_boilerplate_lines
 from tests.llm.corpora import assert_matches_sql, table, with_clashing_columns
-from tests.results import plan, rows
+from tests.results import assert_same_rows, plan, rows
 
 PAGES = "doc_id long, source string, text string"
 
@@ -20,6 +21,23 @@ def test_the_corpus_matches_sql_without_python(spark, small_lake):
     assert not re.search("Python|Pandas|Arrow|Exchange hashpartitioning", plan(cleaned))
 
 
+@pytest.mark.parametrize("copies_vote_once", [False, True])
+def test_random_sites_match_a_plain_count(scattered, copies_vote_once):
+    chance, stock = random.Random(1), ["Menu", " Menu\r", "menu", "", " ", *(f"line {n}" for n in range(25))]
+    pages = [(n, chance.choice("aaaaabbc"), "\n".join(chance.choices(stock, k=n % 7))) for n in range(150)]
+    pages += [pages[6]] * 40
+
+    def cleaned(source, text):
+        ballots = [tuple(dict.fromkeys(filter(None, map(str.strip, t.split("\n"))))) for _, s, t in pages if s == source]
+        ballots = set(ballots) if copies_vote_once else ballots
+        seen = {line: sum(line.strip() in ballot for ballot in ballots) for line in text.split("\n")}
+        return "\n".join(line for line in text.split("\n") if seen[line] < 3 or seen[line] / len(ballots) <= 0.12)
+
+    found = drop_boilerplate_lines(table(scattered, pages, PAGES), "source", 0.12, copies_vote_once=copies_vote_once)
+
+    assert_same_rows(found.collect(), ((n, source, cleaned(source, text)) for n, source, text in pages))
+
+
 def test_a_line_is_judged_by_its_share_of_each_site(spark):
     pages = [(n, "https://A.example/p", f"own {n}" + "\n Menu\r" * (n < 6) + "\nHalf" * (n < 5)) for n in range(10)]
     pages += [(n, "//b.example:80", f"{n}" + "\nMenu" * (n < 16) + "\nEcho" * 30 * (n == 10)) for n in range(10, 30)]
