@@ -45,13 +45,16 @@ PRODUCTS_AT_ONCE = 1 << 20
 DISTANCE_SLACK, COSINE_SLACK = 1e-6, 1e-9
 
 
-def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int | None = None) -> DataFrame:
+def embedding_groups(
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int | None = None, scratch: str | None = None
+) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` to other rows, and the smallest id reached, ``component_id``.
 
     Rows link if the cosine of their ``embedding`` is at least ``min_cosine`` in double precision. Vectors that are
     null, empty or zero, or hold a null or non-finite number, link with nothing, nor do vectors of unequal length.
     Repeated rows link with each other. Rows without an id link like others, and a group of nothing else has a null
-    ``component_id``. Other columns are ignored, and no rows give no rows. ``cell_rows`` shapes only the work.
+    ``component_id``. Other columns are ignored, and no rows give no rows. ``cell_rows`` shapes only the work. The
+    result reads tables in ``scratch``.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"the cosine must be above 0 and at most 1, not {min_cosine}")
@@ -59,23 +62,23 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_ro
     digest = F.when(_is_usable(F.col("embedding")), hashed)
     rows = vectors.select("vec_id", "embedding", digest.alias("digest"), F.spark_partition_id().alias("origin"))
 
-    with working_folder(vectors.sparkSession) as scratch:
+    with working_folder(vectors.sparkSession) as folder:
         # Copies are compared once and counted by their number. Storing the points fixes their node numbers for good.
         points = materialize(
             rows.where(_is_usable(F.col("embedding")))
             .groupBy("digest")
             .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("least"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id()),
-            scratch,
+            folder,
         )
-        matches = materialize(_range_join(points, min_cosine, cell_rows, scratch), scratch)
+        matches = materialize(_range_join(points, min_cosine, cell_rows, folder), folder)
         linked = matches.groupBy("node").agg(F.sum("linked").alias("linked"))
         nodes = points.join(linked, "node", "left").selectExpr(
             "node", "digest", "least", "copies - 1 + coalesce(linked, 0) AS n_links"
         )
-        groups = least_in_group(nodes, matches.selectExpr("node AS a", "root AS b"))
+        groups = least_in_group(nodes, matches.selectExpr("node AS a", "root AS b"), scratch)
 
-    members = materialize(rows.drop("embedding"))
+    members = materialize(rows.drop("embedding"), scratch)
     return (
         find_hot_keys(members, "digest", ["vec_id", "origin"])
         .join(members, groups, "left")

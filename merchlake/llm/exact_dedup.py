@@ -34,14 +34,15 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
-def exact_duplicates(documents: DataFrame) -> DataFrame:
+def exact_duplicates(documents: DataFrame, scratch: str | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Rows whose `normalised` texts are identical form a group, null and empty texts included. Exactly one row of a
-    group is kept, even if rows repeat: one with the smallest id, where a null id is larger than any other. Columns
-    other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    group is kept, even if rows repeat: one with the smallest id, where a null id is larger than any other. Texts
+    are compared in full, however long. Columns other than ``doc_id`` and ``text`` are ignored, and no rows give no
+    rows. The result reads a table in ``scratch``.
     """
-    runs = materialize(sorted_by_content(documents).mapInArrow(_equal_runs, from_arrow_schema(RUN_SCHEMA)))
+    runs = materialize(sorted_by_content(documents).mapInArrow(_equal_runs, from_arrow_schema(RUN_SCHEMA)), scratch)
     runs = runs.withColumns({"least": F.col("doc_ids")[0], "size": F.size("doc_ids").cast("long")})
 
     same_text = Window.partitionBy("content")

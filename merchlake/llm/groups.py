@@ -33,11 +33,11 @@ class Forest:
         return nodes, self.roots[nodes]
 
 
-def least_in_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def least_in_group(nodes: DataFrame, links: DataFrame, scratch: str | None = None) -> DataFrame:
     """Replace the column ``least`` of each ``node`` by its minimum over all nodes that (``a``, ``b``) links reach."""
-    with working_folder(nodes.sparkSession) as scratch:
-        placed = nodes.join(connected_components(links, scratch), "node", "left")
-        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), scratch)
-        least = materialize(placed.groupBy("component").agg(F.min("least").alias("least")), scratch)
+    with working_folder(nodes.sparkSession) as folder:
+        placed = nodes.join(connected_components(links, folder), "node", "left")
+        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), folder)
+        least = materialize(placed.groupBy("component").agg(F.min("least").alias("least")), folder)
         large_groups = find_hot_keys(placed, "component", ["node"])
-        return materialize(large_groups.join(placed.drop("least"), least).drop("component"))
+        return materialize(large_groups.join(placed.drop("least"), least).drop("component"), scratch)

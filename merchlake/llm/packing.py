@@ -22,6 +22,9 @@ MAX_LENGTH = 1024
 # Pieces differ a thousandfold in size, so each task should get many small slices of the order rather than a few.
 SMALLEST_SLICE = 32
 
+# Enough for every length up to 2^31, and it leaves Spark's row numbers room for 33 million partitions.
+BUCKET_BITS = 5
+
 PIECES = "array<struct<start: long, length: long, doc_tokens: long, tokens: binary>>"
 
 
@@ -33,8 +36,8 @@ def pack_documents(documents: DataFrame, tokenizer: DocumentTokenizer, max_lengt
 def cut_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, max_length: int = MAX_LENGTH) -> DataFrame:
     """One row per piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens`` and binary ``tokens``.
 
-    Every id of every row lies in exactly one piece, also for repeated rows and rows without an id. A null or empty
-    text is one piece that holds the end id. Columns other than ``doc_id`` and ``text`` are ignored.
+    Every id of every row lies in exactly one piece, also for very long texts, repeated rows and rows without an id. A
+    null or empty text is one piece that holds the end id. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"the sequence length must be a power of two, not {max_length}")
@@ -65,11 +68,23 @@ def _decompose(encoded: pa.Array, max_length: int) -> pa.Array:
     return lists(pieces, offsets_of(per_document))
 
 
-def bucket_pieces(pieces: DataFrame) -> DataFrame:
+def bucket_in_place(pieces: DataFrame) -> DataFrame:
+    """Like `bucket_pieces`, for pieces that are too heavy to move: nothing is stored or shuffled.
+
+    Ids are distinct and rise bucket by bucket from the longest, since the bucket fills their top bits. But they have
+    gaps, and depend on how the input is partitioned.
+    """
+    bucket = (1 << BUCKET_BITS) - 1 - F.bit_count(F.col("length") - 1).cast("long")
+    number = F.shiftleft(bucket, 63 - BUCKET_BITS) + F.monotonically_increasing_id()
+    return pieces.withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")})
+
+
+def bucket_pieces(pieces: DataFrame, scratch: str | None = None) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` there, which is always 0. No rows give no rows.
 
     Ids run from 0 without gaps: bucket by bucket from the longest, and inside a bucket by document and start.
     Pieces that tie are ordered by a hash of their columns, so ids do not depend on how the input is partitioned.
+    The result reads a table in ``scratch``.
     """
     order = {
         "_bucket": -F.col("length"),
@@ -78,7 +93,7 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
         "_origin": F.spark_partition_id(),
     }
     numbered = over_all_rows(
-        materialize(pieces.withColumns(order)),
+        materialize(pieces.withColumns(order), scratch),
         ["_bucket", "doc_id", "start", "_content", "_origin"],
         {"sequence_id": running_sum(F.lit(1))},
         SMALLEST_SLICE,

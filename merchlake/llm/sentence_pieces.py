@@ -14,7 +14,11 @@ from merchlake.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
 
 
 class PieceCodec:
-    """A model file, compiled once into transducers that travel with the job. Their size is set by the vocabulary."""
+    """A model file, compiled once into transducers that travel with the job. Their size is set by the vocabulary.
+
+    Its methods are column expressions that take each row whole and on its own. So repeated rows get equal results,
+    no other column is touched, and no rows give no rows.
+    """
 
     def __init__(self, path: str) -> None:
         model = read_piece_model(path)

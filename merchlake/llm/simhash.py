@@ -43,32 +43,38 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return in_chunks(text_or_empty(text), lambda: partial(_fingerprints, shingle_words), "long")
 
 
-def simhash_groups(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def simhash_groups(
+    documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS, scratch: str | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint``, and the smallest id that links reach, ``component_id``.
 
     Fingerprints link if they differ in at most ``radius`` bits, so all texts without words form one group. Rows
-    without an id link like others, and a group of nothing else has a null ``component_id``. Columns other than
-    ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    without an id link like others, and a group of nothing else has a null ``component_id``. Every shingle of a text
+    counts, however long it is, and repeated rows are copies like any others. Columns other than ``doc_id`` and ``text``
+    are ignored, and no rows give no rows. The result reads tables in ``scratch``.
     """
     rows = materialize(
         documents.select(
             "doc_id", fingerprint("text", shingle_words).alias("node"), F.spark_partition_id().alias("origin")
-        )
+        ),
+        scratch,
     )
-    groups = _least_by_fingerprint(rows, F.col("doc_id"), radius)
+    groups = _least_by_fingerprint(rows, F.col("doc_id"), radius, scratch)
     placed = find_hot_keys(rows, "node", ["doc_id", "origin"]).join(rows, groups)
     return placed.select("doc_id", F.col("node").alias("fingerprint"), F.col("least").alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS, scratch: str | None = None
+) -> DataFrame:
     """Exactly one row of each of the `simhash_groups`, with all its columns, whatever they are called.
 
     It has the smallest id, where null is larger than any other. Ties go by a hash of the text and then by the
-    other columns, so repeated rows are no exception.
+    other columns, so repeated rows are no exception. The result reads a table in ``scratch``.
     """
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
     rows = documents.select(key, fingerprint("text", shingle_words).alias("node"))
-    keepers = _least_by_fingerprint(rows, F.col("key"), radius).selectExpr("least AS key", "true AS stays")
+    keepers = _least_by_fingerprint(rows, F.col("key"), radius, scratch).selectExpr("least AS key", "true AS stays")
     other_columns = F.to_json(F.col("row").dropFields("text"))
     # One grouping both folds repeated rows and meets the keepers, so the texts are shuffled once.
     return (
@@ -135,10 +141,10 @@ def shard_masks(count: int, radius: int = RADIUS, shard_rows: int = SHARD_ROWS)
     return [sum(agreeing) for agreeing in combinations(blocks, k)]
 
 
-def _least_by_fingerprint(rows: DataFrame, value: Column, radius: int) -> DataFrame:
-    with working_folder(rows.sparkSession) as scratch:
-        nodes = materialize(rows.groupBy("node").agg(F.min(value).alias("least")), scratch)
-        return least_in_group(nodes, hamming_links(nodes, radius, scratch=scratch))
+def _least_by_fingerprint(rows: DataFrame, value: Column, radius: int, scratch: str | None) -> DataFrame:
+    with working_folder(rows.sparkSession) as folder:
+        nodes = materialize(rows.groupBy("node").agg(F.min(value).alias("least")), folder)
+        return least_in_group(nodes, hamming_links(nodes, radius, scratch=folder), scratch)
 
 
 def _shards(count: int, radius: int, shard_rows: int) -> Column:

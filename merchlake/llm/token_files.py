@@ -42,7 +42,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: DocumentToke
 
     Every row is written, repeated ones too; null and empty texts are the end id alone. Rows without a ``doc_id``
     come last, and rows that share one are ordered by a hash of their text. Other columns are ignored. No rows give
-    a manifest without shards. A folder that already holds a manifest is refused.
+    a manifest without shards. A text of any length is written whole, into one shard. A folder that already holds a
+    manifest is refused.
     """
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     shards = (

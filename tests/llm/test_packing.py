@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from merchlake.llm.jobs import packed_sequences
-from merchlake.llm.packing import cut_pieces, pack_documents
+from merchlake.llm.packing import bucket_in_place, cut_pieces, pack_documents
 from tests.executions import physical_plan
 from tests.llm.corpora import ODD_TEXTS, plain_ids, prose, read_rows, table, unpack, with_clashing_columns
-from tests.results import assert_same_rows, rows
+from tests.results import assert_same_rows, plan, rows
 
 
 def greedy_pieces(documents, max_length):
@@ -52,6 +52,17 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(scattered, token
     assert_same_rows(again, found)
 
 
+def test_numbering_in_place_moves_no_token(spark, tokenizer):
+    documents = [(n % 50, prose(n, n)) for n in range(200)]
+    placed = bucket_in_place(cut_pieces(table(spark, documents), tokenizer, 64))
+
+    numbers, lengths = zip(*rows(placed, "sequence_id", "length"))
+
+    assert len(set(numbers)) == len(numbers) and numbers[0] >= 0
+    assert list(lengths) == sorted((piece[2] for piece in greedy_pieces(documents, 64)), reverse=True)
+    assert "Exchange" not in plan(placed)
+
+
 def test_no_rows_and_a_length_that_is_no_power_of_two(spark, tokenizer):
     assert pack_documents(table(spark, []), tokenizer).collect() == []
     with pytest.raises(ValueError, match="power of two"):
