@@ -1,7 +1,9 @@
 """From raw documents to training sequences: toxicity, language, boilerplate lines, near duplicates, packing.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all
-that the stage before has kept. All but the last return the columns that they were given. No rows give no rows.
+that the stage before has kept. All but the last return exactly the columns that they were given, whatever else is
+among them. Every stage reads whole texts, however long, and no rows give no rows. A stage's result may read tables in
+its optional ``scratch`` folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +12,58 @@ from pyspark.sql import functions as F
 from merchlake.llm.jobs import corpus_tokenizer, toxicity_from_labels
 from merchlake.llm.language_id import learn_languages
 from merchlake.llm.line_dedup import drop_boilerplate_lines
-from merchlake.llm.packing import pack_documents
+from merchlake.llm.packing import bucket_pieces, cut_pieces
 from merchlake.llm.simhash import drop_near_duplicates
 from merchlake.llm.toxicity import THRESHOLD
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import working_folder
 from merchlake.sources.tables import read_table
 
 # Below this, no language holds even a third of a text, or the text is too short to tell.
 MIN_LANGUAGE_SCORE = 1 / 3
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from ``labels`` finds toxic. Null and empty texts are not."""
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
+    """Drop what a classifier learned from ``labels`` finds toxic; null and empty texts are not.
+
+    Repeated rows all stay or all go.
+    """
     model = toxicity_from_labels(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") < THRESHOLD)
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
     """Drop the texts that are in none of the corpus's languages, as null and letterless ones are.
 
-    If no document names its language there is nothing to judge by, and all stay.
+    Repeated rows all stay or all go. If no document names its language there is nothing to judge by, and all stay.
     """
     model = learn_languages(docs)
     return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE) if model.languages else docs
 
 
-def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its documents, and keep ``n_chars`` true. No document goes."""
-    return drop_boilerplate_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
+    """Take each source's boilerplate lines out of its documents, and keep ``n_chars`` true if there is such a column.
+
+    Copies and repeated rows count as one page, so they keep their text for the next stage to choose from. A document
+    goes only if no text is left of it, which also holds for null and blank ones.
+    """
+    stripped = drop_boilerplate_lines(docs, "source", scratch=scratch, copies_vote_once=True)
+    # A plain filter would be pushed below the stripping, and have every text stripped twice.
+    filled = stripped.withColumn("text", F.explode(F.filter(F.array("text"), lambda text: text.rlike(r"\S"))))
+    return filled.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else filled
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
     """Keep the document with the smallest id in each group of exact and near copies, once."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, scratch=scratch)
+
 
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
+    """One row per training sequence, with its ``tokens`` and their checksum.
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its ``tokens`` and their checksum. An empty text is the end id alone."""
-    return pack_documents(docs, corpus_tokenizer()).withColumn("ids_crc32", F.crc32("tokens"))
+    Each row is packed, repeated ones too. A null or empty text is the end id alone.
+    """
+    return bucket_pieces(cut_pieces(docs, corpus_tokenizer()), scratch).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 STAGES = [
@@ -63,11 +79,12 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the sequences.
 
     Each stage is stored in ``out`` under its name and read back, so a lost executor never costs an earlier stage.
-    The rows that each has kept are reported.
+    The rows that each has kept are reported. Nothing else is left behind.
     """
     output, docs, kept = Output(spark, out), read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = output.write(name, stage(spark, docs, sf_dir))
-        kept[name] = docs.count()
+        with working_folder(spark) as scratch:
+            docs, counted = output.write_measured(name, stage(spark, docs, sf_dir, scratch), {name: F.count("*")})
+        kept |= counted
     output.report("corpus_pipeline", **kept)
     return docs
