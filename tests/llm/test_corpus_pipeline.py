@@ -1,8 +1,9 @@
 from collections import defaultdict
+from pathlib import Path
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, plain_ids, read_rows, table, unpack, with_clashing_columns
-from tests.results import report, stored
+from tests.llm.corpora import ODD_TEXTS, plain_ids, prose, read_rows, table, unpack, with_clashing_columns
+from tests.results import report, rows, stored
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
@@ -50,6 +51,21 @@ def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, tiny_lake, o
     assert sequences.where("start = 0").count() == len(unique)
 
 
+def test_one_of_three_copies_in_a_small_source_is_packed_and_no_scratch_is_left(spark, out):
+    documents = [(n, f"{prose(80, max(n, 2))}\nMenu", None, "small") for n in range(40)] + [(40, "Menu", None, "small")]
+    tables = {"documents": table(spark, documents, DOCUMENTS).drop("n_chars"), "labels": table(spark, [], LABELS)}
+    shared_folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared_folder.glob("*"))
+
+    sequences = corpus_pipeline.run(spark, tables, out)
+
+    assert rows(sequences.select("doc_id").distinct()) == [(0,), *zip(range(3, 40))]
+    first = [one for _, tokens in rows(sequences.where("doc_id = 0"), "start", "tokens") for one in unpack(tokens)]
+    assert first == plain_ids(prose(80, 2))
+    assert list(stored(out, "line_dedup")[0]) == tables["documents"].columns
+    assert set(shared_folder.glob("*")) == before
+
+
 def test_no_rows(spark):
     tables = {"documents": table(spark, [], DOCUMENTS), "labels": table(spark, [], LABELS)}
     assert corpus_pipeline.run(spark, tables).collect() == []
