@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -119,17 +119,19 @@ class _Grid:
 
         left = self._dealt(anchors, _own_block(self.anchor_blocks), _every_block(self.row_blocks))
         right = self._dealt(self.rows.drop("is_anchor"), _every_block(self.anchor_blocks), _own_block(self.row_blocks))
-        hits = left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(search_cell, from_arrow_schema(HITS))
+        hits = left.cogroup(right).applyInArrow(search_cell, from_arrow_schema(HITS))
         in_band = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "row_id")
         return hits.withColumn("rank", F.row_number().over(in_band)).where(F.col("rank") <= count)
 
-    def _dealt(self, rows: DataFrame, anchor_block: Column, row_block: Column) -> DataFrame:
-        """A fixed number of partitions keeps Spark from merging cells, which are small in bytes but not in work."""
+    def _dealt(self, rows: DataFrame, anchor_block: Column, row_block: Column) -> GroupedData:
+        """Cells are small in bytes but not in work, so they go to the partitions in turn: a hash would pile some up."""
         placed = rows.select("*", anchor_block.alias("anchor_block"), row_block.alias("row_block"))
         cell = F.col("anchor_block").cast("long") * self.row_blocks + F.col("row_block")
-        most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * self.row_blocks)
-        partitions = min(2 * self.row_blocks * self.anchor_blocks, most)
-        return placed.select(*rows.columns, cell).toDF(*rows.columns, "cell").repartition(partitions, "cell")
+        most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.row_blocks)
+        tasks = min(self.row_blocks * self.anchor_blocks, most)
+        dealt = placed.select(*rows.columns, cell.alias("cell"), (cell % tasks).cast("int").alias("task"))
+        # Both sides come from one table, and need columns of their own to be told apart.
+        return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "cell")
 
 
 def _own_block(blocks: int) -> Column:
