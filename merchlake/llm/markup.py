@@ -1,7 +1,6 @@
 """What a page says about its own parts. This removes nothing: it only parts slots that vary alike."""
 
 import re
-from functools import lru_cache
 
 ARTICLE, MAIN, HEADER, SIDE = "article", "main", "header", "side"
 
@@ -33,10 +32,9 @@ def words_of(names: str) -> tuple[str, ...]:
     return tuple(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
 
 
-@lru_cache(maxsize=4096)
 def role_of(tag: str, classes: str, identifier: str, aria_role: str) -> str:
     """`ARTICLE`, `MAIN`, `HEADER`, `SIDE`, or '' for an element that says nothing about itself."""
-    for name in (*classes.split(), identifier):
+    for name in (*classes.split(), *identifier.split()):
         telling = set(words_of(name)) - LAYOUT_WORDS
         if telling and telling <= HEADER_WORDS:
             return HEADER
