@@ -70,7 +70,7 @@ def test_names_cost_no_article_text(spark):
         spark,
         topic=(advert + '<article class="post category-social"><h2>{0}</h2><p>{2}</article>', 0, 2),
         box=(advert + '<div class="post tag-comments"><h2>{0}</h2><p>{2}</div>', 0, 2),
-        section=("<article><h1>{0}</h1><p>{5}<section id=related-work><h2>Others</h2><p>{2}</article>", 0, 5, "Others", 2),
+        paper=("<article><h1>{0}</h1><p>{5}<section id=related-work><h2>Work</h2><p>{2}</article>", 0, 5, "Work", 2),
         misnamed=("<div class=sidebar><h2>{0}</h2><p>{5}</p><div class=share>{1}</div></div>" + advert, 0, 5),
         header=("<header><h1>{0}</h1><p>{1}</header><div><p>{5}</div>", 0, 5),
     )
@@ -209,7 +209,8 @@ def test_tree_matching_equals_trying_every_matching():
             return 0
         ones = [number for number in range(1, len(left)) if left[number].parent == one]
         others = [number for number in range(1, len(right)) if right[number].parent == other]
-        choices = ((a, b) for size in range(len(ones) + 1) for a in combinations(ones, size) for b in combinations(others, size))
+        sizes = range(len(ones) + 1)
+        choices = ((a, b) for size in sizes for a in combinations(ones, size) for b in combinations(others, size))
         return 1 + (left[one].names == right[other].names) + max(sum(map(heaviest, a, b)) for a, b in choices)
 
     chance = random.Random(1)

@@ -28,7 +28,8 @@ def test_random_sites_match_a_plain_count(scattered, copies_vote_once):
     pages += [pages[6]] * 40
 
     def cleaned(source, text):
-        ballots = [tuple(dict.fromkeys(filter(None, map(str.strip, t.split("\n"))))) for _, s, t in pages if s == source]
+        site = [page.split("\n") for _, host, page in pages if host == source]
+        ballots = [tuple(dict.fromkeys(filter(None, map(str.strip, lines)))) for lines in site]
         ballots = set(ballots) if copies_vote_once else ballots
         seen = {line: sum(line.strip() in ballot for ballot in ballots) for line in text.split("\n")}
         return "\n".join(line for line in text.split("\n") if seen[line] < 3 or seen[line] / len(ballots) <= 0.12)

@@ -107,8 +107,10 @@ def test_scores_equal_a_plain_count_of_words_and_their_beginnings(spark):
         margin = sum(weight * math.sqrt(counts[name] * 200 / (len(words) + 200)) for name, weight in weights.items())
         return 1 / (1 + math.exp(3 - margin))
 
-    weights = {("grubwit", False): 1.5, ("grub", True): 0.5, ("grubwit", True): 0.25, ("größe", True): 2, ("a", False): 1}
-    model = ToxicityModel(pd.Index([hashed(*name) for name in weights]), np.array([*weights.values()]), -3, WordSplitter())
+    weights = {("grubwit", False): 1.5, ("grub", True): 0.5, ("grubwit", True): 0.25}
+    weights |= {("größe", True): 2, ("a", False): 1}
+    vocabulary = pd.Index([hashed(*name) for name in weights])
+    model = ToxicityModel(vocabulary, np.array([*weights.values()]), -3, WordSplitter())
     texts = [None, "", "Grub, GRUBWIT7grubwits_gru", "Größenwahn", *(text for _, text in corpus(30)), prose(9000, 1)]
 
     found = rows(table(spark, enumerate(texts)).select("doc_id", model.score("text")))
@@ -128,12 +130,13 @@ def test_the_risk_and_its_slope_equal_their_definitions(prior):
         in_p, in_u = np.repeat(scores, positive).mean(), np.repeat(scores, unlabelled).mean()
         return np.array([prior * (1 - in_p), in_u - prior * in_p]) / prior
 
-    risk, slope = risk_and_slope(Features(*np.nonzero(matrix), matrix[matrix > 0]), positive, unlabelled, prior, parameters)
+    features = Features(*np.nonzero(matrix), matrix[matrix > 0])
+    risk, slope = risk_and_slope(features, positive, unlabelled, prior, parameters)
 
     assert (terms(parameters)[1] < 0) == (prior > 0.5)
     assert risk == pytest.approx(terms(parameters).clip(0).sum())
-    differences = [abs(terms(parameters + step)).sum() - abs(terms(parameters - step)).sum() for step in np.eye(5) * 1e-6]
-    assert slope == pytest.approx(np.array(differences) / 2e-6, abs=1e-6)
+    rises = [abs(terms(parameters + step)).sum() - abs(terms(parameters - step)).sum() for step in np.eye(5) * 1e-6]
+    assert slope == pytest.approx(np.array(rises) / 2e-6, abs=1e-6)
 
 
 def test_the_prior_keeps_hidden_toxic_texts_from_counting_as_harmless():
