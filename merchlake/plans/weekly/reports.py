@@ -83,7 +83,7 @@ def weekly_report_from_export(
     """Each week's best products by weighted visitors and buyers, with conversion, search trend and news.
 
     Equal scores keep the order of the export. The trend is that of the product's name, and the news are
-    those for artist and product together.
+    those for artist and product together. With ``by_name`` each export is read by its own header.
     """
     output = Output(spark, out)
     files = files_of_week(spark, source, week)

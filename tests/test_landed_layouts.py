@@ -37,7 +37,7 @@ def trend(subject, this_week, week_before):
 def test_cells_are_found_by_their_own_header(spark, lake, out):
     source = lake(
         landed_files=[
-            export('﻿"gmv",note,buyer_cnt,product_name,buyer_cnt', '9.9,"a, b",junk,"The ""A"", B ",2', "", "1,2,3"),
+            export('\ufeff"gmv",note,buyer_cnt,product_name,buyer_cnt', '9.9,"a, b",junk,"The ""A"", B ",2', "", "1,2,3"),
             export("Product_Name, visitor_cnt,artist_name,", "x,1,Moon,", '"open,,"",', "a,b,c,d,e,f"),
             export("visitor_cnt", "many", "4"),
         ]
@@ -51,7 +51,8 @@ def test_cells_are_found_by_their_own_header(spark, lake, out):
         (2, 2, "", "", 0, 0, 0, 0),
         (3, 2, "", "", 4, 0, 0, 0),
     ]
-    assert sorted((bad["file_id"], bad["line_no"], bad["reason"]) for bad in stored(out, "product_export_quarantine")) == [
+    quarantine = stored(out, "product_export_quarantine")
+    assert sorted((bad["file_id"], bad["line_no"], bad["reason"]) for bad in quarantine) == [
         (1, 3, "wrong number of cells"),
         (2, 3, "wrong number of cells"),
         (3, 1, "visitor_cnt is unreadable"),
@@ -94,8 +95,8 @@ def test_ranks_are_shared_and_look_back_exactly_one_week(spark, lake):
 def test_reordering_columns_changes_no_rank_even_in_a_week_too_large_for_one_task(strained, lake):
     chance, columns = random.Random(1), [*NAMES, *NUMBERS]
     pages = [
-        [dict(zip(columns, (f'"{n}", x', "", chance.choice([0, n]), n % 2, 1, 5))) for n in chance.sample(range(900), 300)]
-        for _ in range(4)
+        [dict(zip(columns, (f'"{n}", x', "", chance.choice([0, n]), n % 2, 1, 5))) for n in products]
+        for products in (chance.sample(range(900), 300) for _ in range(4))
     ]
 
     def written(order_of):
@@ -109,16 +110,18 @@ def test_reordering_columns_changes_no_rank_even_in_a_week_too_large_for_one_tas
 
     shuffled, usual = written(lambda names: chance.sample(names, len(names))), written(list)
 
-    assert_same_rows(product_rank_history(strained, shuffled).collect(), run_sql(usual, spec_sql("product_rank_history"))[1])
+    _, expected = run_sql(usual, spec_sql("product_rank_history"))
+    assert_same_rows(product_rank_history(strained, shuffled).collect(), expected)
 
 
 def test_lists_are_read_as_the_standard_library_reads_them(spark):
-    odd = ["7", "null", "[]", '[{"t":"in a list"}]', "{}", '{ "t" : "a", "t" : "b\\\\" }', '{"t":"say \\"hi\\""}', '"{}"']
+    odd = ["7", "null", "[]", '[{"t":"in a list"}]', "{}", '{ "t" : "a", "t" : "b\\\\" }']
+    odd += ['{"t":"say \\"hi\\""}', '"{}"']
     odd += [json.dumps('{"t":"in a string"}'), '"{\\u0022t\\u0022:\\u0022x\\u0022}"', '{"u":{"v":1,"v":2},"t":"c"}']
     chance = random.Random(2)
     documents = [f'{{"a":[{{"b":[{",".join(chance.choices(odd, k=size % 6))}]}},3]}}' for size in range(60)]
-    without_list = ['{"a":[]}', '{"a":[3,{"b":[]}]}', '{"a":[{"b":{}}]}', '{"a":[{"b":"[]"}]}', '{"a":[{"b":[]}]} x', None]
-    without_list += ['{"a":{"b":[]}}', json.dumps({"a": ['{"b":[]}']}), '[{"a":[{"b":[]}]}]']
+    without_list = ['{"a":[]}', '{"a":[3,{"b":[]}]}', '{"a":[{"b":{}}]}', '{"a":[{"b":"[]"}]}', '{"a":[{"b":[]}]} x']
+    without_list += ['{"a":{"b":[]}}', json.dumps({"a": ['{"b":[]}']}), '[{"a":[{"b":[]}]}]', None]
     bodies = spark.createDataFrame([(text,) for text in documents + without_list], "body string")
 
     found = dict(bodies.select("body", records(F.col("body"), ["a", "b"], "t string")["t"]).collect())
@@ -142,7 +145,9 @@ def test_reports_and_audit_agree_on_a_list_with_a_repeated_key_and_a_number(spar
 def test_search_ratios_of_any_width_are_rounded_from_their_own_value(spark, lake):
     files = [trend("huge", "1e18", "4e17"), trend("long", "0.25000000000004", 0.25), trend("steep", "1e15", 0.5)]
 
-    assert rows(search_trend_change(spark, lake(landed_files=files)), "keyword", "this_avg", "prev_avg", "change_pct") == [
+    changes = search_trend_change(spark, lake(landed_files=files))
+
+    assert rows(changes, "keyword", "this_avg", "prev_avg", "change_pct") == [
         ("huge", 1e18, 4e17, 150),
         ("long", 0.3, 0.2, 50),
         ("steep", 1e15, 0.5, float(2 * 10**17 - 100)),

@@ -143,8 +143,8 @@ def test_an_empty_lake_has_nothing_to_restate(spark, lake, out):
 def test_after_random_corrections_the_mart_equals_one_built_at_once(spark, tiny_lake, tmp_path, out):
     lake, chance = by_load_day(tiny_lake, tmp_path / "lake"), random.Random(5)
     refresh_order_mart(spark, lake, out=out)
-    wrong = dict(payment_ro="user_id", orders_ro="exchange_rates", order_line_ro="sku_id", claim_line_ro="refund_amount")
-    for table, column in wrong.items():
+    emptied = dict(payment_ro="user_id", orders_ro="status", order_line_ro="sku_id", claim_line_ro="refund_amount")
+    for table, column in emptied.items():
         lost, altered, moved, next_day = sorted(Path(lake, f"{table}.parquet").glob("*/*"))[chance.randrange(20) :][:4]
         lost.unlink()
         write_rows(altered, table, [row | {column: None} for row in pq.ParquetFile(altered).read().to_pylist()])

@@ -87,10 +87,11 @@ def test_someone_elses_table_is_never_replaced(spark, database):
 @pytest.mark.parametrize(("kept", "expected"), [("id < 5", (5, 10)), ("id < 0", (0, None)), ("false", (0, None))])
 def test_figures_are_taken_during_the_write(spark, out, partition_by, kept, expected):
     numbers = spark.range(100).selectExpr("id", "id % 3 AS part").where(kept).distinct().orderBy("id")
+    wanted = {"rows": F.count("*"), "total": F.sum("id")}
 
-    written, figures = Output(spark, out).write_measured("t", numbers, dict(n=F.count("*"), s=F.sum("id")), partition_by)
+    written, figures = Output(spark, out).write_measured("numbers", numbers, wanted, partition_by)
 
-    assert (figures["n"], figures["s"]) == expected
+    assert (figures["rows"], figures["total"]) == expected
     assert written.count() == expected[0]
 
 
@@ -101,7 +102,8 @@ def test_bucketed_order_tables_are_joined_where_they_lie(spark, tiny_lake, datab
     marts = [build_mart(OrderBook(session, source)) for source in (tiny_lake, named)]
     extracted = [Extract(session, source, REVIEW_WEEK).orders() for source in (tiny_lake, named)]
 
-    assert [{"payment_ro", "orders_ro"} & shuffled_tables(mart) for mart in marts] == [{"payment_ro", "orders_ro"}, set()]
+    for table in ("payment_ro", "orders_ro"):
+        assert [table in shuffled_tables(mart) for mart in marts] == [True, False]
     assert ["orders_ro" in shuffled_tables(orders) for orders in extracted] == [True, False]
     assert_same_rows(order_mart(session, named).collect(), run_sql(tiny_lake, spec_sql("order_mart"))[1])
     assert rows(extracted[0]) == rows(extracted[1]) != []
@@ -120,8 +122,8 @@ def test_publishing_again_copies_only_the_loads_that_changed(spark, lake, tmp_pa
     copied = dict(rows(publish_lake(spark, source, out=named, buckets=4), "table_name", "copied_cnt"))
 
     assert {table: count for table, count in copied.items() if count} == {"orders_ro": 2}
-    paid = f"FROM {database}.orders_ro o JOIN {database}.payment_ro ON ref_id = o.id SELECT base_currency_payment_amount"
-    assert rows(spark.sql(paid).hint("merge")) == [(5,), (100,)]
+    paid = f"SELECT /*+ MERGE(o) */ o.* FROM {database}.orders_ro o JOIN {database}.payment_ro ON ref_id = o.id"
+    assert rows(spark.sql(paid), "base_currency_payment_amount") == [(5,), (100,)]
     assert rows(spark.table(f"{database}.stock_usage_ro"), "dt") == [("2026-03-24",)]
     assert data_files(out, "orders_ro/log_date=20260301") == untouched
     with pytest.raises(ValueError, match="stored in 4 buckets"):

@@ -16,7 +16,7 @@ from tests.results import plan, rows, stored
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
-    """Kit 1 holds two of SKU 2, one of SKU 3 and none of SKU 4. Partners 7 and 8 deliver it on either side of Sunday."""
+    """Kit 1 holds two of SKU 2, one of SKU 3 and none of SKU 4. Partner 7 delivers it in two weeks of March."""
     deliveries = [(7, 1, 2, NOON), (7, 1, 1, "2026-03-30 03:00"), (8, 2, 5, NOON), (8, 1, 9, "2026-04-09 03:00")]
     return write_lake(
         tmp_path_factory.mktemp("shop"),
