@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from merchlake.llm.jobs import corpus_tokenizer, toxicity_from_labels
 from merchlake.llm.language_id import learn_languages
 from merchlake.llm.line_dedup import drop_boilerplate_lines
-from merchlake.llm.packing import bucket_pieces, cut_pieces
+from merchlake.llm.packing import bucket_in_place, cut_pieces
 from merchlake.llm.simhash import drop_near_duplicates
 from merchlake.llm.toxicity import THRESHOLD
 from merchlake.sources.output import Output
@@ -59,11 +59,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
-    """One row per training sequence, with its ``tokens`` and their checksum.
+    """One row per training sequence, with its ``tokens`` and their checksum; they are written where they are encoded.
 
     Each row is packed, repeated ones too. A null or empty text is the end id alone.
     """
-    return bucket_pieces(cut_pieces(docs, corpus_tokenizer()), scratch).withColumn("ids_crc32", F.crc32("tokens"))
+    return bucket_in_place(cut_pieces(docs, corpus_tokenizer())).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 STAGES = [
