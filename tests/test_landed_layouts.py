@@ -37,7 +37,7 @@ def trend(subject, this_week, week_before):
 def test_cells_are_found_by_their_own_header(spark, lake, out):
     source = lake(
         landed_files=[
-            export('\ufeff"gmv",note,buyer_cnt,product_name,buyer_cnt', '9.9,"a, b",junk,"The ""A"", B ",2', "", "1,2,3"),
+            export('\ufeff"gmv",note,buyer_cnt,product_name,buyer_cnt', '9.9,"a, b",?,"The ""A"", B ",2', "", "1,2,3"),
             export("Product_Name, visitor_cnt,artist_name,", "x,1,Moon,", '"open,,"",', "a,b,c,d,e,f"),
             export("visitor_cnt", "many", "4"),
         ]
