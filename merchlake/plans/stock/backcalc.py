@@ -21,6 +21,7 @@ from merchlake.plans.stock.events import (
     stock_log,
     stock_per_sku,
 )
+from merchlake.plans.stock.outflow_index import indexed_outflow
 from merchlake.plans.stock.skus import DESCRIPTION, bom_type, kit_roles, mapped_skus, only_skus
 from merchlake.sources.output import Output
 from merchlake.sources.tables import Source
@@ -37,6 +38,18 @@ def _with_balances(rows: DataFrame, closing: Column) -> DataFrame:
     return rows.withColumn("closing_stock", closing).withColumn("opening_stock", F.expr("closing_stock - net_delta"))
 
 
+def _days_with_outflow(
+    spark: SparkSession, source: Source, since: Period, partner_id: int | None, sku_id: int | None
+) -> DataFrame:
+    """The `daily_movements` of at least the days ``since``, each with its SKU's all-time ``outflow``."""
+    if since.first and (outflow := indexed_outflow(spark, source)) is not None:
+        days = daily_movements(only_skus(stock_log(spark, source, since), source, partner_id, sku_id))
+        return days.join(only_skus(outflow, source, partner_id, sku_id), "sku_id", "left")
+    log = only_skus(stock_log(spark, source), source, partner_id, sku_id)
+    days = daily_movements(log.where(since.has_instant("updated_at") | (F.col("type") == SHIPMENT)))
+    return days.withColumn("outflow", F.sum("shipped_units").over(Window.partitionBy("sku_id")))
+
+
 def ledger_backcalc_sku(
     spark: SparkSession,
     source: Source,
@@ -48,16 +61,15 @@ def ledger_backcalc_sku(
     """The daily stock ledger per SKU: opening stock, movements by type and closing stock.
 
     There is a row for each day on which a SKU with a snapshot moved. ``bom_req_qty`` is all that a kit
-    component has ever shipped. The filters only choose rows; they change no figure.
+    component has ever shipped. The filters only choose rows; they change no figure. After `index_loads`, load days
+    that hold only events from before the period are not opened.
     """
-    log = only_skus(stock_log(spark, source), source, partner_id, sku_id)
-    needed = log.where(Period(period.first).has_instant("updated_at") | (F.col("type") == SHIPMENT))
-    days = daily_movements(needed).join(stock_per_sku(spark, source), "sku_id")
-    shipped = F.sum("shipped_units").over(Window.partitionBy("sku_id"))
+    days = _days_with_outflow(spark, source, Period(period.first), partner_id, sku_id)
+    demand = F.when(F.col("is_component"), or_zero("outflow")).otherwise(0)
     return (
-        _with_balances(days, closing_from_snapshot("sku_id"))
+        _with_balances(days.join(stock_per_sku(spark, source), "sku_id"), closing_from_snapshot("sku_id"))
         .join(kit_roles(spark, source), "sku_id", "left")
-        .withColumns({"bom_req_qty": F.when(F.col("is_component"), shipped).otherwise(0), "bom_type": bom_type()})
+        .withColumns({"bom_req_qty": demand, "bom_type": bom_type()})
         .where(period.has_day("event_day"))
         .join(mapped_skus(spark, source, "sku_nm", "sku_code", "biz_partner_id", "composition_type"), "sku_id", "left")
         .select("event_day", "sku_id", *DESCRIPTION, *BALANCED_MOVEMENTS, "bom_req_qty")

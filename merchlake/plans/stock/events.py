@@ -50,10 +50,10 @@ def shipments(log: DataFrame) -> DataFrame:
     return log.where(F.col("type") == SHIPMENT)
 
 
-def outflow_per_sku(log: DataFrame) -> DataFrame:
-    """Each SKU's ``outflow``: the units it shipped, whatever sign they were booked with."""
-    shipped = distinct_events(shipments(log), "sku_id", "delta")
-    return shipped.groupBy("sku_id").agg(F.sum(F.abs("delta")).alias("outflow"))
+def outflow_per_sku(log: DataFrame, *within: str) -> DataFrame:
+    """Each SKU's ``outflow``, in all or ``within`` some columns: the units it shipped, whatever their booked sign."""
+    shipped = distinct_events(shipments(log), *within, "sku_id", "delta")
+    return shipped.groupBy(*within, "sku_id").agg(F.sum(F.abs("delta")).alias("outflow"))
 
 
 def movement_sums() -> list[Column]:

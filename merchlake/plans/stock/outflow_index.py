@@ -1,0 +1,38 @@
+"""What each SKU shipped in each load day of the stock log, so that its all-time outflow needs no old events.
+
+Copies of an event are equal in every column, so they share a load day and the days' sums can be added up. They need
+not share a file, which is why a log that is not stored by load day has no such index.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from merchlake.functions.numbers import sums
+from merchlake.plans.stock.events import STOCK_LOG, outflow_per_sku
+from merchlake.sources.load_index import index_home
+from merchlake.sources.loads import LoadSummaries, list_loads
+from merchlake.sources.output import Output
+from merchlake.sources.tables import Source
+
+OUTFLOW_INDEX = "outflow_index"
+
+
+def refresh_outflow_index(source: Source, output: Output) -> None:
+    """Sum the shipments of the load days that are new or have changed."""
+    if list_loads(output.spark, source, STOCK_LOG).by_day:
+        _outflow_index(output).refresh(source, [STOCK_LOG])
+
+
+def indexed_outflow(spark: SparkSession, source: Source) -> DataFrame | None:
+    """`outflow_per_sku` of the whole log as it is now, opening only unindexed and changed days; None without index."""
+    home = index_home(spark, source)
+    if not home or not (index := _outflow_index(home)).covers(STOCK_LOG):
+        return None
+    loads = list_loads(spark, source, STOCK_LOG)
+    if not loads.by_day:
+        return None
+    return index.current(STOCK_LOG, loads).dropna(subset="outflow").groupBy("sku_id").agg(*sums("outflow"))
+
+
+def _outflow_index(output: Output) -> LoadSummaries:
+    columns = "sku_id bigint, outflow bigint"
+    return LoadSummaries(output, OUTFLOW_INDEX, columns, lambda _, log: outflow_per_sku(log, "load"))

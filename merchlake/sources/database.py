@@ -4,6 +4,7 @@ The tables are external: the catalog holds their names, columns and partitions,
 metastore the names last. Without one they end with the application, and publishing again brings them back.
 """
 
+import json
 import re
 from hashlib import sha256
 from typing import NamedTuple
@@ -34,6 +35,24 @@ class Buckets(NamedTuple):
         return F.pmod(F.hash(self.key), F.lit(self.count))
 
 
+class Layout(NamedTuple):
+    """A table's ``path``, the columns it is ``partitioned_by``, and the folder names of the ``partitions`` it has."""
+
+    path: str
+    partitioned_by: list[str]
+    partitions: list[str]
+
+
+def published_layout(spark: SparkSession, name: str) -> Layout | None:
+    """How a table that was published here is stored. None for any other, whose files need not tell what it holds."""
+    if DEFINITION_PROPERTY not in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+        return None
+    facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    columns = facts.get("partition_columns", [])
+    partitions = [row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()] if columns else []
+    return Layout(facts["location"], columns, partitions)
+
+
 def catalog_address(location: str) -> tuple[str, str]:
     """The database and the folder of ``catalog:<database>@<folder>``; the folder is '' if it is left out."""
     name, _, folder = location.removeprefix(CATALOG_PREFIX).partition("@")

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.text import or_empty
 from merchlake.periods import ALL_DAYS, Period
+from merchlake.sources.database import catalog_address
 from merchlake.sources.loads import LoadSummaries, list_loads
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import LOAD_DAY_COLUMNS
-from merchlake.sources.tables import Source, lake_folder, read_table
+from merchlake.sources.tables import Source, is_database, lake_folder, read_table
 
 LOAD_INDEX = "load_index"
 TIME_RANGES = "load_day string, row_cnt bigint, time_column string, first_time timestamp_ntz, last_time timestamp_ntz"
 
-# The folder that holds the index, if that is not the lake folder itself.
+# The folder that holds the index, if that is not the folder of the lake or of its database.
 INDEX_FOLDER_SETTING = "spark.merchlake.indexFolder"
 
 
@@ -27,13 +28,22 @@ def load_index(output: Output) -> LoadSummaries:
     return LoadSummaries(output, LOAD_INDEX, TIME_RANGES, _time_ranges)
 
 
+def index_home(spark: SparkSession, source: Source, index_folder: str | None = None) -> Output | None:
+    """Where jobs look for the indexes of a source; None for one whose loads cannot be listed."""
+    if is_database(source):
+        name, folder = catalog_address(source)
+        own = folder or spark.catalog.getDatabase(name).locationUri
+    else:
+        own = lake_folder(source)
+    return Output(spark, index_folder or spark.conf.get(INDEX_FOLDER_SETTING, own)) if own else None
+
+
 def read_period(
     spark: SparkSession, source: Source, table: str, period: Period, by: str, index_folder: str | None = None
 ) -> DataFrame:
     """The rows of a table whose timestamp ``by`` lies in a period, from only the loads that can hold any."""
-    in_period, lake = period.has_instant(by), lake_folder(source)
-    index = lake and load_index(Output(spark, index_folder or spark.conf.get(INDEX_FOLDER_SETTING, lake)))
-    if period == ALL_DAYS or not index or not index.covers(table):
+    in_period, home = period.has_instant(by), period != ALL_DAYS and index_home(spark, source, index_folder)
+    if not home or not (index := load_index(home)).covers(table):
         return read_table(spark, source, table).where(in_period)
 
     loads = list_loads(spark, source, table)

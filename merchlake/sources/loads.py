@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from merchlake.functions.text import or_empty
 from merchlake.operators.frames import stack
 from merchlake.operators.steps import run_all
+from merchlake.sources.database import catalog_address, published_layout
 from merchlake.sources.output import Output, partition_value
 from merchlake.sources.schemas import LOAD_DAY_COLUMNS
-from merchlake.sources.tables import Source, lake_folder, read_table, table_path
+from merchlake.sources.tables import Source, is_database, lake_folder, read_table, table_path
 
 Stamps = Mapping[str, int | None]
 
@@ -62,18 +63,42 @@ class Loads:
 
 
 def list_loads(spark: SparkSession, source: Source, table: str) -> Loads:
-    """The loads of a table. One that does not lie in a Parquet lake folder is a single load without a stamp.
+    """The loads of a table in a Parquet lake folder, or of one published here. Any other is one load without a stamp.
 
     The files are listed before the table is opened, so one that arrives in between shows as a change next time.
     """
+    if is_database(source):
+        return _published_loads(spark, source, table)
     folder = lake_folder(source)
     if folder is None:
-        return Loads(read_table(spark, source, table), F.lit(""), {"": None})
+        return _unlisted(read_table(spark, source, table))
+    days, files = _stamps(spark, table_path(folder, table), table)
+    rows = read_table(spark, source, table)
+    return _by_day(rows, table, days) if days else _by_file(rows, files)
+
+
+def _published_loads(spark: SparkSession, source: str, table: str) -> Loads:
+    """A load day counts only once the catalog knows it: until then, its files are no part of the table."""
+    name = f"{catalog_address(source)[0]}.{table}"
+    layout = published_layout(spark, name)
+    if layout is None or layout.partitioned_by not in ([], [LOAD_DAY_COLUMNS.get(table)]):
+        return _unlisted(read_table(spark, source, table))
+    days, files = _stamps(spark, layout.path, table)
+    # A session remembers a table's files, and would pair these stamps with the rows of older ones.
+    spark.catalog.refreshTable(name)
+    rows = read_table(spark, source, table)
+    if not layout.partitioned_by:
+        return _by_file(rows, files)
+    known = (partition_value(partition.partition("=")[2]) for partition in layout.partitions)
+    return _by_day(rows, table, {day: days.get(day) for day in known})
+
 
-    day_column = LOAD_DAY_COLUMNS.get(table)
-    day_folder = F.regexp_extract("file_path", rf"/{table}\.parquet/(?:[^/]+/)*{day_column}=([^/]+)/", 1)
+def _stamps(spark: SparkSession, path: str, table: str) -> tuple[Stamps, Stamps]:
+    """The stamps of the load days under a table's path, and those of the files that lie in none."""
+    in_day_folder = rf"/{table}(?:\.parquet)?/(?:[^/]+/)*{LOAD_DAY_COLUMNS.get(table)}=([^/]+)/"
+    day_folder = F.regexp_extract("file_path", in_day_folder, 1)
     listing = (
-        spark.read.load(table_path(folder, table), "binaryFile", recursiveFileLookup=True)
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         .select("_metadata.*")
         # Spark sizes tasks by the bytes of the files, of which none is read here.
         .coalesce(spark.sparkContext.defaultParallelism)
@@ -81,10 +106,20 @@ def list_loads(spark: SparkSession, source: Source, table: str) -> Loads:
         .agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")))
         .collect()
     )
-    rows = read_table(spark, source, table)
-    if days := {partition_value(unquote(day)): stamp for day, _, stamp in listing if day}:
-        return Loads(rows, or_empty(day_column), days, by_day=True)
-    return Loads(rows, F.col("_metadata.file_path"), {file: stamp for _, file, stamp in listing})
+    days = {partition_value(unquote(day)): stamp for day, _, stamp in listing if day}
+    return days, {file: stamp for day, file, stamp in listing if not day}
+
+
+def _by_day(rows: DataFrame, table: str, stamps: Stamps) -> Loads:
+    return Loads(rows, or_empty(LOAD_DAY_COLUMNS[table]), stamps, by_day=True)
+
+
+def _by_file(rows: DataFrame, stamps: Stamps) -> Loads:
+    return Loads(rows, F.col("_metadata.file_path"), stamps)
+
+
+def _unlisted(rows: DataFrame) -> Loads:
+    return Loads(rows, F.lit(""), {"": None})
 
 
 @dataclass(frozen=True)
@@ -108,6 +143,14 @@ class LoadSummaries:
         """Whether a table has ever been summarised here."""
         return table in self.output.partitions(self.name, "table_name")
 
+    def current(self, table: str, loads: Loads) -> DataFrame:
+        """A table's summaries as a `refresh` would leave them. It reads the same loads, but stores nothing."""
+        stored = self.read().where(F.col("table_name") == table)
+        stamps = stored.select("load", "stamp").distinct().collect()
+        unchanged = [load for load, stamp in stamps if loads.still_has(load, stamp)]
+        fresh = self.summarise(table, loads.without(unchanged).withColumn("load", loads.key))
+        return stored.where(F.col("load").isin(unchanged)).select(*fresh.columns).unionByName(fresh)
+
     def refresh(self, source: Source, tables: Sequence[str]) -> dict[str, Changes]:
         """Read the added and replaced loads of some tables, forget the removed ones, and tell which these were.
 

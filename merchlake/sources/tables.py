@@ -59,6 +59,11 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.select(*(typed(declared).alias(declared.name) for declared in StructType.fromDDL(SCHEMAS[name])))
 
 
+def is_database(source: Source) -> bool:
+    """Whether a source is a database of Spark's catalog."""
+    return isinstance(source, str) and source.startswith(CATALOG_PREFIX)
+
+
 def lake_folder(source: Source) -> str | None:
     """The folder of a source that is one of Parquet tables."""
     if isinstance(source, Mapping) or source.startswith((CATALOG_PREFIX, CSV_PREFIX)):

@@ -10,8 +10,11 @@ from merchlake.jobs import JOBS
 from merchlake.operators.steps import run_all
 from merchlake.periods import Period
 from merchlake.plans.lake.indexing import index_loads
-from merchlake.plans.stock.events import STOCK_LOG, stock_log
+from merchlake.plans.lake.publishing import publish_lake
+from merchlake.plans.stock.backcalc import ledger_backcalc_sku
+from merchlake.plans.stock.events import STOCK_LOG, outflow_per_sku, stock_log
 from merchlake.plans.stock.log_index import append_stock_events, stock_log_load_index
+from merchlake.plans.stock.outflow_index import indexed_outflow
 from merchlake.sources.load_index import INDEX_FOLDER_SETTING, LOAD_INDEX, read_period
 from merchlake.specs import spec_sql
 from tests.executions import files_opened
@@ -38,6 +41,11 @@ def refresh(spark, lake, out=None):
     return report(out or lake, LOAD_INDEX)[STOCK_LOG]
 
 
+def refresh_published(spark, named):
+    entries = index_loads(spark, named, out=named, tables=[STOCK_LOG])
+    return rows(entries.where("time_column = 'updated_at'"), "load_day", "row_cnt")
+
+
 def ids(log):
     return [row[0] for row in rows(log, "id")]
 
@@ -112,6 +120,58 @@ def test_a_table_without_load_days_is_pruned_by_file_with_an_index_kept_elsewher
     assert files_opened(read_period(session, lake, "warehouse_item_ro", WEEK, "completed_at")) == 0
 
 
+def test_a_published_lake_is_pruned_and_follows_what_the_catalog_knows(spark, lake, tmp_path, database):
+    events = [*map(noon, range(20, 32)), noon(24, dt="") | dict(id=50), noon(1, dt="a b+c%41=:")]
+    folder, named = by_load_day(lake(stock_usage_ro=events), tmp_path / "a 100%41 lake"), f"catalog:{database}"
+    publish_lake(spark, folder, out=named, buckets=2)
+    assert len(refresh_published(spark, named)) == 14
+    assert files_opened(stock_log(spark, named, WEEK)) == 8
+
+    write_load(folder, STOCK_LOG, "2026-03-20", [noon(25) | dict(id=51)], file="part-late")
+    write_load(folder, STOCK_LOG, "2026-04-30", [noon(25) | dict(id=52)])
+    assert ids(stock_log(spark, named, WEEK)) == [*range(23, 30), 50, 51]
+    assert len(refresh_published(spark, named)) == 14
+    spark.sql(f"REPAIR TABLE {database}.{STOCK_LOG}")
+
+    assert ids(stock_log(spark, named, WEEK)) == [*range(23, 30), 50, 51, 52]
+
+
+def test_a_published_file_is_pruned_and_someone_elses_table_never_is(spark, lake, database):
+    named = f"catalog:{database}"
+    publish_lake(spark, lake(stock_usage_ro=[noon(2)]), out=named, buckets=2)
+    assert refresh_published(spark, named) == [("2026-03-02", 1)]
+    assert files_opened(stock_log(spark, named, WEEK)) == 0
+
+    spark.sql(f"DROP TABLE {database}.{STOCK_LOG}")
+    stock_log(spark, lake(stock_usage_ro=[noon(2)])).write.saveAsTable(f"{database}.{STOCK_LOG}")
+    refresh_published(spark, named)
+    stock_log(spark, lake(stock_usage_ro=[noon(24)])).write.insertInto(f"{database}.{STOCK_LOG}")
+
+    assert ids(stock_log(spark, named, WEEK)) == [24]
+
+
+def test_all_time_outflow_is_right_however_old_the_index_is(spark, month):
+    assert indexed_outflow(spark, month) is None
+    write_load(month, STOCK_LOG, "2026-03-04", [event(4, "2026-03-04 03:00", 0, 9)])
+    refresh(spark, month)
+    write_load(month, STOCK_LOG, "2026-03-01", [noon(1), event(40, "2026-03-01 03:00", 5, 0)], file="part-late")
+    write_load(month, STOCK_LOG, "", [event(41, "2026-03-01 03:00", 3, 0, sku_id=2)])
+    Path(month, f"{STOCK_LOG}.parquet", "dt=2026-03-02", "part-0.parquet").unlink()
+    from_all_events = rows(outflow_per_sku(stock_log(spark, month)))
+    for day in range(3, 32):
+        spoil_unnoticed(data_files(month, f"{STOCK_LOG}.parquet/dt=2026-03-{day:02}"))
+
+    assert rows(indexed_outflow(spark, month)) == from_all_events == [(1, 29 + 5), (2, 3)]
+
+
+def test_a_log_whose_copies_can_lie_in_different_loads_has_no_outflow_index(spark, tmp_path):
+    for file in "ab":
+        write_rows(tmp_path / f"{STOCK_LOG}.parquet" / f"{file}.parquet", STOCK_LOG, [noon(1)])
+    refresh(spark, str(tmp_path))
+
+    assert indexed_outflow(spark, str(tmp_path)) is None
+
+
 def test_the_report_counts_copies_as_rows_but_not_as_events(spark, lake, out):
     around = [noon(1, dt="around"), noon(31, dt="around")]
     append_stock_events(spark, lake(stock_usage_ro=[noon(2), noon(24, dt=""), noon(24, dt=""), around[0]]), out=out)
@@ -139,3 +199,9 @@ def test_period_jobs_give_the_same_rows_without_opening_earlier_load_days(spark,
     for name, found in run_all(spark, lambda name: JOBS[name](spark, lake).collect(), jobs).items():
         assert_same_rows(found, run_sql(flat, spec_sql(name))[1])
     assert_same_rows(*(JOBS["ledger_movement_detail"](spark, source, period=WEEK).collect() for source in (lake, flat)))
+    ledger = ledger_backcalc_sku(spark, lake, period=WEEK).collect()
+    _, all_days = run_sql(flat, spec_sql("ledger_backcalc_sku"))
+    assert_same_rows(ledger, (row for row in all_days if WEEK.includes(row[0])))
+    partner = next(row.biz_partner_id for row in ledger if row.bom_req_qty and row.biz_partner_id)
+    own = ledger_backcalc_sku(spark, lake, period=WEEK, partner_id=partner).collect()
+    assert_same_rows(own, (row for row in ledger if row.biz_partner_id == partner))
