@@ -3,49 +3,92 @@
 Changes are found in two steps. A listing shows which loads have other files than before, and only those are read.
 Their rows are then hashed and summed by the day that they count for. So files that were merely compacted or exported
 again change no digest, and a corrected row changes only that of its own day.
+
+Master records have no day, and some change every day. So the same pass notes which artists, projects and countries
+each day refers to, and a day's digest takes in just what the mart looks up for those.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlake.functions.days import load_day
+from merchlake.operators.frames import stack
 from merchlake.plans.orders.book import SALES_TABLES, OrderBook
+from merchlake.plans.orders.master_data import artist_partner_names, project_business_models
 from merchlake.sources.loads import LoadSummaries
 from merchlake.sources.output import Output
 from merchlake.sources.tables import Source
 
-MART_INPUTS = "_order_mart_inputs"
-DATED_TABLES = (*SALES_TABLES, "claim_line_ro")
+MART_INPUTS, INPUT_COLUMNS = "_order_mart_sources", "day string, reference string, digest decimal(38,0)"
+DATED_TABLES, MASTER = (*SALES_TABLES, "claim_line_ro"), "master_ro"
 
-# Master records have no day: any of them can be named by the lines of every day.
-EVERY_DAY = ""
+# The columns by which the mart looks up master data, and the kind of record that each refers to.
+REFERRING = {
+    "payment_ro": {"user_country": "country"},
+    "order_line_ro": {"artist_id": "artist", "project_id": "project", "receiver_country": "country"},
+}
+
+# Stands in place of a reference beside the digest of a day's own rows.
+OWN_ROWS = ""
 
 TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def input_digests(source: Source, output: Output) -> dict[str, str]:
     """The digest of every day with a payment, by ISO day. Other days have no mart rows, whatever else they hold."""
-    summaries = LoadSummaries(output, MART_INPUTS, "day string, digest decimal(38,0)", _digest_per_day)
-    summaries.refresh(source, [*DATED_TABLES, "master_ro"])
+    summaries = LoadSummaries(output, MART_INPUTS, INPUT_COLUMNS, _inputs_per_day)
+    summaries.refresh(source, DATED_TABLES)
+    inputs, is_own = summaries.read().dropna(subset="day"), F.col("reference") == OWN_ROWS
+    referred = inputs.where(~is_own).select(F.lit(MASTER).alias("table_name"), "day", "reference").distinct()
+    looked_up = referred.join(_master_digests(output.spark, source), "reference")
     # One row per table and day.
-    totals = summaries.read().dropna(subset="day").groupBy("table_name", "day").sum("digest").collect()
+    totals = stack([inputs.where(is_own), looked_up]).groupBy("table_name", "day").sum("digest").collect()
     digests = {(table, day): digest for table, day, digest in totals}
-    master = digests.get(("master_ro", EVERY_DAY))
     return {
-        day: " ".join(map(str, [*(digests.get((table, day)) for table in DATED_TABLES), master]))
+        day: " ".join(str(digests.get((table, day))) for table in (*DATED_TABLES, MASTER))
         for paid_in, day in digests
         if paid_in == "payment_ro"
     }
 
 
-def _digest_per_day(table: str, rows: DataFrame) -> DataFrame:
-    # A hash of the columns themselves skips nulls, and would miss a value that moves into an empty neighbour.
-    content = F.to_json(F.struct(*(name for name in rows.columns if name != "load")), TO_THE_MICROSECOND)
+def _inputs_per_day(table: str, rows: DataFrame) -> DataFrame:
+    """Per load and day, the digest of its rows and one row for each master record that they refer to."""
+    content = _content_hash(name for name in rows.columns if name != "load")
+    references = (_reference(kind, column) for column, kind in REFERRING.get(table, {}).items())
     return (
         _with_days_fed(table, rows)
-        .groupBy("load", F.col("dt").cast("string").alias("day"))
-        .agg(F.sum(F.xxhash64(content).cast("decimal(28,0)")).alias("digest"))
+        .withColumn("digest", content)
+        .withColumn("reference", F.explode(F.array(F.lit(OWN_ROWS), *references)))
+        .dropna(subset="reference")
+        .groupBy("load", F.col("dt").cast("string").alias("day"), "reference")
+        .agg(F.sum(F.when(F.col("reference") == OWN_ROWS, F.col("digest"))).alias("digest"))
+    )
+
+
+def _master_digests(spark: SparkSession, source: Source) -> DataFrame:
+    """A digest of what the mart finds under each reference; so a mall counts for its partner's artists."""
+    lookups = (
+        ("artist", "artist_id", artist_partner_names(spark, source)),
+        ("project", "project_id", project_business_models(spark, source)),
+        ("country", "code", OrderBook(spark, source).countries),
     )
+    found = stack(
+        rows.select(_reference(kind, key).alias("reference"), _content_hash(rows.columns).alias("digest"))
+        for kind, key, rows in lookups
+    )
+    return found.groupBy("reference").agg(F.sum("digest").alias("digest"))
+
+
+def _reference(kind: str, key: str) -> Column:
+    """Null for a null key, which finds nothing."""
+    return F.concat(F.lit(f"{kind} "), F.col(key).cast("string"))
+
+
+def _content_hash(columns: Iterable[str]) -> Column:
+    # A hash of the columns themselves skips nulls, and would miss a value that moves into an empty neighbour.
+    return F.xxhash64(F.to_json(F.struct(*columns), TO_THE_MICROSECOND)).cast("decimal(28,0)")
 
 
 def _with_days_fed(table: str, rows: DataFrame) -> DataFrame:
@@ -58,6 +101,4 @@ def _with_days_fed(table: str, rows: DataFrame) -> DataFrame:
             return book.orders
         case "order_line_ro":
             return book.lines
-        case "claim_line_ro":
-            return rows.withColumn("dt", F.explode(F.array(*(F.date_add(load_day(), days) for days in (-1, 0, 1)))))
-    return rows.withColumn("dt", F.lit(EVERY_DAY))
+    return rows.withColumn("dt", F.explode(F.array(*(F.date_add(load_day(), days) for days in (-1, 0, 1)))))

@@ -9,6 +9,7 @@ import pytest
 
 from merchlake.functions.numbers import with_doubles
 from merchlake.periods import Period, ScatteredDays
+from merchlake.plans.lake.publishing import publish_lake
 from merchlake.plans.orders.mart_store import (
     MART,
     order_mart,
@@ -21,9 +22,10 @@ from merchlake.plans.orders.restatement import RESTATEMENT, order_mart_restateme
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
 from merchlake.sources.tables import read_table
+from merchlake.specs import spec_sql
 from tests.failures import stopping_at
 from tests.lakes import by_load_day, line, order, payment, spoil_unnoticed, write_lake, write_load, write_rows
-from tests.results import assert_same_rows, data_files, report, rows, stored
+from tests.results import assert_same_rows, data_files, report, rows, run_sql, stored
 
 DAYS = (10, 11, 12, 20, 21)
 
@@ -91,8 +93,55 @@ def test_only_changed_rows_make_a_day_stale(spark, shop, out):
     write_load(shop, "claim_line_ro", "20260319", [dict(order_id=20, updated_at=at(18))])
     assert stale(spark, shop, out) == [10, 12, 20, 21]
 
-    write_rows(Path(shop, "master_ro.parquet"), "master_ro", [dict(kind="country", code="KR", name="Korea")])
-    assert stale(spark, shop, out) == list(DAYS)
+
+def test_changed_master_data_makes_just_the_days_stale_that_refer_to_it(spark, lake, out):
+    def mall(name):
+        return dict(kind="mall", bizpartnerid=1, profile="prod", i18n=[f'{{"type": "EN", "text": "{name}"}}'])
+
+    master = {
+        1: dict(kind="artist", name="Moon", bizpartnerid=1),
+        2: mall("Old name"),
+        3: dict(kind="contract_project", name="Tour", subprojects=['{"contractId": 4}']),
+        4: dict(kind="contract", businessmodeltype="CO"),
+        5: dict(kind="country", code="KR", name="Korea"),
+    }
+    tables = sales()
+    references = [dict(artist_id=1), dict(project_id=3), dict(receiver_country="KR"), dict(artist_id=3)]
+    for sold, reference in zip(tables["order_line_ro"], references):
+        sold.update(reference)
+    tables["payment_ro"][-1]["user_country"] = "KR"
+    source = lake(**tables)
+
+    def stale_with(changes):
+        records = [record | {"_id": key} for key, record in (master | changes).items() if record]
+        write_rows(Path(source, "master_ro.parquet"), "master_ro", records)
+        return stale(spark, source, out)
+
+    assert stale_with({}) == list(DAYS)
+    refresh_order_mart(spark, source, out=out)
+
+    assert stale_with({6: dict(kind="country", code="JP", name="Japan"), 7: dict(kind="artist", name="New")}) == []
+    assert stale_with({2: mall("New name")}) == [10]
+    assert stale_with({4: dict(kind="contract", businessmodeltype="LI")}) == [11]
+    assert stale_with({5: None}) == stale_with({6: master[5]}) == [12, 21]
+    assert stale_with({2: mall("New name"), 3: dict(kind="artist", name="Late", bizpartnerid=1)}) == [10, 11, 20]
+    assert_same_rows(order_mart(spark, source, out=out).collect(), run_sql(source, spec_sql("order_mart"))[1])
+
+
+def test_a_mart_over_the_published_lake_reads_only_the_loads_that_were_copied_again(spark, tmp_path, out, database):
+    lake = by_load_day(write_lake(tmp_path / "flat", **sales()), tmp_path / "lake")
+    named = f"catalog:{database}@{tmp_path}/the buckets"
+    publish_lake(spark, lake, out=named, buckets=2)
+    refresh_order_mart(spark, named, out=out)
+    write_load(lake, "orders_ro", "20260321", [order(21, at(21), base_currency_payment_amount=300)])
+    publish_lake(spark, lake, out=named, buckets=2)
+    distant = list(tmp_path.glob("the buckets/*/log_date=2026031?/part-*"))
+    spoil_unnoticed(distant)
+
+    totals = refresh_order_mart(spark, named, out=out)
+
+    assert len(distant) == 9
+    assert rows(totals, "completed_dt", "pay_amt") == [("2026-03-21", 300)]
 
 
 def test_a_table_in_a_single_file_is_compared_day_by_day(spark, lake, out):
