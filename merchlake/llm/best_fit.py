@@ -18,6 +18,7 @@ from merchlake.functions.numbers import total
 from merchlake.llm.arrays import binaries, bytes_of, lists, offsets_of, ranges, structs
 from merchlake.llm.bins import swap_search
 from merchlake.llm.columns import BatchFunction, in_chunks, text_or_empty
+from merchlake.llm.frames import in_turns
 from merchlake.llm.tokenizer import DocumentTokenizer
 from merchlake.llm.word_cuts import TOKEN
 from merchlake.operators.frames import stack
@@ -124,10 +125,9 @@ def _search(places: DataFrame, capacity: int, pool_pieces: int, scratch: str) ->
             break
         settled.append(places.where(~is_underfull))
         pools, searched = math.ceil(open_pieces / pool_pieces), open_sequences
-        pool = F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), F.lit(pools)).cast("int")
-        # One task per pool: left to itself, Spark would merge them, as they are small in bytes though not in work.
-        dealt = places.where(is_underfull).withColumn("pool", pool).repartitionById(pools, "pool")
-        places = materialize(dealt.groupBy("pool").applyInArrow(search_pool, PLACES), scratch)
+        pool = F.pmod(F.xxhash64("sequence_id", F.lit(len(settled))), F.lit(pools))
+        dealt = in_turns(places.where(is_underfull).withColumn("pool", pool), "pool", pools)
+        places = materialize(dealt.applyInArrow(search_pool, PLACES), scratch)
     return stack([*settled, places])
 
 

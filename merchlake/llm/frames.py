@@ -1,8 +1,8 @@
-"""Joins and samples whose cost stays bounded whatever the corpus looks like."""
+"""Joins, groups and samples whose cost stays bounded whatever the corpus looks like."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from merchlake.operators.skew import find_hot_keys
@@ -22,6 +22,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, along: Sequence[str])
     return find_hot_keys(rows, key).renamed(key, along).join(rows, lookup, "left")
 
 
+def in_turns(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by a ``number`` below ``groups``, for groups that are small in bytes but not in work.
+
+    They go to the tasks in turn, since a hash would pile some up and Spark would merge the rest. A task takes several,
+    one at a time, once they outnumber the cores and the shuffle partitions; so the shuffle does not widen with them.
+    """
+    spark = rows.sparkSession
+    tasks = min(groups, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def lottery(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but is the same for the same values in every run and retry."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -4,7 +4,7 @@ Negatives that outscore a positive are often mislabelled, and far weaker ones te
 those within a band below its own score. Vectors are quantised to whole numbers, which makes scores and ties exact.
 
 Positives and negatives are found by the same exact search. Anchors and rows are dealt into blocks of bounded size.
-Each pair of blocks is one task, in which segment summaries rule out most pairs (see `merchlake.llm.segment_search`)
+Each pair of blocks is one cell, in which segment summaries rule out most pairs (see `merchlake.llm.segment_search`)
 and only the best few hits of each anchor come out. The summaries are made in the task, where they cost next to
 nothing beside the search, because they are larger than the vectors and would swell the shuffle.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from merchlake.llm.frames import in_turns
 from merchlake.llm.segment_search import HIGHEST, LOWEST, Bands, Summarised, best_in_bands
 from merchlake.sources.scratch import materialize, working_folder
 
@@ -124,14 +125,11 @@ class _Grid:
         return hits.withColumn("rank", F.row_number().over(in_band)).where(F.col("rank") <= count)
 
     def _dealt(self, rows: DataFrame, anchor_block: Column, row_block: Column) -> GroupedData:
-        """Cells are small in bytes but not in work, so they go to the partitions in turn: a hash would pile some up."""
         placed = rows.select("*", anchor_block.alias("anchor_block"), row_block.alias("row_block"))
         cell = F.col("anchor_block").cast("long") * self.row_blocks + F.col("row_block")
-        most = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.row_blocks)
-        tasks = min(self.row_blocks * self.anchor_blocks, most)
-        dealt = placed.select(*rows.columns, cell.alias("cell"), (cell % tasks).cast("int").alias("task"))
+        dealt = placed.select(*rows.columns, cell.alias("cell"))
         # Both sides come from one table, and need columns of their own to be told apart.
-        return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "cell")
+        return in_turns(dealt.toDF(*dealt.columns), "cell", self.row_blocks * self.anchor_blocks)
 
 
 def _own_block(blocks: int) -> Column:
