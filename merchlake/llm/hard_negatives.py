@@ -141,7 +141,8 @@ def _every_block(blocks: int) -> Column:
 
 
 def _search_cell(anchors: pa.Table, rows: pa.Table, scale: int, same_label: bool, count: int) -> pa.Table:
-    rows, labels = rows.sort_by("id"), pc.unique(anchors["label"])
+    # Anchors of one label share tiles, so the rows that none of them may take drop out before any bound is computed.
+    anchors, rows, labels = anchors.sort_by("label"), rows.sort_by("id"), pc.unique(anchors["label"])
     width = max(1, *(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (anchors, rows)))
 
     def summarised(side: pa.Table) -> Summarised:

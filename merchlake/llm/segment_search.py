@@ -19,8 +19,6 @@ ROUNDING_SLACK = 1e-9
 # Tiles start small, so that the first scores raise the bar early.
 TILE_ANCHORS, FIRST_TILE_ROWS, TILE_ROWS = 256, 128, 2048
 
-NUMBERS_AT_ONCE = 1 << 18
-
 # Doubles hold all whole numbers up to here, with room to spare.
 EXACT_IN_DOUBLES = 2.0**52
 
@@ -77,8 +75,12 @@ def best_in_bands(anchors: Summarised, bands: Bands, rows: Summarised, same_labe
         for tile in _growing_tiles(len(rows.ids)):
             eligible = (anchors.labels[group, None] == rows.labels[tile]) == same_label
             eligible &= anchors.ids[group, None] != rows.ids[tile]
-            left, right = _survivors(anchors, group, rows, tile, eligible, floors.min(axis=1), ceilings.max(axis=1))
+            lowest, highest = floors.min(axis=1), ceilings.max(axis=1)
+            left, right = _survivors(anchors, group, rows, tile, eligible, lowest, highest)
             left, right, scores = exact_scores(anchors, left, rows, right)
+            # Most scores miss all of their anchor's bands, which one test shows.
+            near = np.flatnonzero((lowest[left - first] <= scores) & (scores <= highest[left - first]))
+            left, right, scores = left[near], right[near], scores[near]
             band, pair = np.nonzero((floors[left - first].T <= scores) & (scores <= ceilings[left - first].T))
             best, ranks = _leaders(np.vstack([best, np.c_[left[pair], band, right[pair], scores[pair]]]), count)
             # A band that is full takes nothing below its last hit any more.
@@ -93,10 +95,10 @@ def exact_scores(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Those pairs of positions whose score fits into 64 bits, with that score."""
     scores, fits = np.zeros(len(left), np.int64), anchors.norms[left] * rows.norms[right] < EXACT_IN_DOUBLES
-    ordinary, step = np.flatnonzero(fits), max(NUMBERS_AT_ONCE // rows.vectors.shape[1], 1)
-    for start in range(0, len(ordinary), step):
-        pairs = ordinary[start : start + step]
-        scores[pairs] = np.vecdot(anchors.vectors[left[pairs]], rows.vectors[right[pairs]])
+    ordinary = np.flatnonzero(fits)
+    # An anchor's pairs follow each other, and are scored by one product without a copy of its vector for each.
+    for pairs in np.split(ordinary, np.flatnonzero(np.diff(left[ordinary], prepend=-1)))[1:]:
+        scores[pairs] = rows.vectors.take(right[pairs], axis=0) @ anchors.vectors[left[pairs[0]]]
     for pair in np.flatnonzero(~fits):
         score = sum(int(x) * int(y) for x, y in zip(anchors.vectors[left[pair]], rows.vectors[right[pair]]))
         if LOWEST <= score <= HIGHEST:
