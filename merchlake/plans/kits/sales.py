@@ -9,7 +9,7 @@ from merchlake.functions.numbers import rounded_ratio
 from merchlake.operators.frames import stack
 from merchlake.operators.skew import find_hot_keys
 from merchlake.periods import Period
-from merchlake.plans.orders.book import sold_lines
+from merchlake.plans.lake.totals import sales_until
 from merchlake.plans.stock.events import daily_movements, distinct_events, outflow_per_sku, shipments, stock_log
 from merchlake.plans.stock.skus import bill_of_materials, live_skus, mapped_skus
 from merchlake.sources.tables import Source
@@ -110,10 +110,9 @@ def bom_lookup(
 
 
 def _kit_facts(spark: SparkSession, source: Source, period: Period) -> DataFrame:
-    sold = sold_lines(spark, source).where(Period(last=period.last).has_instant("created_at"))
     return (
         mapped_skus(spark, source, "biz_partner_id", "barcode", "sku_nm", "sku_code")
-        .join(sold.groupBy("sku_id").agg(F.sum("quantity")), "sku_id", "full")
+        .join(sales_until(spark, source, period.last), "sku_id", "full")
         .toDF("kit_id", "biz_partner_id", "parent_barcode", "parent_sku_nm", "parent_sku_code", "cumul_sales")
     )
 

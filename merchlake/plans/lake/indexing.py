@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.plans.stock.events import STOCK_LOG
-from merchlake.plans.stock.outflow_index import refresh_outflow_index
+from merchlake.plans.lake.totals import SHIPPED, SOLD
 from merchlake.sources.load_index import LOAD_INDEX, load_index
 from merchlake.sources.output import Output
 from merchlake.sources.tables import Source
 
 # The tables that jobs cut to a period by a timestamp alone.
-INDEXED_TABLES = (STOCK_LOG, "delivery_item_ro", "warehouse_item_ro")
+INDEXED_TABLES = ("stock_usage_ro", "delivery_item_ro", "warehouse_item_ro", "order_line_ro")
 
 
 def refresh_index(source: Source, output: Output, tables: Sequence[str]) -> DataFrame:
@@ -28,11 +27,12 @@ def index_loads(
 ) -> DataFrame:
     """Index the times in each load of the large tables, so that jobs for a period open only the loads they need.
 
-    Only new and changed loads are read. Of the stock log, each load day's outflow per SKU is kept as well. Jobs find
+    Only new and changed loads are read. The units that each SKU shipped and sold in them are kept as well. Jobs find
     the index if ``out`` is the source itself, or is named in the setting ``spark.merchlake.indexFolder``. Their results
     never depend on how old it is.
     """
     output = Output(spark, out)
-    if STOCK_LOG in tables:
-        refresh_outflow_index(source, output)
+    for totals in (SHIPPED, SOLD):
+        if totals.table in tables:
+            totals.refresh(source, output)
     return refresh_index(source, output, tables)

@@ -18,6 +18,9 @@ from merchlake.sources.tables import Source, read_table
 # A payment attempt that went through, even if it was cancelled later. A null status fails the test.
 IS_PAID = "status <> 'REQUESTED'"
 
+# An order line that counts as a sale outside the mart.
+IS_SOLD = "status IN ('COMPLETED', 'CONFIRMED') AND deleted_at IS NULL"
+
 SALES_TABLES = ("payment_ro", "orders_ro", "order_line_ro")
 
 # The properties that each take a small Spark job: those for matching payments, and those for the whole mart.
@@ -27,11 +30,7 @@ MART_PROBES = (*MATCHING_PROBES, "hot_in_claims", "bundles_stay_in_orders")
 
 def sold_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines that count as sales outside the mart, with their id as ``order_line_id``."""
-    return (
-        read_table(spark, source, "order_line_ro")
-        .where("status IN ('COMPLETED', 'CONFIRMED') AND deleted_at IS NULL")
-        .withColumnRenamed("id", "order_line_id")
-    )
+    return read_table(spark, source, "order_line_ro").where(IS_SOLD).withColumnRenamed("id", "order_line_id")
 
 
 def last_closed_day(spark: SparkSession, source: Source, since: date) -> date:

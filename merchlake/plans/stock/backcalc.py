@@ -11,6 +11,7 @@ from merchlake.defaults import REVIEW_WEEK
 from merchlake.functions.numbers import or_zero, sums, total
 from merchlake.operators.frames import stack
 from merchlake.periods import ALL_DAYS, Period
+from merchlake.plans.lake.totals import indexed_outflow
 from merchlake.plans.stock.events import (
     BALANCED_MOVEMENTS,
     MOVEMENTS,
@@ -21,7 +22,6 @@ from merchlake.plans.stock.events import (
     stock_log,
     stock_per_sku,
 )
-from merchlake.plans.stock.outflow_index import indexed_outflow
 from merchlake.plans.stock.skus import DESCRIPTION, bom_type, kit_roles, mapped_skus, only_skus
 from merchlake.sources.output import Output
 from merchlake.sources.tables import Source

@@ -11,10 +11,10 @@ from merchlake.operators.steps import run_all
 from merchlake.periods import Period
 from merchlake.plans.lake.indexing import index_loads
 from merchlake.plans.lake.publishing import publish_lake
+from merchlake.plans.lake.totals import indexed_outflow, sales_until
 from merchlake.plans.stock.backcalc import ledger_backcalc_sku
 from merchlake.plans.stock.events import STOCK_LOG, outflow_per_sku, stock_log
 from merchlake.plans.stock.log_index import append_stock_events, stock_log_load_index
-from merchlake.plans.stock.outflow_index import indexed_outflow
 from merchlake.sources.load_index import INDEX_FOLDER_SETTING, LOAD_INDEX, read_period
 from merchlake.specs import spec_sql
 from tests.executions import files_opened
@@ -172,6 +172,25 @@ def test_a_log_whose_copies_can_lie_in_different_loads_has_no_outflow_index(spar
     assert indexed_outflow(spark, str(tmp_path)) is None
 
 
+def test_sales_up_to_any_day_open_only_the_loads_that_have_changed(spark, tmp_path):
+    def sale(at, quantity, **others):
+        return dict(created_at=f"2026-03-{at}", sku_id=1, quantity=quantity, status="CONFIRMED") | others
+
+    lake, lines = str(tmp_path), "order_line_ro"
+    write_load(lake, lines, "20260301", [sale("01 14:59:59.999999", 1), sale("01 15:00", 2)])
+    write_load(lake, lines, "20260302", [sale("02 03:00", 4)])
+    write_load(lake, lines, "20260303", [sale("03 03:00", 8, status="FAILED")])
+    write_load(lake, lines, "junk", [sale("03 03:00", 16), sale("03 03:00", 5, sku_id=None)])
+    index_loads(spark, lake, out=lake, tables=[lines])
+    spoil_unnoticed(data_files(lake, f"{lines}.parquet"))
+    write_load(lake, lines, "20260302", [sale("02 03:00", 4, deleted_at="2026-03-09 03:00")])
+    write_load(lake, lines, "20260307", [sale("01 03:00", 32)])
+
+    assert rows(sales_until(spark, lake, date(2026, 3, 1))) == [(1, 1 + 32)]
+    assert rows(sales_until(spark, lake, date(2026, 3, 2))) == [(1, 1 + 32 + 2)]
+    assert rows(sales_until(spark, lake, None)) == [(1, 1 + 32 + 2 + 16), (None, 5)]
+
+
 def test_the_report_counts_copies_as_rows_but_not_as_events(spark, lake, out):
     around = [noon(1, dt="around"), noon(31, dt="around")]
     append_stock_events(spark, lake(stock_usage_ro=[noon(2), noon(24, dt=""), noon(24, dt=""), around[0]]), out=out)
