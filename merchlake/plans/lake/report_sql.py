@@ -15,14 +15,13 @@ from merchlake.plans.stock import backcalc, journals, skus
 from merchlake.sources.schemas import SCHEMAS
 from merchlake.sources.tables import Source, read_table
 
+WORK_ORDERS = (work_orders.work_order_shipped, work_orders.work_order_components, work_orders.work_order_kits)
 PERIOD_REPORTS = (
     backcalc.ledger_backcalc_sku,
     backcalc.ledger_backcalc_partner,
     backcalc.ledger_period_statement,
     journals.ledger_movement_detail,
-    work_orders.work_order_shipped,
-    work_orders.work_order_components,
-    work_orders.work_order_kits,
+    *WORK_ORDERS,
     sales.bom_lookup,
     sales.component_demand,
     paid_lines.paid_order_lines,
@@ -42,6 +41,7 @@ def report_sql(
     statement: str,
     period: Period = REVIEW_WEEK,
     partner_id: str | int | None = None,
+    date_basis: str = "started_at",
     parameters: Mapping[str, object] = MappingProxyType({}),
 ) -> DataFrame:
     """Run your own query, in which the ledgers, work orders and other reports of a period are tables.
@@ -49,7 +49,8 @@ def report_sql(
     A report goes by the name of its job, and a lake table by its own. The query may use ``:first_day``, ``:last_day``,
     ``:partner_id`` and any further ``parameters``; Spark binds them as values, so none can change the query. Reports
     hold all partners, so that a figure can be set against everyone's. ``:partner_id`` is null if the partner is missing
-    or empty: choose rows with ``:partner_id IS NULL OR biz_partner_id = :partner_id``.
+    or empty: choose rows with ``:partner_id IS NULL OR biz_partner_id = :partner_id``. ``date_basis`` names the time
+    of a delivery by which the work orders count it.
 
     The query and its reports are optimised as one plan. The names exist for this query alone, so any number of queries
     for different periods can share a session.
@@ -62,7 +63,7 @@ def report_sql(
     }
     if taken := sorted(values.keys() & parameters):
         raise ValueError(f"{', '.join(taken)} can be set only through the period and the partner")
-    tables = _mentioned_tables(spark, source, statement, period)
+    tables = _mentioned_tables(spark, source, statement, period, date_basis)
     query = statement.strip().removesuffix(";")
     if tables:
         # Spark fills in a passing view for each pair of braces, so those of the query itself are doubled.
@@ -71,11 +72,17 @@ def report_sql(
     return spark.sql(query, values | dict(parameters), **tables)
 
 
-def _mentioned_tables(spark: SparkSession, source: Source, statement: str, period: Period) -> dict[str, DataFrame]:
+def _mentioned_tables(
+    spark: SparkSession, source: Source, statement: str, period: Period, date_basis: str
+) -> dict[str, DataFrame]:
     """Some reports sample their tables while they are planned, so only those whose name occurs are built."""
     words = set(re.findall(r"\w+", statement.lower()))
+    options = {
+        **dict.fromkeys(TIMELESS_REPORTS, {}),
+        **dict.fromkeys(PERIOD_REPORTS, {"period": period}),
+        **dict.fromkeys(WORK_ORDERS, {"period": period, "date_basis": date_basis}),
+    }
     return {
-        **{job.__name__: job(spark, source, period=period) for job in PERIOD_REPORTS if job.__name__ in words},
-        **{job.__name__: job(spark, source) for job in TIMELESS_REPORTS if job.__name__ in words},
+        **{job.__name__: job(spark, source, **chosen) for job, chosen in options.items() if job.__name__ in words},
         **{table: read_table(spark, source, table) for table in SCHEMAS if table in words},
     }

@@ -71,6 +71,20 @@ def test_the_period_is_bound_and_cuts_the_reports(spark, shop):
     assert not spark.catalog.tableExists("work_order_kits")
 
 
+def test_the_date_basis_chooses_the_time_by_which_work_orders_count(spark, lake):
+    delivery = dict(sku_id=1, biz_partner_id=7, started_at=NOON, completed_at="2026-03-31 03:00")
+    source = lake(sku_ro=[dict(id=1, composition_type="BOM")], delivery_item_ro=[delivery])
+
+    def weeks(**options):
+        query = "SELECT week_start FROM work_order_kits"
+        return rows(report_sql(spark, source, statement=query, period=Period.parse("2026-03"), **options))
+
+    assert weeks() == [(date(2026, 3, 23),)]
+    assert weeks(date_basis="completed_at") == [(date(2026, 3, 30),)]
+    with pytest.raises(ValueError, match="date_basis"):
+        weeks(date_basis="started_at OR true")
+
+
 def test_the_partner_reaches_the_scan_and_the_order_is_kept(spark, shop):
     query = "FROM work_order_kits SELECT quantity WHERE :partner_id IS NULL OR biz_partner_id = :partner_id ORDER BY 1"
 
