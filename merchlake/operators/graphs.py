@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import or_zero
 from merchlake.operators.frames import stack
-from merchlake.operators.skew import HotKeys, find_hot_keys
+from merchlake.operators.skew import HotKeys, find_hot_keys, find_hot_values
 from merchlake.sources.scratch import materialize, working_folder
 
 
@@ -25,15 +25,13 @@ def find_roots(links: DataFrame) -> DataFrame:
         # While any chain that ends is still open, a pass closes at least one; what stays open is cyclic.
         while still_open not in (0, open_before):
             ahead = state.selectExpr("node AS root", "root AS next", "steps AS more", "done AS arrived")
-            jumped = (
-                state.where("NOT done")
-                .join(ahead, "root", "left")
-                .select(
-                    "node",
-                    F.coalesce("next", "root").alias("root"),
-                    (F.col("steps") + or_zero("more")).alias("steps"),
-                    F.coalesce("arrived", F.lit(True)).alias("done"),
-                )
+            moving = state.where("NOT done")
+            hubs = find_hot_values(moving, ["root"], still_open)["root"].renamed("root", ["node"])
+            jumped = hubs.join(moving, ahead, "left").select(
+                "node",
+                F.coalesce("next", "root").alias("root"),
+                (F.col("steps") + or_zero("more")).alias("steps"),
+                F.coalesce("arrived", F.lit(True)).alias("done"),
             )
             state = materialize(stack([state.where("done"), jumped]), folder)
             open_before, still_open = still_open, state.where("NOT done").count()
@@ -93,19 +91,19 @@ def expand_to_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         while True:
             state = materialize(_merge_paths(rows), folder)
             unfinished = state.where("waiting").select("parent").distinct()
-            by_parent = find_hot_keys(state, "parent", ["child"])
+            row_count, waiting = state.select(F.count("*"), F.count_if("waiting")).first()
+            hot = find_hot_values(state, ["parent", "child"], row_count)
+            by_parent, by_child = hot["parent"].renamed("parent", ["child"]), hot["child"].renamed("child", ["parent"])
             finished.append(by_parent.join(state, unfinished, "anti").drop("waiting"))
-            waiting = state.where("waiting").count()
             if waiting in (0, waiting_before):
                 return materialize(stack(finished)), materialize(unfinished)
             settled = by_parent.join(state.where("waiting IS NOT TRUE"), unfinished, "semi")
-            rows = stack([settled, _substitute(state.where("waiting"), finished[-1], by_parent)])
+            rows = stack([settled, _substitute(state.where("waiting"), finished[-1], by_parent, by_child)])
             waiting_before = waiting
 
 
-def _substitute(waiting: DataFrame, finished: DataFrame, large_parents: HotKeys) -> DataFrame:
+def _substitute(waiting: DataFrame, finished: DataFrame, large_parents: HotKeys, common_children: HotKeys) -> DataFrame:
     """Replace every child that is finished by its own leaves. A child may have many parents, and many leaves."""
-    common_children = find_hot_keys(waiting, "child", ["parent"])
     below = finished.select(F.col("parent").alias("child"), F.struct("*").alias("below"))
     opened = common_children.join(waiting, below, hot_in_lookup=large_parents.renamed("child", ["below"])).selectExpr(
         "parent",

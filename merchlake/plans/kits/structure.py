@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from merchlake.functions.numbers import at_least_zero, or_zero, quotient, total
 from merchlake.operators.frames import stack
 from merchlake.operators.graphs import connected_components, expand_to_leaves
-from merchlake.operators.skew import find_hot_keys
+from merchlake.operators.skew import find_hot_keys, find_hot_values
 from merchlake.plans.fulfilment.warehouse import outgoing_items
 from merchlake.plans.stock.events import stocks
 from merchlake.plans.stock.skus import bill_of_materials, kit_roles
@@ -108,10 +108,12 @@ def kit_buildable_quantity(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("sku_id").alias("component_id"), "warehouse_id")
         .agg(F.sum("available_quantity").alias("supply"))
     )
-    sites = needs.join(supplies, "component_id").select("kit_id", "warehouse_id").distinct()
+    hot = find_hot_values(bom, ["kit_id", "component_id"])
+    large_kits = hot["kit_id"].renamed("kit_id", ["component_id"])
+    common_components = hot["component_id"].renamed("component_id", ["kit_id"])
+    sites = common_components.join(needs, supplies).select("kit_id", "warehouse_id").distinct()
     return (
-        find_hot_keys(bom, "component_id", ["kit_id"])
-        .join(needs.join(sites, "kit_id"), supplies, "left", also_on=["warehouse_id"])
+        common_components.join(large_kits.join(needs, sites), supplies, "left", also_on=["warehouse_id"])
         .withColumn("allowance", quotient(at_least_zero("supply"), "need"))
         .groupBy(F.col("kit_id").alias("sku_id"), "warehouse_id")
         .agg(

@@ -2,7 +2,8 @@
 
 import pytest
 
-from merchlake.plans.kits.structure import bom_multilevel_explosion
+from merchlake.operators.graphs import find_roots
+from merchlake.plans.kits.structure import bom_multilevel_explosion, kit_buildable_quantity
 from merchlake.plans.stock.skus import sku_directory
 from merchlake.streaming.stock import stream_stockout_alerts
 from tests.executions import tasks_per_join
@@ -37,6 +38,38 @@ def test_a_sub_kit_that_is_in_a_third_of_all_kits(uncoalesced, lake):
     assert opened == [(10_000 + n, *((8, 10, 1, 2) if key == HOT else (key, 2, 1, 1))) for n, key in enumerate(KEYS)]
 
 
+def test_a_component_that_limits_a_third_of_all_kits(uncoalesced, lake):
+    bom = [kit(10_000 + number, key, 2) for number, key in enumerate(KEYS)]
+    source = lake(bundled_sku_ro=bom, stock_ro=[dict(sku_id=HOT, available_quantity=9)])
+
+    with tasks_per_join(uncoalesced, "component_id", HOT) as joins:
+        buildable = rows(kit_buildable_quantity(uncoalesced, source))
+
+    assert_spread(joins)
+    assert buildable == [(10_000 + number, 1, 4, HOT, 1) for number, key in enumerate(KEYS) if key == HOT]
+
+
+def test_a_kit_that_holds_a_third_of_all_components(uncoalesced, lake):
+    bom = [kit(key, 10_000 + number) for number, key in enumerate(KEYS)]
+    source = lake(bundled_sku_ro=bom, stock_ro=[dict(sku_id=10_000, available_quantity=9)])
+
+    with tasks_per_join(uncoalesced, "kit_id", HOT) as joins:
+        buildable = rows(kit_buildable_quantity(uncoalesced, source))
+
+    assert_spread(joins)
+    assert buildable == [(HOT, 1, 0, 10_003, HOT_ROWS)]
+
+
+def test_a_parent_of_a_third_of_all_nodes(uncoalesced):
+    links = [(HOT, 0), *((10_000 + number, key) for number, key in enumerate(KEYS))]
+
+    with tasks_per_join(uncoalesced, "root", HOT) as joins:
+        roots = rows(find_roots(uncoalesced.createDataFrame(links, "node bigint, parent bigint")))
+
+    assert_spread(joins)
+    assert roots == [(node, 0, 2) if parent == HOT else (node, parent, 1) for node, parent in links]
+
+
 def test_an_unnamed_sku_that_is_in_a_third_of_all_deliveries(uncoalesced, lake):
     source = lake(delivery_item_ro=[dict(sku_id=key, item_info=f'{{"name":"n{n}"}}') for n, key in enumerate(KEYS)])
 
