@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +10,10 @@ from merchlake.functions.numbers import or_zero
 from merchlake.operators.frames import stack
 from merchlake.operators.picks import top_per_key
 from merchlake.operators.steps import attempt_all, run_all
+from merchlake.plans.catalog.census import census
 from merchlake.plans.catalog.columns import COLUMN
 from merchlake.plans.catalog.markdown import json_key_line, schema_document
-from merchlake.plans.catalog.types import column_facts
-from merchlake.plans.catalog.values import FEW_BY_SKETCH, code_lists, value_findings
+from merchlake.plans.catalog.values import code_lists
 from merchlake.sources import files
 from merchlake.sources.output import Output
 from merchlake.sources.schemas import REPLICAS
@@ -58,16 +57,16 @@ def document_tables(
         output.report("table_profiles", documented=list(scanned), failed=failed)
         if not scanned:
             raise RuntimeError(f"no table could be profiled: {failed}")
-        all_facts, all_findings = zip(*scanned.values())
-        facts = spark.createDataFrame(pa.concat_tables(all_facts, promote_options="default"))
-        findings = stack(all_findings)
+        found = stack(scanned.values())
+        facts = found.where("json_key IS NULL").drop("json_key")
+        keys = found.where("json_key IS NOT NULL").selectExpr(*COLUMN, "json_key AS item", "row_cnt")
 
         # What is collected here is a few rows per column. JSON keys have no bound, so Spark writes their lines.
         steps = {
-            "profile": _profile(facts, findings).toArrow,
-            "codes": code_lists(findings.where("finding = 'value'").selectExpr(*COLUMN, "item AS value")).collect,
-            "examples": _example_keys(findings).collect,
-            "key_lines": lambda: _write_key_lines(findings, list(scanned), f"{folder}/keys"),
+            "profile": _profile(facts.drop("few_values")).toArrow,
+            "codes": code_lists(facts.select(*COLUMN, F.explode("few_values").alias("value"))).collect,
+            "examples": _example_keys(keys).collect,
+            "key_lines": lambda: _write_key_lines(keys, list(scanned), f"{folder}/keys"),
         }
         profile, codes, examples, key_lines = run_all(spark, lambda step: steps[step](), steps).values()
         columns = [Row(**column) for column in profile.sort_by("position").to_pylist()]
@@ -80,37 +79,30 @@ def document_tables(
     return profile, list(scanned)
 
 
-def _example_keys(findings: DataFrame) -> DataFrame:
-    keys = findings.where("finding = 'key'").withColumn("column", F.struct(*COLUMN))
-    return top_per_key(keys, "column", [F.desc("row_cnt"), "item"], EXAMPLE_JSON_KEYS)
+def _example_keys(keys: DataFrame) -> DataFrame:
+    by_column = keys.withColumn("column", F.struct(*COLUMN))
+    return top_per_key(by_column, "column", [F.desc("row_cnt"), "item"], EXAMPLE_JSON_KEYS)
 
 
-def _write_key_lines(findings: DataFrame, tables: list[str], folder: str) -> dict[str, str]:
+def _write_key_lines(keys: DataFrame, tables: list[str], folder: str) -> dict[str, str]:
     """Write a sorted line for every JSON key, and return the folder that holds those of each table."""
     table = F.array_position(F.lit(tables), F.col("table_name")).alias("table")
-    lines = findings.where("finding = 'key'").select(table, json_key_line().alias("line"))
+    lines = keys.select(table, json_key_line().alias("line"))
     lines.orderBy("table", "line").write.partitionBy("table").text(folder)
     return {name: f"{folder}/table={number}" for number, name in enumerate(tables, 1)}
 
 
-def _scan(name: str, table: DataFrame, folder: str) -> tuple[pa.Table, DataFrame]:
-    """The only two passes over a table: one for its `column_facts` and one for its `value_findings`."""
-    facts = column_facts({name: table}).toArrow()
-    few_valued = {row["column_name"] for row in facts.to_pylist() if row["rough_distinct"] <= FEW_BY_SKETCH}
-    column = {"table_name": F.lit(name), "column_name": F.element_at(F.lit(table.columns), F.col("position"))}
-    return facts, materialize(value_findings(table, few_valued).withColumns(column).drop("position"), folder)
+def _scan(name: str, table: DataFrame, folder: str) -> DataFrame:
+    """The only pass over a table. Its `census` is stored, so a table that cannot be read fails here and alone."""
+    return materialize(census(table).select(F.lit(name).alias("table_name"), "*"), folder)
 
 
-def _profile(facts: DataFrame, findings: DataFrame) -> DataFrame:
-    distinct_counts = findings.where("finding = 'distinct'").selectExpr(*COLUMN, "row_cnt AS distinct_cnt")
+def _profile(facts: DataFrame) -> DataFrame:
     name, null_pct = F.col("column_name"), F.col("null_pct")
     null_level = F.when(null_pct > HIGH_NULL_PCT, "high").when(null_pct > NULLABLE_PCT, "nullable").otherwise("")
     key_role = F.when(name.isin("id", "_id"), "PK").when(name.endswith("_id"), "FK").otherwise("")
     return (
-        facts.join(distinct_counts, COLUMN, "left")
-        .withColumn("distinct_cnt", F.when(F.col("single_valued"), or_zero("distinct_cnt")))
-        .withColumn("null_cnt", F.expr("row_cnt - value_cnt"))
+        facts.withColumn("null_cnt", F.expr("row_cnt - value_cnt"))
         .withColumn("null_pct", or_zero(F.expr("try_divide(100 * null_cnt, row_cnt)")))
         .withColumns({"null_level": null_level, "key_role": key_role})
-        .drop("rough_distinct")
     )

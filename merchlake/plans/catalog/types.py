@@ -1,4 +1,4 @@
-"""Counts, a sample and the likely type of every column, from one pass over its table and no shuffle of rows."""
+"""A sample and the likely type of every column, from one pass over its table and no shuffle of rows."""
 
 from collections.abc import Sequence
 
@@ -9,11 +9,9 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from merchlake.functions.numbers import PLAIN_DECIMAL
 from merchlake.plans.catalog.columns import (
     COLUMN,
-    Tables,
     as_text,
     identifier,
     is_single_valued,
-    is_string,
     is_timestamp,
     literal,
     per_column,
@@ -33,43 +31,29 @@ JSON_NAME = (
 BOOLEAN_WORDS = "'TRUE', 'FALSE', '1', '0', 'YES', 'NO'"
 
 JSON_TYPE = "VARCHAR (JSON)"
-SAMPLE_LENGTH = 60
+SAMPLE_LENGTH, LIST_SAMPLE = 60, "[...]"
 
+VALUE_TESTS = ("all_numeric", "all_whole", "all_boolean")
 
-def column_facts(tables: Tables) -> DataFrame:
-    """Per column: ``position``, ``row_cnt``, ``value_cnt``, ``max_length``, ``inferred_type`` and ``sample_value``.
 
-    ``rough_distinct`` comes from a small sketch, and is good for telling a handful of values from many.
-    """
+def first_value(column: StructField, key: str) -> str:
+    """SQL for the column's value, as text, in the row with the least ``key`` among those that have one."""
+    value = identifier(column.name)
+    return as_text(column, f"min_by({value}, nvl2({value}, {identifier(key)}, NULL))")
 
-    def facts(table: str, column: StructField) -> dict[str, object]:
-        names, value = tables[table].columns, identifier(column.name)
-        first_value = f"min_by({value}, nvl2({value}, {identifier(names[0])}, NULL))"
-        compared = as_text(column) if is_timestamp(column) else value
-        return {
-            "position": names.index(column.name) + 1,
-            "single_valued": is_single_valued(column),
-            "row_cnt": "count(*)",
-            "value_cnt": f"count({value})",
-            "rough_distinct": (
-                f"hll_sketch_estimate(hll_sketch_agg(xxhash64({compared}), 8))" if is_single_valued(column) else "0L"
-            ),
-            "max_length": f"max(length({value}))" if is_string(column) else "int(NULL)",
-            "sample": as_text(column, first_value) if is_single_valued(column) else "'[...]'",
-            **dict(zip(("all_numeric", "all_whole", "all_boolean"), _value_tests(column))),
-        }
 
-    sample = F.col("sample")
+def with_type_and_sample(facts: DataFrame) -> DataFrame:
+    """Turn each column's ``sample`` and `VALUE_TESTS` into its ``inferred_type`` and a short ``sample_value``.
+
+    The facts also hold ``column_name``, ``single_valued`` and ``value_cnt``.
+    """
+    sample = F.when(F.col("single_valued"), F.col("sample")).otherwise(LIST_SAMPLE)
     shortened = F.concat(F.substring(sample, 1, SAMPLE_LENGTH - 3), F.lit("..."))
     shown = F.when(sample.isNull(), "NULL").when(F.length(sample) > SAMPLE_LENGTH, shortened).otherwise(sample)
-    return (
-        per_column(tables, facts)
-        .withColumns({"inferred_type": _inferred_type(), "sample_value": shown})
-        .drop("sample", "all_numeric", "all_whole", "all_boolean")
-    )
+    return facts.withColumns({"inferred_type": _inferred_type(), "sample_value": shown}).drop("sample", *VALUE_TESTS)
 
 
-def _value_tests(column: StructField) -> tuple[str, str, str]:
+def value_tests(column: StructField) -> tuple[str, str, str]:
     """SQL for whether all values, read as text, are numbers, are whole if so, and are yes-or-no words.
 
     Where the stored type settles a test, no value is looked at. A text meets a pattern only if its first
@@ -117,5 +101,15 @@ def column_type_inference(spark: SparkSession, source: Source, *, tables: Sequen
     Names decide first (ids, times, JSON), then tests over all values. The sample is the value in the row
     with the least key. List columns are left out.
     """
-    facts = column_facts(read_tables(spark, source, tables))
-    return facts.where("single_valued").select(*COLUMN, "inferred_type", "sample_value")
+    frames = read_tables(spark, source, tables)
+
+    def facts(table: str, column: StructField) -> dict[str, object]:
+        return {
+            "single_valued": is_single_valued(column),
+            "value_cnt": f"count({identifier(column.name)})",
+            "sample": first_value(column, frames[table].columns[0]) if is_single_valued(column) else "string(NULL)",
+            **dict(zip(VALUE_TESTS, value_tests(column))),
+        }
+
+    typed = with_type_and_sample(per_column(frames, facts))
+    return typed.where("single_valued").select(*COLUMN, "inferred_type", "sample_value")

@@ -1,11 +1,11 @@
 """What columns hold: how many different values, which codes, and which JSON keys."""
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
 from merchlake.functions.json_text import top_level_keys
 from merchlake.functions.numbers import PLAIN_DECIMAL
@@ -36,45 +36,6 @@ CODE_NAME = r"status|type|state|kind|method|reason|grade|level|role|gender|count
 NEVER_CODE_NAME = r"_at|_date|createdat|updatedat|deletedat"
 
 
-def value_findings(table: DataFrame, few_valued: Collection[str]) -> DataFrame:
-    """What one count of the rows per column and value tells: (``position``, ``finding``, ``item``, ``row_cnt``).
-
-    A ``distinct`` finding counts a column's values. A ``value`` is one of those in a ``few_valued`` column that may
-    hold codes, and a ``key`` is a top-level JSON key; both count their rows. All columns share one shuffle, spread
-    over tasks by value. Each value goes into a slot of its own type, so only the few have to be turned into text.
-    """
-    columns = {position: column for position, column in enumerate(table.schema, 1) if is_single_valued(column)}
-    types = dict.fromkeys([StringType(), *(column.dataType for column in columns.values())])
-    slots = [StructField(f"slot{number}", stored) for number, stored in enumerate(types)]
-    # A row of nulls gives the text slot its type even in a table without text.
-    arguments = ["int(NULL)", "string(NULL)", *["NULL"] * (len(slots) - 1)]
-    for position, column in columns.items():
-        value = identifier(column.name)
-        arguments.append(f"nvl2({value}, {position}, NULL)")
-        arguments.extend(value if slot.dataType == column.dataType else "NULL" for slot in slots)
-    names = ["position", *(slot.name for slot in slots)]
-    values = table.selectExpr(f"stack({len(columns) + 1}, {', '.join(arguments)})").toDF(*names)
-
-    listed = [at for at, column in columns.items() if column.name in few_valued and _may_hold_codes(column)]
-    no_item, row_cnt = F.lit(None).cast("string"), F.col("count")
-
-    def finding(name: str, item: Column, rows: Column) -> Column:
-        return F.struct(F.lit(name).alias("finding"), item.alias("item"), rows.cast("long").alias("row_cnt"))
-
-    shown = F.coalesce(*(F.expr(as_text(slot)) for slot in slots))
-    code = F.when(F.col("position").isin(listed), finding("value", shown, row_cnt))
-    keys = F.transform(F.coalesce(_json_keys_in(F.col("slot0")), F.array()), lambda key: finding("key", key, row_cnt))
-    return (
-        values.where("position IS NOT NULL")
-        .groupBy(*names)
-        .count()
-        .select("position", F.inline(F.concat(F.array(finding("distinct", no_item, F.lit(1)), code), keys)))
-        .where("finding IS NOT NULL")
-        .groupBy("position", "finding", "item")
-        .agg(F.sum("row_cnt").alias("row_cnt"))
-    )
-
-
 def _estimated_counts(tables: Tables, value_of: Callable[[StructField], str]) -> DataFrame:
     """``value_cnt`` and ``approx_distinct`` of an SQL expression over each column."""
 
@@ -102,7 +63,8 @@ def approx_column_cardinality(spark: SparkSession, source: Source, *, tables: Se
     return _estimated_counts(frames, lambda column: identifier(column.name))
 
 
-def _may_hold_codes(column: StructField) -> bool:
+def may_hold_codes(column: StructField) -> bool:
+    """Whether the column's name and type allow a code list."""
     return is_single_valued(column) and not re.search(NEVER_CODE_NAME, column.name.lower())
 
 
@@ -133,13 +95,14 @@ def column_enum_detection(spark: SparkSession, source: Source, *, tables: Sequen
         return as_text(column) if is_timestamp(column) else identifier(column.name)
 
     frames = read_tables(spark, source, tables)
-    estimates = _estimated_counts(only_columns(frames, _may_hold_codes), as_compared)
+    estimates = _estimated_counts(only_columns(frames, may_hold_codes), as_compared)
     few_valued = set(map(tuple, estimates.where(F.col("approx_distinct") <= FEW_BY_SKETCH).select(*COLUMN).collect()))
     values = cells(frames, lambda table, column: (table, column.name) in few_valued)
     return code_lists(values.groupBy(*COLUMN, "value").agg(F.count("*").alias("row_cnt")))
 
 
-def _json_keys_in(text: Column) -> Column:
+def json_keys_in(text: Column) -> Column:
+    """The top-level keys of a text that is JSON, else null."""
     return F.when(_looks_like_json(text), top_level_keys(text))
 
 

@@ -83,7 +83,7 @@ def test_documents_can_be_read_back_and_their_look_ups_run(spark, carts, lake, o
     assert [spark.sql(query).count() for query in look_ups] == [1, 1, 2, 1]
 
 
-def test_every_json_key_is_documented_from_two_scans(spark, lake, out):
+def test_every_json_key_is_documented_from_one_scan(spark, lake, out):
     keys = [f"key{number:02}" for number in range(12)]
     source = lake(delivery_item_ro=[dict(item_info=json.dumps(dict.fromkeys(keys[:count]))) for count in (12, 1, 1)])
 
@@ -92,7 +92,7 @@ def test_every_json_key_is_documented_from_two_scans(spark, lake, out):
 
     document = Path(out, "documents", "delivery_item_ro-schema.md").read_text(encoding="utf-8")
     assert re.findall(r"`item_info` has `(\w+)` in (\d) rows", document) == list(zip(keys, "311111111111"))
-    assert scans(plans) == {"delivery_item_ro": 2}
+    assert scans(plans) == {"delivery_item_ro": 1}
 
 
 def test_tables_reach_the_catalog_through_their_documents(spark, carts, lake, out):
