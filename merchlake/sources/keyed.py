@@ -1,4 +1,4 @@
-"""A stored table with one row per key, for keys that hold no day to partition by."""
+"""A stored table with one row per key, which takes in small batches without being rewritten for each."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,58 +17,80 @@ MAX_WAITING_BATCHES = 200
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The row of each ``key`` that is newest by the columns ``newest_by``.
+    """The row of each ``key``, of one column or several, that is newest by the columns ``newest_by``.
 
-    Even a small batch has keys all over such a table, and merging it would rewrite everything. So batches wait
-    beside the table, where `read` finds them, until together they are worth a rewrite. As the newest row wins
+    The table is stored by ``partition_by``, a column that never changes for a key, or else by a hash bucket of the
+    key's first column. Even a small batch has keys all over it, and merging it would rewrite everything. So batches
+    wait beside the table, where `read` finds them, until together they are worth a rewrite. As the newest row wins
     wherever it lies, any step can be repeated after a stop.
     """
 
     output: Output
     name: str
     schema: StructType
-    key: str
+    key: str | Sequence[str]
     newest_by: Sequence[str]
+    partition_by: str | None = None
 
     def upsert(self, rows: DataFrame) -> None:
-        """Take in a batch of rows."""
-        output, number = self.output, self._waiting_batches()
-        output.finish_merge(self.name, StructType([*self.schema]).add("bucket", "long"), "bucket")
-        output.write(self._batch(number), self._newest(rows))
-        waiting_bytes = self._size(self._batch(number)) + (output.recall(self._note)["bytes"] if number else 0)
-        output.remember(self._note, {"batches": number + 1, "bytes": waiting_bytes})
-
-        if number + 1 >= MAX_WAITING_BATCHES or waiting_bytes >= MERGE_SHARE * self._size(self.name):
-            changes = self._waiting().withColumn("bucket", key_bucket(self.key))
-            output.upsert(self.name, changes, [self.key], self.newest_by, "bucket")
-            output.remember(self._note, None)
+        """Take in a batch of rows, and merge all that wait if they have become large beside the table."""
+        self.put_aside(self._newest(rows))
+        if self._waiting_note()["bytes"] >= MERGE_SHARE * self._size(self.name):
+            self.merge()
+
+    def put_aside(self, rows: DataFrame) -> None:
+        """Take in a batch with a single write, for a caller that will `merge` after its last one."""
+        self._finish_merge()
+        waiting = self._waiting_note()
+        batch, count = self._batch(waiting["batches"]), waiting["batches"] + 1
+        self.output.write(batch, rows)
+        self.output.remember(self._note, {"batches": count, "bytes": waiting["bytes"] + self._size(batch)})
+        if count >= MAX_WAITING_BATCHES:
+            self.merge()
+
+    def merge(self) -> None:
+        """Move all waiting batches into the partitions that they touch, so that any reader of Parquet sees them."""
+        if self._waiting_note()["batches"]:
+            changes = self._waiting()
+            if not self.partition_by:
+                changes = changes.withColumn("bucket", key_bucket(self._key[0]))
+            self.output.upsert(self.name, changes, self._key, self.newest_by, self.partition_by or "bucket")
+            self.output.remember(self._note, None)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         stored = self.output.read(self.name, self.schema)
-        if not self._waiting_batches():
+        if not self._waiting_note()["batches"]:
             return stored
         changes = self._waiting()
-        keys = changes.select(self.key)
-        changed = self._newest(changes.unionByName(stored.join(keys, self.key, "semi")))
-        return changed.unionByName(stored.join(keys, self.key, "anti"))
+        keys = changes.select(*self._key)
+        changed = self._newest(changes.unionByName(stored.join(keys, self._key, "semi")))
+        return changed.unionByName(stored.join(keys, self._key, "anti"))
+
+    @property
+    def _key(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
 
     @property
     def _note(self) -> str:
         return f"{self.name}_waiting"
 
+    def _finish_merge(self) -> None:
+        stored = self.schema if self.partition_by else StructType([*self.schema]).add("bucket", "long")
+        self.output.finish_merge(self.name, stored, self.partition_by or "bucket")
+
     def _batch(self, number: int) -> str:
         return f"_changes/{self.name}/{number}"
 
-    def _waiting_batches(self) -> int:
-        return (self.output.recall(self._note) or {}).get("batches", 0)
+    def _waiting_note(self) -> dict[str, int]:
+        return self.output.recall(self._note) or {"batches": 0, "bytes": 0}
 
     def _waiting(self) -> DataFrame:
-        paths = (self.output.path(self._batch(number)) for number in range(self._waiting_batches()))
+        paths = (self.output.path(self._batch(number)) for number in range(self._waiting_note()["batches"]))
         return self.output.spark.read.schema(self.schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, [self.key], self.newest_by)
+        return last_per_key(rows, self._key, self.newest_by)
 
     def _size(self, name: str) -> int:
         return files.total_bytes(self.output.spark, self.output.path(name))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.days import week_start
 from merchlake.plans.weekly.search import index_points
+from merchlake.sources.keyed import KeyedTable
 from merchlake.sources.output import Output
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.streaming.runtime import catch_up, read_stream
 
 INDEX = "search_index"
@@ -25,20 +27,23 @@ def stream_search_index_upsert(spark: SparkSession, source: str, *, out: str | N
         .select("file_id", F.col("subject").alias("keyword"), index_points().alias("points"))
         .withColumn("reason", F.expr(problem))
     )
+    table = KeyedTable(output, INDEX, _values(parsed).schema, ["keyword", "period"], ["file_id", "entry_no"], "week")
 
     def store(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            unusable = batch.where("reason IS NOT NULL").drop("points").distinct()
+        with working_folder(spark) as folder:
+            responses = materialize(batch, folder)
+            unusable = responses.where("reason IS NOT NULL").drop("points").distinct()
             output.append_new(f"{INDEX}_quarantine", unusable, ["file_id"])
-            values = (
-                batch.where("reason IS NULL")
-                .select("keyword", "file_id", F.posexplode("points").alias("entry_no", "point"))
-                .select("keyword", "point.*", "file_id", "entry_no", week_start(F.col("point.period")).alias("week"))
-            )
-            output.upsert(INDEX, values, ["keyword", "period"], ["file_id", "entry_no"], "week")
-        finally:
-            batch.unpersist()
+            table.put_aside(_values(responses))
 
     catch_up(parsed.writeStream.foreachBatch(store), output, INDEX)
+    table.merge()
     return output.read(INDEX, INDEX_SCHEMA)
+
+
+def _values(responses: DataFrame) -> DataFrame:
+    return (
+        responses.where("reason IS NULL")
+        .select("keyword", "file_id", F.posexplode("points").alias("entry_no", "point"))
+        .select("keyword", "point.*", "file_id", "entry_no", week_start(F.col("point.period")).alias("week"))
+    )

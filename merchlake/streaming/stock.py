@@ -20,7 +20,7 @@ ALERT_SCHEMA = """
 def stream_daily_stock_movement(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:
     """Keep a table of stock movements per business day and SKU current; an event counts once, however late.
 
-    Each batch rewrites only the days it changed.
+    Each batch is written once, beside the table. The days that they changed are rewritten when the run has caught up.
     """
     output, name = Output(spark, out), "daily_stock_movement"
     totals = (
@@ -30,13 +30,12 @@ def stream_daily_stock_movement(spark: SparkSession, source: str, *, out: str |
         .groupBy("event_day", "sku_id")
         .agg(F.count("*").alias("event_cnt"), *movement_sums())
     )
-
-    def store(changed: DataFrame, _: int) -> None:
-        # A total only ever gains events, so the one with more of them is the newer.
-        output.upsert(name, changed, ["sku_id", "event_day"], ["event_cnt"], "event_day")
-
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(store), output, name)
-    return output.read(name, totals.schema)
+    # A total only ever gains events, so the one with more of them is the newer.
+    table = KeyedTable(output, name, totals.schema, ["sku_id", "event_day"], ["event_cnt"], "event_day")
+    changes = totals.writeStream.outputMode("update")
+    catch_up(changes.foreachBatch(lambda batch, _: table.put_aside(batch)), output, name)
+    table.merge()
+    return table.read()
 
 
 def stream_stock_balance_upsert(spark: SparkSession, source: str, *, out: str | None = None) -> DataFrame:

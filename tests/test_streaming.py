@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from merchlake.sources.output import Output
 from merchlake.sources.tables import read_table
 from merchlake.streaming.orders import stream_paid_orders_hourly
 from merchlake.streaming.runtime import STATE_SETTINGS
@@ -46,6 +47,22 @@ def test_movements_count_once_across_a_stop(spark, source, arrive, out):
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+def test_the_batches_of_a_run_rewrite_their_days_once(spark, source, arrive, out, monkeypatch):
+    for new in (EMPTIED, WEEKS_LATE, event(6, NOON, 0, 9)):
+        arrive("stock_usage_ro", new)
+    rewritten, replace_partitions = [], Output.replace_partitions
+
+    def counted(output, name, *others):
+        rewritten.append(name)
+        replace_partitions(output, name, *others)
+
+    monkeypatch.setattr(Output, "replace_partitions", counted)
+    stream_daily_stock_movement(spark, source, out=out)
+
+    assert rewritten == ["daily_stock_movement"]
+    assert rows(spark.read.parquet(f"{out}/daily_stock_movement"), "event_cnt", "net_delta") == [(1, -2), (2, 7)]
+
+
 def test_a_late_event_does_not_overwrite_a_newer_balance(spark, source, arrive, out):
     arrive("stock_usage_ro", EMPTIED)
     stream_stock_balance_upsert(spark, source, out=out)
