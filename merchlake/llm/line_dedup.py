@@ -14,6 +14,9 @@ from merchlake.sources.scratch import materialize, working_folder
 MAX_RATIO = 0.05
 MIN_PAGES = 3
 
+# A line on more than this share of a site's pages belongs to its template, however much of each page it fills.
+TEMPLATE_RATIO = 0.5
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -54,6 +57,51 @@ def boilerplate_lines(
     )
 
 
+def lines_of_near_copies(
+    pages: DataFrame, host: Column | str, frequent: DataFrame, scratch: str | None = None
+) -> DataFrame:
+    """The ``host`` and ``line`` of those ``frequent`` `boilerplate_lines` that are the body of a repeated text.
+
+    Boilerplate stands around texts that differ. A page that, apart from its site's template, has most of its bytes in
+    frequent lines is instead a version of a shared text, and a line is that text's if most of its pages are versions.
+    Pages with the same lines count once. Versions that make up over `TEMPLATE_RATIO` of a site pass for its template.
+    """
+    line, is_template = F.col("line"), F.col("ratio") > TEMPLATE_RATIO
+    kinds = {"template": F.when(is_template, line), "frequent": F.when(~is_template, line)}
+    by_site = frequent.groupBy("host").agg(*(_sorted_list(lines).alias(name) for name, lines in kinds.items()))
+    per_site = materialize(by_site.where(F.size("frequent") > 0), scratch)
+
+    def sized(text: Column) -> Column:
+        return F.struct(_line_hash(text).alias("line"), F.octet_length(_bare(text)).alias("size"))
+
+    def size_of(lines: str) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, one: total + one["size"])
+
+    lines = F.transform(_lines(F.col("text")), sized)
+    body = F.filter(lines, lambda one: one["line"].isNotNull() & ~sorted_contains(F.col("template"), one["line"]))
+    shared = F.filter("body", lambda one: sorted_contains(F.col("frequent"), one["line"]))
+    ballots = (
+        look_up(pages.select(_site(host), F.xxhash64("text").alias("salt"), "text"), per_site, "host", ["salt"])
+        .where(F.col("frequent").isNotNull())
+        .withColumn("body", body)
+        .withColumn("shared", shared)
+        .select(
+            "host",
+            F.xxhash64("body.line").alias("page"),
+            F.array_distinct("shared.line").alias("lines"),
+            (2 * size_of("shared") > size_of("body")).alias("is_version"),
+        )
+        .distinct()
+    )
+    return (
+        ballots.select("host", F.explode_outer("lines").alias("line"), "is_version")
+        .groupBy("host", "line")
+        .agg((2 * F.count_if("is_version") > F.count("*")).alias("is_body"))
+        .where("is_body")
+        .drop("is_body")
+    )
+
+
 def drop_boilerplate_lines(
     pages: DataFrame,
     host: Column | str,
@@ -62,6 +110,7 @@ def drop_boilerplate_lines(
     count_as: str | None = None,
     scratch: str | None = None,
     copies_vote_once: bool = False,
+    spare_near_copies: bool = False,
 ) -> DataFrame:
     """All rows with all their columns, and with the `boilerplate_lines` of their site taken out of ``text``.
 
@@ -71,11 +120,15 @@ def drop_boilerplate_lines(
     unless ``copies_vote_once``. Every line of a text is judged, however long it is, and no rows give no rows.
     ``count_as`` names a column for the number of lines dropped; only it replaces a column of the same name. The result
     reads a table in ``scratch``.
+
+    With ``spare_near_copies``, the lines that are frequent only because one text has many versions stay, at the cost
+    of one more scan; see `lines_of_near_copies`.
     """
     with working_folder(pages.sparkSession) as folder:
-        # A site has fewer than (its mean lines per page) / max_ratio such lines, however many pages it has.
-        by_site = boilerplate_lines(pages, host, max_ratio, min_pages, folder, copies_vote_once).groupBy("host")
-        per_site = materialize(by_site.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")), scratch)
+        frequent = boilerplate_lines(pages, host, max_ratio, min_pages, folder, copies_vote_once)
+        if spare_near_copies:
+            frequent = frequent.join(lines_of_near_copies(pages, host, frequent, folder), ["host", "line"], "anti")
+        per_site = materialize(frequent.groupBy("host").agg(_sorted_list(F.col("line")).alias("boilerplate")), scratch)
     wrapped = pages.select(_site(host), F.xxhash64("text").alias("salt"), F.struct("*").alias("page"))
     lines = _lines(F.col("page.text"))
     kept = F.filter(lines, lambda line: ~sorted_contains(F.col("boilerplate"), _line_hash(line)))
@@ -90,11 +143,20 @@ def _site(host: Column | str) -> Column:
     return (F.col(host) if isinstance(host, str) else host).alias("host")
 
 
+def _sorted_list(line: Column) -> Column:
+    """A site has fewer than (its mean lines per page) / max_ratio frequent lines, however many pages it has."""
+    return F.sort_array(F.collect_list(line))
+
+
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(ASCII_SPACE))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
-    bare = F.btrim(line, F.lit(ASCII_SPACE))
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))

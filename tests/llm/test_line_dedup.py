@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from merchlake.llm.columns import sorted_contains
 from merchlake.llm.html_extraction import host_of
 from merchlake.llm.jobs import documents_without_boilerplate
-from merchlake.llm.line_dedup import drop_boilerplate_lines
+from merchlake.llm.line_dedup import boilerplate_lines, drop_boilerplate_lines, lines_of_near_copies
 from tests.llm.corpora import assert_matches_sql, table, with_clashing_columns
 from tests.results import assert_same_rows, plan, rows
 
@@ -39,6 +40,43 @@ def test_random_sites_match_a_plain_count(scattered, copies_vote_once):
     assert_same_rows(found.collect(), ((n, source, cleaned(source, text)) for n, source, text in pages))
 
 
+def test_sparing_near_copies_matches_a_plain_count_without_python(scattered):
+    chance, story = random.Random(2), [f"paragraph {n} of a story that is told again and again" for n in range(6)]
+
+    def page(body):
+        return "\n".join(["Menu " * 200, *body, *["", " Subscribe!"] * (chance.random() < 0.3)])
+
+    pages = [(n, "a", page([f"a text of its own, number {n}"] * (n % 5))) for n in range(60)]
+    pages += [(60 + n, "a", page([*story[: n % 6], f"edit {n}", *story[n % 6 + 1 :]])) for n in range(20)]
+    pages += [(80, "a", "Subscribe!")] * 50 + [(81, "a", None), (82, "a", ""), (None, None, story[0])]
+    pages += [(90 + n, "b", f"{n} " * 90 + f"\n{story[0]}" * (n < 4)) for n in range(10)]
+
+    def boilerplate(source):
+        site = [list(filter(None, map(str.strip, (text or "").split("\n")))) for _, at, text in pages if at == source]
+        ballots = {tuple(dict.fromkeys(lines)) for lines in site}
+        votes = Counter(line for ballot in ballots for line in ballot)
+        frequent = {line for line, count in votes.items() if count >= 3 and count / len(ballots) > 0.05}
+        versions_lead = Counter()
+        for body in {tuple(line for line in lines if 2 * votes[line] <= len(ballots)) for lines in site}:
+            is_version = 2 * sum(len(line) for line in body if line in frequent) > sum(map(len, body))
+            versions_lead.update(dict.fromkeys(body, 1 if is_version else -1))
+        return {line for line in frequent if versions_lead[line] <= 0}
+
+    dropped = {source: boilerplate(source) for source in ("a", "b", None)}
+    assert dropped == {"a": {("Menu " * 200).strip(), "Subscribe!"}, "b": {story[0]}, None: set()}
+
+    def cleaned(source, text):
+        return text and "\n".join(line for line in text.split("\n") if line.strip() not in dropped[source])
+
+    given = with_clashing_columns(table(scattered, pages, PAGES))
+    found = drop_boilerplate_lines(given, "source", copies_vote_once=True, spare_near_copies=True)
+
+    expected = ((n, source, cleaned(source, text)) for n, source, text in pages)
+    assert_same_rows(found.select("doc_id", "source", "text").collect(), expected)
+    spared = lines_of_near_copies(given, "source", boilerplate_lines(given, "source"))
+    assert not re.search("Python|Pandas|Arrow", plan(spared))
+
+
 def test_a_line_is_judged_by_its_share_of_each_site(spark):
     pages = [(n, "https://A.example/p", f"own {n}" + "\n Menu\r" * (n < 6) + "\nHalf" * (n < 5)) for n in range(10)]
     pages += [(n, "//b.example:80", f"{n}" + "\nMenu" * (n < 16) + "\nEcho" * 30 * (n == 10)) for n in range(10, 30)]
