@@ -44,10 +44,10 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: str | None = None) -> DataFrame:
     """Take each source's boilerplate lines out of its documents, and keep ``n_chars`` true if there is such a column.
 
-    Copies and repeated rows count as one page, so they keep their text for the next stage to choose from. A document
-    goes only if no text is left of it, which also holds for null and blank ones.
+    Copies and repeated rows count as one page, and near copies keep the lines they share, so that the next stage has
+    whole texts to choose from. A document goes only if no text is left of it, which also holds for null and blank ones.
     """
-    stripped = drop_boilerplate_lines(docs, "source", scratch=scratch, copies_vote_once=True)
+    stripped = drop_boilerplate_lines(docs, "source", scratch=scratch, copies_vote_once=True, spare_near_copies=True)
     # A plain filter would be pushed below the stripping, and have every text stripped twice.
     filled = stripped.withColumn("text", F.explode(F.filter(F.array("text"), lambda text: text.rlike(r"\S"))))
     return filled.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else filled
