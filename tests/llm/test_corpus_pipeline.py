@@ -66,6 +66,13 @@ def test_one_of_three_copies_in_a_small_source_is_packed_and_no_scratch_is_left(
     assert set(shared_folder.glob("*")) == before
 
 
+def test_near_copies_in_a_small_source_reach_near_dedup_with_their_text(spark):
+    story = "\n".join(prose(60, 100 + n) for n in range(4))
+    bodies = [f"{story}\nViews {n}" if n < 4 else prose(80, n) for n in range(40)]
+    given = table(spark, [(n, f"{body}\nMenu", None, "small", 0) for n, body in enumerate(bodies)], DOCUMENTS)
+    assert rows(corpus_pipeline.strip_boilerplate(spark, given, ""), "doc_id", "text") == list(enumerate(bodies))
+
+
 def test_no_rows(spark):
     tables = {"documents": table(spark, [], DOCUMENTS), "labels": table(spark, [], LABELS)}
     assert corpus_pipeline.run(spark, tables).collect() == []
