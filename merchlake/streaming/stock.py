@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchlake.functions.days import business_day
+from merchlake.functions.days import business_day, week_start
 from merchlake.operators.skew import find_hot_values
 from merchlake.plans.stock.events import movement_sums, stocks
 from merchlake.plans.stock.skus import all_skus
 from merchlake.sources.keyed import KeyedTable
 from merchlake.sources.output import Output
-from merchlake.sources.scratch import working_folder
+from merchlake.sources.scratch import materialize, working_folder
 from merchlake.streaming.runtime import catch_up, read_stream
 
 ALERT_SCHEMA = """
@@ -58,21 +58,24 @@ def stream_stockout_alerts(spark: SparkSession, source: str, *, out: str | None
     """Append one alert for every event that empties or oversells a stock, with the SKU's owner and warehouse.
 
     Deleted SKUs raise none. Unknown ones do, since their master record may simply not have arrived yet.
+    The stream needs no state: each task drops its own copies of an event before the shuffle, and a batch is checked
+    against the stored alerts of its own weeks only. So one that runs again adds just what is missing.
     """
     output, name = Output(spark, out), "stockout_alerts"
     emptying = (
         read_stream(spark, source, "stock_usage_ro", output)
         .where("before_quantity > 0 AND after_quantity <= 0")
         .selectExpr("id AS event_id", "updated_at AS event_at", "stock_id", "sku_id", "after_quantity")
-        .dropDuplicates(["event_id"])
+        .withColumn("week", week_start(business_day("event_at")))
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         # Joins inside a stream are planned once and never split; those of a stored batch fit its size and keys.
         with working_folder(spark) as folder:
-            events = Output(spark, folder).write("events", batch)
-            # Each batch has its own partition, so a batch that runs again replaces itself.
-            output.write(f"{name}/batch_id={batch_id}", _alerts(events, source))
+            events = materialize(batch.distinct(), folder)
+            weeks = [row.week for row in events.select("week").distinct().collect()]
+            raised = output.read(name, "event_id bigint, week date").where(F.col("week").isin(weeks))
+            output.append(name, _alerts(events, source).join(raised, "event_id", "anti"), "week")
 
     catch_up(emptying.writeStream.foreachBatch(store), output, name)
     return output.read(name, ALERT_SCHEMA)

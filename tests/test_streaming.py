@@ -103,6 +103,23 @@ def test_a_repeated_event_does_not_alert_again(spark, source, arrive, out):
     assert rows(alerts, "event_id", "severity", "warehouse_id") == [(1, "oversold", 7), (5, "empty", 7)]
 
 
+def test_alerts_are_checked_against_their_own_week_only_and_need_no_state(spark, source, arrive, out):
+    arrive("sku_ro", dict(id=1))
+    arrive("stock_ro", dict(warehouse_id=7))
+    arrive("stock_usage_ro", *[EMPTIED] * 50, WEEKS_LATE)
+    stream_stockout_alerts(spark, source, out=out)
+    (older_week,) = data_files(out, "stockout_alerts/week=2026-02-23")
+    content = older_week.read_bytes()
+    # Corrupted on purpose: reading it would fail the stream.
+    older_week.write_text("not parquet")
+    arrive("stock_usage_ro", EMPTIED, event(8, NOON, 3, 0))
+    stream_stockout_alerts(spark, source, out=out)
+    older_week.write_bytes(content)
+
+    assert rows(stream_stockout_alerts(spark, source, out=out), "event_id") == [(1,), (5,), (8,)]
+    assert not Path(out, "_checkpoints/stockout_alerts/state").exists()
+
+
 def test_orders_and_payments_match_whichever_comes_first_across_a_stop(spark, source, arrive, out):
     arrive("orders_ro", order(1, user_id=7), order(2, user_id=7), order(4, user_id=8))
     arrive("payment_ro", payment(1), payment(3, "2026-03-24 02:50"))
