@@ -50,7 +50,11 @@ def hours_between(start: str, end: str) -> Column:
 
 def load_day() -> Column:
     """The row's ``log_date`` as a date; null if it can't be read."""
-    return F.try_to_date("log_date", "yyyyMMdd")
+    text = F.col("log_date").cast("string")
+    is_eight_digits = (F.length(text) == 8) & (text.try_cast("int") >= 10**7)
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    # Every row of every scan comes here, so the slow format parser gets only what a cast cannot read.
+    return F.coalesce(F.when(is_eight_digits, dashed.try_cast("date")), F.try_to_date("log_date", "yyyyMMdd"))
 
 
 def loaded_in_time(day: Column | str) -> Column:

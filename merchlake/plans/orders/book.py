@@ -111,8 +111,8 @@ class OrderBook:
 
     @cached_property
     def hot_in_lines(self) -> dict[str, HotKeys]:
-        """Orders and bundles whose lines are too many for one task."""
-        return find_hot_values(self.loaded("order_line_ro"), ["order_id", "order_bundle_id"])
+        """Orders, bundles and ordered products whose lines are too many for one task."""
+        return find_hot_values(self.loaded("order_line_ro"), ["order_id", "order_bundle_id", "order_product_id"])
 
     @cached_property
     def hot_in_claims(self) -> dict[str, HotKeys]:

@@ -1,5 +1,7 @@
 """Coupons, which lie as a list on each order line and so need no join."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,16 @@ AMOUNT_FIELDS = {
 }
 COUPON_COLUMNS = ("coupon_policy_id", "coupon_discount_type", "coupon_scope_type", *AMOUNT_FIELDS, "coupon_name")
 
+# Bounds on the name texts that are parsed ahead. All others are parsed where they occur.
+COMMON_TEXTS, COMMON_TEXT_BYTES = 256, 2048
+
+
+def with_named_coupons(lines: DataFrame, *, keep_lines_without: bool, known: Column | None = None) -> DataFrame:
+    """Replace ``coupons`` by `COUPON_COLUMNS`, with one row for every Korean name of every coupon.
 
-def with_named_coupons(lines: DataFrame, *, keep_lines_without: bool) -> DataFrame:
-    """Replace ``coupons`` by `COUPON_COLUMNS`, with one row for every Korean name of every coupon."""
-    named = F.flatten(F.array_compact(F.transform("coupons", _once_per_korean_name)))
+    ``known`` may be `common_coupon_names`. It only saves parsing; the result does not depend on it.
+    """
+    named = F.flatten(F.array_compact(F.transform("coupons", lambda coupon: _once_per_korean_name(coupon, known))))
     return (
         lines.select("*", F.inline_outer(named) if keep_lines_without else F.inline(named))
         .withColumns(
@@ -42,11 +50,33 @@ def with_named_coupons(lines: DataFrame, *, keep_lines_without: bool) -> DataFra
     )
 
 
-def _once_per_korean_name(coupon: Column) -> Column:
-    names = elements(parse_object(coupon["i18n"], "results variant")["results"], "$[0].lang")
+def common_coupon_names(lines: DataFrame) -> Column:
+    """A constant map from the most used name texts of the lines' coupons to their Korean names."""
+    parsed = (
+        lines.select(F.explode("coupons.i18n").alias("i18n"))
+        .where(F.is_valid_utf8("i18n") & (F.octet_length("i18n") <= COMMON_TEXT_BYTES))
+        .groupBy("i18n")
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(COMMON_TEXTS)
+        .select("i18n", _korean_names(F.col("i18n")))
+        .collect()
+    )
+    return F.from_json(F.lit(json.dumps(dict(parsed))), "map<string, array<string>>")
+
+
+def _once_per_korean_name(coupon: Column, known: Column | None) -> Column:
+    names = _korean_names(coupon["i18n"])
+    if known is not None:
+        names = F.coalesce(F.try_element_at(known, coupon["i18n"]), names)
+    return F.transform(names, lambda name: F.struct(coupon.alias("coupon"), name.alias("coupon_name")))
+
+
+def _korean_names(i18n: Column) -> Column:
+    names = elements(parse_object(i18n, "results variant")["results"], "$[0].lang")
     return F.transform(
         F.filter(names, lambda name: field(name, "$.type").try_cast("string") == "KO"),
-        lambda name: F.struct(coupon.alias("coupon"), scalar_text(field(name, "$.text")).alias("coupon_name")),
+        lambda name: scalar_text(field(name, "$.text")),
     )
 
 

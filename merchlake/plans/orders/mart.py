@@ -15,7 +15,7 @@ from merchlake.operators.skew import HotKeys, find_hot_keys
 from merchlake.operators.windows import Measure, group_max, over_groups, running_sum
 from merchlake.plans.orders.book import MART_PROBES, MATCHING_PROBES, OrderBook
 from merchlake.plans.orders.claims import daily_claims
-from merchlake.plans.orders.coupons import COUPON_COLUMNS, with_named_coupons
+from merchlake.plans.orders.coupons import COUPON_COLUMNS, common_coupon_names, with_named_coupons
 from merchlake.plans.orders.fx import CONVERTED, in_won
 from merchlake.plans.orders.paid_lines import match_payments, order_lines
 from merchlake.sources.schemas import MONEY
@@ -79,10 +79,12 @@ def build_mart(book: OrderBook, scratch: str | None = None) -> DataFrame:
         "refund_krw_amount": group_max(in_won("final_refund_amount", "refund_currency")),
         "total_claim_delivery_fee": group_max(in_won("claim_fee", "refund_currency")),
     }
-    ranked = _with_ranks(rows, orders, DAY, "amt_rk", **order_claims)
-    # The rows now lie together by order. Ranking bundles inside their orders saves shuffling them all again.
-    in_place = book.bundles_stay_in_orders and not bundles.values
-    ranked = _with_ranks(ranked, bundles, [*DAY, "order_id"] if in_place else DAY, "delivery_rk")
+    ranked = _with_ranks(rows, orders, DAY, TIE_BREAKERS, "amt_rk", **order_claims)
+    if book.bundles_stay_in_orders and not bundles.values:
+        # The rows now lie together by order and are numbered in it, so bundles need no shuffle and no other sort key.
+        ranked = _with_ranks(ranked, HotKeys(bundles.key, ["amt_rk"]), [*DAY, "order_id"], [], "delivery_rk")
+    else:
+        ranked = _with_ranks(ranked, bundles, DAY, TIE_BREAKERS, "delivery_rk")
     columns = StructType.fromDDL(MART_SCHEMA)
     return ranked.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns))
 
@@ -112,7 +114,8 @@ def _unranked_rows(book: OrderBook) -> DataFrame:
         "cancel_quantity": or_zero("cancel_quantity"),
         "unit_price": F.round(F.try_divide("line_krw_amount", "quantity")),
     }
-    return with_named_coupons(paid, keep_lines_without=True).withColumns(derived)
+    known = common_coupon_names(book.loaded("order_line_ro"))
+    return with_named_coupons(paid, keep_lines_without=True, known=known).withColumns(derived)
 
 
 def _has_hot_orders(book: OrderBook) -> bool:
@@ -134,11 +137,13 @@ def _prepare_for_ranking(
     return rows, [find_hot_keys(rows, key, RANK_ORDER) for key in keys]
 
 
-def _with_ranks(rows: DataFrame, groups: HotKeys, within: list[str], rank: str, **others: Measure) -> DataFrame:
+def _with_ranks(
+    rows: DataFrame, groups: HotKeys, within: list[str], then_by: list[str], rank: str, **others: Measure
+) -> DataFrame:
     # Both ranks come from one sort: a row's net rank is the running count of its own kind.
     counts = {rank: running_sum(F.lit(1)), "cancelled_so_far": running_sum(F.col("cancel_yn"))}
     return (
-        over_groups(rows, groups, counts | others, within=within, then_by=[F.struct(*TIE_BREAKERS)])
+        over_groups(rows, groups, counts | others, within=within, then_by=then_by)
         .withColumn(f"net_{rank}", F.expr(f"if(cancel_yn = 1, cancelled_so_far, {rank} - cancelled_so_far)"))
         .drop("cancelled_so_far")
     )

@@ -8,10 +8,9 @@ Master records have no day, and some change every day. So the same pass notes wh
 each day refers to, and a day's digest takes in just what the mart looks up for those.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from merchlake.functions.days import load_day
 from merchlake.operators.frames import stack
@@ -33,6 +32,7 @@ REFERRING = {
 # Stands in place of a reference beside the digest of a day's own rows.
 OWN_ROWS = ""
 
+NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -55,15 +55,16 @@ def input_digests(source: Source, output: Output) -> dict[str, str]:
 
 def _inputs_per_day(table: str, rows: DataFrame) -> DataFrame:
     """Per load and day, the digest of its rows and one row for each master record that they refer to."""
-    content = _content_hash(name for name in rows.columns if name != "load")
+    content = _content_hash(rows.drop("load").schema)
     references = (_reference(kind, column) for column, kind in REFERRING.get(table, {}).items())
     return (
         _with_days_fed(table, rows)
         .withColumn("digest", content)
         .withColumn("reference", F.explode(F.array(F.lit(OWN_ROWS), *references)))
         .dropna(subset="reference")
-        .groupBy("load", F.col("dt").cast("string").alias("day"), "reference")
+        .groupBy("load", "dt", "reference")
         .agg(F.sum(F.when(F.col("reference") == OWN_ROWS, F.col("digest"))).alias("digest"))
+        .select("load", F.col("dt").cast("string").alias("day"), "reference", "digest")
     )
 
 
@@ -75,7 +76,7 @@ def _master_digests(spark: SparkSession, source: Source) -> DataFrame:
         ("country", "code", OrderBook(spark, source).countries),
     )
     found = stack(
-        rows.select(_reference(kind, key).alias("reference"), _content_hash(rows.columns).alias("digest"))
+        rows.select(_reference(kind, key).alias("reference"), _content_hash(rows.schema).alias("digest"))
         for kind, key, rows in lookups
     )
     return found.groupBy("reference").agg(F.sum("digest").alias("digest"))
@@ -86,9 +87,17 @@ def _reference(kind: str, key: str) -> Column:
     return F.concat(F.lit(f"{kind} "), F.col(key).cast("string"))
 
 
-def _content_hash(columns: Iterable[str]) -> Column:
-    # A hash of the columns themselves skips nulls, and would miss a value that moves into an empty neighbour.
-    return F.xxhash64(F.to_json(F.struct(*columns), TO_THE_MICROSECOND)).cast("decimal(28,0)")
+def _content_hash(columns: StructType) -> Column:
+    """A hash of a row's values and of where its nulls are.
+
+    A hash alone skips nulls, and would miss a value that moves into an empty neighbour. Inside nested values the
+    names in their JSON tell the place; writing whole rows as JSON would cost more than reading them.
+    """
+    values = (
+        F.to_json(column.name, TO_THE_MICROSECOND) if isinstance(column.dataType, NESTED_TYPES) else column.name
+        for column in columns
+    )
+    return F.xxhash64(*values, *map(F.isnull, columns.names)).cast("decimal(28,0)")
 
 
 def _with_days_fed(table: str, rows: DataFrame) -> DataFrame:

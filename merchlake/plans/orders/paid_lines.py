@@ -18,6 +18,8 @@ PAID_LINE_COLUMNS = """
     project_name bm_type bm_type_nm
 """.split()
 
+PRODUCT_DAY = ["order_product_id", "dt"]
+
 
 def order_lines(book: OrderBook) -> DataFrame:
     """The book's lines with only their own columns, under the mart's names."""
@@ -61,9 +63,10 @@ def match_payments(book: OrderBook, lines: DataFrame) -> DataFrame:
     orders = book.orders.withColumn("exchange_rate", exchange_rate()).selectExpr(
         "id AS order_id", "dt", "base_currency_payment_amount AS krw_amount", "exchange_rate"
     )
-    products = reported_products(book).drop("partner_nm", "artist_name")
+    dealt_by = [] if book.hot_in_lines["order_product_id"].values else PRODUCT_DAY
+    products = reported_products(book, dealt_by).drop("partner_nm", "artist_name")
     paid = _join_on_order_day(
-        lines.join(products, ["order_product_id", "dt"]),
+        lines.join(products, PRODUCT_DAY),
         _join_on_order_day(payments, orders, book.orders_with_many_payments),
         book.orders_with_many_lines,
         hot_in_lookup=book.orders_with_many_payments,

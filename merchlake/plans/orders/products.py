@@ -1,5 +1,7 @@
 """The products that were ordered, without test data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,17 @@ def is_reported() -> Column:
     return (F.upper("product_type") == "GENERAL") & ~is_test
 
 
-def reported_products(book: OrderBook) -> DataFrame:
-    """The rows of `order_products` for a book's period."""
+def reported_products(book: OrderBook, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of `order_products` for a book's period.
+
+    ``dealt_by`` may name columns of `SNAPSHOT` without hot values. One shuffle on them then serves both groupings, and
+    a join on them that follows.
+    """
+    lines = book.lines.where(is_reported()).withColumnRenamed("biz_partner_id", "partner_id")
     artists = book.artist_names.drop("partner_id")
     projects = book.project_models.drop("partner_id").withColumn("known_project_id", F.col("project_id"))
     return (
-        book.lines.where(is_reported())
-        .withColumnRenamed("biz_partner_id", "partner_id")
+        (lines.repartition(*dealt_by) if dealt_by else lines)
         .groupBy(*SNAPSHOT, "project_id")
         .agg(F.max("product_name").alias("product_name"))
         .join(artists, "artist_id", "left")

@@ -1,12 +1,15 @@
 """Keeping the mart equal to its sources while these are corrected, and restating what that changes."""
 
 import random
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from merchlake.functions.days import load_day
 from merchlake.functions.numbers import with_doubles
 from merchlake.periods import Period, ScatteredDays
 from merchlake.plans.lake.publishing import publish_lake
@@ -23,6 +26,7 @@ from merchlake.sources.output import Output
 from merchlake.sources.schemas import SCHEMAS
 from merchlake.sources.tables import read_table
 from merchlake.specs import spec_sql
+from tests.executions import plans_run
 from tests.failures import stopping_at
 from tests.lakes import by_load_day, line, order, payment, spoil_unnoticed, write_lake, write_load, write_rows
 from tests.results import assert_same_rows, data_files, report, rows, run_sql, stored
@@ -94,6 +98,26 @@ def test_only_changed_rows_make_a_day_stale(spark, shop, out):
     assert stale(spark, shop, out) == [10, 12, 20, 21]
 
 
+def test_a_value_that_moves_into_an_empty_neighbour_is_found_without_writing_rows_as_json(spark, lake, out):
+    def digests(**values):
+        return stale_days(lake(payment_ro=[payment(10, at(10), **values)]), Output(spark, out))
+
+    with plans_run(spark) as plans:
+        assert digests(amount=5, canceled_amount=None) != digests(amount=None, canceled_amount=5)
+    assert set(re.findall(r"StructsToJsonEvaluator\(Map\(.*?\),(\w+)", str(plans))) == {"ArrayType"}
+
+
+def test_load_days_are_read_as_their_format_says(spark):
+    texts = ["20260310", "20240229", "20260229", "20261301", "20260100", "00010101", "15821010", "99991231", None]
+    texts += ["", "2026031", "202603101", "2026031 ", " 2026031", "2026031T", "+2026031", "2026-3-1", "2026-03-10"]
+    loads = spark.createDataFrame([(text,) for text in texts], "log_date string")
+
+    found, expected = zip(*loads.select(load_day(), F.try_to_date("log_date", "yyyyMMdd")).collect())
+
+    assert found == expected
+    assert found[:3] == (date(2026, 3, 10), date(2024, 2, 29), None)
+
+
 def test_changed_master_data_makes_just_the_days_stale_that_refer_to_it(spark, lake, out):
     def mall(name):
         return dict(kind="mall", bizpartnerid=1, profile="prod", i18n=[f'{{"type": "EN", "text": "{name}"}}'])

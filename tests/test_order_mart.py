@@ -116,6 +116,26 @@ def test_rows_are_shuffled_by_bundle_only_if_one_spans_orders(spark, lake, secon
     assert [rank for _, rank in rows(mart, "order_id", "delivery_rk")] == ranks
 
 
+def test_products_are_shuffled_once_and_rows_are_sorted_by_their_tie_breakers_once(spark, lake):
+    mart = build_mart(OrderBook(spark, lake(**one_order_per_day(23, 24))))
+    steps = mart._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    assert not [step for step in steps if "Exchange hashpartitioning" in step and "mall_name" in step]
+    assert len([step for step in steps if "- Sort [" in step and "no_partner" in step]) == 1
+
+
+def test_a_product_with_a_flood_of_lines_is_grouped_before_it_is_shuffled(strained, lake):
+    source = lake(
+        payment_ro=[payment(number) for number in range(40)],
+        orders_ro=[order(number) for number in range(40)],
+        order_line_ro=[line(number, number, order_product_id=1, product_name=f"n{number}") for number in range(40)],
+    )
+    mart = build_mart(OrderBook(strained, source))
+
+    assert "REPARTITION_BY_COL" not in plan(mart)
+    assert_same_rows(with_doubles(mart).collect(), run_sql(source, spec_sql("order_mart"))[1])
+
+
 def test_a_stopped_backfill_goes_on_with_the_missing_days(spark, lake, out):
     source = lake(**one_order_per_day(23, 24, 26))
     with stopping_at("replace_partitions", call=2):
