@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,8 @@ from merchlake.llm.columns import CHUNK_SIZE, BatchFunction, in_chunks, text_or_
 from merchlake.llm.word_cuts import TOKEN, encode_texts, word_cuts_for
 from merchlake.llm.word_memo import MEMO_CHUNK_BYTES, WordMemo
 
+VOCABULARIES_KEPT = 4
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -31,7 +34,7 @@ class DocumentTokenizer:
     def __init__(self, path: str, end_id: int, specials_as_text: bool = False) -> None:
         self._definition, self._specials_as_text = Path(path).read_text("utf-8"), specials_as_text
         self._end = np.array(end_id, TOKEN).tobytes()
-        vocabulary = self._load().get_vocab()
+        vocabulary = _loaded(self._definition, specials_as_text).get_vocab()
         self.id_count = max(end_id, *vocabulary.values()) + 1
         self._words = word_cuts_for(json.loads(self._definition), vocabulary)
 
@@ -46,7 +49,7 @@ class DocumentTokenizer:
 
     def start(self) -> BatchFunction:
         """The encoder for one task, from Arrow strings without nulls to such binaries."""
-        tokenizer = self._load()
+        tokenizer = _loaded(self._definition, self._specials_as_text)
         memo = WordMemo(lambda words: self._words.encode(tokenizer, words))
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
 
@@ -61,11 +64,18 @@ class DocumentTokenizer:
 
         return encode
 
-    def _load(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = self._specials_as_text
-        return tokenizer
+
+@lru_cache(maxsize=VOCABULARIES_KEPT)
+def _loaded(definition: str, specials_as_text: bool) -> Tokenizer:
+    """The one tokenizer that all tasks of a worker share for a definition.
+
+    The library keeps a few MB of every tokenizer that has encoded text, even after it is dropped. Workers outlive
+    their tasks, so with a tokenizer per task they would grow without end.
+    """
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
+    return tokenizer

@@ -58,7 +58,7 @@ class ByteLevelWords:
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of some texts, and which of them begin a word."""
-        return data, _ends_white_space(data, offsets)
+        return data, _ends_white_space(data, offsets) | _stops_after_letters(data)
 
     def encode(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         """The ids of each word. Those of a run are told apart by the bytes that each id covers."""
@@ -79,8 +79,7 @@ class LowerCaseWords:
         # A capital before a combining mark stays, because it composes in other ways than the small letter.
         initials = np.flatnonzero(begins[:-2] & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80)) + 1
         data[initials] += ord("a") - ord("A")
-        begins[1:] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        return data, begins
+        return data, begins | _stops_after_letters(data)
 
     def encode(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         """The ids of each word. Those of a run are told apart by a separator; words that hold one go alone."""
@@ -120,3 +119,10 @@ def _ends_white_space(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     begins[:-1] &= _BEGINS_INK[data[1:]]
     begins[offsets[offsets > 0] - 1] = False
     return begins
+
+
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Marks each full stop or comma after a small letter. Both kinds of split pattern cut there too."""
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return begins

@@ -1,15 +1,19 @@
 """Encoding word by word must give what the library gives for the whole text."""
 
+import pickle
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from merchlake.llm.arrays import bytes_of
 from merchlake.llm.tokenizer import DocumentTokenizer, vocabulary_file
+from merchlake.llm.word_cuts import ByteLevelWords
 from merchlake.llm.word_memo import WordMemo
 from tests.llm.corpora import ODD_TEXTS, plain_ids, table, unpack
 
@@ -47,6 +51,17 @@ def test_special_tokens_are_text_only_on_request():
     assert encode(specials_as_text=True) == [64, 1279, 91, 437, 1659, 5239, 91, 29, 275, 0]
 
 
+def test_the_tasks_of_a_worker_load_each_vocabulary_once(monkeypatch):
+    shipped = {name: pickle.dumps(DocumentTokenizer(vocabulary_file(name), end_id=0)) for name in VOCABULARIES}
+    library = Mock(wraps=Tokenizer)
+    monkeypatch.setattr("merchlake.llm.tokenizer.Tokenizer", library)
+
+    for task, vocabulary in enumerate(VOCABULARIES * 3):
+        encode, text = pickle.loads(shipped[vocabulary]).start(), f"The text of task {task}."
+        assert unpack(encode(pa.array([text]))[0].as_py()) == plain_ids(text, vocabulary)
+    assert library.from_str.call_count <= len(VOCABULARIES)
+
+
 @pytest.mark.parametrize("vocabulary", VOCABULARIES)
 def test_odd_texts_as_a_column(spark, vocabulary):
     tokens = DocumentTokenizer(vocabulary_file(vocabulary), end_id=0).tokens("text")
@@ -54,6 +69,15 @@ def test_odd_texts_as_a_column(spark, vocabulary):
         assert unpack(found) == plain_ids(text, vocabulary)
 
 
+def test_a_word_is_not_encoded_again_before_a_full_stop_or_comma():
+    encode_words = Mock(side_effect=lambda words: words)
+    data, offsets = bytes_of(pa.array([" so so, so."]))
+    data, begins_word = ByteLevelWords({"a": 0}).cut(data, offsets)
+
+    assert WordMemo(encode_words).encode(data, offsets, begins_word).to_pylist() == [b" so so, so."]
+    assert encode_words.call_args.args[0].to_pylist() == [b" so", b",", b"."]
+
+
 def test_a_full_memo_stops_growing_and_stays_right():
     asked = []
 
