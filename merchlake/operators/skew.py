order_mart_daily_load: shuffle the wide order lines once

Symptom: Loading the order mart shuffled eight times as many bytes as its source tables hold.
Evidence: On 0.044 GB, about 290 of 353 shuffled MB were full-width lines, moved for claims, for products, for orders and again for the write.
Fix: Claims and products are found with the lines' keys alone. The lines are dealt once by day and order, to a number of tasks that grows with them, and are joined, ranked and written there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 1307 s, shuffle 3.66 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.92 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 671 -> 455 MB; at 6 GB of input CPU 3181 -> 3446 s, shuffle 22.25 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 5.55 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 822 -> 1007 MB; with hot keys, at 1 GB of input CPU 1348 -> 1243 s, shuffle 3.66 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.92 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 455 MB.

@@ -46,6 +46,11 @@ class HotKeys:
         """The same hot values, for joining rows that hold them under other column names."""
         return HotKeys(key, along, self.values)
 
+    def without(self, others: "HotKeys") -> "HotKeys":
+        """Only those hot values that are not among the ``others``."""
+        own = {value: slices for value, slices in self.values.items() if value not in others.values}
+        return HotKeys(self.key, self.along, own)
+
     def join(
         self,
         rows: DataFrame,
@@ -150,9 +155,14 @@ def _slice_rows(spark: SparkSession, row_count: int, smallest: int | None) -> in
     return max(smallest, math.ceil(row_count / min(SLICES_PER_TASK * tasks, MAX_SLICES)))
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a count shows that a lookup can be broadcast."""
+    return lookup.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if a count shows that it is small; else leave it to a shuffle join.
 
     For lookups that are themselves joins, whose size the planner overestimates by far.
     """
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

@@ -120,6 +120,13 @@ def over_all_rows(
     return over_groups(one_group, slices, measures).drop("_everything")
 
 
+def distinct_for_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``distinct``, done in the shuffle and the sort that a join on ``key`` needs anyway. No key may be hot."""
+    window = Window.partitionBy(*key).orderBy(*(column for column in rows.columns if column not in key))
+    is_first_copy = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
+
+
 def with_rank(rows: DataFrame, name: str, key: str, by: str, along: Sequence[str], scratch: str) -> DataFrame:
     """Add to stored rows 1 plus the number of their key's rows with a smaller ``by``. Neither column may be null.
 

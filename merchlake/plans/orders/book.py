@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from merchlake.functions.days import business_day, load_day, loaded_in_time
 from merchlake.operators.frames import stack
-from merchlake.operators.skew import HotKeys, broadcast_if_small, find_hot_values
+from merchlake.operators.layout import DayLayout, lay_out_days
+from merchlake.operators.skew import HotKeys, broadcast_if_small, find_hot_values, is_small
 from merchlake.operators.steps import run_all
 from merchlake.periods import ALL_DAYS, COMPACT_DAY, Period
 from merchlake.plans.orders.master_data import artist_partner_names, project_business_models
@@ -25,7 +26,10 @@ SALES_TABLES = ("payment_ro", "orders_ro", "order_line_ro")
 
 # The properties that each take a small Spark job: those for matching payments, and those for the whole mart.
 MATCHING_PROBES = ("artist_names", "project_models", "hot_in_lines", "orders_with_many_payments")
-MART_PROBES = (*MATCHING_PROBES, "hot_in_claims", "bundles_stay_in_orders")
+MART_PROBES = (*MATCHING_PROBES, "hot_in_claims", "bundles_stay_in_orders", "has_few_names")
+
+# The rough width of a line with everything that the mart joins to it: some sixty columns of eight bytes.
+MART_ROW_BYTES = 512
 
 
 def sold_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,6 +144,17 @@ class OrderBook:
         owners = self.loaded("order_line_ro").groupBy("order_bundle_id")
         return owners.agg(F.expr("min(order_id) < max(order_id) AS is_shared")).where("is_shared").count() == 0
 
+    @cached_property
+    def has_few_names(self) -> bool:
+        """Whether artist and country names can be broadcast, so that looking them up moves no rows."""
+        return is_small(artist_partner_names(self.spark, self.source)) and is_small(self.countries)
+
+    @cached_property
+    def layout(self) -> DayLayout:
+        """The tasks that build each day of the mart: enough for its lines, and for any flood of payments."""
+        floods = self.payments.withColumnRenamed("ref_id", "order_id").where(self.orders_with_many_payments.is_hot())
+        return lay_out_days(stack(rows.select("dt") for rows in (self.lines, floods)), "dt", MART_ROW_BYTES)
+
     def probe(self, properties: Iterable[str]) -> None:
         """Work out some properties side by side, for a job that needs them all."""
         run_all(self.spark, lambda name: getattr(self, name), properties)

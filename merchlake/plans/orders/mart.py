@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merchlake.functions.numbers import or_zero
+from merchlake.operators.layout import TASK
 from merchlake.operators.skew import HotKeys, find_hot_keys
-from merchlake.operators.windows import Measure, group_max, over_groups, running_sum
+from merchlake.operators.windows import Measure, distinct_for_join, group_max, over_groups, running_sum
 from merchlake.plans.orders.book import MART_PROBES, MATCHING_PROBES, OrderBook
 from merchlake.plans.orders.claims import daily_claims
 from merchlake.plans.orders.coupons import COUPON_COLUMNS, common_coupon_names, with_named_coupons
 from merchlake.plans.orders.fx import CONVERTED, in_won
-from merchlake.plans.orders.paid_lines import match_payments, order_lines
+from merchlake.plans.orders.paid_lines import LINE_KEYS, match_payments, order_lines
 from merchlake.sources.schemas import MONEY
 from merchlake.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ MART_SCHEMA = f"""
     amt_rk int, delivery_rk int, net_amt_rk int, net_delivery_rk int"""
 
 DAY = ["completed_dt"]
+LINE_DAY = ["order_line_id", "dt"]
 
 # Flags that sort before a column, so that its nulls come last.
 NULLS_LAST = {"no_partner": "partner_id", "no_product": "product_name", "no_artist": "artist_name"}
@@ -69,6 +71,8 @@ def build_mart(book: OrderBook, scratch: str | None = None) -> DataFrame:
     Only claims handled on the day of payment mark a line as cancelled. ``refund_krw_amount`` and
     ``total_claim_delivery_fee`` are the order's, converted to won. ``amt_rk`` numbers the rows of an order and
     ``delivery_rk`` those of a bundle; their ``net_`` twins number cancelled and other rows apart.
+
+    The rows lie together by day, in tasks of even size, so they can be stored without another shuffle.
     """
     book.probe(MART_PROBES)
     claimed_lines = book.hot_in_claims["order_line_id"].values.keys() - {None}
@@ -79,12 +83,17 @@ def build_mart(book: OrderBook, scratch: str | None = None) -> DataFrame:
         "refund_krw_amount": group_max(in_won("final_refund_amount", "refund_currency")),
         "total_claim_delivery_fee": group_max(in_won("claim_fee", "refund_currency")),
     }
-    ranked = _with_ranks(rows, orders, DAY, TIE_BREAKERS, "amt_rk", **order_claims)
+    keeps_layout = book.has_few_names and book.bundles_stay_in_orders and not has_hot_group
+    task = [TASK] if keeps_layout else []
+    ranked = _with_ranks(rows, orders, [*DAY, *task], TIE_BREAKERS, "amt_rk", **order_claims)
     if book.bundles_stay_in_orders and not bundles.values:
         # The rows now lie together by order and are numbered in it, so bundles need no shuffle and no other sort key.
-        ranked = _with_ranks(ranked, HotKeys(bundles.key, ["amt_rk"]), [*DAY, "order_id"], [], "delivery_rk")
+        # With the day in front, this sort serves the writer too.
+        ranked = _with_ranks(ranked, HotKeys("completed_dt", ["amt_rk"]), [*groups, *task], [], "delivery_rk")
     else:
         ranked = _with_ranks(ranked, bundles, DAY, TIE_BREAKERS, "delivery_rk")
+    if not keeps_layout:
+        ranked = ranked.hint("rebalance", *DAY)
     columns = StructType.fromDDL(MART_SCHEMA)
     return ranked.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns))
 
@@ -108,8 +117,11 @@ def _unranked_rows(book: OrderBook) -> DataFrame:
         "final_refund_amount",
         "total_claim_delivery_fee AS claim_fee",
     )
-    paid = match_payments(book, order_lines(book).join(claims, ["order_line_id", "dt"], "left"))
+    lines = order_lines(book)
+    keys = distinct_for_join(lines.select(*LINE_KEYS), LINE_DAY)
+    paid = match_payments(book, keys.join(claims, LINE_DAY, "left"), wide_lines=lines)
     derived = {
+        "completed_dt": F.col("completed_dt").cast("string"),
         "cancel_yn": F.col("claim_dt").isNotNull().cast("int"),
         "cancel_quantity": or_zero("cancel_quantity"),
         "unit_price": F.round(F.try_divide("line_krw_amount", "quantity")),

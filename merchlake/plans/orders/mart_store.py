@@ -80,7 +80,7 @@ def _load(book: OrderBook, output: Output, closed_days: list[date]) -> None:
         output.remember(BUILT_FROM, {day: built_from[day] for day in untouched})
     owned = list(map(str, _stored_days(output, book.period)))
     with working_folder(output.spark) as scratch:
-        output.replace_partitions(MART, build_mart(book, scratch), "completed_dt", owned)
+        output.replace_partitions(MART, build_mart(book, scratch), "completed_dt", owned, in_place=True)
     output.remember(FINISHED_DAYS, sorted(others + closed_days))
     output.report(MART, last_load=book.period, finished_days=len(others + closed_days))
 

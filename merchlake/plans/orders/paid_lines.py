@@ -1,8 +1,10 @@
 """Matching a day's payments to their orders, lines and products."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchlake.functions.numbers import with_doubles
+from merchlake.operators.layout import TASK
 from merchlake.operators.skew import HotKeys
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.orders.book import OrderBook
@@ -20,6 +22,9 @@ PAID_LINE_COLUMNS = """
 
 PRODUCT_DAY = ["order_product_id", "dt"]
 
+# All that a line needs to find its order, its product and its claims.
+LINE_KEYS = ["order_id", "dt", "order_product_id", "order_line_id"]
+
 
 def order_lines(book: OrderBook) -> DataFrame:
     """The book's lines with only their own columns, under the mart's names."""
@@ -44,11 +49,14 @@ def order_lines(book: OrderBook) -> DataFrame:
     )
 
 
-def match_payments(book: OrderBook, lines: DataFrame) -> DataFrame:
+def match_payments(book: OrderBook, lines: DataFrame, wide_lines: DataFrame | None = None) -> DataFrame:
     """Add product, order and payment to `order_lines`, and drop the lines that lack one of them that day.
 
     The order is joined last, so the result stays partitioned by order and day for the mart's ranks.
     Names are looked up after that, which keeps them out of the shuffles.
+
+    A job that needs most columns can pass them as ``wide_lines``, and start ``lines`` from their distinct `LINE_KEYS`.
+    The wide lines are then shuffled only once, into the book's layout, and the result has its `TASK`.
     """
     payments = book.payments.selectExpr(
         "id AS payment_id",
@@ -65,20 +73,37 @@ def match_payments(book: OrderBook, lines: DataFrame) -> DataFrame:
     )
     dealt_by = [] if book.hot_in_lines["order_product_id"].values else PRODUCT_DAY
     products = reported_products(book, dealt_by).drop("partner_nm", "artist_name")
-    paid = _join_on_order_day(
-        lines.join(products, PRODUCT_DAY),
-        _join_on_order_day(payments, orders, book.orders_with_many_payments),
-        book.orders_with_many_lines,
-        hot_in_lookup=book.orders_with_many_payments,
-    )
+    matches = lines.join(products, PRODUCT_DAY)
+    paid_orders = _join_on_order_day(payments, orders, book.orders_with_many_payments)
+    countries = book.countries
+    if wide_lines is None:
+        paid = _join_on_order_day(matches, paid_orders, book.orders_with_many_lines, book.orders_with_many_payments)
+    else:
+        paid = _join_in_layout(book, wide_lines, matches, paid_orders)
+        countries = F.broadcast(countries) if book.has_few_names else countries
     return (
         paid.join(book.artist_names, ["partner_id", "artist_id"], "left")
-        .join(book.countries.toDF("join_country", "join_country_nm"), "join_country", "left")
-        .join(book.countries.toDF("receiver_country", "receiver_country_nm"), "receiver_country", "left")
+        .join(countries.toDF("join_country", "join_country_nm"), "join_country", "left")
+        .join(countries.toDF("receiver_country", "receiver_country_nm"), "receiver_country", "left")
         .withColumnRenamed("dt", "completed_dt")
     )
 
 
+def _join_in_layout(book: OrderBook, lines: DataFrame, matches: DataFrame, paid_orders: DataFrame) -> DataFrame:
+    """The lines with what was matched to their `LINE_KEYS`, and with their paid orders, each shuffled once."""
+    many_lines = book.orders_with_many_lines
+    many_payments = book.orders_with_many_payments.without(many_lines)
+    lines, matches = (book.layout.deal(rows, spread=many_lines, copied=many_payments) for rows in (lines, matches))
+    paid_orders = book.layout.deal(paid_orders, spread=many_payments, copied=many_lines)
+    # Both joins begin with the same keys, so one sort serves them.
+    order_keys = ["order_id", "dt", TASK]
+    matched = {key: f"matched_{key}" for key in (*order_keys, "order_product_id", "order_line_id")}
+    same_line = [F.col(key) == F.col(matched[key]) for key in (*order_keys, "order_product_id")]
+    same_line.append(F.col("order_line_id").eqNullSafe(F.col(matched["order_line_id"])))
+    with_matches = lines.join(matches.withColumnsRenamed(matched), same_line).drop(*matched.values())
+    return with_matches.join(paid_orders, order_keys)
+
+
 def _join_on_order_day(
     rows: DataFrame, lookup: DataFrame, hot: HotKeys, hot_in_lookup: HotKeys | None = None
 ) -> DataFrame:

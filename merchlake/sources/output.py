@@ -114,12 +114,19 @@ class Output:
         return found
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, owned: Collection[str] = (), buckets: Buckets | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        column: str,
+        owned: Collection[str] = (),
+        buckets: Buckets | None = None,
+        in_place: bool = False,
     ) -> None:
         """Replace the partitions that the rows fall into and leave the others alone.
 
         A stored partition that is ``owned`` by this load is replaced even if it gets no rows, by an empty one. Only a
-        table in a database can have ``buckets``.
+        table in a database can have ``buckets``. Rows that already lie together by ``column``, in tasks of even size,
+        can be written ``in_place``, without a shuffle.
         """
 
         def save(writer: DataFrameWriter, path: str) -> None:
@@ -133,7 +140,7 @@ class Output:
             markers = {stored[value]: f"{stored[value]}/_outdated" for value in stored.keys() & owned}
             for marker in markers.values():
                 files.write_text(self.spark, marker, "")
-            save(_writer(_balanced(rows, column, buckets), column, "dynamic"), self.path(name))
+            save(_writer(_balanced(rows, None if in_place else column, buckets), column, "dynamic"), self.path(name))
             # A partition that got rows was replaced whole, marker included.
             for partition, marker in markers.items():
                 if files.exists(self.spark, marker):

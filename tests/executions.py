@@ -36,6 +36,18 @@ def shuffled_tables(frame: DataFrame) -> set[str]:
     return found
 
 
+def shuffled_columns(frame: DataFrame) -> list[list[str]]:
+    """The columns that pass each shuffle of the plan."""
+    found, steps = [], [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            found.append(list(step.schema().fieldNames()))
+        children = step.children()
+        steps += [children.apply(number) for number in range(children.size())]
+    return found
+
+
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[tuple[str | None, str]]]:
     """The plan of everything that is stored or collected inside the block, with the thread's `WATCHED_JOB` property."""
