daily_kpi_report: shuffle ids without the sums

Symptom: The daily report shuffled 162 MB for 44 MB of source tables, 11.4 MB of it to count distinct users, orders and lines.
Evidence: One aggregate held six distinct counts and ten sums, so Spark expanded each mart row four times and shuffled 818,000 ids with room for every sum.
Fix: Sums are grouped by day alone. Ids are shuffled with only their day, kind and a net flag, still spread by id, and the two results are joined per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 1323 s, shuffle 3.56 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.70 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 856 -> 512 MB; at 6 GB of input CPU 3927 -> 3644 s, shuffle 21.68 -> 9.82 GB, spill 0.85 -> 0.00 GB, read 3.66 -> 4.21 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1040 -> 1325 MB; with hot keys, at 1 GB of input CPU 1456 -> 1203 s, shuffle 3.56 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.70 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 856 -> 512 MB.

@@ -69,15 +69,30 @@ def daily_figures(mart: DataFrame, *, paid_from_lines: bool = False) -> DataFram
 
     The paid amount is the orders' own, or with ``paid_from_lines`` goods plus fees minus coupons.
     """
-    # With FILTER the gross and the net count of a column share one set of distinct values.
-    aggregates = [f"zeroifnull(sum({value}) FILTER (WHERE {rows})) AS {name}" for name, (value, rows) in SUMS.items()]
-    for name, column in DISTINCT_COUNTS.items():
-        aggregates += [f"count(DISTINCT {column}) {name}", f"count(DISTINCT {column}) FILTER (WHERE kept) net_{name}"]
-    days = mart.withColumn("kept", F.col("cancel_yn") == 0).groupBy("completed_dt").agg(*map(F.expr, aggregates))
+    rows = mart.withColumn("kept", F.col("cancel_yn") == 0)
+    # Sums are taken apart from distinct counts. In one aggregate, every id would be shuffled with room for all sums.
+    aggregates = [f"zeroifnull(sum({value}) FILTER (WHERE {where})) AS {name}" for name, (value, where) in SUMS.items()]
+    sums = rows.groupBy("completed_dt").agg(*map(F.expr, aggregates))
+    counts = _distinct_counts(rows).withColumnRenamed("completed_dt", "counted_dt")
+    days = sums.join(counts, F.col("completed_dt").eqNullSafe(F.col("counted_dt")))
     derived = _amounts_and_ratios("", paid_from_lines) | _amounts_and_ratios("net_", paid_from_lines)
     return with_doubles(days.orderBy(F.desc("completed_dt")).withColumns(derived).select(*HEADINGS))
 
 
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """`DISTINCT_COUNTS` and their net twins per day. An id counts as net if any of its rows is ``kept``."""
+    ids = (
+        rows.select("completed_dt", "kept", F.posexplode(F.array(*DISTINCT_COUNTS.values())).alias("kind", "id"))
+        .groupBy("completed_dt", "kind", "id")
+        .agg(F.bool_or("kept").alias("kept"))
+    )
+    counts = []
+    for kind, name in enumerate(DISTINCT_COUNTS):
+        counts.append(f"count(id) FILTER (WHERE kind = {kind}) AS {name}")
+        counts.append(f"count(id) FILTER (WHERE kind = {kind} AND kept) AS net_{name}")
+    return ids.groupBy("completed_dt").agg(*map(F.expr, counts))
+
+
 def _amounts_and_ratios(prefix: str, paid_from_lines: bool) -> dict[str, Column]:
     users, orders, lines, order_amt, goods_amt, fee, discount = (
         F.col(prefix + name) for name in (*DISTINCT_COUNTS, "order_amt", "goods_amt", "fee", "discount")
