daily_kpi_excluding_partner: drop one shuffle of payments

Symptom: The report shuffled 159 MB for 44 MB of source tables, 151 MB of it to fill the order mart that it reads.
Evidence: Payments were shuffled on all their columns to drop copies (6.2 MB), and straight away again by order for the join (6.5 MB).
Fix: Copies are dropped in the shuffle and sort that the join needs anyway. If an order has a flood of payments, they are still reduced first and then salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 780 s, shuffle 3.54 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 856 -> 512 MB; at 6 GB of input CPU 2708 -> 2184 s, shuffle 21.76 -> 9.78 GB, spill 0.45 -> 0.00 GB, read 3.61 -> 4.25 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1275 -> 1325 MB; with hot keys, at 1 GB of input CPU 702 -> 909 s, shuffle 3.54 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.70 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 856 -> 512 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from merchlake.functions.numbers import with_doubles
 from merchlake.operators.layout import TASK
 from merchlake.operators.skew import HotKeys
+from merchlake.operators.windows import distinct_for_join
 from merchlake.periods import ALL_DAYS, Period
 from merchlake.plans.orders.book import OrderBook
 from merchlake.plans.orders.fx import exchange_rate
@@ -67,7 +68,10 @@ def match_payments(book: OrderBook, lines: DataFrame, wide_lines: DataFrame | No
         "amount",
         "requested_currency AS currency",
         "user_country AS join_country",
-    ).distinct()
+    )
+    # Copies are dropped in the shuffle that brings payments to their orders, unless that would put a flood in one task.
+    has_flood = bool(book.orders_with_many_payments.values)
+    payments = payments.distinct() if has_flood else distinct_for_join(payments, ["order_id"])
     orders = book.orders.withColumn("exchange_rate", exchange_rate()).selectExpr(
         "id AS order_id", "dt", "base_currency_payment_amount AS krw_amount", "exchange_rate"
     )

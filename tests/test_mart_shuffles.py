@@ -7,6 +7,7 @@ from merchlake.operators import skew
 from merchlake.plans.orders.book import SALES_TABLES, OrderBook
 from merchlake.plans.orders.mart import build_mart
 from merchlake.plans.orders.mart_store import order_mart
+from merchlake.plans.orders.paid_lines import paid_lines
 from merchlake.sources.tables import read_table
 from merchlake.specs import spec_sql
 from tests.executions import plans_run, shuffled_columns
@@ -100,3 +101,20 @@ def test_floods_of_lines_and_of_payments_on_different_orders(spark, lake):
     # 58 lines and 55 payments in floods, at 16 rows to a task.
     assert OrderBook(session, source).layout.tasks == 8
     assert_same_rows(order_mart(session, source).collect(), run_sql(source, spec_sql("order_mart"))[1])
+
+
+@pytest.mark.parametrize("copies, expected", [(2, 1), (40, 2)])
+def test_payments_reach_their_orders_in_one_shuffle_unless_they_are_a_flood(strained, lake, copies, expected):
+    source = lake(payment_ro=[payment(1)] * copies, orders_ro=[order(1)], order_line_ro=[line(1, 1)])
+    shuffles = shuffled_columns(paid_lines(OrderBook(strained, source)))
+    assert sum("member_key" in columns and "krw_amount" not in columns for columns in shuffles) == expected
+
+
+def test_only_payments_that_are_equal_in_all_values_and_nulls_count_as_copies(strained, lake):
+    paid = [payment(1, id=number, user_id=user) for number, user in ((1, 7), (1, 8), (1, None), (2, 7), (3, 9))]
+    folder = lake(payment_ro=[*paid, payment(4)] * 2, orders_ro=[order(1)], order_line_ro=[line(1, 1)])
+    source = tables_of(strained, folder)
+    blanked = {column: F.nullif(column, F.lit(value)) for column, value in {"id": 3, "ref_id": 4}.items()}
+    source["payment_ro"] = source["payment_ro"].withColumns(blanked)
+
+    assert rows(build_mart(OrderBook(strained, source)), "user_id") == [("7",), ("7",), ("8",), ("9",), (None,)]
